@@ -1,0 +1,235 @@
+"""A regression tree that is as distributed as the samples it is grown on.
+
+With 16 samples per leaf a tree has a node for about every eleven samples. MLlib keeps all of
+them on one machine and rereads the samples for every few thousand nodes, so its cost rises with
+the square of the data. Here the tree is a table, grown in two phases:
+
+1. The trunk. Nodes with too many samples for one task are split a level at a time, from
+   histograms that are summed within each partition before they are shuffled.
+2. The crown. One shuffle brings the samples of every other node together, as 32 bytes each,
+   and a task grows the whole subtree below it.
+
+Both phases apply the same rule, so the tree does not depend on where the one hands over.
+"""
+
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from chronowave.defaults import SAMPLE_KEY, SEED, TREE_BINS
+from chronowave.functions.batches import as_matrix, pack_rows, unpack_rows
+from chronowave.functions.hashing import random_bucket
+from chronowave.models.splitting import SPLIT_SCHEMA, SplitRule, children, descend
+from chronowave.models.trees import RegressionTree
+from chronowave.models.walking import MAX_DEPTH
+from chronowave.operators.distribution import cores
+from chronowave.operators.features import category_counts
+from chronowave.sources.workspace import cached, checkpoint
+
+_SPLITS = from_arrow_schema(SPLIT_SCHEMA)
+_MAX_BINS = 62
+_ROWS_FOR_BIN_EDGES = 16_384
+_FEWEST_SUBTREE_ROWS = 65_536
+_MOST_SUBTREE_ROWS = 1_000_000
+# No trunk level has more nodes, which bounds what is fetched and broadcast for any input size.
+_MAX_TRUNK_WIDTH = 65_536
+_MAX_NODES_PER_PARTITION = 256
+
+
+@dataclass(frozen=True)
+class DeepTreeRegressor:
+    """One least-squares tree on binned channels; indexed channels are split as categories.
+
+    A leaf holds at least ``min_leaf_rows`` samples and ``min_leaf_share`` of all of them, and a
+    split lowers its node's variance by at least ``min_gain``. ``subtree_rows`` is the most that
+    one task takes on; by default it follows the sizes of data and cluster.
+    """
+
+    max_depth: int = MAX_DEPTH
+    max_bins: int = TREE_BINS
+    min_leaf_rows: int = 16
+    min_leaf_share: float = 0.0
+    min_gain: float = 0.0
+    seed: int = SEED
+    subtree_rows: int | None = None
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.max_depth <= MAX_DEPTH:
+            raise ValueError(f"max_depth must be from 0 to {MAX_DEPTH}")
+        if not 2 <= self.max_bins <= _MAX_BINS:
+            raise ValueError(f"max_bins must be from 2 to {_MAX_BINS}")
+
+    def fit(self, train: DataFrame) -> RegressionTree:
+        """Fit ``label`` from ``channels``, using every sample."""
+        rows = train.count()
+        if not rows:
+            raise ValueError("there are no training samples")
+        rule = self._split_rule(train, rows)
+        per_core = min(max(rows // cores(train), _FEWEST_SUBTREE_ROWS), _MOST_SUBTREE_ROWS)
+        subtree_rows = max(self.subtree_rows or per_core, rows // _MAX_TRUNK_WIDTH)
+        with cached(_binned(train, rule)) as binned:
+            nodes = _grow(binned, rows, rule, subtree_rows)
+            return RegressionTree(checkpoint(_as_node_table(nodes)))
+
+    def _split_rule(self, train: DataFrame, rows: int) -> SplitRule:
+        # Like MLlib, place the bin edges on a random draw of fixed expected size.
+        drawn = train.where(random_bucket(rows, *SAMPLE_KEY, seed=self.seed) < _ROWS_FOR_BIN_EDGES)
+        channels = as_matrix(drawn.select("channels").toArrow()["channels"]).T
+        categories = np.array(category_counts(train) or [0] * len(channels))
+        if categories.max() > self.max_bins:
+            raise ValueError(f"max_bins must cover the {categories.max()} categories of a channel")
+        thresholds = np.full((len(channels), self.max_bins), np.inf)
+        for row, values, count in zip(thresholds, channels, categories):
+            edges = np.arange(count - 1) if count else _bin_edges(values, self.max_bins)
+            row[: len(edges)] = edges
+        min_leaf_rows = max(self.min_leaf_rows, self.min_leaf_share * rows, 1)
+        return SplitRule(thresholds, categories > 0, self.max_depth, min_leaf_rows, self.min_gain)
+
+
+def _bin_edges(values: np.ndarray, bins: int) -> np.ndarray:
+    """Midpoints between neighbouring values: all if there are few, else those at even quantiles."""
+    distinct, counts = np.unique(values, return_counts=True)
+    midpoints = distinct[:-1] / 2 + distinct[1:] / 2
+    if len(distinct) <= bins:
+        return midpoints
+    targets = np.arange(1, bins)[:, None] * len(values) / bins
+    return midpoints[np.unique(np.abs(counts.cumsum()[:-1] - targets).argmin(axis=1))]
+
+
+def _binned(train: DataFrame, rule: SplitRule) -> DataFrame:
+    def to_bins(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bins = pack_rows(rule.to_bins(as_matrix(batch["channels"])))
+            yield pa.record_batch({"bins": bins, "label": batch["label"]})
+
+    return train.select("channels", "label").mapInArrow(to_bins, "bins binary, label double")
+
+
+@dataclass(frozen=True)
+class _Frontier:
+    """Some nodes just below the trunk, and the trunk that leads samples to them."""
+
+    shared: Broadcast
+
+    @classmethod
+    def of(cls, binned: DataFrame, trunk: pa.Table, node_ids: np.ndarray) -> "_Frontier":
+        inner = _inner_nodes(trunk).select(["node_id", "channel_idx", "left_bins"])
+        shared = (inner.sort_by("node_id").combine_chunks(), np.sort(node_ids))
+        return cls(binned.sparkSession.sparkContext.broadcast(shared))
+
+    def node_id(self, node_idx: int) -> int:
+        return self.shared.value[1][node_idx]
+
+    def locate(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Keep the samples that reach one of the nodes and add its place as ``node_idx``."""
+        inner, node_ids = self.shared.value
+        for batch in batches:
+            reached = descend(inner, unpack_rows(batch["bins"]))
+            node_idx = np.searchsorted(node_ids[:-1], reached).astype(np.int32)
+            located = batch.append_column("node_idx", pa.array(node_idx))
+            located = located.filter(node_ids[node_idx] == reached)
+            if len(located):
+                yield located
+
+    def samples(self, binned: DataFrame) -> DataFrame:
+        return binned.mapInArrow(self.locate, "bins binary, label double, node_idx int")
+
+
+def _grow(binned: DataFrame, rows: int, rule: SplitRule, subtree_rows: int) -> DataFrame:
+    trunk, crown_ids = SPLIT_SCHEMA.empty_table(), np.empty(0, dtype=np.int64)
+    node_ids, sizes = np.array([1]), np.array([rows])
+    clustered_nodes = 1
+    while True:
+        crown_ids = np.append(crown_ids, node_ids[sizes <= subtree_rows])
+        crowded_ids = node_ids[sizes > subtree_rows]
+        if not len(crowded_ids):
+            break
+        frontier = _Frontier.of(binned, trunk, crowded_ids)
+        level = _split_level(binned, frontier, rule)
+        trunk = pa.concat_tables([trunk, level])
+        node_ids, sizes = children(_inner_nodes(level))
+        if len(node_ids) > clustered_nodes * _MAX_NODES_PER_PARTITION:
+            binned = _cluster(binned, _Frontier.of(binned, trunk, np.append(crown_ids, node_ids)))
+            clustered_nodes = len(node_ids)
+
+    nodes = binned.sparkSession.createDataFrame(trunk.combine_chunks(), _SPLITS).coalesce(1)
+    if not len(crown_ids):
+        return nodes
+    tasks = min(len(crown_ids), 4 * cores(binned))
+    return nodes.union(_grow_crown(binned, _Frontier.of(binned, trunk, crown_ids), rule, tasks))
+
+
+def _split_level(binned: DataFrame, frontier: _Frontier, rule: SplitRule) -> pa.Table:
+    """Find the best split of each frontier node from histograms over all of its samples."""
+
+    def count_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in frontier.locate(batches):
+            present, local_idx = np.unique(batch["node_idx"].to_numpy(), return_inverse=True)
+            bins, labels = unpack_rows(batch["bins"]), batch["label"].to_numpy()
+            histograms = np.array(list(rule.histograms(bins, labels, local_idx, len(present))))
+            for node_idx, histogram in zip(present.tolist(), histograms.transpose(2, 1, 0, 3)):
+                totals[node_idx] = totals.get(node_idx, 0) + histogram.reshape(2, -1)
+        for node_idx, (counts, sums) in totals.items():
+            cell = np.flatnonzero(counts)
+            node = np.full(len(cell), node_idx)
+            yield pa.record_batch(
+                {"node_idx": node, "cell": cell, "n": counts[cell], "total": sums[cell]}
+            )
+
+    def choose_split(cells: pa.Table) -> pa.Table:
+        channel, bin_idx = np.unravel_index(cells["cell"].to_numpy(), rule.thresholds.shape)
+        counts, sums = np.zeros((2, *rule.thresholds.shape))
+        counts[channel, bin_idx], sums[channel, bin_idx] = cells["n"], cells["total"]
+        node_ids = np.array([frontier.node_id(cells["node_idx"][0].as_py())])
+        return rule.best_splits(node_ids, zip(counts[:, None], sums[:, None]))
+
+    partial = binned.mapInArrow(count_cells, "node_idx long, cell long, n double, total double")
+    cells = partial.groupBy("node_idx", "cell").agg(
+        F.sum("n").alias("n"), F.sum("total").alias("total")
+    )
+    return cells.groupBy("node_idx").applyInArrow(choose_split, _SPLITS).toArrow()
+
+
+def _cluster(binned: DataFrame, frontier: _Frontier) -> DataFrame:
+    """Regroup samples by node, so that a partition's histograms stay smaller than its samples."""
+    located = checkpoint(frontier.samples(binned).withColumn("salt", F.spark_partition_id()))
+    return checkpoint(located.repartitionByRange("node_idx", "salt").select(binned.columns))
+
+
+def _grow_crown(binned: DataFrame, frontier: _Frontier, rule: SplitRule, tasks: int) -> DataFrame:
+    def grow_subtree(samples: pa.Table) -> pa.Table:
+        root_id = frontier.node_id(samples["node_idx"][0].as_py())
+        # A fixed order of additions keeps rounding, and so ties, the same on every attempt.
+        ordered = samples.sort_by("label")
+        return rule.grow(root_id, unpack_rows(ordered["bins"]), ordered["label"].to_numpy())
+
+    dealt = frontier.samples(binned).repartitionById(tasks, "node_idx")
+    return dealt.groupBy("node_idx").applyInArrow(grow_subtree, _SPLITS)
+
+
+def _inner_nodes(nodes: pa.Table) -> pa.Table:
+    return nodes.filter(pc.is_valid(nodes["channel_idx"]))
+
+
+def _as_node_table(nodes: DataFrame) -> DataFrame:
+    node_id, is_inner = F.col("node_id"), F.col("channel_idx").isNotNull()
+    return nodes.select(
+        "node_id",
+        (node_id == 1).alias("is_root"),
+        "channel_idx",
+        "threshold",
+        F.when(F.col("threshold").isNull(), F.col("left_bins")).alias("left_categories"),
+        F.when(is_inner, 2 * node_id).alias("left_id"),
+        F.when(is_inner, 2 * node_id + 1).alias("right_id"),
+        node_id.alias("position"),
+        "n",
+        "prediction",
+    )

@@ -1,0 +1,131 @@
+"""The least-squares split search that tasks run on binned samples.
+
+Node 1 is the root and node k has the children 2k and 2k + 1. A split sends a set of one
+channel's bins to the left, written as a bit mask.
+"""
+
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+
+SPLIT_SCHEMA = pa.schema(
+    {
+        "node_id": pa.int64(),
+        "n": pa.int64(),
+        "prediction": pa.float64(),
+        "channel_idx": pa.int32(),
+        "threshold": pa.float64(),
+        "left_bins": pa.int64(),
+        "left_n": pa.int64(),
+    }
+)
+
+# Rows and summed labels of one channel, each with a row per node and a column per bin.
+Histogram = tuple[np.ndarray, np.ndarray]
+
+_ROUNDING_NOISE = 1e-12
+
+
+@dataclass(frozen=True)
+class SplitRule:
+    """The bins of each channel and the limits on a split.
+
+    ``thresholds`` has the inclusive upper edge of every bin, a row per channel.
+    """
+
+    thresholds: np.ndarray
+    is_categorical: np.ndarray
+    max_depth: int
+    min_leaf_rows: float
+    min_gain: float
+
+    def to_bins(self, channels: np.ndarray) -> np.ndarray:
+        """Replace every value by the number of its bin."""
+        bins = [np.searchsorted(edges, values) for edges, values in zip(self.thresholds, channels.T)]
+        return np.array(bins, dtype=np.uint8).T
+
+    def histograms(
+        self, bins: np.ndarray, labels: np.ndarray, node_idx: np.ndarray, nodes: int
+    ) -> Iterator[Histogram]:
+        """One histogram per channel, for samples that lie in the nodes ``0..nodes - 1``."""
+        shape = (nodes, self.thresholds.shape[1])
+        first_cell, size = node_idx * shape[1], nodes * shape[1]
+        for channel_bins in bins.T:
+            cells = first_cell + channel_bins
+            counts, sums = np.bincount(cells, None, size), np.bincount(cells, labels, size)
+            yield counts.reshape(shape), sums.reshape(shape)
+
+    def best_splits(self, node_ids: np.ndarray, histograms: Iterable[Histogram]) -> pa.Table:
+        """The split that lowers each node's variance most; its columns are null for a leaf."""
+        each_node = np.arange(len(node_ids))
+        options = []
+        for (counts, sums), is_categorical in zip(histograms, self.is_categorical):
+            n = counts.sum(axis=1, keepdims=True)
+            mean = sums.sum(axis=1, keepdims=True) / n
+            order = np.arange(counts.shape[1])[None, :]
+            if is_categorical:
+                # The best subset of categories is a prefix of them in order of mean label.
+                order = np.argsort((sums - counts * mean) / np.maximum(counts, 1), kind="stable")
+                counts, sums = counts[each_node[:, None], order], sums[each_node[:, None], order]
+            left_n = counts.cumsum(axis=1, dtype=float)
+            gain = (sums.cumsum(axis=1) - left_n * mean) ** 2 / np.maximum(left_n * (n - left_n), 1)
+            gain *= np.minimum(left_n, n - left_n) >= self.min_leaf_rows
+            at = each_node, gain.argmax(axis=1)
+            left_bins = np.broadcast_to((1 << order).cumsum(axis=1), gain.shape)
+            options.append((gain[at], at[1], left_bins[at], left_n[at]))
+
+        channel = np.argmax([option[0] for option in options], axis=0)
+        gain, cut, left_bins, left_n = (np.array(part)[channel, each_node] for part in zip(*options))
+        is_leaf = (gain < max(self.min_gain, _ROUNDING_NOISE)) | (node_ids >= 1 << self.max_depth)
+        test = [
+            pa.array(channel, mask=is_leaf),
+            pa.array(self.thresholds[channel, cut], mask=is_leaf | self.is_categorical[channel]),
+            pa.array(left_bins, mask=is_leaf),
+            pa.array(left_n, mask=is_leaf),
+        ]
+        return pa.table([node_ids, n.ravel(), mean.ravel(), *test], schema=SPLIT_SCHEMA)
+
+    def grow(self, root_id: int, bins: np.ndarray, labels: np.ndarray) -> pa.Table:
+        """Grow everything below one node from all of its samples, a level at a time."""
+        levels = []
+        node_ids, node_idx = np.array([root_id]), np.zeros(len(labels), dtype=np.int64)
+        while len(node_ids):
+            level = self.best_splits(node_ids, self.histograms(bins, labels, node_idx, len(node_ids)))
+            levels.append(level)
+            is_split = level["channel_idx"].is_valid().to_numpy()
+            splits, stays = level.filter(is_split), is_split[node_idx]
+            bins, labels = bins[stays], labels[stays]
+            split_idx = (is_split.cumsum() - 1)[node_idx[stays]]
+            node_idx = 2 * split_idx + _goes_right(splits, split_idx, bins, np.arange(len(bins)))
+            node_ids = children(splits)[0]
+        return pa.concat_tables(levels)
+
+
+def children(splits: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and sample counts of the children of inner nodes, each left one before its right."""
+    parent, n, left_n = (splits[name].to_numpy() for name in ("node_id", "n", "left_n"))
+    return (
+        np.column_stack([2 * parent, 2 * parent + 1]).ravel(),
+        np.column_stack([left_n, n - left_n]).ravel(),
+    )
+
+
+def descend(splits: pa.Table, bins: np.ndarray) -> np.ndarray:
+    """The node at which each sample leaves ``splits``, the inner nodes so far in order of id."""
+    inner_ids = np.append(splits["node_id"].to_numpy(), np.iinfo(np.int64).max)
+    node_ids, rows = np.ones(len(bins), dtype=np.int64), np.arange(len(bins))
+    while len(rows):
+        split_idx = np.searchsorted(inner_ids, node_ids[rows])
+        is_inner = inner_ids[split_idx] == node_ids[rows]
+        rows, split_idx = rows[is_inner], split_idx[is_inner]
+        node_ids[rows] = 2 * node_ids[rows] + _goes_right(splits, split_idx, bins, rows)
+    return node_ids
+
+
+def _goes_right(
+    splits: pa.Table, split_idx: np.ndarray, bins: np.ndarray, rows: np.ndarray
+) -> np.ndarray:
+    tested = bins[rows, splits["channel_idx"].to_numpy()[split_idx]]
+    return ~(splits["left_bins"].to_numpy()[split_idx] >> tested) & 1

@@ -1,0 +1,161 @@
+"""Leading samples to the leaves of trees that are stored as tables of nodes.
+
+A node table has ``node_id``, ``is_root``, ``channel_idx``, ``threshold``, ``left_categories``,
+``left_id`` and ``right_id``. A sample goes left if its channel is at most the threshold, or is
+an index whose bit is set in ``left_categories``, and stops at a node without children. If it
+needs a missing node or an incomplete test, it reaches no leaf.
+"""
+
+from collections.abc import Sequence
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from chronowave.functions.batches import as_matrix, over_channels
+from chronowave.functions.hashing import random_bucket
+from chronowave.operators.distribution import attach, fits_broadcast
+from chronowave.operators.features import Transform
+from chronowave.sources.workspace import checkpoint
+
+MAX_DEPTH = 30
+
+# Arrays with an entry per node, and a last one for the samples that reach no leaf.
+Links = dict[str, np.ndarray]
+
+_STRUCTURE = ("node_id", "channel_idx", "threshold", "left_categories", "left_id", "right_id")
+# Cutting a tree at half its greatest depth leaves at most 2^16 nodes above and in each branch.
+_BRANCH_DEPTH = MAX_DEPTH // 2
+_SAMPLES_PER_TASK = 250_000
+
+
+def link(nodes: pa.Table) -> Links:
+    """Replace the ids in a node table by row numbers, for ``walk``."""
+    nowhere = len(nodes)
+    has_test = pc.or_(nodes["threshold"].is_valid(), nodes["left_categories"].is_valid())
+
+    def child(name: str) -> pa.ChunkedArray:
+        return pc.if_else(has_test, pc.index_in(nodes[name], nodes["node_id"]), None)
+
+    columns = {
+        "is_inner": (pc.or_(nodes["left_id"].is_valid(), nodes["right_id"].is_valid()), False),
+        "channel": (nodes["channel_idx"], -1),
+        "threshold": (nodes["threshold"], np.nan),
+        "left_categories": (nodes["left_categories"], 0),
+        "left": (child("left_id"), nowhere),
+        "right": (child("right_id"), nowhere),
+    }
+    return {
+        name: np.append(values.fill_null(absent).to_numpy(), absent)
+        for name, (values, absent) in columns.items()
+    }
+
+
+def walk(links: Links, root: int, channels: np.ndarray) -> np.ndarray:
+    """The row number of each sample's leaf; one past the last node if it reaches none."""
+    nowhere = len(links["is_inner"]) - 1
+    reached, rows = np.full(len(channels), root), np.arange(len(channels))
+    for _ in range(MAX_DEPTH + 1):
+        rows = rows[links["is_inner"][reached[rows]]]
+        if not len(rows):
+            return reached
+        node = reached[rows]
+        channel = links["channel"][node]
+        has_channel = (channel >= 0) & (channel < channels.shape[1])
+        value = channels[rows, channel * has_channel]
+        in_categories = links["left_categories"][node] >> value.clip(0, 63).astype(np.int64) & 1
+        goes_left = (value <= links["threshold"][node]) | (in_categories == 1)
+        child = np.where(goes_left, links["left"][node], links["right"][node])
+        reached[rows] = np.where(has_channel, child, nowhere)
+    raise ValueError(f"a tree has a cycle or more than {MAX_DEPTH} levels below its root")
+
+
+def leaf_finder(nodes: DataFrame, fields: Sequence[str]) -> Transform:
+    """A transform that adds ``leaf``, the named fields of a sample's leaf in one tree.
+
+    A tree that is small enough is broadcast and samples stay where they are. A larger one is cut
+    into branches, and one shuffle brings each sample to its branch.
+    """
+    needed = nodes.select(*dict.fromkeys([*_STRUCTURE, "is_root", *fields]))
+    if fits_broadcast(needed):
+        return _broadcast_finder(needed.toArrow(), fields)
+    placed = nodes if "position" in nodes.columns else _with_position(nodes)
+    return _branch_finder(placed.select(*dict.fromkeys([*_STRUCTURE, "position", *fields])), fields)
+
+
+def _prepare(nodes: pa.Table, fields: Sequence[str]) -> tuple[Links, int, pa.Array]:
+    leaves = nodes.select(list(fields)).to_struct_array()
+    padded = pa.concat_arrays([*leaves.chunks, pa.nulls(1, leaves.type)])
+    root = np.append(nodes["is_root"].to_numpy(), True).argmax()
+    return link(nodes), root, padded
+
+
+def _broadcast_finder(nodes: pa.Table, fields: Sequence[str]) -> Transform:
+    tree = _prepare(nodes, fields)
+
+    def with_leaf(samples: DataFrame) -> DataFrame:
+        shared = samples.sparkSession.sparkContext.broadcast(tree)
+
+        def find(channels: np.ndarray) -> pa.Array:
+            links, root, leaves = shared.value
+            return leaves.take(walk(links, root, channels))
+
+        return samples.withColumn("leaf", over_channels(find, tree[2].type))
+
+    return with_leaf
+
+
+def _branch_finder(nodes: DataFrame, fields: Sequence[str]) -> Transform:
+    position = F.col("position")
+    levels_below_cut = F.greatest(F.length(F.bin(position)) - 1 - _BRANCH_DEPTH, F.lit(0))
+    branch = F.call_function("shiftright", position, levels_below_cut)
+    branches = nodes.withColumns({"branch": branch, "is_root": branch == position})
+
+    above_cut = position < 2**_BRANCH_DEPTH
+    top = branches.where("is_root").withColumns(
+        {
+            "is_root": position == 1,
+            "left_id": F.when(above_cut, F.col("left_id")),
+            "right_id": F.when(above_cut, F.col("right_id")),
+        }
+    )
+    with_branch = _broadcast_finder(top.toArrow(), ["branch"])
+
+    def finish_walk(samples: pa.Table, branch_nodes: pa.Table) -> pa.Table:
+        links, root, leaves = _prepare(branch_nodes, fields)
+        reached = np.full(len(samples), root)
+        if len(samples) and len(branch_nodes):
+            reached = walk(links, root, as_matrix(samples["channels"]))
+        return samples.drop_columns(["branch", "lane"]).append_column("leaf", leaves.take(reached))
+
+    def with_leaf(samples: DataFrame) -> DataFrame:
+        # Samples that are already lost go to branch 0, which has no nodes.
+        found = F.zeroifnull("leaf.branch").alias("branch")
+        routed = checkpoint(with_branch(samples).select(*samples.columns, found))
+        # A popular branch is copied to as many lanes as its samples need.
+        lanes = routed.groupBy("branch").agg(F.ceil(F.count("*") / _SAMPLES_PER_TASK).alias("lane"))
+        one_lane = random_bucket(F.col("lane"), *samples.columns)
+        every_lane = F.explode(F.sequence(F.lit(0), F.col("lane") - 1))
+        walkers = attach(routed, lanes, ["branch"], "inner").withColumn("lane", one_lane)
+        copies = attach(branches, lanes, ["branch"], "inner").withColumn("lane", every_lane)
+        leaf = StructField("leaf", nodes.select(*fields).schema.toNullable())
+        paired = walkers.groupBy("branch", "lane").cogroup(copies.groupBy("branch", "lane"))
+        return paired.applyInArrow(finish_walk, StructType([*samples.schema, leaf]))
+
+    return with_leaf
+
+
+def _with_position(nodes: DataFrame) -> DataFrame:
+    """Add ``position``: 1 for the root, and 2k and 2k + 1 for the children of the node at k."""
+    levels = [checkpoint(nodes.where("is_root").withColumn("position", F.lit(1).cast("long")))]
+    while len(levels) <= MAX_DEPTH and not levels[-1].isEmpty():
+        sides = F.posexplode(F.array("left_id", "right_id")).alias("side", "node_id")
+        below = levels[-1].select("position", sides).select(
+            "node_id", (2 * F.col("position") + F.col("side")).alias("position")
+        )
+        levels.append(checkpoint(nodes.join(below, "node_id")))
+    return reduce(DataFrame.unionByName, levels)
