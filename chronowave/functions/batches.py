@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -11,22 +12,12 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """View one or more equally long lists as a matrix with a row for each."""
-    return _contiguous(lists).flatten().to_numpy().reshape(len(lists), -1)
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
 
 
-def pack_rows(matrix: np.ndarray) -> pa.Array:
-    """Turn each row of a matrix of bytes into one binary value."""
-    rows, width = matrix.shape
-    data = pa.py_buffer(np.ascontiguousarray(matrix, dtype=np.uint8))
-    return pa.Array.from_buffers(pa.binary(width), rows, [None, data]).cast(pa.binary())
-
-
-def unpack_rows(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Undo ``pack_rows`` for one or more rows."""
-    width = len(values[0].as_py())
-    fixed = _contiguous(values).cast(pa.binary(width))
-    data = np.frombuffer(fixed.buffers()[1], np.uint8, len(fixed) * width, fixed.offset * width)
-    return data.reshape(-1, width)
+def as_records(blocks: pa.Array | pa.ChunkedArray, record: np.dtype) -> np.ndarray:
+    """Read binary values that each hold the bytes of some numpy records."""
+    return np.frombuffer(b"".join(blocks.to_pylist()), record)
 
 
 def over_channels(compute: Callable[[np.ndarray], pa.Array], result: pa.DataType) -> Column:
@@ -42,7 +33,3 @@ def over_channels(compute: Callable[[np.ndarray], pa.Array], result: pa.DataType
         return computed.take(pa.array(present.cumsum() - 1, mask=~present))
 
     return F.arrow_udf(score_batch, from_arrow_type(result))("channels")
-
-
-def _contiguous(array: pa.Array | pa.ChunkedArray) -> pa.Array:
-    return array.combine_chunks() if isinstance(array, pa.ChunkedArray) else array

@@ -1,0 +1,148 @@
+"""Training samples in the compact form that tree growing passes over again and again."""
+
+import math
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from itertools import chain
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chronowave.functions.batches import as_matrix, as_records
+from chronowave.models.splitting import Binning, descend, inner_nodes
+from chronowave.sources.workspace import checkpoint
+
+_SAMPLES_PER_BLOCK = 4_096
+_SAMPLES_AT_ONCE = 65_536
+
+
+@dataclass(frozen=True)
+class Frontier:
+    """Nodes just below the trunks, numbered by ``node_idx``, and the splits that lead to them."""
+
+    shared: Broadcast
+    size: int
+
+    @classmethod
+    def of(cls, spark: SparkSession, trunks: pa.Table, nodes: pa.Table) -> "Frontier":
+        """Share the splits of ``trunks`` and the ids of ``nodes`` with the executors."""
+        order = [("tree_idx", "ascending"), ("node_id", "ascending")]
+        inner = inner_nodes(trunks).select(["tree_idx", "node_id", "channel_idx", "left_bins"])
+        shared = inner.sort_by(order), nodes.select(["tree_idx", "node_id"]).sort_by(order)
+        return cls(spark.sparkContext.broadcast(shared), len(nodes))
+
+    def node_of(self, group: pa.Table) -> tuple[int, int]:
+        """The tree and id of the node that a group of rows belongs to."""
+        nodes, node_idx = self.shared.value[1], group["node_idx"][0].as_py()
+        return nodes["tree_idx"][node_idx].as_py(), nodes["node_id"][node_idx].as_py()
+
+    def locate(
+        self, batches: Iterable[pa.RecordBatch], record: np.dtype
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """A tree, some of its samples that reach the frontier, and their ``node_idx``, in turn."""
+        inner, nodes = self.shared.value
+        trees, starts = np.unique(nodes["tree_idx"], return_index=True)
+        splits = [inner.filter(pc.equal(inner["tree_idx"], tree_idx)) for tree_idx in trees]
+        targets = np.split(nodes["node_id"].to_numpy(), starts[1:])
+        for batch in batches:
+            for samples in _slices(as_records(batch["block"], record), _SAMPLES_AT_ONCE):
+                in_tree = np.unpackbits(samples["in_tree"], axis=1).view(bool)
+                for tree_idx, start, tree_splits, node_ids in zip(trees, starts, splits, targets):
+                    used = samples.compress(in_tree[:, tree_idx])
+                    reached = descend(tree_splits, used["bins"])
+                    place = np.searchsorted(node_ids[:-1], reached)
+                    arrived = node_ids[place] == reached
+                    if arrived.any():
+                        yield tree_idx, used.compress(arrived), start + place[arrived]
+
+
+@dataclass(frozen=True)
+class BinnedSamples:
+    """Samples as records of a byte per channel, a label, and a bit for each tree that uses them.
+
+    A row of ``blocks`` holds many records, which spares each pass a conversion per sample.
+    """
+
+    blocks: DataFrame
+    binning: Binning
+    record: np.dtype
+
+    @classmethod
+    def of(
+        cls, samples: DataFrame, binning: Binning, parts_used: Sequence[Collection[int]]
+    ) -> "BinnedSamples":
+        """Bin labelled samples, marking each for the trees that use its ``part``."""
+        record = np.dtype(
+            [
+                ("label", float),
+                ("bins", np.uint8, (len(binning.edges),)),
+                ("in_tree", np.uint8, (math.ceil(len(parts_used) / 8),)),
+            ]
+        )
+
+        def to_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                present, place = np.unique(batch["part"], return_inverse=True)
+                is_used = [[part in parts for parts in parts_used] for part in present.tolist()]
+                records = np.empty(len(batch), record)
+                records["label"] = batch["label"]
+                records["bins"] = binning.apply(as_matrix(batch["channels"]))
+                records["in_tree"] = np.packbits(is_used, axis=1)[place]
+                yield pa.record_batch({"block": _blocks(records)})
+
+        inputs = samples.select("label", "channels", "part")
+        return cls(inputs.mapInArrow(to_blocks, "block binary"), binning, record)
+
+    def histograms(self, frontier: Frontier) -> DataFrame:
+        """The count ``n`` and ``total`` label per node and ``cell``, a bin of one channel."""
+        binning, record = self.binning, self.record
+
+        def count_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums: dict[int, np.ndarray] = {}
+            for _, samples, node_idx in frontier.locate(batches, record):
+                present, place = np.unique(node_idx, return_inverse=True)
+                labels = np.ascontiguousarray(samples["label"])
+                found = list(binning.histograms(samples["bins"], labels, place, len(present)))
+                for node, cells in zip(present.tolist(), np.transpose(found, (2, 1, 0, 3))):
+                    sums[node] = sums.get(node, 0) + cells.reshape(2, -1)
+            for node, (counts, totals) in sums.items():
+                cell = np.flatnonzero(counts)
+                columns = [np.full(len(cell), node), cell, counts[cell], totals[cell]]
+                yield pa.record_batch(columns, ["node_idx", "cell", "n", "total"])
+
+        schema = "node_idx long, cell long, n double, total double"
+        cells = self.blocks.mapInArrow(count_cells, schema).groupBy("node_idx", "cell")
+        return cells.agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+
+    def by_node(self, frontier: Frontier) -> DataFrame:
+        """Blocks of samples that share a ``node_idx``; a sample comes once for each tree."""
+        record = self.record
+
+        def regroup(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for tree_idx, samples, node_idx in frontier.locate(batches, record):
+                ordered = samples.take(node_idx.argsort(kind="stable"))
+                each_bit = np.arange(8 * record["in_tree"].itemsize)
+                ordered["in_tree"] = np.packbits(each_bit == tree_idx)
+                present, sizes = np.unique(node_idx, return_counts=True)
+                blocks = [_blocks(group) for group in np.split(ordered, sizes.cumsum()[:-1])]
+                owners = present.repeat([len(group) for group in blocks]).astype(np.int32)
+                yield pa.record_batch({"node_idx": owners, "block": list(chain(*blocks))})
+
+        return self.blocks.mapInArrow(regroup, "node_idx int, block binary")
+
+    def clustered(self, frontier: Frontier) -> "BinnedSamples":
+        """Regroup by node, so that a partition's histograms stay smaller than its samples."""
+        ranged = self.by_node(frontier).repartitionByRange("node_idx", F.xxhash64("block"))
+        return replace(self, blocks=checkpoint(ranged.select("block")))
+
+
+def _slices(records: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (records[start : start + size] for start in range(0, len(records), size))
+
+
+def _blocks(records: np.ndarray) -> list[bytes]:
+    return [block.tobytes() for block in _slices(records, _SAMPLES_PER_BLOCK)]

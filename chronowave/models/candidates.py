@@ -21,8 +21,8 @@ from chronowave.defaults import (
     SEED,
     TREE_BINS,
 )
-from chronowave.models.deep_tree import DeepTreeRegressor
 from chronowave.models.factorization import FactorizationRegressor
+from chronowave.models.growing import TreeRegressor
 from chronowave.models.learners import Learner, MllibLearner, Model
 from chronowave.models.tuning import (
     Setting,
@@ -35,7 +35,6 @@ from chronowave.models.tuning import (
 from chronowave.operators.distribution import spread
 from chronowave.operators.features import Transform, fit_category_indexer, fit_min_max, unchanged
 from chronowave.operators.samples import SampleSets, is_class_age, with_label
-from chronowave.sources.workspace import cached
 
 
 @dataclass(frozen=True)
@@ -65,19 +64,16 @@ class Candidate:
 
     def fit(self, sets: SampleSets) -> "AgeModel":
         """Fit the transform, tune if there is a grid, and fit on all trainable samples."""
-        sets = sets._replace(train=self.trainable(sets.train))
-        if sets.train.isEmpty():
+        train = spread(self.trainable(sets.train))
+        if train.isEmpty():
             raise ValueError(f"there are no training samples for {self.name}")
         transform = unchanged
         if self.fit_transform:
-            transform = self.fit_transform(sets.both() if self.transform_sees_eval else sets.train)
-        train = with_label(transform(spread(sets.train)), self.label_offset)
-        if not self.grid:
-            return AgeModel(self, transform, self.learner().fit(train))
-        with cached(train):
-            trials = cross_validate(self.learner, self.grid, train, random_row_folds())
-            setting = best_trial(trials).setting if trials else self.grid[0]
-            return AgeModel(self, transform, self.learner(**setting).fit(train), trials)
+            transform = self.fit_transform(sets.both if self.transform_sees_eval else train)
+        train = with_label(transform(train), self.label_offset)
+        trials = cross_validate(self.learner, self.grid, train, random_row_folds())
+        setting = best_trial(trials).setting if trials else {}
+        return AgeModel(self, transform, self.learner(**setting).fit(train), trials)
 
 
 @dataclass(frozen=True)
@@ -119,7 +115,7 @@ TREE_CLASSIFIER = Candidate(
 )
 TREE_REGRESSOR = Candidate(
     "tree_regressor",
-    partial(DeepTreeRegressor, max_depth=30, max_bins=TREE_BINS, min_leaf_rows=16),
+    partial(TreeRegressor, max_depth=30, max_bins=TREE_BINS, min_leaf_rows=16),
     fit_transform=partial(fit_category_indexer, max_categories=DEEP_TREE_CATEGORIES),
 )
 FOREST_REGRESSOR = Candidate(

@@ -5,13 +5,14 @@ gradient over all samples therefore depends only on the moments of those terms.
 them once, and the steps are the same as if it reread every sample for each of them.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from chronowave.defaults import CHANNELS, SEED
+from chronowave.defaults import SEED
 from chronowave.functions.batches import over_channels
 from chronowave.operators.moments import Moments, moments
 
@@ -52,7 +53,6 @@ class FactorizationRegressor:
     step_size: float = 0.04
     initial_spread: float = 0.01
     seed: int = SEED
-    width: int = CHANNELS
 
     def fit(self, train: DataFrame, start: np.ndarray | None = None) -> FactorizationMachine:
         """Fit ``label`` from ``channels``; ``start`` replaces the random initial factors."""
@@ -60,22 +60,25 @@ class FactorizationRegressor:
         if totals is None:
             raise ValueError("there are no training samples")
         if start is None:
+            # So many channels give width * (width + 1) / 2 terms beside the label.
+            width = math.isqrt(2 * (len(totals.mean) - 1))
             generator = np.random.default_rng(self.seed)
-            start = generator.normal(0, self.initial_spread, (self.width, self.factors))
+            start = generator.normal(0, self.initial_spread, (width, self.factors))
 
-        parameters = np.concatenate([np.zeros(1 + self.width), start.ravel()])
+        parameters = np.concatenate([np.zeros(1 + len(start)), start.ravel()])
         momentum, energy = np.zeros((2, len(parameters)))
         for step in range(1, self.steps + 1):
-            gradient = _gradient(self._machine(parameters), totals)
+            gradient = _gradient(_machine(parameters, len(start)), totals)
             momentum += (1 - _MOMENTUM_DECAY) * (gradient - momentum)
             energy += (1 - _ENERGY_DECAY) * (gradient**2 - energy)
             scale = np.sqrt(energy / (1 - _ENERGY_DECAY**step)) + _EPSILON
             parameters -= self.step_size * momentum / (1 - _MOMENTUM_DECAY**step) / scale
-        return self._machine(parameters)
+        return _machine(parameters, len(start))
 
-    def _machine(self, parameters: np.ndarray) -> FactorizationMachine:
-        intercept, linear, factors = np.split(parameters, [1, 1 + self.width])
-        return FactorizationMachine(intercept.item(), linear, factors.reshape(self.width, -1))
+
+def _machine(parameters: np.ndarray, width: int) -> FactorizationMachine:
+    intercept, linear, factors = np.split(parameters, [1, 1 + width])
+    return FactorizationMachine(intercept.item(), linear, factors.reshape(width, -1))
 
 
 def _with_products(channels: np.ndarray) -> np.ndarray:

@@ -1,0 +1,221 @@
+"""Regression trees that are as distributed as the samples they are grown on.
+
+With 16 samples per leaf a tree has a node for about every eleven samples. MLlib keeps all of
+them on one machine and rereads the samples for every few thousand nodes, and again for each tree
+of a cross-validation. Here trees are a table, and any number of them share the same passes:
+
+1. The trunks. Nodes with too many samples for one task are split a level at a time, from
+   histograms that are summed within each partition before they are shuffled.
+2. The crowns. One shuffle brings the samples of every other node together, at a byte per
+   channel, and a task grows the whole subtree below it.
+
+Both phases apply the same rule, so a tree does not depend on where the one hands over.
+"""
+
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from chronowave.defaults import SAMPLE_KEY, SEED, TREE_BINS
+from chronowave.functions.batches import as_matrix, as_records
+from chronowave.functions.hashing import random_bucket
+from chronowave.models.binned import BinnedSamples, Frontier
+from chronowave.models.splitting import NODE_SCHEMA, Binning, SplitRule, children, inner_nodes
+from chronowave.models.trees import RegressionTree, TreeSet
+from chronowave.models.walking import IDS_PER_TREE, MAX_DEPTH
+from chronowave.operators.distribution import cores
+from chronowave.operators.features import category_counts
+from chronowave.sources.workspace import cached, checkpoint
+
+_NODES = from_arrow_schema(NODE_SCHEMA)
+_MAX_BINS = 62
+_ROWS_FOR_BIN_EDGES = 16_384
+_FEWEST_SUBTREE_ROWS = 32_768
+_MOST_SUBTREE_ROWS = 1_000_000
+# No trunk level splits more nodes, which bounds what is fetched and broadcast for any input.
+_MAX_TRUNK_WIDTH = 65_536
+_MAX_NODES_PER_PARTITION = 512
+
+
+@dataclass(frozen=True)
+class TreeRegressor:
+    """One least-squares tree on binned channels; indexed channels are split as categories.
+
+    A leaf holds at least ``min_leaf_rows`` samples and ``min_leaf_share`` of all of them, and a
+    split lowers its node's variance by at least ``min_gain``.
+    """
+
+    max_depth: int = MAX_DEPTH
+    max_bins: int = TREE_BINS
+    min_leaf_rows: int = 16
+    min_leaf_share: float = 0.0
+    min_gain: float = 0.0
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.max_depth <= MAX_DEPTH:
+            raise ValueError(f"max_depth must be from 0 to {MAX_DEPTH}")
+        if not 2 <= self.max_bins <= _MAX_BINS:
+            raise ValueError(f"max_bins must be from 2 to {_MAX_BINS}")
+
+    def fit(self, train: DataFrame) -> RegressionTree:
+        """Fit ``label`` from ``channels``, using every sample."""
+        return fit_trees(train, F.lit(0), [(self, [0])]).tree(0)
+
+    def rule(self, tree_idx: int, binning: Binning, rows: int) -> SplitRule:
+        """The limits as they apply to a tree on so many samples."""
+        min_leaf_rows = max(self.min_leaf_rows, self.min_leaf_share * rows, 1)
+        return SplitRule(tree_idx, binning, self.max_depth, min_leaf_rows, self.min_gain)
+
+
+def fit_trees(
+    train: DataFrame,
+    part: Column,
+    trees: Sequence[tuple[TreeRegressor, Collection[int]]],
+    subtree_rows: int | None = None,
+    seed: int = SEED,
+) -> TreeSet:
+    """Fit each tree on the parts listed with it. All trees share one set of bins.
+
+    ``part`` divides the samples into a few numbered parts, such as folds. A tree whose parts are
+    empty gets no nodes. ``subtree_rows`` is the most samples that one task takes on; by default
+    it follows the sizes of data and cluster.
+    """
+    learners, parts_used = zip(*trees)
+    if len({learner.max_bins for learner in learners}) > 1:
+        raise ValueError("trees that are fitted together must have the same max_bins")
+    samples = train.withColumn("part", part)
+    roots = _roots(samples, parts_used)
+    if not len(roots):
+        raise ValueError("there are no training samples")
+
+    sizes = dict(zip(roots["tree_idx"].to_pylist(), roots["n"].to_pylist()))
+    largest = max(sizes.values())
+    binning = _fit_binning(train, largest, learners[0].max_bins, seed)
+    rules = {idx: learners[idx].rule(idx, binning, rows) for idx, rows in sizes.items()}
+    per_core = min(max(largest // cores(train), _FEWEST_SUBTREE_ROWS), _MOST_SUBTREE_ROWS)
+    subtree_rows = max(subtree_rows or per_core, sum(sizes.values()) // _MAX_TRUNK_WIDTH)
+    binned = BinnedSamples.of(samples, binning, parts_used)
+    with cached(binned.blocks):
+        return TreeSet(checkpoint(_as_node_table(_grow(binned, roots, rules, subtree_rows))))
+
+
+def _roots(samples: DataFrame, parts_used: Sequence[Collection[int]]) -> pa.Table:
+    totals = samples.groupBy("part").agg(F.count("*").alias("n"), F.sum("label").alias("total"))
+    present, roots = sorted(totals.collect()), []
+    for tree_idx, parts in enumerate(parts_used):
+        if used := [row for row in present if row.part in parts]:
+            n, total = sum(row.n for row in used), sum(row.total for row in used)
+            roots.append({"tree_idx": tree_idx, "node_id": 1, "n": n, "total": total})
+    return pa.Table.from_pylist(roots, NODE_SCHEMA)
+
+
+def _fit_binning(train: DataFrame, rows: int, bins: int, seed: int) -> Binning:
+    # Like MLlib, place the edges on a random draw of fixed expected size.
+    drawn = train.where(random_bucket(rows, *SAMPLE_KEY, seed=seed) < _ROWS_FOR_BIN_EDGES)
+    channels = as_matrix(drawn.select("channels").toArrow()["channels"]).T
+    categories = np.array(category_counts(train) or [0] * len(channels))
+    if categories.max() > bins:
+        raise ValueError(f"max_bins must cover the {categories.max()} categories of a channel")
+    edges = np.full((len(channels), bins), np.inf)
+    for row, values, count in zip(edges, channels, categories):
+        inner_edges = np.arange(count - 1) if count else _quantile_edges(values, bins)
+        row[: len(inner_edges)] = inner_edges
+    return Binning(edges, categories > 0)
+
+
+def _quantile_edges(values: np.ndarray, bins: int) -> np.ndarray:
+    """Midpoints between neighbouring values: all if there are few, else those at even quantiles."""
+    distinct, counts = np.unique(values, return_counts=True)
+    midpoints = distinct[:-1] / 2 + distinct[1:] / 2
+    if len(distinct) <= bins:
+        return midpoints
+    targets = np.arange(1, bins)[:, None] * len(values) / bins
+    return midpoints[np.unique(np.abs(counts.cumsum()[:-1] - targets).argmin(axis=1))]
+
+
+def _grow(
+    binned: BinnedSamples, level: pa.Table, rules: dict[int, SplitRule], subtree_rows: int
+) -> DataFrame:
+    spark = binned.blocks.sparkSession
+    trunks = crown_roots = NODE_SCHEMA.empty_table()
+    clustered_nodes = 1
+    while True:
+        tree_idx, node_ids, n = (level[name].to_numpy() for name in ("tree_idx", "node_id", "n"))
+        is_open = np.zeros(len(level), dtype=bool)
+        for rule in rules.values():
+            is_open |= (tree_idx == rule.tree_idx) & rule.may_split(node_ids, n)
+        trunks = pa.concat_tables([trunks, level.filter(~is_open)])
+        crown_roots = pa.concat_tables([crown_roots, level.filter(is_open & (n <= subtree_rows))])
+        crowded = level.filter(is_open & (n > subtree_rows))
+        if not len(crowded):
+            break
+        if len(crowded) > clustered_nodes * _MAX_NODES_PER_PARTITION:
+            unfinished = pa.concat_tables([crown_roots, crowded])
+            binned = binned.clustered(Frontier.of(spark, trunks, unfinished))
+            clustered_nodes = len(crowded)
+        searched = _split_level(binned, Frontier.of(spark, trunks, crowded), rules)
+        trunks = pa.concat_tables([trunks, searched])
+        level = children(inner_nodes(searched))
+
+    nodes = spark.createDataFrame(trunks.combine_chunks(), _NODES).coalesce(1)
+    if not len(crown_roots):
+        return nodes
+    return nodes.union(_grow_crowns(binned, Frontier.of(spark, trunks, crown_roots), rules))
+
+
+def _split_level(
+    binned: BinnedSamples, frontier: Frontier, rules: dict[int, SplitRule]
+) -> pa.Table:
+    shape = binned.binning.edges.shape
+
+    def choose_split(cells: pa.Table) -> pa.Table:
+        tree_idx, node_id = frontier.node_of(cells)
+        place = np.unravel_index(cells["cell"].to_numpy(), shape)
+        counts, totals = np.zeros((2, *shape))
+        counts[place], totals[place] = cells["n"], cells["total"]
+        histograms = zip(counts[:, None], totals[:, None])
+        return rules[tree_idx].best_splits(np.array([node_id]), histograms)
+
+    per_node = binned.histograms(frontier).groupBy("node_idx")
+    return per_node.applyInArrow(choose_split, _NODES).toArrow()
+
+
+def _grow_crowns(
+    binned: BinnedSamples, frontier: Frontier, rules: dict[int, SplitRule]
+) -> DataFrame:
+    record = binned.record
+
+    def grow_subtree(blocks: pa.Table) -> pa.Table:
+        tree_idx, node_id = frontier.node_of(blocks)
+        samples = as_records(blocks["block"], record)
+        # A fixed order of additions keeps rounding, and so ties, the same on every attempt.
+        order = samples["label"].argsort()
+        return rules[tree_idx].grow(node_id, samples["bins"][order], samples["label"][order])
+
+    tasks = min(frontier.size, 4 * cores(binned.blocks))
+    dealt = binned.by_node(frontier).repartitionById(tasks, "node_idx")
+    return dealt.groupBy("node_idx").applyInArrow(grow_subtree, _NODES)
+
+
+def _as_node_table(nodes: DataFrame) -> DataFrame:
+    """Give each tree its own range of ids; a node's number within its tree becomes ``position``."""
+    position, is_inner = F.col("position"), F.col("channel_idx").isNotNull()
+    first_id = F.col("tree_idx") * IDS_PER_TREE
+    return nodes.withColumnRenamed("node_id", "position").select(
+        "tree_idx",
+        (first_id + position).alias("node_id"),
+        (position == 1).alias("is_root"),
+        "channel_idx",
+        "threshold",
+        F.when(F.col("threshold").isNull(), F.col("left_bins")).alias("left_categories"),
+        F.when(is_inner, first_id + 2 * position).alias("left_id"),
+        F.when(is_inner, first_id + 2 * position + 1).alias("right_id"),
+        position,
+        "n",
+        (F.col("total") / F.col("n")).alias("prediction"),
+    )

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from chronowave.models.factorization import FactorizationMachine
 from chronowave.models.learners import MllibModel
+from chronowave.models.walking import IDS_PER_TREE
 from chronowave.sources.tables import SCHEMAS, small_table
+from chronowave.sources.workspace import new_folder
 
 # Stands in for the infinite intercept of a lone class; it leaves the others no probability.
 _CERTAINTY = 1_000.0
@@ -32,6 +34,26 @@ def coefficients(spark: SparkSession, logistic: MllibModel) -> DataFrame:
     )
 
 
+def forest_nodes(spark: SparkSession, forest: MllibModel) -> DataFrame:
+    """A forest classifier on numeric channels as the node table of a ``ClassificationForest``."""
+    # MLlib shows Python a tree's nodes only in its saved form, which is a Parquet table.
+    folder = new_folder(spark, "forest")
+    forest.fitted.save(folder)
+    saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+    # The first range of ids is left to a regression tree in the same table.
+    first_id, is_inner = (F.col("treeID") + 1) * IDS_PER_TREE, F.col("leftChild") >= 0
+    return saved.select(
+        (first_id + F.col("id")).alias("node_id"),
+        F.col("treeID").alias("tree_idx"),
+        (F.col("id") == 0).alias("is_root"),
+        F.when(is_inner, F.col("split.featureIndex")).alias("channel_idx"),
+        F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
+        F.when(is_inner, first_id + F.col("leftChild")).alias("left_id"),
+        F.when(is_inner, first_id + F.col("rightChild")).alias("right_id"),
+        F.when(~is_inner, F.col("impurityStats").cast("array<bigint>")).alias("class_counts"),
+    )
+
+
 def channel_importance(spark: SparkSession, forest: MllibModel) -> DataFrame:
     """Rank channels by their share of the impurity that a forest's splits remove."""
     importance = forest.fitted.featureImportances.toArray()

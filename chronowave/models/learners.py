@@ -5,6 +5,7 @@ from typing import Any, Protocol
 
 from pyspark import ml
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,14 +28,15 @@ class Learner(Protocol):
 
 @dataclass(frozen=True)
 class MllibModel:
-    """A fitted MLlib model that takes ``channels`` and returns plain columns."""
+    """An MLlib model, fitted on labels minus ``origin``, that returns plain columns."""
 
     fitted: ml.Model
+    origin: float = 0.0
 
     def transform(self, samples: DataFrame) -> DataFrame:
         """Add ``prediction`` and, for a classifier, its ``probability``."""
         scored = self.fitted.transform(with_features(samples))
-        outputs = [F.col("prediction")]
+        outputs = [(F.col("prediction") + self.origin).alias("prediction")]
         if self.fitted.hasParam("probabilityCol"):
             outputs.append(F.array_max(vector_to_array("probability")).alias("probability"))
         return scored.select(*samples.columns, *outputs)
@@ -48,7 +50,13 @@ class MllibLearner:
 
     def fit(self, train: DataFrame) -> MllibModel:
         """Fit ``label`` from ``channels``."""
-        return MllibModel(self.estimator.fit(with_features(train).select("label", "features")))
+        origin = 0.0
+        if isinstance(self.estimator, RandomForestRegressor):
+            # On few samples a tree's bootstrap may be empty. It then predicts 0, so 0 must be a
+            # label that occurs.
+            origin = train.select("label").first().label
+        inputs = with_features(train).select((F.col("label") - origin).alias("label"), "features")
+        return MllibModel(self.estimator.fit(inputs), origin)
 
 
 def with_features(samples: DataFrame) -> DataFrame:

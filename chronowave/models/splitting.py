@@ -6,126 +6,173 @@ channel's bins to the left, written as a bit mask.
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-SPLIT_SCHEMA = pa.schema(
+# A node with the count and summed labels of its samples. The other columns are null in a leaf.
+NODE_SCHEMA = pa.schema(
     {
+        "tree_idx": pa.int32(),
         "node_id": pa.int64(),
         "n": pa.int64(),
-        "prediction": pa.float64(),
+        "total": pa.float64(),
         "channel_idx": pa.int32(),
         "threshold": pa.float64(),
         "left_bins": pa.int64(),
         "left_n": pa.int64(),
+        "left_total": pa.float64(),
     }
 )
 
-# Rows and summed labels of one channel, each with a row per node and a column per bin.
+# Counts and summed labels for one channel, each with a row per node and a column per bin.
 Histogram = tuple[np.ndarray, np.ndarray]
 
 _ROUNDING_NOISE = 1e-12
 
 
-@dataclass(frozen=True)
-class SplitRule:
-    """The bins of each channel and the limits on a split.
+class _Cut(NamedTuple):
+    gain: np.ndarray
+    last_bin: np.ndarray
+    left_bins: np.ndarray
+    left_n: np.ndarray
+    left_total: np.ndarray
 
-    ``thresholds`` has the inclusive upper edge of every bin, a row per channel.
-    """
 
-    thresholds: np.ndarray
+@dataclass(frozen=True)
+class Binning:
+    """The inclusive upper edge of every bin, a row per channel, and the categorical channels."""
+
+    edges: np.ndarray
     is_categorical: np.ndarray
-    max_depth: int
-    min_leaf_rows: float
-    min_gain: float
 
-    def to_bins(self, channels: np.ndarray) -> np.ndarray:
+    def apply(self, channels: np.ndarray) -> np.ndarray:
         """Replace every value by the number of its bin."""
-        bins = [np.searchsorted(edges, values) for edges, values in zip(self.thresholds, channels.T)]
-        return np.array(bins, dtype=np.uint8).T
+        by_channel = np.ascontiguousarray(channels.T)
+        passed = (values > edges[:, None] for values, edges in zip(by_channel, self.edges))
+        return np.array([above.sum(axis=0, dtype=np.uint8) for above in passed]).T
 
     def histograms(
         self, bins: np.ndarray, labels: np.ndarray, node_idx: np.ndarray, nodes: int
     ) -> Iterator[Histogram]:
         """One histogram per channel, for samples that lie in the nodes ``0..nodes - 1``."""
-        shape = (nodes, self.thresholds.shape[1])
+        shape = (nodes, self.edges.shape[1])
         first_cell, size = node_idx * shape[1], nodes * shape[1]
         for channel_bins in bins.T:
             cells = first_cell + channel_bins
-            counts, sums = np.bincount(cells, None, size), np.bincount(cells, labels, size)
-            yield counts.reshape(shape), sums.reshape(shape)
+            counts, totals = np.bincount(cells, None, size), np.bincount(cells, labels, size)
+            yield counts.reshape(shape), totals.reshape(shape)
+
+
+@dataclass(frozen=True)
+class SplitRule:
+    """The bins that one tree may split on and the limits on its splits."""
+
+    tree_idx: int
+    binning: Binning
+    max_depth: int
+    min_leaf_rows: float
+    min_gain: float
+
+    def may_split(self, node_ids: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """Whether nodes are shallow and large enough to be worth a search."""
+        return (node_ids < 1 << self.max_depth) & (n >= 2 * self.min_leaf_rows)
 
     def best_splits(self, node_ids: np.ndarray, histograms: Iterable[Histogram]) -> pa.Table:
-        """The split that lowers each node's variance most; its columns are null for a leaf."""
-        each_node = np.arange(len(node_ids))
-        options = []
-        for (counts, sums), is_categorical in zip(histograms, self.is_categorical):
-            n = counts.sum(axis=1, keepdims=True)
-            mean = sums.sum(axis=1, keepdims=True) / n
-            order = np.arange(counts.shape[1])[None, :]
-            if is_categorical:
-                # The best subset of categories is a prefix of them in order of mean label.
-                order = np.argsort((sums - counts * mean) / np.maximum(counts, 1), kind="stable")
-                counts, sums = counts[each_node[:, None], order], sums[each_node[:, None], order]
-            left_n = counts.cumsum(axis=1, dtype=float)
-            gain = (sums.cumsum(axis=1) - left_n * mean) ** 2 / np.maximum(left_n * (n - left_n), 1)
-            gain *= np.minimum(left_n, n - left_n) >= self.min_leaf_rows
-            at = each_node, gain.argmax(axis=1)
-            left_bins = np.broadcast_to((1 << order).cumsum(axis=1), gain.shape)
-            options.append((gain[at], at[1], left_bins[at], left_n[at]))
-
-        channel = np.argmax([option[0] for option in options], axis=0)
-        gain, cut, left_bins, left_n = (np.array(part)[channel, each_node] for part in zip(*options))
-        is_leaf = (gain < max(self.min_gain, _ROUNDING_NOISE)) | (node_ids >= 1 << self.max_depth)
-        test = [
+        """The nodes, each with the split that lowers its variance most, if any is allowed."""
+        cuts = []
+        for (counts, totals), is_categorical in zip(histograms, self.binning.is_categorical):
+            cuts.append(self._best_cut(counts, totals, is_categorical))
+        n, total = counts.sum(axis=1), totals.sum(axis=1)
+
+        channel = np.argmax([cut.gain for cut in cuts], axis=0)
+        best = channel, np.arange(len(n))
+        gain, last_bin, *left = (np.array(field)[best] for field in zip(*cuts))
+        is_leaf = gain < max(self.min_gain, _ROUNDING_NOISE)
+        threshold = self.binning.edges[channel, last_bin]
+        split = [
             pa.array(channel, mask=is_leaf),
-            pa.array(self.thresholds[channel, cut], mask=is_leaf | self.is_categorical[channel]),
-            pa.array(left_bins, mask=is_leaf),
-            pa.array(left_n, mask=is_leaf),
+            pa.array(threshold, mask=is_leaf | self.binning.is_categorical[channel]),
+            *(pa.array(field, mask=is_leaf) for field in left),
         ]
-        return pa.table([node_ids, n.ravel(), mean.ravel(), *test], schema=SPLIT_SCHEMA)
+        tree_idx = np.full(len(n), self.tree_idx)
+        return pa.table([tree_idx, node_ids, n, total, *split], schema=NODE_SCHEMA)
 
     def grow(self, root_id: int, bins: np.ndarray, labels: np.ndarray) -> pa.Table:
-        """Grow everything below one node from all of its samples, a level at a time."""
-        levels = []
+        """Grow a node that may split, and all below it, from its samples, a level at a time."""
+        nodes = []
         node_ids, node_idx = np.array([root_id]), np.zeros(len(labels), dtype=np.int64)
         while len(node_ids):
-            level = self.best_splits(node_ids, self.histograms(bins, labels, node_idx, len(node_ids)))
-            levels.append(level)
-            is_split = level["channel_idx"].is_valid().to_numpy()
-            splits, stays = level.filter(is_split), is_split[node_idx]
-            bins, labels = bins[stays], labels[stays]
-            split_idx = (is_split.cumsum() - 1)[node_idx[stays]]
-            node_idx = 2 * split_idx + _goes_right(splits, split_idx, bins, np.arange(len(bins)))
-            node_ids = children(splits)[0]
-        return pa.concat_tables(levels)
-
-
-def children(splits: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and sample counts of the children of inner nodes, each left one before its right."""
-    parent, n, left_n = (splits[name].to_numpy() for name in ("node_id", "n", "left_n"))
-    return (
-        np.column_stack([2 * parent, 2 * parent + 1]).ravel(),
-        np.column_stack([left_n, n - left_n]).ravel(),
-    )
-
-
-def descend(splits: pa.Table, bins: np.ndarray) -> np.ndarray:
-    """The node at which each sample leaves ``splits``, the inner nodes so far in order of id."""
-    inner_ids = np.append(splits["node_id"].to_numpy(), np.iinfo(np.int64).max)
+            histograms = self.binning.histograms(bins, labels, node_idx, len(node_ids))
+            level = self.best_splits(node_ids, histograms)
+            inner = inner_nodes(level)
+            below = children(inner)
+            is_open = self.may_split(below["node_id"].to_numpy(), below["n"].to_numpy())
+            nodes += [level, below.filter(~is_open)]
+
+            rows, parent_idx = _within(level["channel_idx"].is_valid().to_numpy(), node_idx)
+            child_idx = 2 * parent_idx + _goes_right(inner, parent_idx, bins, rows)
+            going_on, node_idx = _within(is_open, child_idx)
+            node_ids = below["node_id"].to_numpy()[is_open]
+            bins, labels = bins.take(rows[going_on], axis=0), labels[rows[going_on]]
+        return pa.concat_tables(nodes).combine_chunks()
+
+    def _best_cut(self, counts: np.ndarray, totals: np.ndarray, is_categorical: bool) -> _Cut:
+        n = counts.sum(axis=1, keepdims=True)
+        mean = totals.sum(axis=1, keepdims=True) / n
+        order = np.arange(counts.shape[1])[None, :]
+        if is_categorical:
+            # The best subset of categories is a prefix of them in order of mean label.
+            order = np.argsort((totals - counts * mean) / np.maximum(counts, 1), kind="stable")
+            counts, totals = (np.take_along_axis(part, order, axis=1) for part in (counts, totals))
+        left_n, left_total = counts.cumsum(axis=1, dtype=float), totals.cumsum(axis=1)
+        gain = (left_total - left_n * mean) ** 2 / np.maximum(left_n * (n - left_n), 1)
+        gain *= np.minimum(left_n, n - left_n) >= self.min_leaf_rows
+        left_bins = np.broadcast_to((1 << order).cumsum(axis=1), gain.shape)
+        best = np.arange(len(n)), gain.argmax(axis=1)
+        return _Cut(gain[best], best[1], left_bins[best], left_n[best], left_total[best])
+
+
+def inner_nodes(nodes: pa.Table) -> pa.Table:
+    """The nodes that have a split."""
+    return nodes.filter(nodes["channel_idx"].is_valid())
+
+
+def children(inner: pa.Table) -> pa.Table:
+    """The children of inner nodes, as leaves for now, each left one before its right."""
+    parent = {name: inner[name].to_numpy() for name in inner.column_names}
+    sides = [
+        (parent["tree_idx"], parent["tree_idx"]),
+        (2 * parent["node_id"], 2 * parent["node_id"] + 1),
+        (parent["left_n"], parent["n"] - parent["left_n"]),
+        (parent["left_total"], parent["total"] - parent["left_total"]),
+    ]
+    known = [np.column_stack(pair).ravel() for pair in sides]
+    no_split = [pa.nulls(2 * len(inner), kind) for kind in NODE_SCHEMA.types[len(known) :]]
+    return pa.table(known + no_split, schema=NODE_SCHEMA)
+
+
+def descend(inner: pa.Table, bins: np.ndarray) -> np.ndarray:
+    """The node at which each sample leaves ``inner``, one tree's splits so far in order of id."""
+    inner_ids = np.append(inner["node_id"].to_numpy(), np.iinfo(np.int64).max)
     node_ids, rows = np.ones(len(bins), dtype=np.int64), np.arange(len(bins))
     while len(rows):
-        split_idx = np.searchsorted(inner_ids, node_ids[rows])
-        is_inner = inner_ids[split_idx] == node_ids[rows]
-        rows, split_idx = rows[is_inner], split_idx[is_inner]
-        node_ids[rows] = 2 * node_ids[rows] + _goes_right(splits, split_idx, bins, rows)
+        inner_idx = np.searchsorted(inner_ids, node_ids[rows])
+        is_inner = inner_ids[inner_idx] == node_ids[rows]
+        rows, inner_idx = rows[is_inner], inner_idx[is_inner]
+        node_ids[rows] = 2 * node_ids[rows] + _goes_right(inner, inner_idx, bins, rows)
     return node_ids
 
 
+def _within(is_chosen: np.ndarray, node_idx: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The samples that lie in chosen nodes, and the place of their node among the chosen."""
+    rows = np.flatnonzero(is_chosen[node_idx])
+    return rows, (is_chosen.cumsum() - 1)[node_idx[rows]]
+
+
 def _goes_right(
-    splits: pa.Table, split_idx: np.ndarray, bins: np.ndarray, rows: np.ndarray
+    inner: pa.Table, inner_idx: np.ndarray, bins: np.ndarray, rows: np.ndarray
 ) -> np.ndarray:
-    tested = bins[rows, splits["channel_idx"].to_numpy()[split_idx]]
-    return ~(splits["left_bins"].to_numpy()[split_idx] >> tested) & 1
+    tested = bins[rows, inner["channel_idx"].to_numpy()[inner_idx]]
+    return ~(inner["left_bins"].to_numpy()[inner_idx] >> tested) & 1

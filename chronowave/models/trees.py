@@ -1,14 +1,16 @@
 """Regression trees and classification forests that are held as tables of nodes."""
 
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from chronowave.functions.batches import over_channels
+from chronowave.functions.batches import as_matrix, over_channels
 from chronowave.models.walking import leaf_finder, link, walk
 from chronowave.operators.distribution import fits_broadcast
 from chronowave.operators.features import Transform
@@ -20,6 +22,13 @@ _SAVED_TREE_SCHEMA = (
 )
 _VOTE = pa.struct({"prediction": pa.float64(), "probability": pa.float64()})
 _TIE_MARGIN = 1e-12
+_ERROR_SUMS = pa.schema(
+    dict.fromkeys(["tree_idx", "n"], pa.int64())
+    | dict.fromkeys(["squared", "absolute", "baseline"], pa.float64())
+)
+
+# A tree, its mean training label and the parts that it is judged on.
+_Case = tuple[int, float, list[int]]
 
 
 @dataclass(frozen=True)
@@ -47,16 +56,88 @@ class RegressionTree:
         outcome = {"leaf_id": F.col("leaf.node_id"), "prediction": F.col("leaf.prediction")}
         return self._with_leaf(samples).withColumns(outcome).drop("leaf")
 
-    def leaves_and_depth(self) -> tuple[int, int]:
-        """A fitted tree's number of leaves and of levels below the root."""
-        leaves, last = self.nodes.agg(F.count_if(F.isnull("left_id")), F.max("position")).first()
-        return leaves, last.bit_length() - 1
-
     @cached_property
     def _with_leaf(self) -> Transform:
         return leaf_finder(self.nodes, ["node_id", "prediction"])
 
 
+@dataclass(frozen=True)
+class TreeSet:
+    """Fitted regression trees that are compared with each other, numbered by ``tree_idx``."""
+
+    nodes: DataFrame
+
+    def tree(self, tree_idx: int) -> RegressionTree:
+        """One of the trees."""
+        return RegressionTree(self.nodes.where(F.col("tree_idx") == tree_idx).drop("tree_idx"))
+
+    def shapes(self) -> DataFrame:
+        """Each tree's ``train_rows``, ``leaves`` and ``depth``."""
+        return self.nodes.groupBy("tree_idx").agg(
+            F.max("n").alias("train_rows"),
+            F.count_if(F.isnull("left_id")).alias("leaves"),
+            (F.length(F.bin(F.max("position"))) - 1).alias("depth"),
+        )
+
+    def errors(
+        self,
+        samples: DataFrame,
+        part: Column | int = 0,
+        parts_judged: Sequence[Collection[int]] | None = None,
+    ) -> DataFrame:
+        """Each tree's shape and its errors on labelled samples: all, or the parts listed for it.
+
+        ``baseline_rmse`` is the error of predicting the tree's mean training label instead. If
+        the trees fit in one broadcast they share one pass; otherwise each has its own.
+        """
+        roots = self.nodes.where("is_root").select("tree_idx", "prediction").collect()
+        cases = [
+            (tree_idx, mean, list(parts_judged[tree_idx]) if parts_judged else [0])
+            for tree_idx, mean in roots
+        ]
+        inputs = samples.select("label", "channels", F.lit(part).alias("part"))
+        sum_errors = self._sum_together if fits_broadcast(self.nodes) else self._sum_tree_by_tree
+        n = F.sum("n")
+        measured = sum_errors(inputs, cases).groupBy("tree_idx").agg(
+            n.alias("eval_rows"),
+            F.sqrt(F.sum("squared") / n).alias("rmse"),
+            (F.sum("absolute") / n).alias("mae"),
+            F.sqrt(F.sum("baseline") / n).alias("baseline_rmse"),
+        )
+        return self.shapes().join(measured, "tree_idx", "left").fillna(0, ["eval_rows"])
+
+    def _sum_together(self, samples: DataFrame, cases: Sequence[_Case]) -> DataFrame:
+        table = self.nodes.toArrow()
+        roots = {table["tree_idx"][row].as_py(): row for row in np.flatnonzero(table["is_root"])}
+        context = samples.sparkSession.sparkContext
+        shared = context.broadcast((link(table), table["prediction"].to_numpy()))
+
+        def sum_errors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            links, predictions = shared.value
+            for batch in batches:
+                channels, labels = as_matrix(batch["channels"]), batch["label"].to_numpy()
+                sums = []
+                for tree_idx, mean, parts in cases:
+                    rows = np.flatnonzero(np.isin(batch["part"], parts))
+                    error = predictions[walk(links, roots[tree_idx], channels[rows])] - labels[rows]
+                    losses = error**2, np.abs(error), (labels[rows] - mean) ** 2
+                    sums.append((tree_idx, len(rows), *map(np.sum, losses)))
+                totals = pa.record_batch(list(zip(*sums)), schema=_ERROR_SUMS)
+                yield totals.filter(totals["n"].to_numpy() > 0)
+
+        return samples.mapInArrow(sum_errors, from_arrow_schema(_ERROR_SUMS))
+
+    def _sum_tree_by_tree(self, samples: DataFrame, cases: Sequence[_Case]) -> DataFrame:
+        label, error = F.col("label"), F.col("prediction") - F.col("label")
+        per_tree = (
+            self.tree(tree_idx)
+            .transform(samples.where(F.col("part").isin(parts)))
+            .select(F.lit(tree_idx), F.lit(1), error**2, F.abs(error), (label - mean) ** 2)
+            for tree_idx, mean, parts in cases
+        )
+        return reduce(DataFrame.union, per_tree).toDF(*_ERROR_SUMS.names)
+
+
 @dataclass(frozen=True)
 class ClassificationForest:
     """Trees, told apart by ``tree_idx``, whose leaves hold ``class_counts``."""

@@ -7,16 +7,25 @@ from statistics import fmean
 from typing import Any, NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronowave.defaults import FOLDS, SAMPLE_KEY, SEED
 from chronowave.functions.errors import rmse
 from chronowave.functions.hashing import random_bucket
-from chronowave.models.learners import Learner, Model
+from chronowave.models.growing import TreeRegressor, fit_trees
+from chronowave.models.learners import Learner, MllibLearner
+from chronowave.sources.workspace import cached
 
 CONCURRENCY_SETTING = "spark.chronowave.concurrentFits"
-_DEFAULT_CONCURRENCY = 6
+_DEFAULT_CONCURRENCY = 4
+_ONE_PLAIN_TREE = {
+    "maxIter": 1,
+    "lossType": "squared",
+    "subsamplingRate": 1.0,
+    "featureSubsetStrategy": "all",
+}
 
 Setting = Mapping[str, Any]
 Item = TypeVar("Item")
@@ -56,31 +65,26 @@ def recording_folds(folds: int = FOLDS) -> Column:
 
 
 def cross_validate(
-    learner: Callable[..., Learner], settings: Sequence[Setting], train: DataFrame, fold: Column
+    learner: Callable[..., Learner],
+    settings: Sequence[Setting],
+    train: DataFrame,
+    fold: Column,
+    folds: int = FOLDS,
 ) -> list[Trial]:
-    """Fit and validate every setting on every non-empty fold of ``train``, which should be cached.
+    """Fit and validate every setting on every non-empty fold, numbered from 0, of labelled samples.
 
-    Without at least two such folds there is nothing to hold out, and the list is empty.
+    Single regression trees are all grown in the same few passes; other models are fitted one by
+    one. Without at least two non-empty folds there is nothing to hold out, and the list is empty.
     """
-    folds = sorted(fold_idx for (fold_idx,) in train.select(fold).distinct().collect())
-    if len(folds) < 2:
+    if not settings:
         return []
-
-    def validate(case: tuple[Setting, int]) -> float:
-        setting, held_out = case
-        model = learner(**setting).fit(train.where(fold != held_out))
-        return held_out_rmse(model, train.where(fold == held_out))
-
-    errors = fit_concurrently(train.sparkSession, validate, product(settings, folds))
-    return [
-        Trial(setting, fmean(errors[idx * len(folds) : (idx + 1) * len(folds)]))
-        for idx, setting in enumerate(settings)
-    ]
-
-
-def held_out_rmse(model: Model, samples: DataFrame) -> float | None:
-    """The model's RMSE on labelled samples; ``None`` if there are none."""
-    return model.transform(samples).agg(rmse(F.col("prediction") - F.col("label"))).first()[0]
+    learners = [learner(**setting) for setting in settings]
+    trees = [_as_single_tree(each) for each in learners]
+    if all(trees) and len({tree.max_bins for tree in trees}) == 1:
+        errors = _validate_together(trees, train, fold, range(folds))
+    else:
+        errors = _validate_one_by_one(learners, train, fold)
+    return [Trial(setting, fmean(scores)) for setting, scores in zip(settings, errors) if scores]
 
 
 def fit_concurrently(
@@ -98,3 +102,50 @@ def fit_concurrently(
             return [call.result() for call in calls]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def _as_single_tree(learner: Learner) -> TreeRegressor | None:
+    """The least-squares tree that a learner amounts to, as one round of plain boosting does."""
+    if isinstance(learner, TreeRegressor):
+        return learner
+    if not (isinstance(learner, MllibLearner) and isinstance(learner.estimator, GBTRegressor)):
+        return None
+    boosting = learner.estimator
+    plain = all(boosting.getOrDefault(name) == value for name, value in _ONE_PLAIN_TREE.items())
+    if not plain or boosting.isSet("weightCol"):
+        return None
+    return TreeRegressor(
+        max_depth=boosting.getMaxDepth(),
+        max_bins=boosting.getMaxBins(),
+        min_leaf_rows=boosting.getMinInstancesPerNode(),
+        min_leaf_share=boosting.getMinWeightFractionPerNode(),
+        min_gain=boosting.getMinInfoGain(),
+    )
+
+
+def _validate_together(
+    trees: Sequence[TreeRegressor], samples: DataFrame, fold: Column, folds: range
+) -> list[list[float]]:
+    cases = list(product(trees, folds))
+    fitted = fit_trees(samples, fold, [(tree, set(folds) - {held_out}) for tree, held_out in cases])
+    judged = fitted.errors(samples, fold, [{held_out} for _, held_out in cases]).dropna()
+    errors: list[list[float]] = [[] for _ in trees]
+    for row in judged.collect():
+        errors[row.tree_idx // len(folds)].append(row.rmse)
+    return errors
+
+
+def _validate_one_by_one(
+    learners: Sequence[Learner], samples: DataFrame, fold: Column
+) -> list[list[float]]:
+    def validate(case: tuple[Learner, int]) -> float:
+        learner, held_out = case
+        model = learner.fit(samples.where(fold != held_out))
+        scored = model.transform(samples.where(fold == held_out))
+        return scored.agg(rmse(F.col("prediction") - F.col("label"))).first()[0]
+
+    with cached(samples):
+        folds = [fold_idx for (fold_idx,) in samples.select(fold).distinct().collect()]
+        cases = product(learners, folds) if len(folds) > 1 else []
+        errors = fit_concurrently(samples.sparkSession, validate, cases)
+    return [errors[idx * len(folds) : (idx + 1) * len(folds)] for idx in range(len(learners))]

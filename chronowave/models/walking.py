@@ -23,6 +23,7 @@ from chronowave.operators.features import Transform
 from chronowave.sources.workspace import checkpoint
 
 MAX_DEPTH = 30
+IDS_PER_TREE = 2 ** (MAX_DEPTH + 1)
 
 # Arrays with an entry per node, and a last one for the samples that reach no leaf.
 Links = dict[str, np.ndarray]

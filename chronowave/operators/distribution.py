@@ -50,9 +50,14 @@ def even_pieces(samples: DataFrame, pieces: int) -> DataFrame:
 
 
 def spread(samples: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few partitions; leave a large one alone."""
+    """Give every core a share of a scan with too few partitions, for passes that are costly.
+
+    Such a scan is small, so the shares are computed once. A large one is left alone.
+    """
     tasks = cores(samples)
-    return even_pieces(samples, tasks) if samples.rdd.getNumPartitions() < tasks else samples
+    if samples.rdd.getNumPartitions() >= tasks:
+        return samples
+    return checkpoint(even_pieces(samples, tasks))
 
 
 def total_before(
@@ -85,8 +90,8 @@ def with_position(
         F.sum("range_size").over(Window.partitionBy(*group)).alias("group_size"),
     )
     position = F.col("range_start") + total_before(weight, piece, order)
-    placed = ranged.join(starts, piece).withColumn("position", position)
-    return placed.drop("range_idx", "range_start")
+    placed = ranged.join(starts, piece)
+    return placed.select(*rows.columns, position.alias("position"), "group_size")
 
 
 def median_by_position(value: str, weight: Column | int = 1) -> Column:

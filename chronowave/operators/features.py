@@ -2,17 +2,21 @@
 
 A transform is a callable that replaces a DataFrame's ``channels``, for use with
 ``DataFrame.transform``. Fitting one takes a single pass and keeps a few numbers per channel.
+
+They work on the whole array on purpose. An expression per channel makes generated methods too long
+for the JVM to compile, which is many times slower.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.ml.feature import VectorIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chronowave.defaults import CHANNELS, DEEP_TREE_CATEGORIES
+from chronowave.defaults import DEEP_TREE_CATEGORIES
 from chronowave.functions.errors import sample_sd
 from chronowave.operators.samples import channel_values
 
@@ -23,55 +27,62 @@ _CATEGORY_COUNTS = "category_counts"
 
 @dataclass(frozen=True)
 class CategoryIndexer:
-    """Replaces the values of categorical channels by their index in ``categories``.
+    """Replaces the values of categorical channels, out of ``width``, by their index.
 
     A value that the fit never saw gets the next free index.
     """
 
     categories: Mapping[int, Sequence[float]]
-    width: int = CHANNELS
+    width: int
 
     def __call__(self, samples: DataFrame) -> DataFrame:
-        channels = _each_channel(self.width)
-        for idx, values in self.categories.items():
-            known = F.array(*map(F.lit, values), channels[idx])
-            channels[idx] = (F.array_position(known, channels[idx]) - 1).cast("double")
         counts = [len(self.categories.get(idx, ())) for idx in range(self.width)]
-        indexed = samples.withColumn("channels", F.array(*channels))
+        stretches = []
+        for is_categorical, run in groupby(range(self.width), self.categories.__contains__):
+            places = list(run)
+            numeric = F.slice("channels", places[0] + 1, len(places))
+            stretches.append(F.array(*map(self._index, places)) if is_categorical else numeric)
+        indexed = samples.withColumn("channels", F.concat(*stretches)) if any(counts) else samples
         return indexed.withMetadata("channels", {_CATEGORY_COUNTS: counts})
 
+    def _index(self, channel_idx: int) -> Column:
+        known = self.categories[channel_idx]
+        found = F.array_position(_doubles(known), F.get("channels", channel_idx))
+        return F.pmod(found - 1, len(known) + 1).cast("double")
+
 
 @dataclass(frozen=True)
 class Scaler:
-    """Maps a channel to ``(value - origin) / unit``, or to ``constant`` if it has no scale."""
+    """Maps each channel to ``(value - origin) / unit``, or to ``constant`` if it has no unit."""
 
-    scales: Mapping[int, tuple[float, float]]
+    origins: Sequence[float]
+    units: Sequence[float | None]
     constant: float
-    width: int = CHANNELS
 
     def __call__(self, samples: DataFrame) -> DataFrame:
-        channels = _each_channel(self.width)
-        scaled = [F.lit(self.constant)] * self.width
-        for idx, (origin, unit) in self.scales.items():
-            scaled[idx] = (channels[idx] - origin) / unit
-        return samples.withColumn("channels", F.array(*scaled))
+        origins, units = _doubles(self.origins), _doubles(self.units)
+
+        def scale(value: Column, idx: Column) -> Column:
+            scaled = F.try_divide(value - F.get(origins, idx), F.get(units, idx))
+            return F.coalesce(scaled, F.lit(self.constant))
+
+        return samples.withColumn("channels", F.transform("channels", scale))
 
 
 def fit_category_indexer(
-    samples: DataFrame, max_categories: int = DEEP_TREE_CATEGORIES, width: int = CHANNELS
+    samples: DataFrame, max_categories: int = DEEP_TREE_CATEGORIES
 ) -> CategoryIndexer:
     """Find the channels with at most ``max_categories`` values: 0 first, the others ascending."""
-    if samples.isEmpty():
-        return CategoryIndexer({}, width)
+    any_sample = samples.select(F.array_size("channels").alias("width")).first()
+    if any_sample is None:
+        return CategoryIndexer({}, 0)
     # Adding 0 turns -0 into 0, which the indexer would count as two values.
-    channels = F.array(*(channel + 0.0 for channel in _each_channel(width)))
-    size = {"ml_attr": {"num_attrs": width}}
-    vectors = samples.select(array_to_vector(channels).alias("features", metadata=size))
+    channels = array_to_vector(F.transform("channels", lambda value: value + 0.0))
+    size = {"ml_attr": {"num_attrs": any_sample.width}}
     indexer = VectorIndexer(maxCategories=max_categories, inputCol="features", outputCol="indexed")
-    indexes = indexer.fit(vectors).categoryMaps
-    return CategoryIndexer(
-        {idx: sorted(index, key=index.get) for idx, index in sorted(indexes.items())}, width
-    )
+    indexes = indexer.fit(samples.select(channels.alias("features", metadata=size))).categoryMaps
+    categories = {idx: sorted(index, key=index.get) for idx, index in sorted(indexes.items())}
+    return CategoryIndexer(categories, any_sample.width)
 
 
 def category_counts(samples: DataFrame) -> list[int]:
@@ -79,24 +90,24 @@ def category_counts(samples: DataFrame) -> list[int]:
     return samples.schema["channels"].metadata.get(_CATEGORY_COUNTS, [])
 
 
-def fit_min_max(samples: DataFrame, width: int = CHANNELS) -> Scaler:
+def fit_min_max(samples: DataFrame) -> Scaler:
     """Scale each channel's range to 0 to 1; a constant channel gives 0.5."""
-    return Scaler(_scales(samples, F.min("value"), F.max("value") - F.min("value")), 0.5, width)
+    return _fit_scaler(samples, F.min("value"), F.max("value") - F.min("value"), constant=0.5)
 
 
-def fit_standard(samples: DataFrame, width: int = CHANNELS) -> Scaler:
+def fit_standard(samples: DataFrame) -> Scaler:
     """Scale each channel to mean 0 and sample deviation 1; a constant channel gives 0."""
-    return Scaler(_scales(samples, F.avg("value"), sample_sd("value")), 0.0, width)
+    return _fit_scaler(samples, F.avg("value"), sample_sd("value"), constant=0.0)
 
 
-def normalize_l1(samples: DataFrame, width: int = CHANNELS) -> DataFrame:
+def normalize_l1(samples: DataFrame) -> DataFrame:
     """Divide each sample by the sum of its absolute values; an all-zero sample stays as it is."""
-    channels = _each_channel(width)
+    total = F.aggregate("channels", F.lit(0.0), lambda so_far, value: so_far + F.abs(value))
     amplitude = F.col("amplitude")
+    divided = F.transform("channels", lambda value: value / amplitude)
     return (
-        samples.withColumn("amplitude", sum(map(F.abs, channels)))
-        .withColumn("amplitude", F.when(amplitude > 0, amplitude).otherwise(1.0))
-        .withColumn("channels", F.array(*(channel / amplitude for channel in channels)))
+        samples.withColumn("amplitude", total)
+        .withColumn("channels", F.when(amplitude > 0, divided).otherwise(F.col("channels")))
         .drop("amplitude")
     )
 
@@ -106,11 +117,11 @@ def unchanged(samples: DataFrame) -> DataFrame:
     return samples
 
 
-def _each_channel(width: int) -> list[Column]:
-    return [F.expr(f"channels[{idx}]") for idx in range(width)]
+def _doubles(values: Sequence[float | None]) -> Column:
+    return F.lit(list(values)).cast("array<double>")
 
 
-def _scales(samples: DataFrame, origin: Column, unit: Column) -> dict[int, tuple[float, float]]:
+def _fit_scaler(samples: DataFrame, origin: Column, unit: Column, constant: float) -> Scaler:
     per_channel = channel_values(samples).groupBy("channel_idx")
-    rows = per_channel.agg(origin.alias("origin"), unit.alias("unit")).collect()
-    return {row.channel_idx: (row.origin, row.unit) for row in rows if row.unit}
+    rows = sorted(per_channel.agg(origin.alias("origin"), unit.alias("unit")).collect())
+    return Scaler([row.origin for row in rows], [row.unit for row in rows], constant)

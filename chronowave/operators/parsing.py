@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronowave.defaults import CHANNELS
+from chronowave.functions.barrier import evaluated_once
 from chronowave.functions.numbers import all_finite, parse_number, parse_numbers
 from chronowave.operators.distribution import cores
 
@@ -40,7 +41,7 @@ class MalformedRecordingError(ValueError):
 
 def describe_files(files: DataFrame, layout: FileLayout = STANDARD_LAYOUT) -> DataFrame:
     """Each file's age, size in bytes and number of lines after the header, sound or not."""
-    lines = F.array_size(_lines()).cast("long")
+    lines = _line_count(_lines()).cast("long")
     return files.select(
         "path",
         "split",
@@ -69,15 +70,16 @@ def parse_files(
     In larger ones no single file can dominate, and parsing needs no shuffle at all.
     """
     carried = [name for name in files.columns if name != "content"]
-    dated = _evaluate_once(files, "age", _age(layout))
+    dated = files.withColumn("age", evaluated_once(_age(layout)))
     first_line = F.col("line_idx") == 0
-    data_line = F.col("line_idx") >= layout.header_lines
+    data_line = F.col("line_idx").between(layout.header_lines, F.col("line_count") - 1)
     if require_age:
         data_line &= F.col("age").isNotNull()
+    each_line = F.posexplode("lines").alias("line_idx", "line")
     lines = (
         dated.withColumn("lines", _lines())
-        .withColumn("is_empty", F.col("lines") == F.array(F.lit("")))
-        .select(*carried, "age", "is_empty", F.posexplode_outer("lines").alias("line_idx", "line"))
+        .withColumn("line_count", _line_count(F.col("lines")))
+        .select(*carried, "age", "line_count", each_line)
         .where(first_line | data_line)
     )
 
@@ -87,8 +89,8 @@ def parse_files(
         block = F.floor(F.col("line_idx") / _LINES_PER_BLOCK)
         lines = lines.repartition(cores(files), *carried, block)
 
-    fields = F.substring_index("line", ",", layout.channels)
-    parsed = _evaluate_once(lines, "channels", F.when(~first_line, parse_numbers(fields)))
+    numbers = parse_numbers(F.substring_index("line", ",", layout.channels))
+    parsed = lines.withColumn("channels", evaluated_once(F.when(~first_line, numbers)))
     reason = F.when(first_line, _file_defect()).otherwise(_line_defect(layout))
     sound = F.col("reason").isNull()
     line_idx = F.col("line_idx").cast("long")
@@ -127,7 +129,13 @@ def require_sound(defects: DataFrame) -> None:
 
 
 def _lines() -> Column:
-    return F.split(F.rtrim(F.coalesce("content", F.lit("")), F.lit("\n")), "\n")
+    return F.split(F.coalesce("content", F.lit("")), "\n")
+
+
+def _line_count(lines: Column) -> Column:
+    """The number of lines, not counting empty ones at the end."""
+    line_nos = F.transform(lines, lambda line, idx: F.when(line != "", idx + 1))
+    return F.coalesce(F.array_max(line_nos), F.lit(0))
 
 
 def _age(layout: FileLayout) -> Column:
@@ -136,16 +144,10 @@ def _age(layout: FileLayout) -> Column:
 
 
 def _file_defect() -> Column:
-    return F.when(F.col("is_empty"), "no_content").when(F.col("age").isNull(), "bad_age")
+    return F.when(F.col("line_count") == 0, "no_content").when(F.col("age").isNull(), "bad_age")
 
 
 def _line_defect(layout: FileLayout) -> Column:
     sound = (F.array_size("channels") == layout.channels) & all_finite("channels")
     short = F.array_size(F.split("line", ",", layout.channels)) < layout.channels
     return F.when(sound, None).when(short, "short_row").otherwise("bad_number")
-
-
-def _evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    # The optimizer copies a plain column's expression into every filter that uses it; the output
-    # of a generator is computed once.
-    return rows.withColumn(name, F.explode(F.array(value)))

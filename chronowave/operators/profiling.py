@@ -20,14 +20,12 @@ from chronowave.defaults import (
 )
 from chronowave.functions.errors import sample_sd
 from chronowave.functions.numbers import finite_or_null
+from chronowave.functions.sketches import distinct_estimate, distinct_sketch, quantiles
 from chronowave.operators.features import fit_category_indexer
 from chronowave.operators.moments import moments
 from chronowave.operators.samples import SampleSets, channel_values
 from chronowave.sources.tables import small_table
 
-# A sketch of 2^14 registers counts different values with a standard error of 0.8%.
-_CARDINALITY_SKETCH_BITS = 14
-
 
 def channel_profile(samples: DataFrame, width: int = CHANNELS) -> DataFrame:
     """Per split and channel: missing, non-finite and finite values, with statistics of the last."""
@@ -75,14 +73,11 @@ def correlations(samples: DataFrame, width: int = CHANNELS) -> DataFrame:
     )
 
 
-def bin_thresholds(
-    samples: DataFrame, bins: int = TREE_BINS, rank_error: float = 0.0005
-) -> DataFrame:
-    """The values that cut each channel into equally filled bins, to within ``rank_error``."""
+def bin_thresholds(samples: DataFrame, bins: int = TREE_BINS) -> DataFrame:
+    """Estimate the values that cut each channel into equally filled bins."""
     shares = [cut / bins for cut in range(1, bins)]
     sketched = channel_values(samples).groupBy("channel_idx").agg(
-        F.count("*").alias("n"),
-        F.percentile_approx("value", shares, round(1 / rank_error)).alias("thresholds"),
+        F.count("*").alias("n"), quantiles("value", shares).alias("thresholds")
     )
     cuts = sketched.select("channel_idx", "n", F.posexplode("thresholds").alias("idx", "threshold"))
     return cuts.select("channel_idx", (F.col("idx") + 1).alias("cut"), "n", "threshold")
@@ -90,25 +85,21 @@ def bin_thresholds(
 
 def cardinalities(samples: DataFrame) -> DataFrame:
     """Estimate each channel's number of different values per split and, as ``all``, overall."""
-    fingerprint = F.xxhash64(F.col("value") + 0.0)
     per_split = channel_values(samples, "split").groupBy("split", "channel_idx").agg(
-        F.count("*").alias("n"),
-        F.hll_sketch_agg(fingerprint, _CARDINALITY_SKETCH_BITS).alias("sketch"),
+        F.count("*").alias("n"), distinct_sketch(F.col("value")).alias("sketch")
     )
     scoped = per_split.withColumn("scope", F.explode(F.array("split", F.lit("all"))))
-    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    n = F.sum("n")
     return scoped.groupBy("scope", "channel_idx").agg(
-        F.sum("n").alias("n"), F.least(estimate, F.sum("n")).alias("distinct_values")
+        n.alias("n"), F.least(distinct_estimate("sketch"), n).alias("distinct_values")
     )
 
 
 def category_maps(
-    samples: DataFrame,
-    limits: Sequence[int] = (BOOSTED_TREE_CATEGORIES, DEEP_TREE_CATEGORIES),
-    width: int = CHANNELS,
+    samples: DataFrame, limits: Sequence[int] = (BOOSTED_TREE_CATEGORIES, DEEP_TREE_CATEGORIES)
 ) -> DataFrame:
     """For each category limit, the categorical channels' values with index and counts per split."""
-    categorical = list(fit_category_indexer(samples, max(limits), width).categories)
+    categorical = list(fit_category_indexer(samples, max(limits)).categories)
     values = channel_values(samples, "split").where(F.col("channel_idx").isin(categorical))
     counts = values.groupBy("channel_idx", "value").agg(
         F.count_if(F.col("split") == TRAIN).alias("train_rows"),
@@ -128,11 +119,9 @@ def category_maps(
     )
 
 
-def train_only_coverage(
-    sets: SampleSets, max_categories: int = DEEP_TREE_CATEGORIES, width: int = CHANNELS
-) -> DataFrame:
+def train_only_coverage(sets: SampleSets, max_categories: int = DEEP_TREE_CATEGORIES) -> DataFrame:
     """Per channel, the eval values outside the range and the categories seen in train."""
-    categories = fit_category_indexer(sets.train, max_categories, width).categories
+    categories = fit_category_indexer(sets.train, max_categories).categories
     ranges = channel_values(sets.train).groupBy("channel_idx").agg(F.min("value"), F.max("value"))
     # One row per channel, so always small enough to broadcast.
     fitted = small_table(

@@ -55,7 +55,8 @@ def run_metrics(scored: DataFrame, runs: DataFrame) -> DataFrame:
 
 def draw_per_run(scored: DataFrame, size: int = PREVIEW_ROWS, seed: int = SEED) -> DataFrame:
     """Draw ``size`` samples of each run uniformly without replacement, the same ones every time."""
-    shuffled = Window.partitionBy("run_id").orderBy(random_order(*SCORE_KEY, seed=seed), *SAMPLE_KEY)
+    lot = random_order(*SCORE_KEY, seed=seed)
+    shuffled = Window.partitionBy("run_id").orderBy(lot, *SAMPLE_KEY)
     numbered = judged(scored).withColumn("draw", F.row_number().over(shuffled))
     drawn = numbered.where(F.col("draw") <= size)
     return drawn.select("run_id", "draw", *SAMPLE_KEY, "label", "prediction")

@@ -1,7 +1,7 @@
 """Choosing usable samples, labelling them and changing their shape."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,29 +16,33 @@ from chronowave.defaults import (
     SPLITS,
     TRAIN,
 )
+from chronowave.functions.barrier import evaluated_once
 from chronowave.functions.hashing import random_bucket, random_order
 from chronowave.functions.numbers import all_finite, is_finite
 
 
-class SampleSets(NamedTuple):
-    """The samples that a model learns from and those that it is judged on."""
+@dataclass(frozen=True)
+class SampleSets:
+    """The samples that a model learns from, those that it is judged on, and ``both`` together."""
 
     train: DataFrame
     eval: DataFrame
+    both: DataFrame
 
     @classmethod
     def of(cls, samples: DataFrame) -> "SampleSets":
         """Divide samples by their ``split`` column."""
-        return cls(samples.where(F.col("split") == TRAIN), samples.where(F.col("split") == EVAL))
+        split = F.col("split")
+        return cls(*map(samples.where, [split == TRAIN, split == EVAL, split.isin(*SPLITS)]))
 
-    def both(self) -> DataFrame:
-        """All samples of both sets."""
-        return self.train.unionByName(self.eval)
+    def with_train(self, train: DataFrame) -> "SampleSets":
+        """The same eval set beside other train samples."""
+        return SampleSets(train, self.eval, train.unionByName(self.eval))
 
 
 def scorable(samples: DataFrame, width: int = CHANNELS) -> DataFrame:
     """Samples whose first ``width`` channels are present and finite, cut to those channels."""
-    cut = samples.withColumn("channels", F.slice("channels", 1, width))
+    cut = samples.withColumn("channels", evaluated_once(F.slice("channels", 1, width)))
     return cut.where((F.array_size("channels") == width) & all_finite("channels"))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chronowave.defaults import SAMPLE_KEY, SEED
 from chronowave.functions.hashing import random_bucket
+from chronowave.functions.sketches import quantiles
 from chronowave.operators.distribution import attach
 from chronowave.operators.runs import judged, recording_errors, with_error
 from chronowave.sources.workspace import checkpoint
@@ -19,18 +20,14 @@ _TALLY_SCHEMA = (
 )
 
 
-def error_quantiles(
-    scored: DataFrame, percents: Sequence[int] = (50, 90, 95, 99), rank_error: float = 0.0005
-) -> DataFrame:
-    """Percentiles of each run's absolute error, from a mergeable sketch good to ``rank_error``."""
-    shares = [percent / 100 for percent in percents]
-    quantiles = F.percentile_approx(F.abs("error"), shares, round(1 / rank_error))
+def error_quantiles(scored: DataFrame, percents: Sequence[int] = (50, 90, 95, 99)) -> DataFrame:
+    """Estimate percentiles of each run's absolute error."""
+    estimates = quantiles(F.abs("error"), [percent / 100 for percent in percents])
     sketched = judged(scored).groupBy("run_id").agg(
-        F.count("*").alias("n"), F.map_from_arrays(F.lit(list(percents)), quantiles).alias("errors")
-    )
-    return sketched.select("run_id", "n", F.explode("errors").alias("percent", "abs_error")).select(
-        "run_id", "percent", "n", "abs_error"
+        F.count("*").alias("n"), F.map_from_arrays(F.lit(list(percents)), estimates).alias("errors")
     )
+    listed = sketched.select("run_id", "n", F.explode("errors").alias("percent", "abs_error"))
+    return listed.select("run_id", "percent", "n", "abs_error")
 
 
 def rmse_intervals(

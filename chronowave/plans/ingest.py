@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chronowave.operators.parsing import LINE_PARTITIONS, parse_files, within_file_cap
+from chronowave.operators.parsing import HEADER, LINE_PARTITIONS, parse_files, within_file_cap
 from chronowave.operators.uploads import (
     UPLOADED_LINES_SCHEMA,
     current_lines,
@@ -24,7 +24,7 @@ def ingest_recordings(
     spark: SparkSession, source: str, output: str, file_cap: int | None = None
 ) -> DataFrame:
     """Parse the recordings at ``source`` into the table at ``output`` and return its lines."""
-    lines = parse_files(read_recordings(spark, source))
+    lines = _samples_and_defects(spark, source)
     if file_cap is not None:
         lines = within_file_cap(lines, file_cap)
     return store(lines, output, LINE_PARTITIONS)
@@ -40,8 +40,7 @@ def merge_uploads(spark: SparkSession, source: str, uploads: DataFrame, output:
     schema = StructType.fromDDL(UPLOADED_LINES_SCHEMA)
     table = StoredTable(spark, output, schema, LINE_PARTITIONS, resolve=current_lines)
     if not table.exists():
-        original = parse_files(read_recordings(spark, source))
-        table.replace(original.to(schema))
+        table.replace(_samples_and_defects(spark, source).to(schema))
     newer = unapplied(select_recordings(uploads), table.history())
     table.append(parse_uploads(newer))
     return table.read()
@@ -53,3 +52,7 @@ def defects_by_file(defects: DataFrame) -> DataFrame:
         F.count("*").alias("defects"), F.min("line_no").alias("first_line_no")
     )
     return counted.orderBy("path", "reason")
+
+
+def _samples_and_defects(spark: SparkSession, source: str) -> DataFrame:
+    return parse_files(read_recordings(spark, source)).where(F.col("status") != HEADER)

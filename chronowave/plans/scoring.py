@@ -1,4 +1,4 @@
-"""Jobs that publish models and apply published ones to new samples and files."""
+"""Jobs that apply published models to new samples and files."""
 
 from collections.abc import Mapping
 
@@ -7,35 +7,19 @@ from pyspark.sql import functions as F
 
 from chronowave.defaults import LABEL_OFFSET, SAMPLE_KEY
 from chronowave.functions.numbers import finite_or_null
-from chronowave.models.candidates import TREE_REGRESSOR
 from chronowave.models.learners import Model
 from chronowave.models.softmax import SoftmaxModel
 from chronowave.models.trees import ClassificationForest, RegressionTree
-from chronowave.operators.distribution import spread
 from chronowave.operators.parsing import HEADER, QUARANTINE, parse_files
-from chronowave.operators.samples import scorable, with_label
+from chronowave.operators.samples import scorable
 from chronowave.plans.ingest import defects_by_file
+from chronowave.plans.publishing import PublishedModels
 from chronowave.plans.report import Report
 from chronowave.sources.stored import store
 
 _ESTIMATE = "estimate"
 
 
-def publish_deep_tree(train: DataFrame, folder: str) -> RegressionTree:
-    """Fit the deep tree on numeric channels, save it and return it as loaded from ``folder``.
-
-    Raises ``RuntimeError`` unless the loaded tree predicts the same for every training sample.
-    """
-    samples = with_label(spread(train), offset=0.0)
-    fitted = TREE_REGRESSOR.learner().fit(samples)
-    fitted.save(folder)
-    loaded = RegressionTree.load(train.sparkSession, folder)
-    compared = loaded.transform(fitted.transform(train).withColumnRenamed("prediction", "before"))
-    if compared.where(~F.col("prediction").eqNullSafe(F.col("before"))).count():
-        raise RuntimeError(f"the tree saved in {folder} does not predict like the fitted one")
-    return loaded
-
-
 def score_with_tree(samples: DataFrame, tree: RegressionTree, output: str) -> DataFrame:
     """Store the leaf and its age for every scorable sample, labelled or not."""
     outcome = {"leaf_id": F.col("leaf_id"), "predicted_age": F.col("prediction")}
@@ -59,11 +43,7 @@ def score_with_softmax(samples: DataFrame, softmax: SoftmaxModel, output: str) -
 
 
 def estimate_file_ages(
-    files: DataFrame,
-    tree: RegressionTree,
-    forest: ClassificationForest,
-    softmax: SoftmaxModel,
-    output: str,
+    files: DataFrame, published: PublishedModels, output: str
 ) -> tuple[DataFrame, Report]:
     """Estimate each file's age as the mean of three models' mean predictions for its samples.
 
@@ -72,9 +52,9 @@ def estimate_file_ages(
     """
     lines = parse_files(files, require_age=False).where(F.col("status") != HEADER)
     models = {
-        "tree_age": (tree, F.col("prediction")),
-        "forest_age": (forest, _class_age("prediction")),
-        "softmax_age": (softmax, _class_age("prediction")),
+        "tree_age": (published.tree, F.col("prediction")),
+        "forest_age": (published.forest, _class_age("prediction")),
+        "softmax_age": (published.softmax, _class_age("prediction")),
     }
     for name, (model, age) in models.items():
         lines = model.transform(lines).select(*lines.columns, age.alias(name))

@@ -31,6 +31,29 @@ _LEADERBOARD_SCHEMA = (
 )
 
 
+@dataclass(frozen=True)
+class Preparation:
+    """How files become a train and an eval set.
+
+    Both splits keep the first ``file_cap`` data lines of each file. Train then keeps the first
+    ``age_cap`` samples of each age, in equally large ``pieces``: by default one per core, up to
+    50. With ``strict``, a malformed file or line stops the job.
+    """
+
+    file_cap: int
+    age_cap: int
+    strict: bool = False
+    pieces: int | None = None
+
+    def __post_init__(self) -> None:
+        if min(self.file_cap, self.age_cap) < 1:
+            raise ValueError("both caps must be at least 1")
+
+
+TRIAL_SIZE = Preparation(TRIAL_CAP, TRIAL_CAP)
+FULL_SIZE = Preparation(FULL_CAP, FULL_CAP)
+
+
 @dataclass(frozen=True)
 class TrainingRun:
     """What training one model from files gave."""
@@ -81,33 +104,27 @@ class ModelSearch:
 
 
 def prepare_sets(
-    spark: SparkSession, source: str, output: str, file_cap: int, age_cap: int, strict: bool = False
+    spark: SparkSession, source: str, output: str, preparation: Preparation
 ) -> tuple[SampleSets, DataFrame]:
     """Parse files once into ``output/lines``; return the capped sets and the defects found.
 
-    Both splits keep the first ``file_cap`` lines of each file. Train then keeps the first
-    ``age_cap`` samples of each age, in evenly sized pieces. A file's path is its recording id.
-    With ``strict``, any defect stops the job.
+    A file's path is its recording id.
     """
-    lines = ingest_recordings(spark, source, f"{output}/lines", file_cap)
-    if strict:
+    lines = ingest_recordings(spark, source, f"{output}/lines", preparation.file_cap)
+    if preparation.strict:
         require_sound(defects_of(lines))
     sets = SampleSets.of(samples_of(lines).withColumnRenamed("path", "recording_id"))
-    balanced = even_pieces(cap_per_age(sets.train, age_cap), min(cores(lines), TRAINING_PIECES))
-    return sets._replace(train=balanced), defects_of(lines)
+    pieces = preparation.pieces or min(cores(lines), TRAINING_PIECES)
+    balanced = even_pieces(cap_per_age(sets.train, preparation.age_cap), pieces)
+    return sets.with_train(balanced), defects_of(lines)
 
 
 def materialize_sets(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    file_cap: int = TRIAL_CAP,
-    age_cap: int = TRIAL_CAP,
-    strict: bool = False,
+    spark: SparkSession, source: str, output: str, preparation: Preparation = TRIAL_SIZE
 ) -> tuple[DataFrame, Report]:
     """Store the labelled train and eval sets in ``output/sets``, replacing both in one step."""
-    sets, defects = prepare_sets(spark, source, output, file_cap, age_cap, strict)
-    stored = store(with_label(sets.both()), f"{output}/sets", ["split"])
+    sets, defects = prepare_sets(spark, source, output, preparation)
+    stored = store(with_label(sets.both), f"{output}/sets", ["split"])
     return stored, {"malformed_input": defects_by_file(defects)}
 
 
@@ -121,13 +138,11 @@ def train_from_files(
     source: str,
     output: str,
     candidate: Candidate,
-    file_cap: int = FULL_CAP,
-    age_cap: int = FULL_CAP,
-    strict: bool = False,
+    preparation: Preparation = FULL_SIZE,
 ) -> TrainingRun:
     """Train one model on the capped, balanced train files and score the eval files."""
-    sets, defects = prepare_sets(spark, source, output, file_cap, age_cap, strict)
-    sets = sets._replace(train=checkpoint(sets.train))
+    sets, defects = prepare_sets(spark, source, output, preparation)
+    sets = sets.with_train(checkpoint(sets.train))
     train_rows = candidate.trainable(sets.train).count()
     return TrainingRun(assess(candidate, sets, output), train_rows, defects)
 
@@ -137,17 +152,15 @@ def search_models(
     source: str,
     output: str,
     candidates: Iterable[Candidate] = CANDIDATES.values(),
-    file_cap: int = TRIAL_CAP,
-    age_cap: int = TRIAL_CAP,
-    strict: bool = False,
+    preparation: Preparation = TRIAL_SIZE,
 ) -> ModelSearch:
     """Train the candidates on the same samples and rank them by held-out RMSE.
 
     To keep the comparison fair, regressors too get only the ages that classifiers can take.
     """
-    sets, defects = prepare_sets(spark, source, output, file_cap, age_cap, strict)
+    sets, defects = prepare_sets(spark, source, output, preparation)
     balanced = checkpoint(sets.train)
-    sets = sets._replace(train=balanced.where(is_class_age()))
+    sets = sets.with_train(balanced.where(is_class_age()))
     assessments = fit_concurrently(
         spark, lambda candidate: assess(candidate, sets, f"{output}/{candidate.name}"), candidates
     )

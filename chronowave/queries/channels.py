@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chronowave.defaults import DEEP_TREE_CATEGORIES, SAMPLE_KEY, TRAIN
 from chronowave.operators import features, profiling
-from chronowave.operators.distribution import spread
 from chronowave.operators.samples import SampleSets, channel_columns
 from chronowave.queries.fragments import CHANNEL_COLUMNS, USABLE
-from chronowave.queries.preparation import read_usable
+from chronowave.queries.inputs import read_usable
 from chronowave.sources.tables import read_table
 
 _SAMPLE_COLUMNS = (*SAMPLE_KEY, "split", "age")
@@ -163,18 +162,23 @@ variables AS (
     SELECT recording_id, sample_idx, unnest(range(25))::INT AS idx,
            unnest(list_append(channels, age)) AS value
     FROM usable WHERE split = 'train'
-)
-SELECT a.idx AS var_a, b.idx AS var_b, count(*) AS n,
-       if(min(a.value) < max(a.value) AND min(b.value) < max(b.value),
-          corr(a.value, b.value), NULL) AS correlation
-FROM variables a JOIN variables b USING (recording_id, sample_idx)
-WHERE a.idx < b.idx GROUP BY a.idx, b.idx
+),
+measured AS (
+    SELECT a.idx AS var_a, b.idx AS var_b, count(*) AS n,
+           if(min(a.value) < max(a.value) AND min(b.value) < max(b.value),
+              corr(a.value, b.value), NULL) AS correlation
+    FROM variables a JOIN variables b USING (recording_id, sample_idx)
+    WHERE a.idx < b.idx GROUP BY a.idx, b.idx
+),
+wanted AS (SELECT idx::INT AS var_a, unnest(range(idx + 1, 25))::INT AS var_b FROM range(25) t(idx))
+SELECT var_a, var_b, coalesce(n, 0) AS n, correlation
+FROM wanted LEFT JOIN measured USING (var_a, var_b)
 """
 
 
 def approx_channel_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated thresholds that cut each train channel into 32 equally filled bins."""
-    return profiling.bin_thresholds(spread(read_usable(spark, data_dir, [TRAIN])))
+    return profiling.bin_thresholds(read_usable(spark, data_dir, [TRAIN]))
 
 
 def approx_channel_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chronowave.operators import runs, uncertainty
 from chronowave.operators.baselines import constant_baselines
 from chronowave.queries.fragments import JUDGED, USABLE
-from chronowave.queries.preparation import read_usable
+from chronowave.queries.inputs import read_usable
 from chronowave.sources.tables import read_table
 
 

@@ -52,7 +52,7 @@ samples AS (SELECT * FROM sound_lines WHERE age IS NOT NULL)"""
 
 
 def tree_leaves(model: str) -> str:
-    """Define ``<model>_leaves``: the leaf of each tree for ``inputs`` of ``id`` and ``channels``."""
+    """Define ``<model>_leaves``: each tree's leaf for ``inputs`` of ``id`` and ``channels``."""
     return f"""{model}_nodes AS (SELECT * FROM tree_nodes WHERE model = '{model}'),
 {model}_visits AS (
     SELECT id, channels, unnest((SELECT list(node_id) FROM {model}_nodes WHERE is_root)) AS node_id

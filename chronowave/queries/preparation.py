@@ -1,10 +1,8 @@
 """Queries that label, cap and balance the sample table."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
-from chronowave.defaults import SAMPLE_KEY, SPLITS, TRAIN, TRIAL_CAP
+from chronowave.defaults import SAMPLE_KEY, TRAIN, TRIAL_CAP
 from chronowave.operators import capping
 from chronowave.operators.samples import (
     channel_columns,
@@ -15,14 +13,10 @@ from chronowave.operators.samples import (
 )
 from chronowave.plans.report import show_report
 from chronowave.queries.fragments import CHANNEL_COLUMNS, USABLE
+from chronowave.queries.inputs import read_usable
 from chronowave.sources.tables import read_table
 
 
-def read_usable(spark: SparkSession, data_dir: str, splits: Sequence[str] = SPLITS) -> DataFrame:
-    """The samples of the given splits that have a finite age and 24 finite channels."""
-    return usable(read_table(spark, data_dir, "eeg_samples"), splits)
-
-
 def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable samples with their label and whether it is a class; shows why others were dropped."""
     samples = read_table(spark, data_dir, "eeg_samples")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chronowave.models.softmax import SoftmaxModel
 from chronowave.models.trees import ClassificationForest, RegressionTree
 from chronowave.plans import scoring
+from chronowave.plans.publishing import PublishedModels
 from chronowave.plans.report import show_report
 from chronowave.queries.fragments import (
     FOREST_VOTES,
@@ -67,14 +68,9 @@ FROM inputs LEFT JOIN softmax_outcomes USING (id)
 
 def estimate_file_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's age as estimated by all three published models, even if it states none."""
-    nodes = read_table(spark, data_dir, "tree_nodes")
-    estimates, report = scoring.estimate_file_ages(
-        read_recordings(spark, recordings_in(spark, data_dir)),
-        RegressionTree.from_table(nodes),
-        ClassificationForest.from_table(nodes),
-        SoftmaxModel.from_table(read_table(spark, data_dir, "softmax_weights")),
-        new_folder(spark, "file-ages"),
-    )
+    files = read_recordings(spark, recordings_in(spark, data_dir))
+    models = PublishedModels.read(spark, data_dir)
+    estimates, report = scoring.estimate_file_ages(files, models, new_folder(spark, "file-ages"))
     show_report(report)
     return estimates
 

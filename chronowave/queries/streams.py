@@ -24,8 +24,9 @@ from chronowave.streaming.uploads import estimate_upload_ages, ingest_uploads
 def stream_ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples of every upload, each appended exactly once as the files arrive."""
     uploads = stream_table(spark, data_dir, "file_uploads")
-    samples = samples_of(ingest_uploads(uploads, new_folder(spark, "uploaded-samples")).result())
-    return channel_columns(samples, "upload_id", "sample_idx", "path", "uploaded_at", "split", "age")
+    lines = ingest_uploads(uploads, new_folder(spark, "uploaded-samples")).result()
+    leading = ("upload_id", "sample_idx", "path", "uploaded_at", "split", "age")
+    return channel_columns(samples_of(lines), *leading)
 
 
 STREAM_INGEST_UPLOADS_SQL = f"""

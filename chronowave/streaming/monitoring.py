@@ -21,8 +21,9 @@ def monitor_hourly_errors(
     if max_delay:
         timed = timed.withWatermark("scored_at", max_delay)
     once = timed.select(*SCORE_KEY, "scored_at", "error").dropDuplicates([*SCORE_KEY, "scored_at"])
+    error = F.col("error")
     hours = once.groupBy("run_id", F.window("scored_at", "1 hour")).agg(
-        F.count("*").alias("n"), rmse(F.col("error")).alias("rmse"), mae(F.col("error")).alias("mae")
+        F.count("*").alias("n"), rmse(error).alias("rmse"), mae(error).alias("mae")
     )
     metrics = hours.select("run_id", F.col("window.start").alias("hour_start"), "n", "rmse", "mae")
 
