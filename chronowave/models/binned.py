@@ -136,7 +136,7 @@ class BinnedSamples:
 
     def clustered(self, frontier: Frontier) -> "BinnedSamples":
         """Regroup by node, so that a partition's histograms stay smaller than its samples."""
-        ranged = self.by_node(frontier).repartitionByRange("node_idx", F.xxhash64("block"))
+        ranged = self.by_node(frontier).repartitionByRange("node_idx", F.spark_partition_id())
         return replace(self, blocks=checkpoint(ranged.select("block")))
 
 

@@ -32,7 +32,7 @@ from chronowave.models.tuning import (
     parameter_grid,
     random_row_folds,
 )
-from chronowave.operators.distribution import spread
+from chronowave.operators.distribution import for_training
 from chronowave.operators.features import Transform, fit_category_indexer, fit_min_max, unchanged
 from chronowave.operators.samples import SampleSets, is_class_age, with_label
 
@@ -64,7 +64,7 @@ class Candidate:
 
     def fit(self, sets: SampleSets) -> "AgeModel":
         """Fit the transform, tune if there is a grid, and fit on all trainable samples."""
-        train = spread(self.trainable(sets.train))
+        train = for_training(self.trainable(sets.train))
         if train.isEmpty():
             raise ValueError(f"there are no training samples for {self.name}")
         transform = unchanged

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -89,13 +89,15 @@ def fit_trees(
     if len({learner.max_bins for learner in learners}) > 1:
         raise ValueError("trees that are fitted together must have the same max_bins")
     samples = train.withColumn("part", part)
-    roots = _roots(samples, parts_used)
+    totals = samples.groupBy("part").agg(F.count("*").alias("n"), F.sum("label").alias("total"))
+    present = sorted(totals.collect())
+    roots = _roots(present, parts_used)
     if not len(roots):
         raise ValueError("there are no training samples")
 
     sizes = dict(zip(roots["tree_idx"].to_pylist(), roots["n"].to_pylist()))
     largest = max(sizes.values())
-    binning = _fit_binning(train, largest, learners[0].max_bins, seed)
+    binning = _fit_binning(train, sum(row.n for row in present), learners[0].max_bins, seed)
     rules = {idx: learners[idx].rule(idx, binning, rows) for idx, rows in sizes.items()}
     per_core = min(max(largest // cores(train), _FEWEST_SUBTREE_ROWS), _MOST_SUBTREE_ROWS)
     subtree_rows = max(subtree_rows or per_core, sum(sizes.values()) // _MAX_TRUNK_WIDTH)
@@ -104,9 +106,8 @@ def fit_trees(
         return TreeSet(checkpoint(_as_node_table(_grow(binned, roots, rules, subtree_rows))))
 
 
-def _roots(samples: DataFrame, parts_used: Sequence[Collection[int]]) -> pa.Table:
-    totals = samples.groupBy("part").agg(F.count("*").alias("n"), F.sum("label").alias("total"))
-    present, roots = sorted(totals.collect()), []
+def _roots(present: Sequence[Row], parts_used: Sequence[Collection[int]]) -> pa.Table:
+    roots = []
     for tree_idx, parts in enumerate(parts_used):
         if used := [row for row in present if row.part in parts]:
             n, total = sum(row.n for row in used), sum(row.total for row in used)

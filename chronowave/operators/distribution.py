@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chronowave.defaults import SAMPLE_KEY
+from chronowave.defaults import SAMPLE_KEY, TRAINING_PIECES
 from chronowave.sources.workspace import checkpoint
 
 BROADCAST_SETTING = "spark.chronowave.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 128 * 2**20
 _BYTES_PER_FIELD = 16
+_MOST_TRAINING_PARTITIONS = 65_536
 
 
 def cores(rows: DataFrame) -> int:
@@ -18,6 +19,11 @@ def cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
+def partitions(scan: DataFrame) -> int:
+    """How many tasks read ``scan``. It should hold no shuffle, which this question would run."""
+    return scan.rdd.getNumPartitions()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure a table of scalars and flat arrays against ``spark.chronowave.broadcastBytes``."""
     size = F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("long")
@@ -41,23 +47,28 @@ def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "le
     return rows.join(F.broadcast(lookup) if fits_broadcast(lookup) else lookup, list(on), how)
 
 
-def even_pieces(samples: DataFrame, pieces: int) -> DataFrame:
-    """Deal samples into equally large partitions whose rows and order depend only on the keys.
+def even_pieces(samples: DataFrame, pieces: int | None = None) -> DataFrame:
+    """Deal samples into equally large partitions: by default one per core, up to 50.
 
-    Seeded learners then give the same model on every run, even after pieces were recomputed.
+    Their rows and order depend only on the keys, so seeded learners give the same model on every
+    run, even after a piece was lost and recomputed.
     """
-    return samples.repartition(pieces, *SAMPLE_KEY).sortWithinPartitions(*SAMPLE_KEY)
+    dealt = samples.repartition(pieces or _default_pieces(samples), *SAMPLE_KEY)
+    return dealt.sortWithinPartitions(*SAMPLE_KEY)
 
 
-def spread(samples: DataFrame) -> DataFrame:
-    """Give every core a share of a scan with too few partitions, for passes that are costly.
+def for_training(samples: DataFrame) -> DataFrame:
+    """Partition a scan for the repeated passes of a learner, shuffling it only if it is small.
 
-    Such a scan is small, so the shares are computed once. A large one is left alone.
+    A scan with too few partitions to occupy the cores is dealt into even pieces, once. One with
+    very many is coalesced, because each pass has to merge a partial result per partition.
     """
-    tasks = cores(samples)
-    if samples.rdd.getNumPartitions() >= tasks:
-        return samples
-    return checkpoint(even_pieces(samples, tasks))
+    count = partitions(samples)
+    if count < _default_pieces(samples):
+        return checkpoint(even_pieces(samples))
+    if count > _MOST_TRAINING_PARTITIONS:
+        return samples.coalesce(_MOST_TRAINING_PARTITIONS)
+    return samples
 
 
 def total_before(
@@ -99,3 +110,7 @@ def median_by_position(value: str, weight: Column | int = 1) -> Column:
     position, size = F.col("position"), F.col("group_size")
     in_middle = (2 * position <= size) & (2 * (position + weight) >= size)
     return F.avg(F.when(in_middle, F.col(value)))
+
+
+def _default_pieces(samples: DataFrame) -> int:
+    return min(cores(samples), TRAINING_PIECES)

@@ -4,6 +4,7 @@ They are all that correlations and least-squares models need to know of the samp
 size depends on the number of variables only.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -13,10 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronowave.functions.batches import as_matrix
-from chronowave.operators.distribution import cores
+from chronowave.operators.distribution import partitions
 
 _PARTIAL_SCHEMA = "fold long, n long, mean array<double>, scatter array<double>"
-_TASKS_PER_CORE = 4
 _ROWS_PER_PRODUCT = 2_048
 
 
@@ -65,12 +65,11 @@ def moments_by_fold(
     target: str,
     fold: Column,
     expand: Callable[[np.ndarray], np.ndarray] = np.asarray,
-    max_partials: int = 64,
+    fan_in: int = 64,
 ) -> dict[int, Moments]:
     """The moments of ``expand(channels)`` and ``target`` in each of a few folds.
 
-    Every task sums up its own samples. On a large cluster a second stage merges the results, so
-    that at most ``max_partials`` per fold are fetched.
+    Every task sums up its own samples. The results are merged in a tree, ``fan_in`` at a time.
     """
 
     def summaries(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Moments]]:
@@ -90,11 +89,12 @@ def moments_by_fold(
     def combine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _encode(_merge_folds(_decode(batches)))
 
-    tasks = _TASKS_PER_CORE * cores(samples)
-    inputs = samples.select(fold.cast("long").alias("fold"), "channels", target).coalesce(tasks)
-    partials = inputs.mapInArrow(summarise, _PARTIAL_SCHEMA)
-    if tasks > max_partials:
-        partials = partials.repartition(max_partials).mapInArrow(combine, _PARTIAL_SCHEMA)
+    inputs = samples.select(fold.cast("long").alias("fold"), "channels", target)
+    partials, tasks = inputs.mapInArrow(summarise, _PARTIAL_SCHEMA), partitions(inputs)
+    while tasks > fan_in:
+        tasks = math.ceil(tasks / fan_in)
+        gathered = partials.repartitionById(tasks, F.spark_partition_id())
+        partials = gathered.mapInArrow(combine, _PARTIAL_SCHEMA)
     return _merge_folds(_decode(partials.toArrow().to_batches()))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from chronowave.defaults import CHANNELS
 from chronowave.functions.barrier import evaluated_once
 from chronowave.functions.numbers import all_finite, parse_number, parse_numbers
-from chronowave.operators.distribution import cores
+from chronowave.operators.distribution import cores, partitions
 
 # What a parsed line turned out to be. Stored lines are divided by this and by split.
 HEADER = "header"
@@ -84,7 +84,7 @@ def parse_files(
     )
 
     if deal_lines is None:
-        deal_lines = files.isStreaming or files.rdd.getNumPartitions() <= 2 * cores(files)
+        deal_lines = files.isStreaming or partitions(files) <= 2 * cores(files)
     if deal_lines:
         block = F.floor(F.col("line_idx") / _LINES_PER_BLOCK)
         lines = lines.repartition(cores(files), *carried, block)

@@ -141,9 +141,7 @@ def recording_level_metrics(scored: DataFrame) -> DataFrame:
     )
 
 
-def recording_estimates(
-    scored: DataFrame, runs: DataFrame, task_rows: int = 1_000_000
-) -> DataFrame:
+def recording_estimates(scored: DataFrame, runs: DataFrame, task_rows: int = 100_000) -> DataFrame:
     """One age estimate per run and recording, by mean and exact median, ranked worst first.
 
     A recording with more than ``task_rows`` samples is spread over several tasks, and so is the

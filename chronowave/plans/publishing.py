@@ -10,7 +10,7 @@ from chronowave.models.candidates import FOREST_CLASSIFIER, LOGISTIC_CLASSIFIER,
 from chronowave.models.inspection import class_weights, forest_nodes
 from chronowave.models.softmax import SoftmaxModel
 from chronowave.models.trees import ClassificationForest, RegressionTree
-from chronowave.operators.distribution import spread
+from chronowave.operators.distribution import for_training
 from chronowave.operators.samples import SampleSets, with_label
 from chronowave.sources.tables import SCHEMAS, read_table, table_path
 
@@ -62,7 +62,7 @@ def export_deep_tree(train: DataFrame, folder: str) -> RegressionTree:
 
     Raises ``RuntimeError`` unless the loaded tree predicts the same for every training sample.
     """
-    train = spread(train)
+    train = for_training(train)
     fitted = _fit_numeric_tree(train)
     fitted.save(folder)
     loaded = RegressionTree.load(train.sparkSession, folder)
@@ -73,7 +73,7 @@ def export_deep_tree(train: DataFrame, folder: str) -> RegressionTree:
 
 
 def _fit_numeric_tree(train: DataFrame) -> RegressionTree:
-    return TREE_REGRESSOR.learner().fit(with_label(spread(train), offset=0.0))
+    return TREE_REGRESSOR.learner().fit(with_label(for_training(train), offset=0.0))
 
 
 def _as_published(nodes: DataFrame) -> DataFrame:

@@ -6,13 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronowave.defaults import FULL_CAP, TRAINING_PIECES, TRIAL_CAP
+from chronowave.defaults import FULL_CAP, TRIAL_CAP
 from chronowave.models.candidates import CANDIDATES, LOGISTIC_CLASSIFIER, Candidate
 from chronowave.models.inspection import class_weights
 from chronowave.models.tuning import fit_concurrently
 from chronowave.operators.baselines import mean_age_rmse
 from chronowave.operators.capping import cap_per_age
-from chronowave.operators.distribution import cores, even_pieces
+from chronowave.operators.distribution import even_pieces
 from chronowave.operators.parsing import defects_of, require_sound, samples_of
 from chronowave.operators.samples import SampleSets, ages_outside_classes, is_class_age, with_label
 from chronowave.plans.assessment import Assessment, assess
@@ -114,8 +114,7 @@ def prepare_sets(
     if preparation.strict:
         require_sound(defects_of(lines))
     sets = SampleSets.of(samples_of(lines).withColumnRenamed("path", "recording_id"))
-    pieces = preparation.pieces or min(cores(lines), TRAINING_PIECES)
-    balanced = even_pieces(cap_per_age(sets.train, preparation.age_cap), pieces)
+    balanced = even_pieces(cap_per_age(sets.train, preparation.age_cap), preparation.pieces)
     return sets.with_train(balanced), defects_of(lines)
 
 

@@ -14,14 +14,14 @@ from chronowave.plans import ingest
 from chronowave.plans.report import show_report
 from chronowave.plans.training import materialize_sets
 from chronowave.queries.fragments import CHANNEL_COLUMNS, LATEST_UPLOADS, parsed
-from chronowave.sources.recordings import read_recordings, recordings_in
+from chronowave.sources.recordings import read_recordings
 from chronowave.sources.tables import read_table
 from chronowave.sources.workspace import new_folder
 
 
 def scan_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recording file of both splits with its age, size and number of data lines."""
-    return describe_files(read_recordings(spark, recordings_in(spark, data_dir)))
+    return describe_files(read_recordings(spark, data_dir))
 
 
 SCAN_RECORDINGS_SQL = f"""
@@ -34,8 +34,7 @@ FROM files
 
 def parse_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all files as samples by split, with malformed input in quarantine; list the samples."""
-    source, output = recordings_in(spark, data_dir), new_folder(spark, "samples")
-    lines = ingest.ingest_recordings(spark, source, output)
+    lines = ingest.ingest_recordings(spark, data_dir, new_folder(spark, "samples"))
     return channel_columns(samples_of(lines), "path", "sample_idx", "split", "age")
 
 
@@ -47,7 +46,7 @@ SELECT path, sample_idx, split, age, {CHANNEL_COLUMNS} FROM samples
 
 def validate_recordings(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Every malformed file and line with its reason. With ``strict``, the first is an error."""
-    defects = defects_of(parse_files(read_recordings(spark, recordings_in(spark, data_dir))))
+    defects = defects_of(parse_files(read_recordings(spark, data_dir)))
     if strict:
         require_sound(defects)
     return defects
@@ -65,8 +64,7 @@ FROM data_lines WHERE age IS NOT NULL AND list_count(channels) < 24
 
 def materialize_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the capped, balanced, labelled train set and the capped eval set, and list both."""
-    source, output = recordings_in(spark, data_dir), new_folder(spark, "training-sets")
-    stored, report = materialize_sets(spark, source, output)
+    stored, report = materialize_sets(spark, data_dir, new_folder(spark, "training-sets"))
     show_report(report)
     return channel_columns(stored, "recording_id AS path", "sample_idx", "split", "label")
 
@@ -82,8 +80,8 @@ QUALIFY split = 'eval'
 
 def merge_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored samples after new, corrected and withdrawn files have been merged in."""
-    source, output = recordings_in(spark, data_dir), new_folder(spark, "merged-samples")
-    lines = ingest.merge_uploads(spark, source, read_table(spark, data_dir, "file_uploads"), output)
+    uploads = read_table(spark, data_dir, "file_uploads")
+    lines = ingest.merge_uploads(spark, data_dir, uploads, new_folder(spark, "merged-samples"))
     return channel_columns(samples_of(lines), "path", "sample_idx", "upload_id", "split", "age")
 
 

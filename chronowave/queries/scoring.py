@@ -14,7 +14,7 @@ from chronowave.queries.fragments import (
     parsed,
     tree_leaves,
 )
-from chronowave.sources.recordings import read_recordings, recordings_in
+from chronowave.sources.recordings import read_recordings
 from chronowave.sources.tables import read_table
 from chronowave.sources.workspace import new_folder
 
@@ -68,8 +68,7 @@ FROM inputs LEFT JOIN softmax_outcomes USING (id)
 
 def estimate_file_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's age as estimated by all three published models, even if it states none."""
-    files = read_recordings(spark, recordings_in(spark, data_dir))
-    models = PublishedModels.read(spark, data_dir)
+    files, models = read_recordings(spark, data_dir), PublishedModels.read(spark, data_dir)
     estimates, report = scoring.estimate_file_ages(files, models, new_folder(spark, "file-ages"))
     show_report(report)
     return estimates

@@ -10,23 +10,19 @@ from chronowave.sources.tables import SCHEMAS, table_path
 _RECORDING_PATH = rf"\A({'|'.join(SPLITS)})/[^/]*\.csv\z"
 
 
-def recordings_in(spark: SparkSession, data_dir: str) -> str:
-    """A data folder's ``recording_files`` table or, if it has none, the folder as an input root."""
-    table = table_path(data_dir, "recording_files")
-    return table if filesystem.exists(spark, table) else data_dir
-
-
 def read_recordings(spark: SparkSession, source: str) -> DataFrame:
     """One row of ``path``, ``content`` and ``split`` per recording file.
 
-    ``source`` is a root that holds ``train`` and ``eval`` folders, on any file system or bucket
-    that Spark can read, or else a Parquet table of ``path`` and ``content``. In folders Spark
-    passes over files of zero bytes and names that start with ``_`` or ``.``.
+    ``source`` lies on any file system or bucket that Spark can read. It is a root that holds
+    ``train`` and ``eval`` folders or a ``recording_files`` table, or it is such a table itself,
+    named ``*.parquet``. In folders Spark passes over files of zero bytes and names that start
+    with ``_`` or ``.``.
     """
     root = filesystem.qualified(spark, source).rstrip("/")
     folders = [f"{root}/{split}" for split in SPLITS if filesystem.exists(spark, f"{root}/{split}")]
     if not folders:
-        return select_recordings(spark.read.schema(SCHEMAS["recording_files"]).parquet(source))
+        table = root if root.endswith(".parquet") else table_path(root, "recording_files")
+        return select_recordings(spark.read.schema(SCHEMAS["recording_files"]).parquet(table))
     reader = spark.read.format("binaryFile")
     files = reader.options(pathGlobFilter="*.csv", recursiveFileLookup=True).load(folders)
     return select_recordings(

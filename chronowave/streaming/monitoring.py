@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chronowave.functions.errors import mae, rmse
 from chronowave.operators.runs import SCORE_KEY, with_error
 from chronowave.sources.stored import StoredTable
-from chronowave.streaming.runner import RunningStream, start, state_off_heap, table_folder
+from chronowave.streaming.runner import LARGE_STATE, RunningStream, start, table_folder
 
 
 def monitor_hourly_errors(
@@ -30,8 +30,7 @@ def monitor_hourly_errors(
     spark = scored.sparkSession
     table = StoredTable(spark, table_folder(output), metrics.schema, resolve=_fullest_per_hour)
     writer = metrics.writeStream.outputMode("update").foreachBatch(table.append)
-    with state_off_heap(spark):
-        return RunningStream(start(writer, output, every), table.read)
+    return RunningStream(start(spark, writer, output, every, LARGE_STATE), table.read)
 
 
 def _fullest_per_hour(metrics: DataFrame) -> DataFrame:

@@ -4,15 +4,20 @@ A stream keeps its table in ``output/table`` and its progress in ``output/progre
 again with the same ``output`` neither loses nor doubles anything.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that grows with the data lives in RocksDB, off the heap; a few rows need few partitions.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
 
 @dataclass(frozen=True)
@@ -33,20 +38,24 @@ def table_folder(output: str) -> str:
     return f"{output}/table"
 
 
-def start(writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
-    """Run a batch ``every`` interval, such as "1 minute", or else catch up once and stop."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{output}/progress").trigger(**trigger).start()
-
+def start(
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    output: str,
+    every: str | None,
+    settings: Mapping[str, str] | None = None,
+) -> StreamingQuery:
+    """Run a batch ``every`` interval, such as "1 minute", or else catch up once and stop.
 
-@contextmanager
-def state_off_heap(spark: SparkSession) -> Iterator[None]:
-    """Let streams started in the block keep their state in RocksDB, unless the session chose."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    ``settings`` apply to this stream alone, and only where the session has none of its own.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    unset = [name for name in settings or {} if spark.conf.get(name, None) is None]
+    # A stream copies the session's settings when it starts.
+    for name in unset:
+        spark.conf.set(name, settings[name])
     try:
-        yield
+        return writer.option("checkpointLocation", f"{output}/progress").trigger(**trigger).start()
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)

@@ -9,7 +9,7 @@ from chronowave.operators.distribution import attach
 from chronowave.operators.profiling import scaler_statistics
 from chronowave.operators.samples import usable
 from chronowave.sources.stored import StoredTable
-from chronowave.streaming.runner import RunningStream, start, table_folder
+from chronowave.streaming.runner import SMALL_STATE, RunningStream, start, table_folder
 
 
 def fill_age_quotas(
@@ -33,7 +33,8 @@ def fill_age_quotas(
         place = F.row_number().over(Window.partitionBy("age").orderBy(*SAMPLE_KEY))
         table.append(admitted.withColumn("slot", filled + place), batch_id)
 
-    return RunningStream(start(train.writeStream.foreachBatch(admit), output, every), table.read)
+    writer = train.writeStream.foreachBatch(admit)
+    return RunningStream(start(table.spark, writer, output, every), table.read)
 
 
 def track_scaler_statistics(
@@ -43,4 +44,4 @@ def track_scaler_statistics(
     statistics = scaler_statistics(usable(samples))
     table = StoredTable(samples.sparkSession, table_folder(output), statistics.schema)
     writer = statistics.writeStream.outputMode("complete").foreachBatch(table.replace)
-    return RunningStream(start(writer, output, every), table.read)
+    return RunningStream(start(table.spark, writer, output, every, SMALL_STATE), table.read)

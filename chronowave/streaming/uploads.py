@@ -10,7 +10,7 @@ from chronowave.operators.parsing import LINE_PARTITIONS, SAMPLE
 from chronowave.operators.uploads import latest_per_path, parse_uploads
 from chronowave.sources.recordings import select_recordings
 from chronowave.sources.stored import StoredTable
-from chronowave.streaming.runner import RunningStream, start, state_off_heap, table_folder
+from chronowave.streaming.runner import LARGE_STATE, RunningStream, start, table_folder
 
 _ESTIMATES_SCHEMA = (
     "path string, upload_id bigint, uploaded_at timestamp, samples bigint, estimated_age double"
@@ -26,8 +26,7 @@ def ingest_uploads(uploads: DataFrame, output: str, every: str | None = None) ->
     spark, folder = uploads.sparkSession, table_folder(output)
     lines = parse_uploads(select_recordings(uploads).dropDuplicates(["upload_id"]))
     writer = lines.writeStream.format("parquet").partitionBy(*LINE_PARTITIONS)
-    with state_off_heap(spark):
-        query = start(writer.option("path", folder), output, every)
+    query = start(spark, writer.option("path", folder), output, every, LARGE_STATE)
     return RunningStream(query, lambda: spark.read.schema(lines.schema).parquet(folder))
 
 
@@ -54,5 +53,6 @@ def estimate_upload_ages(
         )
         table.append(estimates, batch_id)
 
-    query = start(select_recordings(uploads).writeStream.foreachBatch(update), output, every)
+    writer = select_recordings(uploads).writeStream.foreachBatch(update)
+    query = start(table.spark, writer, output, every)
     return RunningStream(query, lambda: table.read().where("samples > 0").drop("uploaded_at"))

@@ -23,13 +23,13 @@ def assert_thresholds_in_rank(thresholds, values):
         assert (channel <= row.threshold).mean() >= row.cut / 32 - 0.002
 
 
-@pytest.mark.parametrize("max_partials", [2, 1_000])
-def test_moments_are_accurate_far_from_zero_and_exact_for_constants(spark, max_partials):
+@pytest.mark.parametrize("fan_in", [2, 1_000])
+def test_moments_are_accurate_far_from_zero_and_exact_for_constants(spark, fan_in):
     values = np.random.default_rng(2).normal(size=(9_000, 4)) + [1e9, 0, 0, 40]
     values[:, 2] = 0.1
     rows = [(idx, row[:3], row[3]) for idx, row in enumerate(values.tolist())]
     samples = small_table(spark, rows, "idx long, channels array<double>, age double")
-    folds = moments_by_fold(samples, "age", F.col("idx") % 2, max_partials=max_partials)
+    folds = moments_by_fold(samples, "age", F.col("idx") % 2, fan_in=fan_in)
     assert set(folds) == {0, 1}
     for fold, moments in folds.items():
         own = values[fold::2]
