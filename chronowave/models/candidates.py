@@ -22,8 +22,8 @@ from chronowave.defaults import (
     TREE_BINS,
 )
 from chronowave.models.factorization import FactorizationRegressor
-from chronowave.models.growing import TreeRegressor
 from chronowave.models.learners import Learner, MllibLearner, Model
+from chronowave.models.trees.growing import TreeRegressor
 from chronowave.models.tuning import (
     Setting,
     Trial,

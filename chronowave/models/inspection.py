@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chronowave.models.factorization import FactorizationMachine
 from chronowave.models.learners import MllibModel
-from chronowave.models.walking import IDS_PER_TREE
+from chronowave.models.trees.walking import IDS_PER_TREE
 from chronowave.sources.tables import SCHEMAS, small_table
 from chronowave.sources.workspace import new_folder
 

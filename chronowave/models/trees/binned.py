@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronowave.functions.batches import as_matrix, as_records
-from chronowave.models.splitting import Binning, descend, inner_nodes
+from chronowave.models.trees.splitting import Binning, descend, inner_nodes
 from chronowave.sources.workspace import checkpoint
 
 _SAMPLES_PER_BLOCK = 4_096

@@ -24,10 +24,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from chronowave.defaults import SAMPLE_KEY, SEED, TREE_BINS
 from chronowave.functions.batches import as_matrix, as_records
 from chronowave.functions.hashing import random_bucket
-from chronowave.models.binned import BinnedSamples, Frontier
-from chronowave.models.splitting import NODE_SCHEMA, Binning, SplitRule, children, inner_nodes
-from chronowave.models.trees import RegressionTree, TreeSet
-from chronowave.models.walking import IDS_PER_TREE, MAX_DEPTH
+from chronowave.models.trees.binned import BinnedSamples, Frontier
+from chronowave.models.trees.regression import RegressionTree, TreeSet
+from chronowave.models.trees.splitting import NODE_SCHEMA, Binning, SplitRule, children, inner_nodes
+from chronowave.models.trees.walking import IDS_PER_TREE, MAX_DEPTH
 from chronowave.operators.distribution import cores
 from chronowave.operators.features import category_counts
 from chronowave.sources.workspace import cached, checkpoint
@@ -38,7 +38,7 @@ _ROWS_FOR_BIN_EDGES = 16_384
 _FEWEST_SUBTREE_ROWS = 32_768
 _MOST_SUBTREE_ROWS = 1_000_000
 # No trunk level splits more nodes, which bounds what is fetched and broadcast for any input.
-_MAX_TRUNK_WIDTH = 65_536
+_MAX_TRUNK_WIDTH = 262_144
 _MAX_NODES_PER_PARTITION = 512
 
 

@@ -1,4 +1,4 @@
-"""Regression trees and classification forests that are held as tables of nodes."""
+"""Regression trees that are held as tables of nodes, singly and in sets."""
 
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from chronowave.functions.batches import as_matrix, over_channels
-from chronowave.models.walking import leaf_finder, link, walk
+from chronowave.functions.batches import as_matrix
+from chronowave.models.trees.walking import leaf_finder, link, published_nodes, walk
 from chronowave.operators.distribution import fits_broadcast
 from chronowave.operators.features import Transform
 from chronowave.sources.stored import load, store
@@ -20,8 +20,6 @@ _SAVED_TREE_SCHEMA = (
     "node_id bigint, is_root boolean, channel_idx int, threshold double, left_categories bigint, "
     "left_id bigint, right_id bigint, position bigint, n bigint, prediction double"
 )
-_VOTE = pa.struct({"prediction": pa.float64(), "probability": pa.float64()})
-_TIE_MARGIN = 1e-12
 _ERROR_SUMS = pa.schema(
     dict.fromkeys(["tree_idx", "n"], pa.int64())
     | dict.fromkeys(["squared", "absolute", "baseline"], pa.float64())
@@ -40,7 +38,7 @@ class RegressionTree:
     @classmethod
     def from_table(cls, tree_nodes: DataFrame, model: str = "tree_regressor") -> "RegressionTree":
         """Take the named model from a table of published trees; it predicts ages."""
-        return cls(_published(tree_nodes, model).withColumnRenamed("leaf_age", "prediction"))
+        return cls(published_nodes(tree_nodes, model).withColumnRenamed("leaf_age", "prediction"))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "RegressionTree":
@@ -136,80 +134,3 @@ class TreeSet:
             for tree_idx, mean, parts in cases
         )
         return reduce(DataFrame.union, per_tree).toDF(*_ERROR_SUMS.names)
-
-
-@dataclass(frozen=True)
-class ClassificationForest:
-    """Trees, told apart by ``tree_idx``, whose leaves hold ``class_counts``."""
-
-    nodes: DataFrame
-
-    @classmethod
-    def from_table(
-        cls, tree_nodes: DataFrame, model: str = "forest_classifier"
-    ) -> "ClassificationForest":
-        """Take the named model from a table of published trees."""
-        return cls(_published(tree_nodes, model))
-
-    def transform(self, samples: DataFrame) -> DataFrame:
-        """Add the class with the highest mean share as ``prediction``, and its ``probability``.
-
-        Ties go to the lowest class. A tree abstains if a sample reaches no leaf or an empty one,
-        and both columns are null if all trees do.
-        """
-        counts = F.transform("class_counts", lambda count: F.zeroifnull(count).cast("double"))
-        total = F.aggregate(counts, F.lit(0.0), lambda so_far, count: so_far + count)
-        shares = F.transform(counts, lambda count: count / F.col("total"))
-        nodes = self.nodes.withColumn("total", total)
-        nodes = nodes.withColumn("shares", F.when(F.col("total") > 0, shares))
-        nodes = nodes.drop("class_counts", "total")
-        vote = _vote_at_once if fits_broadcast(nodes) else _vote_tree_by_tree
-        return vote(samples, nodes).select(*samples.columns, "vote.*")
-
-
-def _published(tree_nodes: DataFrame, model: str) -> DataFrame:
-    nodes = tree_nodes.where(F.col("model") == model).drop("model")
-    return nodes.withColumn("left_categories", F.lit(None).cast("long"))
-
-
-def _vote_at_once(samples: DataFrame, nodes: DataFrame) -> DataFrame:
-    table = nodes.toArrow()
-    listed = table["shares"].combine_chunks()
-    lengths = np.append(listed.value_lengths().fill_null(0).to_numpy(), 0)
-    shares = np.zeros((len(lengths), max(lengths.max(), 1)))
-    shares[np.arange(shares.shape[1]) < lengths[:, None]] = listed.flatten().to_numpy()
-    roots = np.flatnonzero(table["is_root"].to_numpy())
-    roots = roots[table["tree_idx"].to_numpy()[roots].argsort()]
-    shared = samples.sparkSession.sparkContext.broadcast((link(table), roots, shares, lengths > 0))
-
-    def vote(channels: np.ndarray) -> pa.Array:
-        links, roots, shares, has_shares = shared.value
-        totals, voters = np.zeros((len(channels), shares.shape[1])), np.zeros(len(channels))
-        for root in roots:
-            leaves = walk(links, root, channels)
-            totals += shares[leaves]
-            voters += has_shares[leaves]
-        means = totals / np.maximum(voters, 1)[:, None]
-        highest = means.max(axis=1)
-        winner = (means >= highest[:, None] - _TIE_MARGIN).argmax(axis=1).astype(float)
-        return pa.StructArray.from_arrays([winner, highest], type=_VOTE, mask=pa.array(voters == 0))
-
-    return samples.withColumn("vote", over_channels(vote, _VOTE))
-
-
-def _vote_tree_by_tree(samples: DataFrame, nodes: DataFrame) -> DataFrame:
-    tally = samples.withColumns({"totals": F.array(F.lit(0.0)), "voters": F.lit(0)})
-    summed = F.zip_with("totals", "leaf.shares", lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
-    counted = {
-        "totals": F.coalesce(summed, "totals"),
-        "voters": F.col("voters") + F.col("leaf.shares").isNotNull().cast("int"),
-    }
-    for (tree_idx,) in sorted(nodes.where("is_root").select("tree_idx").collect()):
-        with_leaf = leaf_finder(nodes.where(F.col("tree_idx") == tree_idx), ["shares"])
-        tally = with_leaf(tally).withColumns(counted).drop("leaf")
-
-    tally = tally.withColumn("probability", F.try_divide(F.array_max("totals"), "voters"))
-    good_enough = (F.col("probability") - _TIE_MARGIN) * F.col("voters")
-    winner = F.array_position(F.transform("totals", lambda total: total >= good_enough), True) - 1
-    vote = F.struct(winner.cast("double").alias("prediction"), "probability")
-    return tally.withColumn("vote", F.when(F.col("voters") > 0, vote))

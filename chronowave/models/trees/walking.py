@@ -34,6 +34,12 @@ _BRANCH_DEPTH = MAX_DEPTH // 2
 _SAMPLES_PER_TASK = 250_000
 
 
+def published_nodes(tree_nodes: DataFrame, model: str) -> DataFrame:
+    """The node table of one model in ``tree_nodes``, whose tests are all thresholds."""
+    nodes = tree_nodes.where(F.col("model") == model).drop("model")
+    return nodes.withColumn("left_categories", F.lit(None).cast("long"))
+
+
 def link(nodes: pa.Table) -> Links:
     """Replace the ids in a node table by row numbers, for ``walk``."""
     nowhere = len(nodes)

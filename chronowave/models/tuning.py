@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from chronowave.defaults import FOLDS, SAMPLE_KEY, SEED
 from chronowave.functions.errors import rmse
 from chronowave.functions.hashing import random_bucket
-from chronowave.models.growing import TreeRegressor, fit_trees
 from chronowave.models.learners import Learner, MllibLearner
+from chronowave.models.trees.growing import TreeRegressor, fit_trees
 from chronowave.sources.workspace import cached
 
 CONCURRENCY_SETTING = "spark.chronowave.concurrentFits"

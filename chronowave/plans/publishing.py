@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 from chronowave.models.candidates import FOREST_CLASSIFIER, LOGISTIC_CLASSIFIER, TREE_REGRESSOR
 from chronowave.models.inspection import class_weights, forest_nodes
 from chronowave.models.softmax import SoftmaxModel
-from chronowave.models.trees import ClassificationForest, RegressionTree
+from chronowave.models.trees.forest import ClassificationForest
+from chronowave.models.trees.regression import RegressionTree
 from chronowave.operators.distribution import for_training
 from chronowave.operators.samples import SampleSets, with_label
 from chronowave.sources.tables import SCHEMAS, read_table, table_path

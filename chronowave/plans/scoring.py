@@ -9,7 +9,8 @@ from chronowave.defaults import LABEL_OFFSET, SAMPLE_KEY
 from chronowave.functions.numbers import finite_or_null
 from chronowave.models.learners import Model
 from chronowave.models.softmax import SoftmaxModel
-from chronowave.models.trees import ClassificationForest, RegressionTree
+from chronowave.models.trees.forest import ClassificationForest
+from chronowave.models.trees.regression import RegressionTree
 from chronowave.operators.parsing import HEADER, QUARANTINE, parse_files
 from chronowave.operators.samples import scorable
 from chronowave.plans.ingest import defects_by_file

@@ -10,7 +10,7 @@ from chronowave.defaults import FULL_CAP, TRIAL_CAP
 from chronowave.models.candidates import CANDIDATES, LOGISTIC_CLASSIFIER, Candidate
 from chronowave.models.inspection import class_weights
 from chronowave.models.tuning import fit_concurrently
-from chronowave.operators.baselines import mean_age_rmse
+from chronowave.operators.baselines import train_rows_and_baseline
 from chronowave.operators.capping import cap_per_age
 from chronowave.operators.distribution import even_pieces
 from chronowave.operators.parsing import defects_of, require_sound, samples_of
@@ -163,7 +163,7 @@ def search_models(
     assessments = fit_concurrently(
         spark, lambda candidate: assess(candidate, sets, f"{output}/{candidate.name}"), candidates
     )
-    train_rows, baseline = sets.train.count(), mean_age_rmse(sets)
+    train_rows, baseline = train_rows_and_baseline(sets)
     results = sorted(
         ((each.model.candidate.name, each.errors) for each in assessments),
         key=lambda result: (result[1].rmse or 0.0, result[0]),

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chronowave.models.softmax import SoftmaxModel
-from chronowave.models.trees import ClassificationForest, RegressionTree
+from chronowave.models.trees.forest import ClassificationForest
+from chronowave.models.trees.regression import RegressionTree
 from chronowave.plans import scoring
 from chronowave.plans.publishing import PublishedModels
 from chronowave.plans.report import show_report

@@ -22,7 +22,7 @@ from chronowave.models.tuning import (
     parameter_grid,
     random_row_folds,
 )
-from chronowave.operators.baselines import mean_age_rmse
+from chronowave.operators.baselines import train_rows_and_baseline
 from chronowave.operators.samples import SampleSets, usable, with_label
 from chronowave.plans.assessment import assess, measure
 from tests import awkward
@@ -36,7 +36,8 @@ def sets_of(spark, rows):
 @pytest.mark.parametrize("name", CANDIDATES)
 def test_candidate_halves_the_error_of_the_mean_age(learnable, name):
     scored = CANDIDATES[name].fit(learnable).score(learnable.eval)
-    assert measure(scored).rmse < 0.5 * mean_age_rmse(learnable)
+    assert train_rows_and_baseline(learnable) == (1_200, pytest.approx(18.33, abs=0.001))
+    assert measure(scored).rmse < 0.5 * 18.33
     assert scored.select(learnable.eval.columns).collect() == learnable.eval.collect()
 
 

@@ -7,10 +7,10 @@ import pytest
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 from pyspark.sql import functions as F
 
-from chronowave.models import growing
-from chronowave.models.growing import TreeRegressor, fit_trees
 from chronowave.models.learners import MllibLearner
-from chronowave.models.trees import RegressionTree
+from chronowave.models.trees import growing
+from chronowave.models.trees.growing import TreeRegressor, fit_trees
+from chronowave.models.trees.regression import RegressionTree
 from chronowave.operators.features import fit_category_indexer
 from chronowave.sources.tables import small_table
 from tests.support import assert_same_rows, frame, rmse
