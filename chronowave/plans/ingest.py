@@ -7,7 +7,6 @@ and they become visible together.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from chronowave.operators.parsing import HEADER, LINE_PARTITIONS, parse_files, within_file_cap
 from chronowave.operators.uploads import (
@@ -37,15 +36,23 @@ def merge_uploads(spark: SparkSession, source: str, uploads: DataFrame, output:
     replaces or deletes all lines of its path. Only uploads newer than the stored ones are parsed
     and only their lines are written, so order, repeats and reruns do not change the result.
     """
-    schema = StructType.fromDDL(UPLOADED_LINES_SCHEMA)
-    table = StoredTable(spark, output, schema, LINE_PARTITIONS, resolve=current_lines)
+    table = merged_table(spark, output)
     if not table.exists():
-        table.replace(_samples_and_defects(spark, source).to(schema))
+        never_uploaded = {
+            "upload_id": F.lit(None).cast("bigint"),
+            "uploaded_at": F.lit(None).cast("timestamp"),
+        }
+        table.replace(_samples_and_defects(spark, source).withColumns(never_uploaded))
     newer = unapplied(select_recordings(uploads), table.history())
     table.append(parse_uploads(newer))
     return table.read()
 
 
+def merged_table(spark: SparkSession, output: str) -> StoredTable:
+    """The table that ``merge_uploads`` keeps; reading it gives the lines of current files only."""
+    return StoredTable(spark, output, UPLOADED_LINES_SCHEMA, LINE_PARTITIONS, resolve=current_lines)
+
+
 def defects_by_file(defects: DataFrame) -> DataFrame:
     """How often each file shows each kind of defect, and where it first does."""
     counted = defects.groupBy("path", "reason").agg(

@@ -7,6 +7,7 @@ overwritten or deleted, so readers see the state before a write or after it, nev
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +40,7 @@ class StoredTable:
 
     spark: SparkSession
     folder: str
-    schema: StructType
+    schema: str
     partition_by: Sequence[str] = ()
     resolve: Callable[[DataFrame], DataFrame] | None = None
     compact_after: int = 32
@@ -56,9 +57,9 @@ class StoredTable:
         """The rows as they are stored, including those that ``resolve`` would drop."""
         paths = [self._path(commit) for commit in self._live_commits(before)]
         if not paths:
-            return small_table(self.spark, [], self.schema.simpleString())
+            return small_table(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder)
-        return reader.parquet(*paths).select(*self.schema.names)
+        return reader.parquet(*paths).select(*self._columns)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -69,14 +70,24 @@ class StoredTable:
         if len(self._live_commits(version)) < self.compact_after:
             self._write(rows, version, "added")
         else:
-            merged = self.history(version).unionByName(rows.select(*self.schema.names))
+            merged = self.history(version).unionByName(rows.select(*self._columns))
             self.replace(self._resolved(merged), version)
 
     def superseded(self) -> list[str]:
-        """Subfolders that no new reader needs, for a retention policy to remove."""
+        """Subfolders that a retention policy may remove.
+
+        The table as it was before the latest write is kept, because that write may be replayed.
+        """
         live = self._live_commits()
-        older = [commit for commit in self._commits() if live and commit < max(live)]
-        return [self._path(commit) for commit in older if commit not in live]
+        if not live:
+            return []
+        needed = {*live, *self._live_commits(before=max(live).version)}
+        older = [commit for commit in self._commits() if commit < max(live)]
+        return [self._path(commit) for commit in older if commit not in needed]
+
+    @cached_property
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
 
     def _resolved(self, rows: DataFrame) -> DataFrame:
         return self.resolve(rows) if self.resolve else rows
@@ -105,21 +116,21 @@ class StoredTable:
             version = commits[-1].version + 1 if commits else 0
         attempts = [commit.attempt for commit in commits if commit.version == version]
         commit = _Commit(version, max(attempts, default=-1) + 1, kind)
-        writer = rows.select(*self.schema.names).write.partitionBy(*self.partition_by)
+        writer = rows.select(*self._columns).write.partitionBy(*self.partition_by)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self._path(commit))
 
 
 def store(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``rows`` the table in ``folder`` and return them as stored."""
-    table = StoredTable(rows.sparkSession, folder, rows.schema, partition_by)
+    table = StoredTable(rows.sparkSession, folder, rows.schema.toDDL(), partition_by)
     table.replace(rows)
     return table.read()
 
 
 def load(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Read the table that ``store`` wrote to ``folder``."""
-    table = StoredTable(spark, folder, StructType.fromDDL(schema))
+    table = StoredTable(spark, folder, schema)
     if not table.exists():
         raise FileNotFoundError(f"no finished table in {folder}")
     return table.read()

@@ -1,6 +1,8 @@
 """A stream over the log of scored samples."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronowave.functions.errors import mae, rmse
@@ -8,6 +10,8 @@ from chronowave.operators.runs import SCORE_KEY, with_error
 from chronowave.sources.stored import StoredTable
 from chronowave.streaming.runner import LARGE_STATE, RunningStream, start, table_folder
 
+_HOURS_SCHEMA = "run_id bigint, hour_start timestamp, n bigint, rmse double, mae double"
+
 
 def monitor_hourly_errors(
     scored: DataFrame, output: str, every: str | None = None, max_delay: str | None = None
@@ -20,17 +24,28 @@ def monitor_hourly_errors(
     timed = with_error(scored).where(F.col("scored_at").isNotNull())
     if max_delay:
         timed = timed.withWatermark("scored_at", max_delay)
+    # Repeats have the same time; having it in the key is what lets a watermark expire them.
     once = timed.select(*SCORE_KEY, "scored_at", "error").dropDuplicates([*SCORE_KEY, "scored_at"])
     error = F.col("error")
-    hours = once.groupBy("run_id", F.window("scored_at", "1 hour")).agg(
-        F.count("*").alias("n"), rmse(error).alias("rmse"), mae(error).alias("mae")
+    hours = (
+        once.groupBy("run_id", F.window("scored_at", "1 hour"))
+        .agg(F.count("*").alias("n"), rmse(error).alias("rmse"), mae(error).alias("mae"))
+        .withColumn("hour_start", F.col("window.start"))
     )
-    metrics = hours.select("run_id", F.col("window.start").alias("hour_start"), "n", "rmse", "mae")
 
     spark = scored.sparkSession
-    table = StoredTable(spark, table_folder(output), metrics.schema, resolve=_fullest_per_hour)
-    writer = metrics.writeStream.outputMode("update").foreachBatch(table.append)
-    return RunningStream(start(spark, writer, output, every, LARGE_STATE), table.read)
+    writer = hours.writeStream.outputMode("update").foreachBatch(_hours_table(spark, output).append)
+    query = start(spark, writer, output, every, LARGE_STATE)
+    return RunningStream(query, partial(read_hourly_errors, spark, output))
+
+
+def read_hourly_errors(spark: SparkSession, output: str) -> DataFrame:
+    """The current figures of ``monitor_hourly_errors``."""
+    return _hours_table(spark, output).read()
+
+
+def _hours_table(spark: SparkSession, output: str) -> StoredTable:
+    return StoredTable(spark, table_folder(output), _HOURS_SCHEMA, resolve=_fullest_per_hour)
 
 
 def _fullest_per_hour(metrics: DataFrame) -> DataFrame:

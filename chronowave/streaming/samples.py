@@ -1,6 +1,8 @@
 """Streams over arriving samples."""
 
-from pyspark.sql import DataFrame, Window
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chronowave.defaults import SAMPLE_KEY, TRAIN, TRIAL_CAP
@@ -11,6 +13,14 @@ from chronowave.operators.samples import usable
 from chronowave.sources.stored import StoredTable
 from chronowave.streaming.runner import SMALL_STATE, RunningStream, start, table_folder
 
+_ADMITTED_SCHEMA = (
+    "age double, slot int, recording_id bigint, sample_idx bigint, channels array<double>"
+)
+_STATISTICS_SCHEMA = (
+    "channel_idx int, all_rows bigint, min_value double, max_value double, train_rows bigint, "
+    "train_mean double, train_sd double"
+)
+
 
 def fill_age_quotas(
     samples: DataFrame, output: str, every: str | None = None, cap: int = TRIAL_CAP
@@ -20,10 +30,8 @@ def fill_age_quotas(
     The table itself says how full each age is, so there is no other state to keep in step.
     Samples of full ages are dropped in the scan, and only admitted ones are shuffled.
     """
-    quota = checked_cap(cap)
-    train = usable(samples, [TRAIN]).drop("split")
-    schema = train.withColumn("slot", F.lit(1)).schema
-    table = StoredTable(samples.sparkSession, table_folder(output), schema)
+    spark, quota = samples.sparkSession, checked_cap(cap)
+    table = StoredTable(spark, table_folder(output), _ADMITTED_SCHEMA)
 
     def admit(batch: DataFrame, batch_id: int) -> None:
         earlier = table.read(before=batch_id).groupBy("age").agg(F.max("slot").alias("filled"))
@@ -33,15 +41,26 @@ def fill_age_quotas(
         place = F.row_number().over(Window.partitionBy("age").orderBy(*SAMPLE_KEY))
         table.append(admitted.withColumn("slot", filled + place), batch_id)
 
-    writer = train.writeStream.foreachBatch(admit)
-    return RunningStream(start(table.spark, writer, output, every), table.read)
+    query = start(spark, usable(samples, [TRAIN]).writeStream.foreachBatch(admit), output, every)
+    return RunningStream(query, partial(read_admitted_samples, spark, output))
+
+
+def read_admitted_samples(spark: SparkSession, output: str) -> DataFrame:
+    """The samples that ``fill_age_quotas`` has admitted so far."""
+    return StoredTable(spark, table_folder(output), _ADMITTED_SCHEMA).read()
 
 
 def track_scaler_statistics(
     samples: DataFrame, output: str, every: str | None = None
 ) -> RunningStream:
     """Keep what both scalers need current. The state is one row of totals per channel."""
-    statistics = scaler_statistics(usable(samples))
-    table = StoredTable(samples.sparkSession, table_folder(output), statistics.schema)
-    writer = statistics.writeStream.outputMode("complete").foreachBatch(table.replace)
-    return RunningStream(start(table.spark, writer, output, every, SMALL_STATE), table.read)
+    spark = samples.sparkSession
+    table = StoredTable(spark, table_folder(output), _STATISTICS_SCHEMA)
+    writer = scaler_statistics(usable(samples)).writeStream.outputMode("complete")
+    query = start(spark, writer.foreachBatch(table.replace), output, every, SMALL_STATE)
+    return RunningStream(query, partial(read_scaler_statistics, spark, output))
+
+
+def read_scaler_statistics(spark: SparkSession, output: str) -> DataFrame:
+    """The current figures of ``track_scaler_statistics``."""
+    return StoredTable(spark, table_folder(output), _STATISTICS_SCHEMA).read()

@@ -1,13 +1,14 @@
 """Streams over uploaded recording files."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from chronowave.defaults import LABEL_OFFSET
 from chronowave.models.learners import Model
 from chronowave.operators.parsing import LINE_PARTITIONS, SAMPLE
-from chronowave.operators.uploads import latest_per_path, parse_uploads
+from chronowave.operators.uploads import UPLOADED_LINES_SCHEMA, latest_per_path, parse_uploads
 from chronowave.sources.recordings import select_recordings
 from chronowave.sources.stored import StoredTable
 from chronowave.streaming.runner import LARGE_STATE, RunningStream, start, table_folder
@@ -23,11 +24,16 @@ def ingest_uploads(uploads: DataFrame, output: str, every: str | None = None) ->
     An upload may be sent again at any time, so the ids seen are kept for good; their content
     is not. Malformed files and lines land under ``status=quarantine``.
     """
-    spark, folder = uploads.sparkSession, table_folder(output)
+    spark = uploads.sparkSession
     lines = parse_uploads(select_recordings(uploads).dropDuplicates(["upload_id"]))
     writer = lines.writeStream.format("parquet").partitionBy(*LINE_PARTITIONS)
-    query = start(spark, writer.option("path", folder), output, every, LARGE_STATE)
-    return RunningStream(query, lambda: spark.read.schema(lines.schema).parquet(folder))
+    query = start(spark, writer.option("path", table_folder(output)), output, every, LARGE_STATE)
+    return RunningStream(query, partial(read_uploaded_lines, spark, output))
+
+
+def read_uploaded_lines(spark: SparkSession, output: str) -> DataFrame:
+    """The lines that ``ingest_uploads`` has stored so far."""
+    return spark.read.schema(UPLOADED_LINES_SCHEMA).parquet(table_folder(output))
 
 
 def estimate_upload_ages(
@@ -39,11 +45,12 @@ def estimate_upload_ages(
 ) -> RunningStream:
     """Keep the model's mean predicted age for the latest upload of every path.
 
-    A withdrawn or empty file stays in storage as a hidden row without samples, so that a late
-    older upload can neither overwrite nor revive its path.
+    A batch inserts, updates or deletes the estimates of its paths. A withdrawn or empty file
+    stays in storage as a hidden row without samples, so that a late older upload can neither
+    overwrite nor revive its path.
     """
-    schema = StructType.fromDDL(_ESTIMATES_SCHEMA)
-    table = StoredTable(uploads.sparkSession, table_folder(output), schema, resolve=latest_per_path)
+    spark = uploads.sparkSession
+    table = _estimates_table(spark, output)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         scored = model.transform(parse_uploads(latest_per_path(batch), require_age=False))
@@ -53,6 +60,14 @@ def estimate_upload_ages(
         )
         table.append(estimates, batch_id)
 
-    writer = select_recordings(uploads).writeStream.foreachBatch(update)
-    query = start(table.spark, writer, output, every)
-    return RunningStream(query, lambda: table.read().where("samples > 0").drop("uploaded_at"))
+    query = start(spark, select_recordings(uploads).writeStream.foreachBatch(update), output, every)
+    return RunningStream(query, partial(read_upload_ages, spark, output))
+
+
+def read_upload_ages(spark: SparkSession, output: str) -> DataFrame:
+    """The current estimates of ``estimate_upload_ages``."""
+    return _estimates_table(spark, output).read().where("samples > 0").drop("uploaded_at")
+
+
+def _estimates_table(spark: SparkSession, output: str) -> StoredTable:
+    return StoredTable(spark, table_folder(output), _ESTIMATES_SCHEMA, resolve=latest_per_path)

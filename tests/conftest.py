@@ -28,6 +28,11 @@ def spark():
     local = {
         "spark.master": "local[*]",
         "spark.driver.memory": "3g",
+        # The tests run many short queries on few rows, where overhead is most of the time.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms1g -Xmn512m",
+        "spark.default.parallelism": "4",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.log.level": "ERROR",
     }

@@ -1,12 +1,13 @@
 """The jobs that store samples: their layout, and reruns in any order."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from chronowave.operators.parsing import MalformedRecordingError, defects_of, samples_of
-from chronowave.plans.ingest import ingest_recordings, merge_uploads
+from chronowave.plans.ingest import ingest_recordings, merge_uploads, merged_table
 from chronowave.plans.training import Preparation, load_sets, materialize_sets
 from chronowave.sources.tables import table_path
 from tests import awkward
@@ -47,6 +48,16 @@ def test_uploads_give_the_same_table_in_any_order_and_batching(spark, source, tm
     assert not {"train/a.csv", "train/B.csv"} & {path for path, _ in quarantined}
 
 
+def test_a_withdrawal_outlasts_compaction(spark, source, tmp_path):
+    withdrawal, older = (table(spark, "file_uploads", [row]) for row in awkward.FILE_UPLOADS[3:5])
+    before = merge_uploads(spark, source, withdrawal, str(tmp_path / "out"))
+    stored = merged_table(spark, str(tmp_path / "out"))
+    replace(stored, compact_after=1).append(before.where("false"))
+    assert stored.history().count() == before.count()
+    after = merge_uploads(spark, source, older, str(tmp_path / "out"))
+    assert sorted(map(repr, after.collect())) == sorted(map(repr, before.collect()))
+
+
 def test_both_caps_apply_and_a_rerun_replaces_both_sets(spark, tmp_path):
     four_lines = recording(20, *map(line, range(4)))
     files = dict.fromkeys(["train/a.csv", "train/b.csv", "eval/c.csv", "eval/d.csv"], four_lines)

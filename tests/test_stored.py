@@ -12,7 +12,7 @@ from chronowave.sources.workspace import cached, new_folder, shared_folder
 
 @pytest.fixture
 def numbers(spark, tmp_path):
-    return StoredTable(spark, str(tmp_path), spark.range(1).schema, compact_after=3)
+    return StoredTable(spark, str(tmp_path), "id long", compact_after=3)
 
 
 def ids(rows):
@@ -35,6 +35,8 @@ def test_appends_add_and_a_replacement_starts_afresh(spark, numbers):
     assert ids(numbers.read()) == [0, 1, 5]
     numbers.replace(spark.range(7, 8))
     assert ids(numbers.read()) == [7]
+    assert not numbers.superseded()
+    numbers.append(spark.range(8, 9))
     assert len(numbers.superseded()) == 2
 
 
