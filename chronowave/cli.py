@@ -29,6 +29,7 @@ from chronowave.plans.training import (
 from chronowave.queries.catalog import QUERIES
 from chronowave.session import build_session
 from chronowave.sources.recordings import read_recordings
+from chronowave.sources.stored import store
 from chronowave.sources.tables import read_table, stream_table
 from chronowave.streaming.monitoring import monitor_hourly_errors
 from chronowave.streaming.samples import fill_age_quotas, track_scaler_statistics
@@ -82,14 +83,14 @@ def train(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Train one model from recording files and report its held-out errors."""
     candidate = CANDIDATES[args.model]
     run = train_from_files(spark, args.input, args.output, candidate, _preparation(args))
-    return store_report(run.report(), f"{args.output}/report")
+    return _kept(run.report(), args)
 
 
 def search(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Train all or the named models on the same samples and rank them."""
     candidates = [CANDIDATES[name] for name in dict.fromkeys(args.models)]
     result = search_models(spark, args.input, args.output, candidates, _preparation(args))
-    return store_report(result.report(), f"{args.output}/report")
+    return _kept(result.report(), args)
 
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> Report:
@@ -141,8 +142,8 @@ def stream_scalers(spark: SparkSession, args: argparse.Namespace) -> Report:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Run a ready-made query over a folder of the input tables."""
-    report = {args.name: QUERIES[args.name](spark, args.data)}
-    return store_report(report, args.output) if args.output else report
+    result = QUERIES[args.name](spark, args.data)
+    return {args.name: store(result, args.output) if args.output else result}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -189,5 +190,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _kept(report: Report, args: argparse.Namespace) -> Report:
+    store_report(report, f"{args.output}/report")
+    return report
+
+
 def _preparation(args: argparse.Namespace) -> Preparation:
     return Preparation(args.file_cap, args.age_cap, args.strict)

@@ -74,8 +74,9 @@ def walk(links: Links, root: int, channels: np.ndarray) -> np.ndarray:
         channel = links["channel"][node]
         has_channel = (channel >= 0) & (channel < channels.shape[1])
         value = channels[rows, channel * has_channel]
-        in_categories = links["left_categories"][node] >> value.clip(0, 63).astype(np.int64) & 1
-        goes_left = (value <= links["threshold"][node]) | (in_categories == 1)
+        category_bit = 1 << value.clip(0, 62).astype(np.int64)
+        in_categories = (links["left_categories"][node] & category_bit) != 0
+        goes_left = (value <= links["threshold"][node]) | in_categories
         child = np.where(goes_left, links["left"][node], links["right"][node])
         reached[rows] = np.where(has_channel, child, nowhere)
     raise ValueError(f"a tree has a cycle or more than {MAX_DEPTH} levels below its root")
@@ -95,6 +96,7 @@ def leaf_finder(nodes: DataFrame, fields: Sequence[str]) -> Transform:
 
 
 def _prepare(nodes: pa.Table, fields: Sequence[str]) -> tuple[Links, int, pa.Array]:
+    """The links, the root's row, and ``fields`` by row, with a null for reaching no leaf."""
     leaves = nodes.select(list(fields)).to_struct_array()
     padded = pa.concat_arrays([*leaves.chunks, pa.nulls(1, leaves.type)])
     root = np.append(nodes["is_root"].to_numpy(), True).argmax()
@@ -117,6 +119,10 @@ def _broadcast_finder(nodes: pa.Table, fields: Sequence[str]) -> Transform:
 
 
 def _branch_finder(nodes: DataFrame, fields: Sequence[str]) -> Transform:
+    """Walk the broadcast top of a tree, then finish beside the nodes of the branch reached.
+
+    A branch is named by the position of its root. Nodes above the cut are branches of their own.
+    """
     position = F.col("position")
     levels_below_cut = F.greatest(F.length(F.bin(position)) - 1 - _BRANCH_DEPTH, F.lit(0))
     branch = F.call_function("shiftright", position, levels_below_cut)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chronowave.defaults import TRAIN, TRIAL_CAP
 from chronowave.functions.hashing import random_bucket
-from chronowave.operators.distribution import attach, total_before
+from chronowave.operators.distribution import attach, fits_broadcast, total_before
 from chronowave.sources.workspace import checkpoint
 
 _SALTS = 1_024
@@ -48,8 +48,12 @@ def share_age_quota(samples: DataFrame, cap: int = TRIAL_CAP) -> DataFrame:
     )
     # Only as many recordings as there are places get a first turn.
     entrants = _leading(recordings, ["age"], ["recording_id"], size=F.lit(1))
-    cutoffs = _cutoffs(words.join(_fair_shares(entrants), group), group)
-    kept = attach(samples, cutoffs, group, "inner").where(_up_to_cutoff())
+    cutoffs = checkpoint(_cutoffs(words.join(_fair_shares(entrants), group), group))
+    if fits_broadcast(cutoffs):
+        matched = samples.join(F.broadcast(cutoffs), group)
+    else:
+        matched = _within_reach(samples, cutoffs).join(cutoffs, group)
+    kept = matched.where(_up_to_cutoff())
     turn = F.row_number().over(Window.partitionBy(*group).orderBy("sample_idx"))
     return kept.select(*samples.columns, turn.cast("long").alias("turn"))
 
@@ -103,6 +107,15 @@ def _up_to_cutoff() -> Column:
     return (recording < last) | (recording == last) & (F.col("sample_idx") <= F.col("last_sample"))
 
 
+def _within_reach(samples: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """Drop the samples that lie beyond every cutoff of their age, so that few are shuffled."""
+    reach = cutoffs.groupBy("age").agg(
+        F.max("last_recording").alias("last_recording"), F.max("last_sample").alias("last_sample")
+    )
+    near = "recording_id <= last_recording AND sample_idx <= last_sample"
+    return attach(samples, reach, ["age"], "inner").where(near).select(samples.columns)
+
+
 def _presence_words(samples: DataFrame, carried: Sequence[str]) -> DataFrame:
     """Summarise each stretch of 64 positions in a recording as one word, a bit per sample."""
     keys = dict.fromkeys([*carried, "recording_id"])

@@ -21,6 +21,7 @@ QUARANTINE = "quarantine"
 LINE_PARTITIONS = ("status", "split")
 
 _LINES_PER_BLOCK = 1_024
+_FEW_TASKS = 64
 
 
 @dataclass(frozen=True)
@@ -66,8 +67,8 @@ def parse_files(
     without an age are left out, unless ``require_age`` is off.
 
     ``deal_lines`` shuffles blocks of lines before their numbers are read, so that one long file
-    keeps all cores busy. By default that is done only for scans of at most two tasks per core.
-    In larger ones no single file can dominate, and parsing needs no shuffle at all.
+    keeps all cores busy. By default that is done for scans of few tasks. A file has at most 2 GiB,
+    so it cannot dominate a larger scan, and that is parsed without any shuffle.
     """
     carried = [name for name in files.columns if name != "content"]
     dated = files.withColumn("age", evaluated_once(_age(layout)))
@@ -84,7 +85,7 @@ def parse_files(
     )
 
     if deal_lines is None:
-        deal_lines = files.isStreaming or partitions(files) <= 2 * cores(files)
+        deal_lines = files.isStreaming or partitions(files) <= max(_FEW_TASKS, 2 * cores(files))
     if deal_lines:
         block = F.floor(F.col("line_idx") / _LINES_PER_BLOCK)
         lines = lines.repartition(cores(files), *carried, block)

@@ -13,6 +13,7 @@ from chronowave.models.trees.forest import ClassificationForest
 from chronowave.models.trees.regression import RegressionTree
 from chronowave.operators.distribution import for_training
 from chronowave.operators.samples import SampleSets, with_label
+from chronowave.sources import filesystem
 from chronowave.sources.tables import SCHEMAS, read_table, table_path
 
 
@@ -36,8 +37,10 @@ class PublishedModels:
 
 
 def publish_models(sets: SampleSets, folder: str) -> PublishedModels:
-    """Fit the three full-size models and write their tables to ``folder``, which must be new."""
+    """Fit the three full-size models and write their tables to ``folder``, which must be empty."""
     spark = sets.train.sparkSession
+    if filesystem.child_names(spark, folder):
+        raise FileExistsError(f"{folder} is not empty; publish each version to a new folder")
     tree = _fit_numeric_tree(sets.train).nodes.withColumns(
         {
             "model": F.lit(TREE_REGRESSOR.name),

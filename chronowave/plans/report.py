@@ -17,6 +17,7 @@ def show_report(report: Report, rows: int = PREVIEW_ROWS) -> None:
         table.show(rows, truncate=False)
 
 
-def store_report(report: Report, folder: str) -> Report:
-    """Store each table whole in a subfolder of its name, and return the stored tables."""
-    return {name: store(table, f"{folder}/{name}") for name, table in report.items()}
+def store_report(report: Report, folder: str) -> None:
+    """Store each table whole in a subfolder of its name."""
+    for name, table in report.items():
+        store(table, f"{folder}/{name}")

@@ -1,13 +1,19 @@
 """Whole recording files, from ``train`` and ``eval`` folders or from a table of files."""
 
+import re
+from collections.abc import Sequence
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronowave.defaults import SPLITS
 from chronowave.sources import filesystem
-from chronowave.sources.tables import SCHEMAS, table_path
+from chronowave.sources.tables import SCHEMAS, small_table, table_path
+from chronowave.sources.workspace import checkpoint
 
 _RECORDING_PATH = rf"\A({'|'.join(SPLITS)})/[^/]*\.csv\z"
+_SCHEME_AND_HOST = re.compile(r"\A[^/]*(//[^/]*)?")
 
 
 def read_recordings(spark: SparkSession, source: str) -> DataFrame:
@@ -15,25 +21,32 @@ def read_recordings(spark: SparkSession, source: str) -> DataFrame:
 
     ``source`` lies on any file system or bucket that Spark can read. It is a root that holds
     ``train`` and ``eval`` folders or a ``recording_files`` table, or it is such a table itself,
-    named ``*.parquet``. In folders Spark passes over files of zero bytes and names that start
-    with ``_`` or ``.``.
+    named ``*.parquet``. In folders, names that start with ``_`` or ``.`` count as hidden.
     """
     root = filesystem.qualified(spark, source).rstrip("/")
     folders = [f"{root}/{split}" for split in SPLITS if filesystem.exists(spark, f"{root}/{split}")]
-    if not folders:
-        table = root if root.endswith(".parquet") else table_path(root, "recording_files")
-        return select_recordings(spark.read.schema(SCHEMAS["recording_files"]).parquet(table))
-    reader = spark.read.format("binaryFile")
-    files = reader.options(pathGlobFilter="*.csv", recursiveFileLookup=True).load(folders)
-    return select_recordings(
-        files.select(
-            F.substr("path", F.lit(len(root) + 2)).alias("path"),
-            F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
-        )
-    )
+    if folders:
+        return select_recordings(_read_folders(spark, root, folders))
+    table = root if root.endswith(".parquet") else table_path(root, "recording_files")
+    return select_recordings(spark.read.schema(SCHEMAS["recording_files"]).parquet(table))
 
 
 def select_recordings(files: DataFrame) -> DataFrame:
     """Keep the paths ``train/*.csv`` and ``eval/*.csv`` and add their folder as ``split``."""
     recordings = files.where(F.col("path").rlike(_RECORDING_PATH))
     return recordings.withColumn("split", F.substring_index("path", "/", 1))
+
+
+def _read_folders(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
+    reader = spark.read.format("binaryFile")
+    scan = reader.options(pathGlobFilter="*.csv", recursiveFileLookup=True).load(list(folders))
+    files = scan.select(
+        F.substr("path", F.lit(len(root) + 2)).alias("path"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
+    )
+    # Spark lists files of zero bytes but returns no row for them, which would hide a defect.
+    prefix = _SCHEME_AND_HOST.sub("", root) + "/"
+    paths = (unquote(_SCHEME_AND_HOST.sub("", uri)) for uri in scan.inputFiles())
+    as_empty = ((path.removeprefix(prefix), "") for path in paths)
+    listed = small_table(spark, as_empty, SCHEMAS["recording_files"])
+    return files.union(checkpoint(listed.join(files, "path", "left_anti")).coalesce(1))

@@ -99,6 +99,14 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def lose_executor_data(spark):
+    """Forget every cached block and shuffle output, as losing all executors would."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(rdd_id, True)
+
+
 def learnable_rows():
     """32 recordings of 50 samples and 8 ages, with a categorical and a constant channel last."""
     generator = np.random.default_rng(7)

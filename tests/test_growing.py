@@ -13,7 +13,7 @@ from chronowave.models.trees.growing import TreeRegressor, fit_trees
 from chronowave.models.trees.regression import RegressionTree
 from chronowave.operators.features import fit_category_indexer
 from chronowave.sources.tables import small_table
-from tests.support import assert_same_rows, frame, rmse
+from tests.support import assert_same_rows, frame, lose_executor_data, rmse
 
 SCHEMA = "recording_id bigint, sample_idx bigint, label double, channels array<double>"
 
@@ -112,6 +112,21 @@ def test_trees_grown_together_equal_those_grown_alone(samples, monkeypatch, as_i
         assert errors[idx].baseline_rmse == pytest.approx(baseline)
 
 
+def test_a_tree_survives_lost_executors_between_all_steps(spark, samples, monkeypatch):
+    split_level = growing._split_level
+
+    def split_and_lose(*arguments):
+        level = split_level(*arguments)
+        lose_executor_data(spark)
+        return level
+
+    monkeypatch.setattr(growing, "_split_level", split_and_lose)
+    trees = fit_trees(samples.repartition(3), F.lit(0), [(TreeRegressor(), [0])], subtree_rows=400)
+    lose_executor_data(spark)
+    expected = exhaustive_tree(VALUES, LABELS, depth=30, min_rows=16, min_gain=0)
+    np.testing.assert_allclose(predictions(trees.tree(0), samples), expected)
+
+
 def test_a_tree_does_not_depend_on_partitioning(spark):
     values = np.random.default_rng(6).normal(size=(20_000, 3))
     samples = as_samples(spark, values, np.round(10 * values.sum(axis=1)))

@@ -130,8 +130,7 @@ def test_one_long_file_is_parsed_by_many_tasks(spark):
 
 
 def test_a_large_scan_is_parsed_in_the_jvm_without_a_shuffle(spark):
-    many_tasks = 3 * spark.sparkContext.defaultParallelism
-    files = spark.range(0, 100, 1, many_tasks).select(
+    files = spark.range(100, numPartitions=100).select(
         F.format_string("eval/%d.csv", "id").alias("path"),
         F.lit(recording(20, line(1), line(2))).alias("content"),
     )
@@ -145,12 +144,13 @@ def test_folders_give_the_same_files_as_a_table(spark, tmp_path):
         "train/a b (1).csv": recording(20, line(1)),
         "train/A+night%20[2].csv": "\N{BYTE ORDER MARK}Возраст:40\r\n\r\n",
         "eval/c.csv": recording(30),
+        "eval/nothing é+%41.csv": "",
     }
     stray = ["train/old/a.csv", "train/k=v/a.csv", "train/a.CSV", "eval/a.csv.tmp", "staging/a.csv"]
     root = write_files(tmp_path / "input root", wanted | dict.fromkeys(stray, recording(50)))
     for source in (root, f"file://{root}/"):
         found = read_recordings(spark, source).collect()
-        assert {row.path: row.content for row in found} == wanted
+        assert sorted((row.path, row.content) for row in found) == sorted(wanted.items())
         assert all(row.path.startswith(f"{row.split}/") for row in found)
 
 
