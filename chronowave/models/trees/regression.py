@@ -21,8 +21,13 @@ _SAVED_TREE_SCHEMA = (
     "left_id bigint, right_id bigint, position bigint, n bigint, prediction double"
 )
 _ERROR_SUMS = pa.schema(
-    dict.fromkeys(["tree_idx", "n"], pa.int64())
-    | dict.fromkeys(["squared", "absolute", "baseline"], pa.float64())
+    {
+        "tree_idx": pa.int64(),
+        "n": pa.int64(),
+        "squared": pa.float64(),
+        "absolute": pa.float64(),
+        "baseline": pa.float64(),
+    }
 )
 
 # A tree, its mean training label and the parts that it is judged on.

@@ -10,7 +10,8 @@ from chronowave.sources.workspace import checkpoint
 
 BROADCAST_SETTING = "spark.chronowave.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 128 * 2**20
-_BYTES_PER_FIELD = 16
+_BYTES_PER_ROW = 32
+_BYTES_PER_VALUE = 8
 _MOST_TRAINING_PARTITIONS = 65_536
 
 
@@ -20,18 +21,18 @@ def cores(rows: DataFrame) -> int:
 
 
 def partitions(scan: DataFrame) -> int:
-    """How many tasks read ``scan``. It should hold no shuffle, which this question would run."""
+    """How many tasks read ``scan``. Asking runs any shuffle in it, so it should have none."""
     return scan.rdd.getNumPartitions()
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure a table of scalars and flat arrays against ``spark.chronowave.broadcastBytes``."""
-    size = F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("long")
+    size = F.lit(_BYTES_PER_ROW + _BYTES_PER_VALUE * len(rows.columns)).cast("long")
     for name, kind in rows.dtypes:
         if kind == "string":
             size += F.zeroifnull(F.octet_length(name))
         elif kind.startswith("array"):
-            size += F.zeroifnull(F.array_size(name)) * 8
+            size += F.zeroifnull(F.array_size(name)) * _BYTES_PER_VALUE
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
     return (rows.agg(F.sum(size)).first()[0] or 0) <= limit
 
