@@ -49,6 +49,7 @@ _OPTIONS = {
     "age-cap": {"type": int, "help": "most train samples per age (default: %(default)s)"},
     "strict": {"action": "store_true", "help": "stop at a malformed file or line"},
     "every": {"help": "interval such as '1 minute'; without it, catch up once and stop"},
+    "max-delay": {"help": "ignore rows later than this, such as '7 days', to bound the state"},
 }
 
 
@@ -123,7 +124,8 @@ def stream_estimate(spark: SparkSession, args: argparse.Namespace) -> Report:
 def stream_monitor(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Keep every run's hourly errors current."""
     scored = stream_table(spark, args.data, "scored_samples")
-    return {"hourly_errors": monitor_hourly_errors(scored, args.output, args.every).result()}
+    stream = monitor_hourly_errors(scored, args.output, args.every, args.max_delay)
+    return {"hourly_errors": stream.result().orderBy("run_id", "hour_start")}
 
 
 def stream_balance(spark: SparkSession, args: argparse.Namespace) -> Report:
@@ -170,7 +172,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(estimate, "input", "published", "output")
     add(stream_ingest, "data", "output", "every")
     add(stream_estimate, "data", "published", "output", "every")
-    add(stream_monitor, "data", "output", "every")
+    add(stream_monitor, "data", "output", "every", "max-delay")
     add(stream_balance, "data", "output", "every", "age-cap")
     add(stream_scalers, "data", "output", "every")
     ready_made = add(query, "data")

@@ -88,7 +88,7 @@ def parse_files(
         deal_lines = files.isStreaming or partitions(files) <= max(_FEW_TASKS, 2 * cores(files))
     if deal_lines:
         block = F.floor(F.col("line_idx") / _LINES_PER_BLOCK)
-        lines = lines.repartition(cores(files), *carried, block)
+        lines = lines.repartition(*carried, block)
 
     numbers = parse_numbers(F.substring_index("line", ",", layout.channels))
     parsed = lines.withColumn("channels", evaluated_once(F.when(~first_line, numbers)))

@@ -8,7 +8,14 @@ and they become visible together.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronowave.operators.parsing import HEADER, LINE_PARTITIONS, parse_files, within_file_cap
+from chronowave.operators.parsing import (
+    HEADER,
+    LINE_PARTITIONS,
+    STANDARD_LAYOUT,
+    FileLayout,
+    parse_files,
+    within_file_cap,
+)
 from chronowave.operators.uploads import (
     UPLOADED_LINES_SCHEMA,
     current_lines,
@@ -20,10 +27,14 @@ from chronowave.sources.stored import StoredTable, store
 
 
 def ingest_recordings(
-    spark: SparkSession, source: str, output: str, file_cap: int | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    file_cap: int | None = None,
+    layout: FileLayout = STANDARD_LAYOUT,
 ) -> DataFrame:
     """Parse the recordings at ``source`` into the table at ``output`` and return its lines."""
-    lines = _samples_and_defects(spark, source)
+    lines = _samples_and_defects(spark, source, layout)
     if file_cap is not None:
         lines = within_file_cap(lines, file_cap)
     return store(lines, output, LINE_PARTITIONS)
@@ -61,5 +72,7 @@ def defects_by_file(defects: DataFrame) -> DataFrame:
     return counted.orderBy("path", "reason")
 
 
-def _samples_and_defects(spark: SparkSession, source: str) -> DataFrame:
-    return parse_files(read_recordings(spark, source)).where(F.col("status") != HEADER)
+def _samples_and_defects(
+    spark: SparkSession, source: str, layout: FileLayout = STANDARD_LAYOUT
+) -> DataFrame:
+    return parse_files(read_recordings(spark, source), layout).where(F.col("status") != HEADER)

@@ -13,7 +13,13 @@ from chronowave.models.tuning import fit_concurrently
 from chronowave.operators.baselines import train_rows_and_baseline
 from chronowave.operators.capping import cap_per_age
 from chronowave.operators.distribution import even_pieces
-from chronowave.operators.parsing import defects_of, require_sound, samples_of
+from chronowave.operators.parsing import (
+    STANDARD_LAYOUT,
+    FileLayout,
+    defects_of,
+    require_sound,
+    samples_of,
+)
 from chronowave.operators.samples import SampleSets, ages_outside_classes, is_class_age, with_label
 from chronowave.plans.assessment import Assessment, assess
 from chronowave.plans.ingest import defects_by_file, ingest_recordings
@@ -44,6 +50,7 @@ class Preparation:
     age_cap: int
     strict: bool = False
     pieces: int | None = None
+    layout: FileLayout = STANDARD_LAYOUT
 
     def __post_init__(self) -> None:
         if min(self.file_cap, self.age_cap) < 1:
@@ -110,7 +117,9 @@ def prepare_sets(
 
     A file's path is its recording id.
     """
-    lines = ingest_recordings(spark, source, f"{output}/lines", preparation.file_cap)
+    lines = ingest_recordings(
+        spark, source, f"{output}/lines", preparation.file_cap, preparation.layout
+    )
     if preparation.strict:
         require_sound(defects_of(lines))
     sets = SampleSets.of(samples_of(lines).withColumnRenamed("path", "recording_id"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chronowave.functions.errors import mae, rmse
 from chronowave.operators.runs import SCORE_KEY, with_error
 from chronowave.sources.stored import StoredTable
+from chronowave.streaming.repeats import drop_repeats
 from chronowave.streaming.runner import LARGE_STATE, RunningStream, start, table_folder
 
 _HOURS_SCHEMA = "run_id bigint, hour_start timestamp, n bigint, rmse double, mae double"
@@ -21,11 +22,9 @@ def monitor_hourly_errors(
     By default a row counts exactly once however late it is, which takes a key in the state for
     every sample. A ``max_delay`` such as "7 days" bounds the state and ignores later rows.
     """
-    timed = with_error(scored).where(F.col("scored_at").isNotNull())
-    if max_delay:
-        timed = timed.withWatermark("scored_at", max_delay)
-    # Repeats have the same time; having it in the key is what lets a watermark expire them.
-    once = timed.select(*SCORE_KEY, "scored_at", "error").dropDuplicates([*SCORE_KEY, "scored_at"])
+    key = [*SCORE_KEY, "scored_at"]
+    timed = with_error(scored).where(F.col("scored_at").isNotNull()).select(*key, "error")
+    once = drop_repeats(timed, key, ("scored_at", max_delay) if max_delay else None)
     error = F.col("error")
     hours = (
         once.groupBy("run_id", F.window("scored_at", "1 hour"))

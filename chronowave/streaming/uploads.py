@@ -11,6 +11,7 @@ from chronowave.operators.parsing import LINE_PARTITIONS, SAMPLE
 from chronowave.operators.uploads import UPLOADED_LINES_SCHEMA, latest_per_path, parse_uploads
 from chronowave.sources.recordings import select_recordings
 from chronowave.sources.stored import StoredTable
+from chronowave.streaming.repeats import drop_repeats
 from chronowave.streaming.runner import LARGE_STATE, RunningStream, start, table_folder
 
 _ESTIMATES_SCHEMA = (
@@ -25,7 +26,7 @@ def ingest_uploads(uploads: DataFrame, output: str, every: str | None = None) ->
     is not. Malformed files and lines land under ``status=quarantine``.
     """
     spark = uploads.sparkSession
-    lines = parse_uploads(select_recordings(uploads).dropDuplicates(["upload_id"]))
+    lines = parse_uploads(drop_repeats(select_recordings(uploads), ["upload_id"]))
     writer = lines.writeStream.format("parquet").partitionBy(*LINE_PARTITIONS)
     query = start(spark, writer.option("path", table_folder(output)), output, every, LARGE_STATE)
     return RunningStream(query, partial(read_uploaded_lines, spark, output))

@@ -6,9 +6,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from chronowave.operators.parsing import MalformedRecordingError, defects_of, samples_of
+from chronowave.models.candidates import GBT_REGRESSOR
+from chronowave.operators.parsing import FileLayout, MalformedRecordingError, defects_of, samples_of
 from chronowave.plans.ingest import ingest_recordings, merge_uploads, merged_table
-from chronowave.plans.training import Preparation, load_sets, materialize_sets
+from chronowave.plans.training import Preparation, load_sets, materialize_sets, train_from_files
 from chronowave.sources.tables import table_path
 from tests import awkward
 from tests.support import learnable_files, line, recording, table, write_files, write_tables
@@ -69,6 +70,22 @@ def test_both_caps_apply_and_a_rerun_replaces_both_sets(spark, tmp_path):
     assert kept == {"train/a.csv": 3, "train/b.csv": 1, "eval/c.csv": 3, "eval/d.csv": 3}
 
 
+def test_a_whole_job_runs_on_files_with_other_channels(spark, tmp_path):
+    files = {
+        "train/a.csv": recording(20, "1,2,3,99", "4,5,6,99", "7,8,9,99", "10,11,12,99"),
+        "train/b.csv": recording(20, "-1,0,1,99", "-2,0,2,99"),
+        "train/c.csv": recording(11, "0.5,1e1,-3,99"),
+        "train/d.csv": recording(30),
+        "eval/e.csv": recording(25, "1,1,1"),
+    }
+    root, output = write_files(tmp_path / "in", files), str(tmp_path / "out")
+    preparation = Preparation(file_cap=3, age_cap=4, layout=FileLayout(channels=3))
+    run = train_from_files(spark, root, output, GBT_REGRESSOR, preparation)
+    # Five samples are too few to split, so the model predicts their mean age.
+    assert run.scored_samples().first() == pytest.approx(("eval/e.csv", 0, 25, 18.2, 5, 6.8, 6.8))
+    assert run.report()["tuning"].count() == 6
+
+
 def test_train_is_stored_in_even_pieces(spark, tmp_path):
     root = write_files(tmp_path / "in", learnable_files())
     materialize_sets(spark, root, str(tmp_path / "out"), Preparation(1_000, 1_000, pieces=5))

@@ -4,6 +4,7 @@ import math
 import re
 from itertools import product
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -123,7 +124,8 @@ def test_strict_validation_names_the_first_defect(spark):
 
 
 def test_one_long_file_is_parsed_by_many_tasks(spark):
-    files = files_of(spark, recording(20, *[line(1)] * 40_000))
+    values = np.random.default_rng(9).normal(0, 20, (40_000, 24)).round(3)
+    files = files_of(spark, recording(20, *(line(*sample) for sample in values)))
     per_task = samples_of(parse_files(files)).groupBy(F.spark_partition_id()).count().collect()
     assert sum(row["count"] for row in per_task) == 40_000
     assert len(per_task) >= min(spark.sparkContext.defaultParallelism, 4)

@@ -105,6 +105,15 @@ def test_an_hour_is_updated_until_the_greatest_delay_has_passed(feed):
     assert sorted(metrics.select("n", "mae").collect()) == [(1, 5.0), (2, 2.0)]
 
 
+def test_a_flood_of_repeats_is_thinned_before_it_reaches_the_state(spark, tmp_path):
+    flood = [(1, 1, 0, 0.0, 1.0, at(1))] * 30_000 + [(1, 1, 1, 0.0, 3.0, at(1))]
+    arriving = stream_table(spark, write_tables(tmp_path, scored_samples=flood), "scored_samples")
+    stream = monitor_hourly_errors(arriving, str(tmp_path / "out"))
+    assert stream.result().select("n", "mae").collect() == [(2, 2.0)]
+    operators = {state.operatorName: state for state in stream.query.lastProgress.stateOperators}
+    assert operators["dedupe"].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_scaler_statistics_cover_every_batch_once(feed, expect):
     samples = feed("eeg_samples", track_scaler_statistics)
     statistics = samples.with_interruptions(awkward.EEG_SAMPLES)
