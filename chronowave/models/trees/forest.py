@@ -45,6 +45,7 @@ class ClassificationForest:
 
 
 def _vote_at_once(samples: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add ``vote`` by broadcasting the whole forest, its leaves' shares as one padded matrix."""
     table = nodes.toArrow()
     listed = table["shares"].combine_chunks()
     lengths = np.append(listed.value_lengths().fill_null(0).to_numpy(), 0)
@@ -70,6 +71,7 @@ def _vote_at_once(samples: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _vote_tree_by_tree(samples: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add ``vote`` for a forest too large to broadcast, keeping running totals per sample."""
     tally = samples.withColumns({"totals": F.array(F.lit(0.0)), "voters": F.lit(0)})
     summed = F.zip_with("totals", "leaf.shares", lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
     counted = {

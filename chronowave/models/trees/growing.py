@@ -33,6 +33,7 @@ from chronowave.operators.features import category_counts
 from chronowave.sources.workspace import cached, checkpoint
 
 _NODES = from_arrow_schema(NODE_SCHEMA)
+# A set of bins must fit in the bits of a signed 64-bit integer.
 _MAX_BINS = 62
 _ROWS_FOR_BIN_EDGES = 16_384
 _FEWEST_SUBTREE_ROWS = 32_768
@@ -107,6 +108,7 @@ def fit_trees(
 
 
 def _roots(present: Sequence[Row], parts_used: Sequence[Collection[int]]) -> pa.Table:
+    """A root for each tree that has samples, from the totals of the parts that are present."""
     roots = []
     for tree_idx, parts in enumerate(parts_used):
         if used := [row for row in present if row.part in parts]:
@@ -142,6 +144,11 @@ def _quantile_edges(values: np.ndarray, bins: int) -> np.ndarray:
 def _grow(
     binned: BinnedSamples, level: pa.Table, rules: dict[int, SplitRule], subtree_rows: int
 ) -> DataFrame:
+    """All nodes of all trees, starting from the ``level`` of their roots.
+
+    Each level is sorted into finished leaves, nodes that one task can finish, and crowded nodes.
+    The crowded ones are split by a pass over the samples, and their children are the next level.
+    """
     spark = binned.blocks.sparkSession
     trunks = crown_roots = NODE_SCHEMA.empty_table()
     clustered_nodes = 1
@@ -172,6 +179,7 @@ def _grow(
 def _split_level(
     binned: BinnedSamples, frontier: Frontier, rules: dict[int, SplitRule]
 ) -> pa.Table:
+    """The frontier's nodes with their best splits, from histograms over all of their samples."""
     shape = binned.binning.edges.shape
 
     def choose_split(cells: pa.Table) -> pa.Table:
@@ -189,6 +197,7 @@ def _split_level(
 def _grow_crowns(
     binned: BinnedSamples, frontier: Frontier, rules: dict[int, SplitRule]
 ) -> DataFrame:
+    """The frontier's nodes and everything below them, each subtree grown within one task."""
     record = binned.record
 
     def grow_subtree(blocks: pa.Table) -> pa.Table:

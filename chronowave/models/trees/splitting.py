@@ -127,6 +127,7 @@ class SplitRule:
             order = np.argsort((totals - counts * mean) / np.maximum(counts, 1), kind="stable")
             counts, totals = (np.take_along_axis(part, order, axis=1) for part in (counts, totals))
         left_n, left_total = counts.cumsum(axis=1, dtype=float), totals.cumsum(axis=1)
+        # The variance that a cut removes follows from the count and total on one side of it.
         gain = (left_total - left_n * mean) ** 2 / np.maximum(left_n * (n - left_n), 1)
         gain *= np.minimum(left_n, n - left_n) >= self.min_leaf_rows
         left_bins = np.broadcast_to((1 << order).cumsum(axis=1), gain.shape)

@@ -106,6 +106,7 @@ def head_to_head(scored: DataFrame) -> DataFrame:
 
 
 def _tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum up each batch per pair of runs; NaN marks a sample that a run did not score."""
     for batch in batches:
         scores = batch["scores"].flatten()
         run_ids, run_idx = np.unique(scores.field("run_id").to_numpy(), return_inverse=True)

@@ -6,11 +6,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from chronowave.operators import distribution
 from chronowave.operators.distribution import (
     BROADCAST_SETTING,
     attach,
     even_pieces,
+    for_training,
     median_by_position,
+    partitions,
     with_position,
 )
 from chronowave.sources.tables import small_table
@@ -51,6 +54,15 @@ def test_weighted_medians_are_exact(spark, as_if_huge):
         assert median == pytest.approx(statistics.median(repeated))
 
 
+def test_training_input_gets_neither_too_few_nor_too_many_partitions(spark, monkeypatch):
+    monkeypatch.setattr(distribution, "_MOST_TRAINING_PARTITIONS", 10)
+    for before, after in [(1, spark.sparkContext.defaultParallelism), (7, 7), (30, 10)]:
+        keys = spark.range(300, numPartitions=before)
+        samples = for_training(keys.selectExpr("1 AS recording_id", "id AS sample_idx"))
+        assert (partitions(samples), samples.count()) == (after, 300)
+        assert "Exchange" not in physical_plan(samples)
+
+
 def test_even_pieces_depend_only_on_the_keys(spark):
     samples = spark.range(4_000).select(F.lit(1).alias("recording_id"), F.expr("id AS sample_idx"))
 
