@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chronowave.defaults import SAMPLE_KEY, TRAINING_PIECES
@@ -10,6 +10,8 @@ from chronowave.sources.workspace import checkpoint
 
 BROADCAST_SETTING = "spark.chronowave.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 128 * 2**20
+# Building a broadcast table takes several times its size.
+_HEAP_PER_BROADCAST_BYTE = 24
 _BYTES_PER_ROW = 32
 _BYTES_PER_VALUE = 8
 _MOST_TRAINING_PARTITIONS = 65_536
@@ -29,12 +31,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Measure a table of scalars and flat arrays against ``spark.chronowave.broadcastBytes``."""
     size = F.lit(_BYTES_PER_ROW + _BYTES_PER_VALUE * len(rows.columns)).cast("long")
     for name, kind in rows.dtypes:
-        if kind == "string":
+        if kind in ("string", "binary"):
             size += F.zeroifnull(F.octet_length(name))
         elif kind.startswith("array"):
             size += F.zeroifnull(F.array_size(name)) * _BYTES_PER_VALUE
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    return (rows.agg(F.sum(size)).first()[0] or 0) <= limit
+    return (rows.agg(F.sum(size)).first()[0] or 0) <= _broadcast_limit(rows.sparkSession)
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a table that is cheap to read twice for broadcast, if it is measured to fit."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -44,8 +50,7 @@ def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "le
     computed and measured first. If it is too large to broadcast, the sides are shuffled and
     adaptive execution splits the partitions of hot keys.
     """
-    lookup = checkpoint(lookup)
-    return rows.join(F.broadcast(lookup) if fits_broadcast(lookup) else lookup, list(on), how)
+    return rows.join(broadcast_if_small(checkpoint(lookup)), list(on), how)
 
 
 def even_pieces(samples: DataFrame, pieces: int | None = None) -> DataFrame:
@@ -113,5 +118,11 @@ def median_by_position(value: str, weight: Column | int = 1) -> Column:
     return F.avg(F.when(in_middle, F.col(value)))
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    default = min(_DEFAULT_BROADCAST_BYTES, heap // _HEAP_PER_BROADCAST_BYTE)
+    return int(spark.conf.get(BROADCAST_SETTING, str(default)))
+
+
 def _default_pieces(samples: DataFrame) -> int:
     return min(cores(samples), TRAINING_PIECES)
