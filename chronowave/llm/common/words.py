@@ -79,6 +79,15 @@ def folded_terms(texts: pa.Array) -> Words:
     return split_on_punctuation(pc.utf8_lower(texts))
 
 
+def hash_strings(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each whole string."""
+    encoded = strings.cast(pa.binary())
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(encoded)], encoded), b"")[0].as_py()
+    data = np.frombuffer(joined + bytes(_LANE), np.uint8)
+    edges = bounds_of(pc.binary_length(encoded).to_numpy())
+    return Words(data, edges, edges[:-1], edges[1:], np.arange(len(edges))).hashes()
+
+
 def _joined(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     encoded = texts.fill_null("").cast(pa.binary()).to_pylist()
     text_starts = bounds_of(np.fromiter(map(len, encoded), np.int64) + 1) + 1

@@ -30,7 +30,7 @@ from chronowave.llm.common.documents import (
     with_findings,
 )
 from chronowave.llm.common.tasks import Columns, map_texts
-from chronowave.llm.common.words import folded_terms, split_on_blanks
+from chronowave.llm.common.words import folded_terms, hash_strings
 from chronowave.operators.distribution import broadcast_if_small
 from chronowave.sources.workspace import checkpoint
 
@@ -215,13 +215,13 @@ def _mentions(batch: pa.RecordBatch, reach: int) -> Columns:
     return {
         **keys_of(batch, rows),
         "version": batch["version"].take(rows),
-        "entity": split_on_blanks(names).hashes().view(np.int64),
+        "entity": hash_strings(names).view(np.int64),
         "nearby": [list(terms) for terms in nearby.values()],
     }
 
 
 def _identity(text: str, span: _Span) -> str:
-    """One word for an entity, whatever its case, spacing and brackets."""
+    """One name for an entity, whatever its case, spacing and brackets."""
     written = text[span.start : span.end].lower()
     is_number = span.kind in ("card", "phone")
     return span.kind + ("".join(filter(str.isdigit, written)) if is_number else written)

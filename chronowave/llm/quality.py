@@ -62,7 +62,7 @@ class QualityModel:
         return docs.where(self._score(docs) >= threshold)
 
     def _score(self, docs: DataFrame) -> Column:
-        terms = np.column_stack((self.ratios * self.weights, self.ratios**2)).astype(np.float32)
+        terms = np.column_stack((self.ratios * self.weights, self.ratios**2))
         table, bias = docs.sparkSession.sparkContext.broadcast(terms), self.bias
 
         def score(texts: pa.Array) -> np.ndarray:
@@ -86,7 +86,7 @@ def fit_quality_model(
     """
     sample = labelled_sample(docs, labels, bytes_per_class)
     if min(sample.sizes) == 0:
-        nothing = np.zeros(2**_FEATURE_BITS)
+        nothing = np.zeros(2**_FEATURE_BITS, np.float32)
         return QualityModel(nothing, nothing, -1.0 if sample.sizes[0] else 1.0)
 
     def featurize(batch: pa.RecordBatch) -> Columns:
@@ -138,7 +138,7 @@ def _log_count_ratios(vectors: DataFrame, sizes: tuple[int, int]) -> np.ndarray:
     floor = _SMOOTHING / min(sizes)
     ratio = F.ln((F.col("good") / sizes[1] + floor) / (F.col("bad") / sizes[0] + floor))
     found = counts.select("feature", ratio.alias("ratio")).toArrow()
-    ratios = np.zeros(2**_FEATURE_BITS)
+    ratios = np.zeros(2**_FEATURE_BITS, np.float32)
     ratios[found["feature"].to_numpy()] = found["ratio"].to_numpy()
     return ratios
 
