@@ -12,9 +12,10 @@ corpus to one table of distinct words would shuffle several times the corpus. Th
 import base64
 import json
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -27,9 +28,16 @@ from pyspark.sql import functions as F
 from chronowave.llm.common import arrays
 from chronowave.llm.common.documents import ids_and_texts
 from chronowave.llm.common.tasks import text_slices
+from chronowave.llm.common.words import hash_strings
+from chronowave.operators.distribution import cores
 
 # The pattern that cuts a text into the words that are encoded separately.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT_PATTERN = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|[\s]+(?![^\s])|[\s]+"
+)
+# The more text a task sees, the fewer of its words are new. This is Spark's default split size.
+_LEAST_TASK_BYTES = 128 * 2**20
+_MOST_TASKS = 2**30
 _BUCKET_STRIDE = 257
 
 
@@ -38,7 +46,6 @@ class Vocabulary:
     """The bytes of each token with its rank, which is also its id."""
 
     ranks: dict[bytes, int]
-    split_pattern: str = SPLIT_PATTERN
 
     def __post_init__(self):
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
@@ -66,16 +73,16 @@ class Vocabulary:
                 yield ranks[parts[0]], ranks[parts[1]], rank
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, lexicon_bytes: int = 96 * 2**20) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, lexicon_bytes: int = 16 * 2**20) -> DataFrame:
     """Give each input row's ``doc_id`` and ``token_ids``, without special tokens.
 
     A null or empty text has no tokens, and ids may be null or repeated. A task forgets the words
-    it has met once they take up ``lexicon_bytes``, which does not affect the result.
+    it has met once they add up to ``lexicon_bytes``, which does not affect the result.
     """
     byte_ids = np.array([vocabulary.ranks[bytes([byte])] for byte in range(256)], np.int32)
-    pattern, table = vocabulary.split_pattern, _rank_map(vocabulary)
-    numbered = ids_and_texts(docs).mapInArrow(
-        lambda batches: _number_words(batches, pattern, byte_ids, lexicon_bytes),
+    table = _rank_map(vocabulary)
+    numbered = ids_and_texts(_in_long_tasks(docs)).mapInArrow(
+        lambda batches: _number_words(batches, byte_ids, lexicon_bytes),
         "doc_ids array<long>, n_words array<int>, words binary, known int, fresh array<array<int>>",
     )
     merged = numbered.withColumn("fresh", F.transform("fresh", lambda word: _merged(word, table)))
@@ -92,6 +99,12 @@ def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     return F.array_join(found, "", "�").cast("binary")
 
 
+def _in_long_tasks(docs: DataFrame) -> DataFrame:
+    """Combine small partitions, as long as every core keeps one."""
+    estimate = int(str(docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return docs.coalesce(min(max(estimate // _LEAST_TASK_BYTES, cores(docs)), _MOST_TASKS))
+
+
 def _literal(value: list, schema: str) -> Column:
     """A large constant. It is sent as one string, which the optimizer folds into a literal."""
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), schema)
@@ -156,46 +169,64 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
-class _Lexicon(dict):
-    """Numbers words in order of first sight, and lists those not handed on yet as ``fresh``."""
+def _splitter() -> Callable[[str], list[str]]:
+    """Cut a text into words.
+
+    The standard library's engine is twice as fast, but it needs the classes spelled out and is slow
+    with those beyond the Basic Multilingual Plane. So it gets the texts that stay within that.
+    """
+    plane, spelled_out = "".join(map(chr, range(0x10000))), SPLIT_PATTERN
+    for name in (r"\s", r"\p{L}", r"\p{N}"):
+        runs = (f"{run[0]}-{run[-1]}" for run in regex.findall(f"{name}+", plane))
+        spelled_out = spelled_out.replace(name, "".join(runs))
+    basic, general = re.compile(spelled_out).findall, regex.compile(SPLIT_PATTERN).findall
+    return lambda text: (basic if len(text.encode("utf-16-le")) == 2 * len(text) else general)(text)
 
-    _BYTES_PER_ENTRY = 150
 
-    def __init__(self):
-        super().__init__()
-        self.fresh: list[bytes] = []
-        self.bytes = 0
+class _Lexicon:
+    """Numbers the words that a task meets. It keeps only their 64-bit hashes, sorted."""
 
-    def __missing__(self, word: str) -> int:
-        number = self[word] = len(self)
-        self.fresh.append(word.encode())
-        self.bytes += len(word) + self._BYTES_PER_ENTRY
-        return number
+    def __init__(self):
+        self.size = self.bytes = 0
+        self._hashes, self._numbers = np.array([2**64 - 1], np.uint64), np.array([-1], np.int32)
+
+    def add(self, words: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """The numbers of distinct words, and the words that are new in order of their numbers."""
+        hashes = hash_strings(words)
+        order = np.argsort(hashes)
+        places = np.empty_like(order)
+        places[order] = np.searchsorted(self._hashes, hashes[order])
+        numbers = self._numbers[places]
+        fresh = order[(self._hashes[places] != hashes)[order]]
+        numbers[fresh] = self.size + np.arange(len(fresh))
+        self._hashes = np.insert(self._hashes, places[fresh], hashes[fresh])
+        self._numbers = np.insert(self._numbers, places[fresh], numbers[fresh])
+        added = words.take(fresh).cast(pa.binary())
+        self.size += len(added)
+        self.bytes += pc.binary_length(added).to_numpy().sum()
+        return numbers, added
 
 
 def _number_words(
-    batches: Iterable[pa.RecordBatch], pattern: str, byte_ids: np.ndarray, lexicon_bytes: int
+    batches: Iterable[pa.RecordBatch], byte_ids: np.ndarray, lexicon_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     """One row per slice of documents: its word numbers, and the bytes of words from ``known`` on."""
-    split, lexicon = regex.compile(pattern).findall, _Lexicon()
+    split, lexicon = _splitter(), _Lexicon()
     for docs in (batch[part] for batch in batches for part in text_slices(batch["text"])):
         if lexicon.bytes > lexicon_bytes:
             lexicon = _Lexicon()
-        known = len(lexicon)
-        numbers = [
-            np.fromiter(map(lexicon.__getitem__, split(text)), np.int32)
-            for text in docs["text"].to_pylist()
-        ]
-        fresh, lexicon.fresh = lexicon.fresh, []
+        known, by_text = lexicon.size, list(map(split, docs["text"].to_pylist()))
+        words = pa.array(list(chain.from_iterable(by_text)), pa.string()).dictionary_encode()
+        numbers, fresh = lexicon.add(words.dictionary)
         spelled = arrays.as_lists(
-            byte_ids[np.frombuffer(b"".join(fresh), np.uint8)],
-            arrays.bounds_of(np.fromiter(map(len, fresh), np.int64)),
+            byte_ids[np.frombuffer(b"".join(fresh.to_pylist()), np.uint8)],
+            arrays.bounds_of(pc.binary_length(fresh).to_numpy()),
         )
         yield pa.record_batch(
             {
                 "doc_ids": pa.ListArray.from_arrays([0, len(docs)], docs["doc_id"]),
-                "n_words": pa.array([list(map(len, numbers))], pa.list_(pa.int32())),
-                "words": pa.array([b"".join(numbers)]),
+                "n_words": pa.array([list(map(len, by_text))], pa.list_(pa.int32())),
+                "words": pa.array([numbers[words.indices.to_numpy()].tobytes()]),
                 "known": pa.array([known], pa.int32()),
                 "fresh": pa.ListArray.from_arrays([0, len(spelled)], spelled),
             }

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from chronowave.llm.bpe import Vocabulary, decode, encode
 from tests.llm.corpora import ODD_ROWS, bag, documents, numbered, plan_of, with_clashing_columns
 
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
 def expected_rows(rows, vocabulary):
     encoding = tiktoken.Encoding(
-        "test", pat_str=vocabulary.split_pattern, mergeable_ranks=vocabulary.ranks, special_tokens={}
+        "test", pat_str=PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={}
     )
     return [
         (doc_id, str(encoding.encode_ordinary(text or "")), (text or "").encode())
@@ -32,13 +33,13 @@ def round_trip(docs, vocabulary, **settings):
 def test_ids_equal_tiktokens_and_decode_to_the_text(spark, name):
     vocabulary, draw = Vocabulary.load(name), random.Random(4)
     pieces = [*"aaeh  \n\t\r.-=0'é中😀\x00\x1c\x85  ²", "'s", "'LL", "the", "<|endoftext|>"]
-    rows = [(number, "".join(draw.choices(pieces, k=60))) for number in range(10, 400)]
+    rows = [(number, "".join(draw.choices(pieces, k=30))) for number in range(10, 900)]
     rows += [*ODD_ROWS, *((400, sign * size) for sign in "a=. 0\n" for size in range(1, 40))]
     docs = with_clashing_columns(documents(spark, rows))
     assert round_trip(docs, vocabulary) == bag(expected_rows(rows, vocabulary))
 
 
-@pytest.mark.parametrize("lexicon_bytes", [0, 600, 2**20])
+@pytest.mark.parametrize("lexicon_bytes", [0, 40, 2**20])
 def test_forgetting_words_changes_nothing(spark, configure, lexicon_bytes):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
     vocabulary = Vocabulary(BYTES | {b"aa": 256, b"ab": 257, b"aaab": 258, b" aa": 259})
