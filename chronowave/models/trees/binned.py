@@ -1,7 +1,7 @@
 """Training samples in the compact form that tree growing passes over again and again."""
 
 import math
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import chain
 
@@ -52,6 +52,8 @@ class Frontier:
             for samples in _slices(as_records(batch["block"], record), _SAMPLES_AT_ONCE):
                 in_tree = np.unpackbits(samples["in_tree"], axis=1).view(bool)
                 for tree_idx, start, tree_splits, node_ids in zip(trees, starts, splits, targets):
+                    if not in_tree[:, tree_idx].any():
+                        continue
                     used = samples.compress(in_tree[:, tree_idx])
                     reached = descend(tree_splits, used["bins"])
                     place = np.searchsorted(node_ids[:-1], reached)
@@ -64,46 +66,57 @@ class Frontier:
 class BinnedSamples:
     """Samples as records of a byte per channel, a label, and a bit for each tree that uses them.
 
+    Trees on the same parts share their bins, and a sample has one record for each such set of trees.
     A row of ``blocks`` holds many records, which spares each pass a conversion per sample.
     """
 
     blocks: DataFrame
-    binning: Binning
+    binnings: Mapping[int, Binning]
     record: np.dtype
 
     @classmethod
     def of(
-        cls, samples: DataFrame, binning: Binning, parts_used: Sequence[Collection[int]]
+        cls,
+        samples: DataFrame,
+        binnings: Mapping[int, Binning],
+        parts_used: Sequence[Collection[int]],
     ) -> "BinnedSamples":
-        """Bin labelled samples, marking each for the trees that use its ``part``."""
+        """Bin labelled samples for the trees that use their ``part``."""
         record = np.dtype(
             [
                 ("label", float),
-                ("bins", np.uint8, (len(binning.edges),)),
+                ("bins", np.uint8, (len(next(iter(binnings.values())).edges),)),
                 ("in_tree", np.uint8, (math.ceil(len(parts_used) / 8),)),
             ]
         )
+        by_parts = {frozenset(parts_used[idx]): binning for idx, binning in binnings.items()}
 
         def to_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                present, place = np.unique(batch["part"], return_inverse=True)
-                is_used = [[part in parts for parts in parts_used] for part in present.tolist()]
-                records = np.empty(len(batch), record)
-                records["label"] = batch["label"]
-                records["bins"] = binning.apply(as_matrix(batch["channels"]))
-                records["in_tree"] = np.packbits(is_used, axis=1)[place]
-                yield pa.record_batch({"block": _blocks(records)})
+                labels, channels = batch["label"].to_numpy(), as_matrix(batch["channels"])
+                for parts, binning in by_parts.items():
+                    rows = np.flatnonzero(np.isin(batch["part"], list(parts)))
+                    records = np.empty(len(rows), record)
+                    records["label"], records["bins"] = labels[rows], binning.apply(channels[rows])
+                    records["in_tree"] = np.packbits([set(used) == parts for used in parts_used])
+                    yield pa.record_batch({"block": pa.array(_blocks(records), pa.binary())})
 
         inputs = samples.select("label", "channels", "part")
-        return cls(inputs.mapInArrow(to_blocks, "block binary"), binning, record)
+        return cls(inputs.mapInArrow(to_blocks, "block binary"), binnings, record)
+
+    @property
+    def shape(self) -> tuple[int, int]:
+        """The numbers of channels and of bins, which all trees have in common."""
+        return next(iter(self.binnings.values())).edges.shape
 
     def histograms(self, frontier: Frontier) -> DataFrame:
         """The count ``n`` and ``total`` label per node and ``cell``, a bin of one channel."""
-        binning, record = self.binning, self.record
+        binnings, record = self.binnings, self.record
 
         def count_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums: dict[int, np.ndarray] = {}
-            for _, samples, node_idx in frontier.locate(batches, record):
+            for tree_idx, samples, node_idx in frontier.locate(batches, record):
+                binning = binnings[tree_idx]
                 present, place = np.unique(node_idx, return_inverse=True)
                 labels = np.ascontiguousarray(samples["label"])
                 found = list(binning.histograms(samples["bins"], labels, place, len(present)))

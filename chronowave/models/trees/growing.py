@@ -12,8 +12,9 @@ of a cross-validation. Here trees are a table, and any number of them share the
 Both phases apply the same rule, so a tree does not depend on where the one hands over.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,24 +22,24 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from chronowave.defaults import SAMPLE_KEY, SEED, TREE_BINS
-from chronowave.functions.batches import as_matrix, as_records
-from chronowave.functions.hashing import random_bucket
+from chronowave.defaults import TREE_BINS
+from chronowave.functions.batches import as_records
 from chronowave.models.trees.binned import BinnedSamples, Frontier
+from chronowave.models.trees.edges import fit_binnings
 from chronowave.models.trees.regression import RegressionTree, TreeSet
 from chronowave.models.trees.splitting import NODE_SCHEMA, Binning, SplitRule, children, inner_nodes
 from chronowave.models.trees.walking import IDS_PER_TREE, MAX_DEPTH
 from chronowave.operators.distribution import cores
-from chronowave.operators.features import category_counts
 from chronowave.sources.workspace import cached, checkpoint
 
+SUBTREE_SETTING = "spark.chronowave.subtreeRows"
+
 _NODES = from_arrow_schema(NODE_SCHEMA)
 # A set of bins must fit in the bits of a signed 64-bit integer.
 _MAX_BINS = 62
-_ROWS_FOR_BIN_EDGES = 16_384
 _FEWEST_SUBTREE_ROWS = 32_768
 _MOST_SUBTREE_ROWS = 1_000_000
-# No trunk level splits more nodes, which bounds what is fetched and broadcast for any input.
+# A wider level is grown in waves, which bounds what is fetched and broadcast for any input.
 _MAX_TRUNK_WIDTH = 262_144
 _MAX_NODES_PER_PARTITION = 512
 
@@ -78,13 +79,12 @@ def fit_trees(
     part: Column,
     trees: Sequence[tuple[TreeRegressor, Collection[int]]],
     subtree_rows: int | None = None,
-    seed: int = SEED,
 ) -> TreeSet:
-    """Fit each tree on the parts listed with it. All trees share one set of bins.
+    """Fit each tree on the parts listed with it. Each is the tree that a fit of its own gives.
 
     ``part`` divides the samples into a few numbered parts, such as folds. A tree whose parts are
     empty gets no nodes. ``subtree_rows`` is the most samples that one task takes on; by default
-    it follows the sizes of data and cluster.
+    it is ``spark.chronowave.subtreeRows``, or follows the sizes of data and cluster up to a million.
     """
     learners, parts_used = zip(*trees)
     if len({learner.max_bins for learner in learners}) > 1:
@@ -97,14 +97,20 @@ def fit_trees(
         raise ValueError("there are no training samples")
 
     sizes = dict(zip(roots["tree_idx"].to_pylist(), roots["n"].to_pylist()))
-    largest = max(sizes.values())
-    binning = _fit_binning(train, sum(row.n for row in present), learners[0].max_bins, seed)
-    rules = {idx: learners[idx].rule(idx, binning, rows) for idx, rows in sizes.items()}
-    per_core = min(max(largest // cores(train), _FEWEST_SUBTREE_ROWS), _MOST_SUBTREE_ROWS)
-    subtree_rows = max(subtree_rows or per_core, sum(sizes.values()) // _MAX_TRUNK_WIDTH)
-    binned = BinnedSamples.of(samples, binning, parts_used)
+    sets = list(dict.fromkeys(map(frozenset, parts_used)))
+    by_set = fit_binnings(samples, sets, learners[0].max_bins)
+    binnings = {idx: by_set[sets.index(frozenset(parts_used[idx]))] for idx in sizes}
+    rules = {idx: learners[idx].rule(idx, binnings[idx], rows) for idx, rows in sizes.items()}
+    subtree_rows = subtree_rows or _default_subtree_rows(train, max(sizes.values()))
+    binned = BinnedSamples.of(samples, binnings, parts_used)
     with cached(binned.blocks):
-        return TreeSet(checkpoint(_as_node_table(_grow(binned, roots, rules, subtree_rows))))
+        pieces = _grow(binned, NODE_SCHEMA.empty_table(), roots, rules, subtree_rows)
+        return TreeSet(checkpoint(_as_node_table(reduce(DataFrame.union, pieces))))
+
+
+def _default_subtree_rows(train: DataFrame, largest: int) -> int:
+    per_core = min(max(largest // cores(train), _FEWEST_SUBTREE_ROWS), _MOST_SUBTREE_ROWS)
+    return int(train.sparkSession.conf.get(SUBTREE_SETTING, str(per_core)))
 
 
 def _roots(present: Sequence[Row], parts_used: Sequence[Collection[int]]) -> pa.Table:
@@ -117,34 +123,14 @@ def _roots(present: Sequence[Row], parts_used: Sequence[Collection[int]]) -> pa.
     return pa.Table.from_pylist(roots, NODE_SCHEMA)
 
 
-def _fit_binning(train: DataFrame, rows: int, bins: int, seed: int) -> Binning:
-    # Like MLlib, place the edges on a random draw of fixed expected size.
-    drawn = train.where(random_bucket(rows, *SAMPLE_KEY, seed=seed) < _ROWS_FOR_BIN_EDGES)
-    channels = as_matrix(drawn.select("channels").toArrow()["channels"]).T
-    categories = np.array(category_counts(train) or [0] * len(channels))
-    if categories.max() > bins:
-        raise ValueError(f"max_bins must cover the {categories.max()} categories of a channel")
-    edges = np.full((len(channels), bins), np.inf)
-    for row, values, count in zip(edges, channels, categories):
-        inner_edges = np.arange(count - 1) if count else _quantile_edges(values, bins)
-        row[: len(inner_edges)] = inner_edges
-    return Binning(edges, categories > 0)
-
-
-def _quantile_edges(values: np.ndarray, bins: int) -> np.ndarray:
-    """Midpoints between neighbouring values: all if there are few, else those at even quantiles."""
-    distinct, counts = np.unique(values, return_counts=True)
-    midpoints = distinct[:-1] / 2 + distinct[1:] / 2
-    if len(distinct) <= bins:
-        return midpoints
-    targets = np.arange(1, bins)[:, None] * len(values) / bins
-    return midpoints[np.unique(np.abs(counts.cumsum()[:-1] - targets).argmin(axis=1))]
-
-
 def _grow(
-    binned: BinnedSamples, level: pa.Table, rules: dict[int, SplitRule], subtree_rows: int
-) -> DataFrame:
-    """All nodes of all trees, starting from the ``level`` of their roots.
+    binned: BinnedSamples,
+    above: pa.Table,
+    level: pa.Table,
+    rules: dict[int, SplitRule],
+    subtree_rows: int,
+) -> Iterator[DataFrame]:
+    """The nodes of ``level`` and all below them, in pieces. The splits ``above`` lead there.
 
     Each level is sorted into finished leaves, nodes that one task can finish, and crowded nodes.
     The crowded ones are split by a pass over the samples, and their children are the next level.
@@ -160,27 +146,30 @@ def _grow(
         trunks = pa.concat_tables([trunks, level.filter(~is_open)])
         crown_roots = pa.concat_tables([crown_roots, level.filter(is_open & (n <= subtree_rows))])
         crowded = level.filter(is_open & (n > subtree_rows))
-        if not len(crowded):
+        splits = pa.concat_tables([above, trunks])
+        if not 0 < len(crowded) <= _MAX_TRUNK_WIDTH:
             break
         if len(crowded) > clustered_nodes * _MAX_NODES_PER_PARTITION:
             unfinished = pa.concat_tables([crown_roots, crowded])
-            binned = binned.clustered(Frontier.of(spark, trunks, unfinished))
+            binned = binned.clustered(Frontier.of(spark, splits, unfinished))
             clustered_nodes = len(crowded)
-        searched = _split_level(binned, Frontier.of(spark, trunks, crowded), rules)
+        searched = _split_level(binned, Frontier.of(spark, splits, crowded), rules)
         trunks = pa.concat_tables([trunks, searched])
         level = children(inner_nodes(searched))
 
-    nodes = spark.createDataFrame(trunks.combine_chunks(), _NODES).coalesce(1)
-    if not len(crown_roots):
-        return nodes
-    return nodes.union(_grow_crowns(binned, Frontier.of(spark, trunks, crown_roots), rules))
+    yield spark.createDataFrame(trunks.combine_chunks(), _NODES).coalesce(1)
+    if len(crown_roots):
+        rows = int(crown_roots["n"].to_numpy().sum())
+        yield _grow_crowns(binned, Frontier.of(spark, splits, crown_roots), rules, rows)
+    for first in range(0, len(crowded), _MAX_TRUNK_WIDTH):
+        yield from _grow(binned, splits, crowded.slice(first, _MAX_TRUNK_WIDTH), rules, subtree_rows)
 
 
 def _split_level(
     binned: BinnedSamples, frontier: Frontier, rules: dict[int, SplitRule]
 ) -> pa.Table:
     """The frontier's nodes with their best splits, from histograms over all of their samples."""
-    shape = binned.binning.edges.shape
+    shape = binned.shape
 
     def choose_split(cells: pa.Table) -> pa.Table:
         tree_idx, node_id = frontier.node_of(cells)
@@ -195,7 +184,7 @@ def _split_level(
 
 
 def _grow_crowns(
-    binned: BinnedSamples, frontier: Frontier, rules: dict[int, SplitRule]
+    binned: BinnedSamples, frontier: Frontier, rules: dict[int, SplitRule], rows: int
 ) -> DataFrame:
     """The frontier's nodes and everything below them, each subtree grown within one task."""
     record = binned.record
@@ -207,7 +196,7 @@ def _grow_crowns(
         order = samples["label"].argsort()
         return rules[tree_idx].grow(node_id, samples["bins"][order], samples["label"][order])
 
-    tasks = min(frontier.size, 4 * cores(binned.blocks))
+    tasks = min(frontier.size, max(4 * cores(binned.blocks), rows // _MOST_SUBTREE_ROWS))
     dealt = binned.by_node(frontier).repartitionById(tasks, "node_idx")
     return dealt.groupBy("node_idx").applyInArrow(grow_subtree, _NODES)
 

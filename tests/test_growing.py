@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chronowave.models.learners import MllibLearner
 from chronowave.models.trees import growing
+from chronowave.models.trees.edges import fit_binnings
 from chronowave.models.trees.growing import TreeRegressor, fit_trees
 from chronowave.models.trees.regression import RegressionTree
 from chronowave.operators.features import fit_category_indexer
@@ -127,6 +128,50 @@ def test_a_tree_survives_lost_executors_between_all_steps(spark, samples, monkey
     np.testing.assert_allclose(predictions(trees.tree(0), samples), expected)
 
 
+def test_twenty_marked_samples_among_a_million_are_split_off(spark):
+    marked = (F.col("id") % 50_000 == 7).cast("double")
+    samples = spark.range(1_000_000).select(
+        (20 + 70 * marked).alias("label"), F.array(marked).alias("channels")
+    )
+    leaves = TreeRegressor().fit(samples).nodes.where("left_id IS NULL").select("n", "prediction")
+    assert sorted(leaves.collect()) == [(20, 90), (999_980, 20)]
+
+
+def test_each_tree_gets_edges_from_its_own_samples_alone(spark):
+    values = np.random.default_rng(8).normal(size=(2_100, 3)) + (np.arange(2_100) % 7)[:, None]
+    samples = as_samples(spark, values + [0, 0, 1e6], np.round(10 * values.sum(axis=1)))
+    part, learner, same = F.col("recording_id"), TreeRegressor(), ["position", "threshold", "n"]
+    parts_used = [{0}, {0, 1, 2}, {2, 5, 6}]
+    together = fit_trees(samples, part, [(learner, parts) for parts in parts_used])
+    for idx, parts in enumerate(parts_used):
+        alone = learner.fit(samples.where(part.isin(parts)))
+        assert_same_rows(together.tree(idx).nodes.select(same), alone.nodes.select(same))
+
+
+def test_edges_resolve_close_values_and_fill_bins_evenly(spark):
+    generator = np.random.default_rng(9)
+    values = np.column_stack([1 + np.arange(3_200) % 32 * 1e-12, generator.normal(1e9, 1, 3_200)])
+    samples = as_samples(spark, values, np.zeros(3_200)).withColumn("part", F.lit(0))
+    few, many = map(np.bincount, fit_binnings(samples, [{0}], 32)[0].apply(values).T)
+    assert few.tolist() == [100] * 32
+    assert len(many) == 32 and 50 <= many.min() <= many.max() <= 150
+
+
+def test_a_wide_level_is_grown_in_waves_within_the_bound_on_tasks(samples, monkeypatch):
+    grow_crowns, handed_over = growing._grow_crowns, []
+
+    def record(binned, frontier, *rest):
+        handed_over.extend(frontier.shared.value[1]["node_id"].to_pylist())
+        return grow_crowns(binned, frontier, *rest)
+
+    monkeypatch.setattr(growing, "_grow_crowns", record)
+    monkeypatch.setattr(growing, "_MAX_TRUNK_WIDTH", 2)
+    tree = fit_trees(samples, F.lit(0), [(TreeRegressor(), [0])], subtree_rows=150).tree(0)
+    assert 0 < frame(tree.nodes).set_index("position").n[handed_over].max() <= 150
+    expected = exhaustive_tree(VALUES, LABELS, depth=30, min_rows=16, min_gain=0)
+    np.testing.assert_allclose(predictions(tree, samples), expected)
+
+
 def test_a_tree_does_not_depend_on_partitioning(spark):
     values = np.random.default_rng(6).normal(size=(20_000, 3))
     samples = as_samples(spark, values, np.round(10 * values.sum(axis=1)))
