@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronowave.defaults import SAMPLE_KEY, SEED
-from chronowave.functions.hashing import random_bucket
 from chronowave.functions.sketches import quantiles
-from chronowave.operators.distribution import attach
+from chronowave.operators.distribution import with_position
 from chronowave.operators.runs import judged, recording_errors, with_error
-from chronowave.sources.workspace import checkpoint
 
 _TIE_MARGIN = 1e-9
+_PLACE = ("run_id", "position", "group_size")
+_RESAMPLE_SCHEMA = (
+    "run_id long, resample long, drawn_samples double, drawn_error double, "
+    "recordings long, samples long, error double"
+)
 _TALLY_SCHEMA = (
     "run_a long, run_b long, n long, error_a double, error_b double, wins_a long, wins_b long"
 )
@@ -39,50 +42,59 @@ def rmse_intervals(
 ) -> DataFrame:
     """Each run's RMSE with a bootstrap interval that resamples whole recordings.
 
-    A run with more than ``stratum_size`` recordings is dealt into random strata of about that
-    size, each resampled in its own task. Random strata differ so little that this narrows the
-    interval by only about one part in ``stratum_size``.
+    A run's recordings are cut into strata of ``stratum_size``, each handled by its own task. The
+    draws of a resample are divided among the strata by one multinomial, so this is the plain
+    bootstrap whatever that size is.
     """
 
     def resample(stratum: pa.Table) -> pa.Table:
-        run_id, stratum_idx = stratum["run_id"][0].as_py(), stratum["stratum"][0].as_py()
-        ordered = stratum.sort_by("recording_id")
-        generator = np.random.default_rng([seed, run_id % 2**64, stratum_idx])
-        draws = generator.integers(len(ordered), size=(resamples, len(ordered)))
+        ordered = stratum.sort_by("position")
+        run_id, first, size = (ordered[name][0].as_py() for name in _PLACE)
+        samples, errors = ordered["samples"].to_numpy(), ordered["squared_error"].to_numpy()
+        key = [seed, run_id % 2**64]
+        counts = _draws_in_stratum(first, stratum_size, np.full(resamples, size), key)
+        draws = np.random.default_rng([*key, 1, first]).integers(len(ordered), size=counts.sum())
+        owner = np.repeat(np.arange(resamples), counts)
+        totals = {"recordings": len(ordered), "samples": samples.sum(), "error": errors.sum()}
         return pa.table(
             {
                 "run_id": np.full(resamples, run_id),
                 "resample": np.arange(resamples),
-                "recordings": np.full(resamples, len(ordered)),
-                "drawn_samples": ordered["samples"].to_numpy()[draws].sum(axis=1),
-                "drawn_error": ordered["squared_error"].to_numpy()[draws].sum(axis=1),
+                "drawn_samples": np.bincount(owner, samples[draws], resamples),
+                "drawn_error": np.bincount(owner, errors[draws], resamples),
+                **{name: np.full(resamples, total) for name, total in totals.items()},
             }
         )
 
-    recordings = checkpoint(recording_errors(scored))
-    totals = recordings.groupBy("run_id").agg(
-        F.ceil(F.count("*") / stratum_size).alias("strata"),
-        F.sqrt(F.sum("squared_error") / F.sum("samples")).alias("rmse"),
-    )
-    dealt = attach(recordings, totals, ["run_id"]).withColumn(
-        "stratum", random_bucket(F.col("strata"), "recording_id", seed=seed)
-    )
-    drawn = dealt.groupBy("run_id", "stratum").applyInArrow(
-        resample,
-        "run_id long, resample long, recordings long, drawn_samples long, drawn_error double",
-    )
+    placed = with_position(recording_errors(scored), ["run_id"], ["recording_id"])
+    strata = placed.withColumn("stratum", F.floor(F.col("position") / stratum_size))
+    drawn = strata.groupBy("run_id", "stratum").applyInArrow(resample, _RESAMPLE_SCHEMA)
     resampled = drawn.groupBy("run_id", "resample").agg(
         F.sum("recordings").alias("recordings"),
+        F.sqrt(F.sum("error") / F.sum("samples")).alias("rmse"),
         F.sqrt(F.sum("drawn_error") / F.sum("drawn_samples")).alias("drawn_rmse"),
     )
     tail = (1 - confidence) / 2
-    bounds = resampled.groupBy("run_id", "recordings").agg(
+    return resampled.groupBy("run_id", "recordings").agg(
+        F.min("rmse").alias("rmse"),
         F.percentile("drawn_rmse", tail).alias("rmse_low"),
         F.percentile("drawn_rmse", 1 - tail).alias("rmse_high"),
     )
-    return bounds.join(totals, "run_id").select(
-        "run_id", "recordings", "rmse", "rmse_low", "rmse_high"
-    )
+
+
+def _draws_in_stratum(first: int, stratum_size: int, draws: np.ndarray, key: list[int]) -> np.ndarray:
+    """How many of each resample's ``draws``, one per recording, hit the stratum at ``first``.
+
+    The recordings are halved again and again, and a seeded binomial divides the draws each time.
+    Tasks thus agree on one multinomial, though each computes only its own path through it.
+    """
+    low, high = 0, int(draws[0])
+    while high - low > stratum_size:
+        middle = low + (high - low + stratum_size - 1) // stratum_size // 2 * stratum_size
+        generator = np.random.default_rng([*key, 2, middle])
+        to_left = generator.binomial(draws, (middle - low) / (high - low))
+        low, high, draws = (low, middle, to_left) if first < middle else (middle, high, draws - to_left)
+    return draws
 
 
 def head_to_head(scored: DataFrame) -> DataFrame:

@@ -95,9 +95,10 @@ def test_estimates_are_the_same_when_recordings_are_spread(spark, data_dir, data
     assert_same_rows(recording_estimates(scored, runs, task_rows=20), expected)
 
 
-def test_interval_against_all_possible_resamples(spark):
+@pytest.mark.parametrize("stratum_size", [1, 2, 4, 4_096])
+def test_interval_against_all_possible_resamples(spark, stratum_size):
     errors = [[1, 2], [9], [3, 3, 4], [0.5] * 20, [6, -7], [2]]
-    interval = rmse_intervals(scored_with_errors(spark, errors)).first()
+    interval = rmse_intervals(scored_with_errors(spark, errors), stratum_size=stratum_size).first()
     assert (interval.recordings, interval.rmse) == (6, pytest.approx(rmse(np.concatenate(errors))))
     every_draw = np.array(list(product(range(6), repeat=6)))
     assert_interval_fits(interval, resampled_rmse(errors, every_draw))
