@@ -42,13 +42,12 @@ class MalformedRecordingError(ValueError):
 
 def describe_files(files: DataFrame, layout: FileLayout = STANDARD_LAYOUT) -> DataFrame:
     """Each file's age, size in bytes and number of lines after the header, sound or not."""
-    lines = _line_count(_lines()).cast("long")
     return files.select(
         "path",
         "split",
         _age(layout).alias("age"),
         F.zeroifnull(F.octet_length("content")).cast("long").alias("bytes"),
-        F.greatest(lines - layout.header_lines, F.lit(0)).alias("data_lines"),
+        _data_lines(_line_count(_lines()), layout).alias("data_lines"),
     )
 
 
@@ -56,15 +55,17 @@ def parse_files(
     files: DataFrame,
     layout: FileLayout = STANDARD_LAYOUT,
     *,
+    cap: int | None = None,
     require_age: bool = True,
     deal_lines: bool | None = None,
 ) -> DataFrame:
     """One row for the first line of each file and one for each of its data lines.
 
-    ``content`` gives way to ``age``, ``line_no``, ``sample_idx``, ``channels``, ``reason`` and
-    ``status``; other columns are carried along. The reasons are ``no_content`` and ``bad_age``
-    on line 1, and ``short_row`` and ``bad_number`` on data lines. The data lines of a file
-    without an age are left out, unless ``require_age`` is off.
+    ``content`` gives way to ``age``, ``line_no``, ``sample_idx``, ``channels``, ``reason``,
+    ``status`` and, on line 1, the file's number of ``data_lines``; other columns are carried along.
+    The reasons are ``no_content`` and ``bad_age`` on line 1, and ``short_row`` and ``bad_number``
+    on data lines. The data lines of a file without an age are left out, unless ``require_age`` is
+    off. With a ``cap``, only so many data lines of each file become rows.
 
     ``deal_lines`` shuffles blocks of lines before their numbers are read, so that one long file
     keeps all cores busy. By default that is done for scans of few tasks. A file has at most 2 GiB,
@@ -76,7 +77,11 @@ def parse_files(
     data_line = F.col("line_idx").between(layout.header_lines, F.col("line_count") - 1)
     if require_age:
         data_line &= F.col("age").isNotNull()
-    each_line = F.posexplode("lines").alias("line_idx", "line")
+    wanted = F.col("lines")
+    if cap is not None:
+        wanted = F.slice(wanted, 1, F.least(F.size(wanted), F.lit(layout.header_lines + cap)))
+    # For an inner explode Spark would add a filter that splits every file a second time.
+    each_line = F.posexplode_outer(wanted).alias("line_idx", "line")
     lines = (
         dated.withColumn("lines", _lines())
         .withColumn("line_count", _line_count(F.col("lines")))
@@ -103,23 +108,19 @@ def parse_files(
         F.when(sound, F.col("channels")).alias("channels"),
         "reason",
         F.when(~sound, QUARANTINE).when(first_line, HEADER).otherwise(SAMPLE).alias("status"),
+        F.when(first_line, _data_lines(F.col("line_count"), layout)).alias("data_lines"),
     )
 
 
-def within_file_cap(lines: DataFrame, cap: int) -> DataFrame:
-    """Keep the first ``cap`` data lines of each file; the numbers of later ones are never read."""
-    return lines.where(F.coalesce("sample_idx", F.lit(-1)) < cap)
-
-
 def samples_of(lines: DataFrame) -> DataFrame:
     """The sound data lines among parsed lines."""
-    return lines.where(F.col("status") == SAMPLE).drop("line_no", "reason", "status")
+    return lines.where(F.col("status") == SAMPLE).drop("line_no", "reason", "status", "data_lines")
 
 
 def defects_of(lines: DataFrame) -> DataFrame:
     """The malformed files and lines among parsed lines, each with its place and reason."""
     defects = lines.where(F.col("status") == QUARANTINE)
-    return defects.drop("split", "age", "sample_idx", "channels", "status")
+    return defects.drop("split", "age", "sample_idx", "channels", "status", "data_lines")
 
 
 def require_sound(defects: DataFrame) -> None:
@@ -135,8 +136,14 @@ def _lines() -> Column:
 
 def _line_count(lines: Column) -> Column:
     """The number of lines, not counting empty ones at the end."""
-    line_nos = F.transform(lines, lambda line, idx: F.when(line != "", idx + 1))
-    return F.coalesce(F.array_max(line_nos), F.lit(0))
+    content = F.coalesce("content", F.lit(""))
+    several = F.length(F.regexp_extract(content, r"(?<!\n)\n++\z", 0))
+    breaks = F.when(content.endswith("\n\n"), several).when(content.endswith("\n"), 1).otherwise(0)
+    return F.when(F.octet_length(content) > breaks, F.size(lines) - breaks).otherwise(0)
+
+
+def _data_lines(line_count: Column, layout: FileLayout) -> Column:
+    return F.greatest(line_count.cast("long") - layout.header_lines, F.lit(0))
 
 
 def _age(layout: FileLayout) -> Column:

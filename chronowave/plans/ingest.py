@@ -1,21 +1,14 @@
 """Jobs that turn recording files into a stored sample table and keep it up to date.
 
 A stored table holds parsed lines, divided by ``status`` and ``split``: the samples lie under
-``status=sample`` and malformed files and lines under ``status=quarantine``. One pass writes both,
-and they become visible together.
+``status=sample``, malformed files and lines under ``status=quarantine``, and a row for every other
+file under ``status=header``. One pass writes them all, and they become visible together.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronowave.operators.parsing import (
-    HEADER,
-    LINE_PARTITIONS,
-    STANDARD_LAYOUT,
-    FileLayout,
-    parse_files,
-    within_file_cap,
-)
+from chronowave.operators.parsing import LINE_PARTITIONS, STANDARD_LAYOUT, FileLayout, parse_files
 from chronowave.operators.uploads import (
     UPLOADED_LINES_SCHEMA,
     current_lines,
@@ -24,6 +17,7 @@ from chronowave.operators.uploads import (
 )
 from chronowave.sources.recordings import read_recordings, select_recordings
 from chronowave.sources.stored import StoredTable, store
+from chronowave.sources.workspace import checkpoint
 
 
 def ingest_recordings(
@@ -34,9 +28,7 @@ def ingest_recordings(
     layout: FileLayout = STANDARD_LAYOUT,
 ) -> DataFrame:
     """Parse the recordings at ``source`` into the table at ``output`` and return its lines."""
-    lines = _samples_and_defects(spark, source, layout)
-    if file_cap is not None:
-        lines = within_file_cap(lines, file_cap)
+    lines = parse_files(read_recordings(spark, source), layout, cap=file_cap)
     return store(lines, output, LINE_PARTITIONS)
 
 
@@ -53,9 +45,10 @@ def merge_uploads(spark: SparkSession, source: str, uploads: DataFrame, output:
             "upload_id": F.lit(None).cast("bigint"),
             "uploaded_at": F.lit(None).cast("timestamp"),
         }
-        table.replace(_samples_and_defects(spark, source).withColumns(never_uploaded))
-    newer = unapplied(select_recordings(uploads), table.history())
-    table.append(parse_uploads(newer))
+        table.replace(parse_files(read_recordings(spark, source)).withColumns(never_uploaded))
+    newer = checkpoint(unapplied(select_recordings(uploads), table.history()))
+    if not newer.isEmpty():
+        table.append(parse_uploads(newer))
     return table.read()
 
 
@@ -72,7 +65,7 @@ def defects_by_file(defects: DataFrame) -> DataFrame:
     return counted.orderBy("path", "reason")
 
 
-def _samples_and_defects(
-    spark: SparkSession, source: str, layout: FileLayout = STANDARD_LAYOUT
-) -> DataFrame:
-    return parse_files(read_recordings(spark, source), layout).where(F.col("status") != HEADER)
+def unread_lines(lines: DataFrame, file_cap: int) -> DataFrame:
+    """The files that are longer than the cap, and how many of their lines went unchecked."""
+    beyond = (F.col("data_lines") - file_cap).alias("unread_lines")
+    return lines.where(F.col("data_lines") > file_cap).select("path", beyond).orderBy("path")

@@ -1,6 +1,10 @@
 """Read-only questions to whichever Hadoop file system a path names: local, HDFS or a bucket."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# How Hadoop prints the status of a folder entry.
+_STATUS = r"(?s)\A.*/([^/]*); isDirectory=(true|false)(?:; length=(\d+))?"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -29,6 +33,29 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def entries(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``name``, ``is_folder`` and ``bytes`` of everything directly in ``folder``.
+
+    The listing becomes a table within the JVM, so it suits folders of very many files.
+    """
+    system, location = _locate(spark, folder)
+    # The entries of a mount table do not print their status, so the folder behind it is listed.
+    system, location = _locate(spark, system.resolvePath(location).toString())
+    commons = spark._jvm.org.apache.commons.collections4
+    statuses = commons.IteratorUtils.getIterator(system.listStatus(location))
+    to_text = commons.TransformerUtils.stringValueTransformer()
+    listed = spark._jsparkSession.createDataset(
+        commons.CollectionUtils.collect(statuses, to_text),
+        spark._jvm.org.apache.spark.sql.Encoders.STRING(),
+    )
+    name, is_folder, size = (F.regexp_extract("value", _STATUS, group) for group in (1, 2, 3))
+    return DataFrame(listed.toDF(), spark).select(
+        name.alias("name"),
+        is_folder.cast("boolean").alias("is_folder"),
+        size.try_cast("long").alias("bytes"),
+    )
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

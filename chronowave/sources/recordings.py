@@ -1,19 +1,22 @@
 """Whole recording files, from ``train`` and ``eval`` folders or from a table of files."""
 
 import re
-from collections.abc import Sequence
-from urllib.parse import unquote
+import uuid
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import islice
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronowave.defaults import SPLITS
 from chronowave.sources import filesystem
-from chronowave.sources.tables import SCHEMAS, small_table, table_path
-from chronowave.sources.workspace import checkpoint
+from chronowave.sources.tables import SCHEMAS, table_path
 
 _RECORDING_PATH = rf"\A({'|'.join(SPLITS)})/[^/]*\.csv\z"
-_SCHEME_AND_HOST = re.compile(r"\A[^/]*(//[^/]*)?")
+_GLOB_CHARACTERS = re.compile(r"[][{}*?\\]")
+_HIDDEN_FILES_PER_SCAN = 1_000
 
 
 def read_recordings(spark: SparkSession, source: str) -> DataFrame:
@@ -21,12 +24,13 @@ def read_recordings(spark: SparkSession, source: str) -> DataFrame:
 
     ``source`` lies on any file system or bucket that Spark can read. It is a root that holds
     ``train`` and ``eval`` folders or a ``recording_files`` table, or it is such a table itself,
-    named ``*.parquet``. In folders, names that start with ``_`` or ``.`` count as hidden.
+    named ``*.parquet``. Folders and tables give the same rows, whatever a file's name or size.
     """
     root = filesystem.qualified(spark, source).rstrip("/")
-    folders = [f"{root}/{split}" for split in SPLITS if filesystem.exists(spark, f"{root}/{split}")]
-    if folders:
-        return select_recordings(_read_folders(spark, root, folders))
+    splits = [split for split in SPLITS if filesystem.exists(spark, f"{root}/{split}")]
+    if splits:
+        scans = (scan for split in splits for scan in _read_folder(spark, root, split))
+        return select_recordings(reduce(DataFrame.union, scans))
     table = root if root.endswith(".parquet") else table_path(root, "recording_files")
     return select_recordings(spark.read.schema(SCHEMAS["recording_files"]).parquet(table))
 
@@ -37,16 +41,40 @@ def select_recordings(files: DataFrame) -> DataFrame:
     return recordings.withColumn("split", F.substring_index("path", "/", 1))
 
 
-def _read_folders(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
-    reader = spark.read.format("binaryFile")
-    scan = reader.options(pathGlobFilter="*.csv", recursiveFileLookup=True).load(list(folders))
-    files = scan.select(
-        F.substr("path", F.lit(len(root) + 2)).alias("path"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
-    )
-    # Spark lists files of zero bytes but returns no row for them, which would hide a defect.
-    prefix = _SCHEME_AND_HOST.sub("", root) + "/"
-    paths = (unquote(_SCHEME_AND_HOST.sub("", uri)) for uri in scan.inputFiles())
-    as_empty = ((path.removeprefix(prefix), "") for path in paths)
-    listed = small_table(spark, as_empty, SCHEMAS["recording_files"])
-    return files.union(checkpoint(listed.join(files, "path", "left_anti")).coalesce(1))
+def _read_folder(spark: SparkSession, root: str, split: str) -> Iterator[DataFrame]:
+    """Spark's readers skip empty files and names that start with _ or ., so those come apart."""
+    folder, name, is_folder = f"{root}/{split}", F.col("name"), F.col("is_folder")
+    listed = filesystem.entries(spark, folder)
+    is_wanted, is_empty = ~is_folder & name.endswith(".csv"), F.col("bytes") == 0
+    is_hidden = is_wanted & ~is_empty & name.rlike(r"\A[_.]")
+    is_plain = is_wanted & ~is_empty & ~is_hidden
+    subfolders, plain, hidden = listed.agg(*map(F.count_if, (is_folder, is_plain, is_hidden))).first()
+
+    def as_files(rows: DataFrame, file_name: Column, content: Column) -> DataFrame:
+        text = F.make_valid_utf8(content.cast("string")).alias("content")
+        return rows.select(F.concat(F.lit(f"{split}/"), file_name).alias("path"), text)
+
+    yield as_files(listed.where(is_wanted & is_empty), name, F.lit(""))
+    scanned_name, content = F.substring_index("path", "/", -1), F.col("content")
+    if plain:
+        # A pattern keeps Spark out of subfolders, at the price of a status request for each file.
+        pattern = _GLOB_CHARACTERS.sub(r"\\\g<0>", folder) + ("/[^_.]*.csv" if subfolders else "")
+        reader = spark.read.format("binaryFile")
+        scan = reader.load(pattern, pathGlobFilter="*.csv", recursiveFileLookup=True)
+        yield as_files(scan, scanned_name, content)
+    if hidden:
+        names = (row.name for row in listed.where(is_hidden).toLocalIterator())
+        while batch := list(islice(names, _HIDDEN_FILES_PER_SCAN)):
+            real_name = F.get(F.split(F.lit("/".join(batch)), "/"), scanned_name.cast("int"))
+            yield as_files(_read_numbered(spark, folder, batch), real_name, content)
+
+
+def _read_numbered(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+    """Scan files through a Hadoop mount table in which they are called 0, 1, 2 and so on."""
+    mount = f"m{uuid.uuid4().hex}"
+    links = {
+        f"fs.viewfs.mounttable.{mount}.link./files/{number}": quote(f"{folder}/{name}", safe="/:@")
+        for number, name in enumerate(names)
+    }
+    reader = spark.read.format("binaryFile").options(**links)
+    return reader.load([f"viewfs://{mount}/files/{number}" for number in range(len(names))])

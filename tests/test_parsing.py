@@ -17,7 +17,6 @@ from chronowave.operators.parsing import (
     parse_files,
     require_sound,
     samples_of,
-    within_file_cap,
 )
 from chronowave.queries.recordings import scan_recordings
 from chronowave.sources.recordings import read_recordings, select_recordings
@@ -111,7 +110,7 @@ def test_other_layouts(spark):
 
 def test_the_file_cap_counts_lines_whether_sound_or_not(spark):
     files = files_of(spark, recording(20, line(0), "short", line(2), line(3), "short"), None)
-    lines = within_file_cap(parse_files(files), 3)
+    lines = parse_files(files, cap=3)
     assert sorted(row.sample_idx for row in samples_of(lines).collect()) == [0, 2]
     assert sorted(row.line_no for row in defects_of(lines).collect()) == [1, 5]
 
@@ -141,21 +140,43 @@ def test_a_large_scan_is_parsed_in_the_jvm_without_a_shuffle(spark):
     assert samples.count() == 200
 
 
+def test_a_file_is_split_once_and_capped_before_its_lines_become_rows(spark, data_dir):
+    plan = physical_plan(parse_files(read_recordings(spark, data_dir), cap=5))
+    assert plan.count("split(coalesce(content") == 1
+    assert "posexplode(slice(" in plan
+
+
+def test_subfolders_are_not_walked(spark, tmp_path):
+    root = write_files(tmp_path, dict.fromkeys(["train/a.csv", "train/old/b.csv"], recording(20)))
+    assert read_recordings(spark, root).inputFiles() == [f"file://{root}/train/a.csv"]
+
+
 def test_folders_give_the_same_files_as_a_table(spark, tmp_path):
     wanted = {
         "train/a b (1).csv": recording(20, line(1)),
         "train/A+night%20[2].csv": "\N{BYTE ORDER MARK}Возраст:40\r\n\r\n",
         "eval/c.csv": recording(30),
         "eval/nothing é+%41.csv": "",
+        "train/_b é+%41 [1].csv": recording(21, line(2)),
+        "train/_k=v.csv": recording(22),
+        "eval/.c.csv": recording(31),
+        "eval/_empty.csv": "",
     }
     stray = ["train/old/a.csv", "train/k=v/a.csv", "train/a.CSV", "eval/a.csv.tmp", "staging/a.csv"]
-    root = write_files(tmp_path / "input root", wanted | dict.fromkeys(stray, recording(50)))
+    root = write_files(tmp_path / "input [root]", wanted | dict.fromkeys(stray, recording(50)))
     for source in (root, f"file://{root}/"):
         found = read_recordings(spark, source).collect()
         assert sorted((row.path, row.content) for row in found) == sorted(wanted.items())
         assert all(row.path.startswith(f"{row.split}/") for row in found)
 
 
+def test_folders_on_a_file_system_that_only_hadoop_can_open(spark, tmp_path):
+    files = {"train/a.csv": recording(20), "train/_b.csv": recording(21), "eval/c.csv": ""}
+    link = "fs.viewfs.mounttable.elsewhere.link./in", f"file://{write_files(tmp_path, files)}"
+    spark._jsc.hadoopConfiguration().set(*link)
+    assert dict(read_recordings(spark, "viewfs://elsewhere/in").drop("split").collect()) == files
+
+
 def test_queries_read_a_root_that_has_only_one_split(spark, tmp_path):
     root = write_files(tmp_path, {"eval/c.csv": recording(30, line(1))})
     assert scan_recordings(spark, root).select("path", "age").collect() == [("eval/c.csv", 30.0)]
