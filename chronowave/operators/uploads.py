@@ -42,10 +42,26 @@ def unapplied(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     return latest_per_path(newer.drop("newest"))
 
 
+def unseen(uploads: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each upload once, unless ``lines`` already hold it.
+
+    Each task drops its own repeats before the shuffle, so a much-repeated upload is no hot spot.
+    """
+    stored = lines.where((F.col("status") != SAMPLE) & (F.col("line_no") == 1)).select("upload_id")
+    seen = attach(stored, uploads.select("upload_id").distinct(), ["upload_id"], "left_semi")
+    return attach(uploads, seen, ["upload_id"], "left_anti").dropDuplicates(["upload_id"])
+
+
 def current_lines(lines: DataFrame) -> DataFrame:
-    """Drop the lines of every file that a later upload has replaced or withdrawn."""
-    compared = attach(lines, _newest_versions(lines), ["path"])
-    return compared.where(F.col("upload_id").eqNullSafe(F.col("newest.upload_id"))).drop("newest")
+    """Drop the lines of every file that a later upload has replaced or withdrawn.
+
+    Only paths with several stored versions are looked up, and compaction keeps those few.
+    """
+    versions = lines.where(F.col("status") != SAMPLE).groupBy("path")
+    versions = versions.agg(F.min(_version()).alias("oldest"), F.max(_version()).alias("newest"))
+    corrected = versions.where("oldest != newest").select("path", "newest")
+    is_current = F.col("newest").isNull() | (F.col("upload_id") == F.col("newest.upload_id"))
+    return attach(lines, corrected, ["path"]).where(is_current).drop("newest")
 
 
 def _version() -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from chronowave.sources import filesystem
 from chronowave.sources.tables import small_table
 
-_COMMIT_NAME = re.compile(r"commit=(\d+)-(\d+)-(whole|added)")
+_COMMIT_NAME = re.compile(r"commit=(\d+)-(\d+)-(whole|added|from\d+)")
 
 
 class _Commit(NamedTuple):
@@ -28,6 +28,13 @@ class _Commit(NamedTuple):
     def name(self) -> str:
         return f"commit={self.version:08d}-{self.attempt}-{self.kind}"
 
+    @property
+    def first_version(self) -> int:
+        """The commit holds the rows of all versions from this one to its own."""
+        if self.kind == "added":
+            return self.version
+        return 0 if self.kind == "whole" else int(self.kind.removeprefix("from"))
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -35,7 +42,8 @@ class StoredTable:
 
     A stream passes its batch id as ``version``; a replayed batch then takes the place of its
     earlier attempt. ``resolve`` reduces all stored rows to the current ones, which turns appends
-    into updates. Once ``compact_after`` commits have piled up, the next append merges them.
+    into updates. Once ``compact_after`` commits have piled up, the next append merges the recent
+    ones. An older commit is rewritten only when those after it have reached half its size.
     """
 
     spark: SparkSession
@@ -55,11 +63,7 @@ class StoredTable:
 
     def history(self, before: int | None = None) -> DataFrame:
         """The rows as they are stored, including those that ``resolve`` would drop."""
-        paths = [self._path(commit) for commit in self._live_commits(before)]
-        if not paths:
-            return small_table(self.spark, [], self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.folder)
-        return reader.parquet(*paths).select(*self._columns)
+        return self._rows(self._live_commits(before))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -67,11 +71,13 @@ class StoredTable:
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add ``rows`` to the table."""
-        if len(self._live_commits(version)) < self.compact_after:
+        live = self._live_commits(version)
+        if len(live) < self.compact_after:
             self._write(rows, version, "added")
         else:
-            merged = self.history(version).unionByName(rows.select(*self._columns))
-            self.replace(self._resolved(merged), version)
+            recent = self._worth_merging(live)
+            merged = self._rows(recent).unionByName(rows.select(*self._columns))
+            self._write(self._resolved(merged), version, f"from{recent[-1].first_version}")
 
     def superseded(self) -> list[str]:
         """Subfolders that a retention policy may remove.
@@ -89,6 +95,20 @@ class StoredTable:
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
+    def _rows(self, commits: Sequence[_Commit]) -> DataFrame:
+        if not commits:
+            return small_table(self.spark, [], self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.folder)
+        return reader.parquet(*map(self._path, commits)).select(*self._columns)
+
+    def _worth_merging(self, live: Sequence[_Commit]) -> Sequence[_Commit]:
+        """The newer half of the live commits, and older ones unless they dwarf the newer."""
+        sizes = [filesystem.total_bytes(self.spark, self._path(commit)) for commit in live]
+        count = len(live) - self.compact_after // 2
+        while count < len(live) and sizes[count] <= 2 * sum(sizes[:count]):
+            count += 1
+        return live[:count]
+
     def _resolved(self, rows: DataFrame) -> DataFrame:
         return self.resolve(rows) if self.resolve else rows
 
@@ -100,15 +120,14 @@ class StoredTable:
         return sorted(_Commit(int(match[1]), int(match[2]), match[3]) for match in matches if match)
 
     def _live_commits(self, before: int | None = None) -> list[_Commit]:
-        """The last finished attempt of each version, back to the latest whole table."""
-        live: dict[int, _Commit] = {}
+        """The last finished attempt of each version that no later commit holds, newest first."""
+        live = []
         for commit in reversed(self._commits()):
-            wanted = commit.version not in live and (before is None or commit.version < before)
+            wanted = before is None or commit.version < before
             if wanted and filesystem.exists(self.spark, f"{self._path(commit)}/_SUCCESS"):
-                live[commit.version] = commit
-                if commit.kind == "whole":
-                    break
-        return list(live.values())
+                live.append(commit)
+                before = commit.first_version
+        return live
 
     def _write(self, rows: DataFrame, version: int | None, kind: str) -> None:
         commits = self._commits()

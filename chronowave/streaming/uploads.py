@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from chronowave.defaults import LABEL_OFFSET
 from chronowave.models.learners import Model
 from chronowave.operators.parsing import LINE_PARTITIONS, SAMPLE
-from chronowave.operators.uploads import UPLOADED_LINES_SCHEMA, latest_per_path, parse_uploads
+from chronowave.operators.uploads import (
+    UPLOADED_LINES_SCHEMA,
+    latest_per_path,
+    parse_uploads,
+    unseen,
+)
 from chronowave.sources.recordings import select_recordings
 from chronowave.sources.stored import StoredTable
-from chronowave.streaming.repeats import drop_repeats
-from chronowave.streaming.runner import LARGE_STATE, RunningStream, start, table_folder
+from chronowave.streaming.runner import RunningStream, start, table_folder
 
 _ESTIMATES_SCHEMA = (
     "path string, upload_id bigint, uploaded_at timestamp, samples bigint, estimated_age double"
@@ -22,19 +26,22 @@ _ESTIMATES_SCHEMA = (
 def ingest_uploads(uploads: DataFrame, output: str, every: str | None = None) -> RunningStream:
     """Append the parsed lines of each upload exactly once, divided by status and split.
 
-    An upload may be sent again at any time, so the ids seen are kept for good; their content
-    is not. Malformed files and lines land under ``status=quarantine``.
+    An upload may be sent again at any time. The table itself says which ones it holds, so there is
+    no other state to keep in step. Malformed files and lines land under ``status=quarantine``.
     """
     spark = uploads.sparkSession
-    lines = parse_uploads(drop_repeats(select_recordings(uploads), ["upload_id"]))
-    writer = lines.writeStream.format("parquet").partitionBy(*LINE_PARTITIONS)
-    query = start(spark, writer.option("path", table_folder(output)), output, every, LARGE_STATE)
+    table = _lines_table(spark, output)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        table.append(parse_uploads(unseen(batch, table.read(before=batch_id))), batch_id)
+
+    query = start(spark, select_recordings(uploads).writeStream.foreachBatch(append), output, every)
     return RunningStream(query, partial(read_uploaded_lines, spark, output))
 
 
 def read_uploaded_lines(spark: SparkSession, output: str) -> DataFrame:
     """The lines that ``ingest_uploads`` has stored so far."""
-    return spark.read.schema(UPLOADED_LINES_SCHEMA).parquet(table_folder(output))
+    return _lines_table(spark, output).read()
 
 
 def estimate_upload_ages(
@@ -70,5 +77,9 @@ def read_upload_ages(spark: SparkSession, output: str) -> DataFrame:
     return _estimates_table(spark, output).read().where("samples > 0").drop("uploaded_at")
 
 
+def _lines_table(spark: SparkSession, output: str) -> StoredTable:
+    return StoredTable(spark, table_folder(output), UPLOADED_LINES_SCHEMA, LINE_PARTITIONS)
+
+
 def _estimates_table(spark: SparkSession, output: str) -> StoredTable:
     return StoredTable(spark, table_folder(output), _ESTIMATES_SCHEMA, resolve=latest_per_path)

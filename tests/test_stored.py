@@ -66,6 +66,16 @@ def test_a_replayed_version_counts_once_also_when_it_compacts(spark, numbers):
     assert len({Path(name).parent for name in numbers.read().inputFiles()}) == 2
 
 
+def test_compaction_leaves_a_large_old_commit_alone(spark, numbers):
+    numbers.replace(spark.range(100, 50_000))
+    large = set(numbers.read().inputFiles())
+    for number in range(6):
+        numbers.append(spark.range(number, number + 1))
+    files = set(numbers.read().inputFiles())
+    assert large < files and len({Path(name).parent for name in files}) <= 3
+    assert ids(numbers.read()) == [*range(6), *range(100, 50_000)]
+
+
 def test_an_empty_divided_table_can_be_read(spark, tmp_path):
     rows = spark.range(0).withColumn("split", F.lit("train"))
     assert store(rows, str(tmp_path), ["split"]).columns == ["id", "split"]
