@@ -15,9 +15,11 @@ from chronowave.operators.parsing import (
     parse_files,
     require_sound,
 )
+from chronowave.plans import retraining
+from chronowave.plans.auditing import audit_recordings
 from chronowave.plans.ingest import defects_by_file, ingest_recordings, merge_uploads
 from chronowave.plans.publishing import PublishedModels, publish_models
-from chronowave.plans.report import Report, show_report, store_report
+from chronowave.plans.report import Report, deliver_report, show_report
 from chronowave.plans.scoring import estimate_file_ages
 from chronowave.plans.training import (
     Preparation,
@@ -26,6 +28,7 @@ from chronowave.plans.training import (
     search_models,
     train_from_files,
 )
+from chronowave.plans.whole_recordings import train_on_recordings
 from chronowave.queries.catalog import QUERIES
 from chronowave.session import build_session
 from chronowave.sources.recordings import read_recordings
@@ -61,6 +64,11 @@ def validate(spark: SparkSession, args: argparse.Namespace) -> Report:
     return {"malformed_input": defects_by_file(defects)}
 
 
+def audit(spark: SparkSession, args: argparse.Namespace) -> Report:
+    """Account for every file and line: used, malformed, or cut by which cap."""
+    return audit_recordings(spark, args.input, args.output, Preparation(args.file_cap, args.age_cap))
+
+
 def ingest(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Parse recording files into a sample table with a quarantine."""
     lines = ingest_recordings(spark, args.input, args.output)
@@ -84,14 +92,20 @@ def train(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Train one model from recording files and report its held-out errors."""
     candidate = CANDIDATES[args.model]
     run = train_from_files(spark, args.input, args.output, candidate, _preparation(args))
-    return _kept(run.report(), args)
+    return run.report()
+
+
+def train_recordings(spark: SparkSession, args: argparse.Namespace) -> Report:
+    """Learn age from each file's channel levels and amplitudes, and score the held-out files."""
+    _, report = train_on_recordings(spark, args.input, args.output)
+    return report
 
 
 def search(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Train all or the named models on the same samples and rank them."""
     candidates = [CANDIDATES[name] for name in dict.fromkeys(args.models)]
     result = search_models(spark, args.input, args.output, candidates, _preparation(args))
-    return _kept(result.report(), args)
+    return result.report()
 
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> Report:
@@ -100,6 +114,12 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> Report:
     return {"nodes": read_table(spark, args.output, "tree_nodes").groupBy("model").count()}
 
 
+def retrain(spark: SparkSession, args: argparse.Namespace) -> Report:
+    """Refit the published models on the current files and publish the better of each pair."""
+    uploads = read_table(spark, args.data, "file_uploads")
+    return retraining.retrain(spark, args.input, uploads, args.published, args.output)
+
+
 def estimate(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Estimate the age of each recording file with the three published models."""
     files, models = read_recordings(spark, args.input), PublishedModels.read(spark, args.published)
@@ -162,13 +182,16 @@ def build_parser() -> argparse.ArgumentParser:
         return subparser
 
     from_files = ("input", "output", "file-cap", "age-cap", "strict")
-    add(validate, "input", "strict")
+    add(validate, "input", "strict").add_argument("--output", help="folder for the whole report")
+    add(audit, "input", "output", "file-cap", "age-cap")
     add(ingest, "input", "output")
     add(merge, "input", "data", "output")
     add(prepare, *from_files)
     add(train, *from_files, "model")
+    add(train_recordings, "input", "output")
     add(search, *from_files, "models", cap=TRIAL_CAP)
     add(publish, "prepared", "output")
+    add(retrain, "input", "data", "published", "output")
     add(estimate, "input", "published", "output")
     add(stream_ingest, "data", "output", "every")
     add(stream_estimate, "data", "published", "output", "every")
@@ -182,20 +205,19 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command, show its report and return the exit status."""
+    """Run one command, store and show its report and return the exit status."""
     args = build_parser().parse_args(argv)
     try:
-        show_report(args.command(build_session(), args))
+        report = args.command(build_session(), args)
     except MalformedRecordingError as error:
         print(f"malformed recording: {error}", file=sys.stderr)
         return 1
+    if args.output and args.command is not query:
+        deliver_report(report, args.output)
+    else:
+        show_report(report)
     return 0
 
 
-def _kept(report: Report, args: argparse.Namespace) -> Report:
-    store_report(report, f"{args.output}/report")
-    return report
-
-
 def _preparation(args: argparse.Namespace) -> Preparation:
     return Preparation(args.file_cap, args.age_cap, args.strict)

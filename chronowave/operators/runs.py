@@ -17,6 +17,7 @@ from chronowave.sources.workspace import checkpoint
 SCORE_KEY = ("run_id", *SAMPLE_KEY)
 
 _RUN_RECORDING = ["run_id", "recording_id"]
+_LEAST_AGE_SPREAD = 1e-6
 
 
 def with_error(scored: DataFrame) -> DataFrame:
@@ -141,6 +142,32 @@ def recording_level_metrics(scored: DataFrame) -> DataFrame:
     )
 
 
+def corrected_for_bias(scored: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each recording's predicted age without its run's ``pull`` towards the average age.
+
+    The pull is 1 minus the slope of the run's least-squares line of predicted on true age, with
+    every recording weighing the same. ``corrected_age`` is the true age plus the distance from
+    that line. Both are null for a run whose recordings all have one age.
+    """
+    means = judged(scored).groupBy(*_RUN_RECORDING).agg(
+        F.count("*").alias("n"), F.avg("label").alias("age"), F.avg("prediction").alias("predicted_age")
+    )
+    ages = {name: F.col(name) + F.col("label_offset") for name in ("age", "predicted_age")}
+    recordings = checkpoint(means.join(runs, "run_id").withColumns(ages).select(means.columns))
+    age, predicted = F.col("age"), F.col("predicted_age")
+    has_spread = F.max(age) - F.min(age) >= _LEAST_AGE_SPREAD
+    lines = recordings.groupBy("run_id").agg(
+        F.when(has_spread, F.regr_slope(predicted, age)).alias("slope"),
+        F.regr_intercept(predicted, age).alias("intercept"),
+    )
+    expected = F.col("intercept") + F.col("slope") * age
+    return attach(recordings, lines, ["run_id"]).select(
+        *means.columns,
+        (1 - F.col("slope")).alias("pull"),
+        (age + (predicted - expected)).alias("corrected_age"),
+    )
+
+
 def recording_estimates(scored: DataFrame, runs: DataFrame, task_rows: int = 100_000) -> DataFrame:
     """One age estimate per run and recording, by mean and exact median, ranked worst first.
 

@@ -41,18 +41,30 @@ def publish_models(sets: SampleSets, folder: str) -> PublishedModels:
     spark = sets.train.sparkSession
     if filesystem.child_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty; publish each version to a new folder")
-    tree = _fit_numeric_tree(sets.train).nodes.withColumns(
-        {
-            "model": F.lit(TREE_REGRESSOR.name),
-            "tree_idx": F.lit(0),
-            "leaf_age": F.when(F.isnull("left_id"), F.col("prediction")),
-        }
-    )
-    nodes = _as_published(tree).union(fit_forest_table(sets))
-    weights = class_weights(spark, LOGISTIC_CLASSIFIER.fit(sets).model)
+    nodes = fit_tree_table(sets).union(fit_forest_table(sets))
+    return write_models(nodes, fit_softmax_table(sets), folder)
+
+
+def write_models(nodes: DataFrame, weights: DataFrame, folder: str) -> PublishedModels:
+    """Write the two tables of published models to a new folder, and read them back."""
     nodes.write.parquet(table_path(folder, "tree_nodes"))
     weights.coalesce(1).write.parquet(table_path(folder, "softmax_weights"))
-    return PublishedModels.read(spark, folder)
+    return PublishedModels.read(nodes.sparkSession, folder)
+
+
+def fit_tree_table(sets: SampleSets) -> DataFrame:
+    """Fit the deep tree on numeric channels and return it as rows for the ``tree_nodes`` table."""
+    published = {
+        "model": F.lit(TREE_REGRESSOR.name),
+        "tree_idx": F.lit(0),
+        "leaf_age": F.when(F.isnull("left_id"), F.col("prediction")),
+    }
+    return _as_published(_fit_numeric_tree(sets.train).nodes.withColumns(published))
+
+
+def fit_softmax_table(sets: SampleSets) -> DataFrame:
+    """Fit the logistic model and return it as rows for the ``softmax_weights`` table."""
+    return class_weights(sets.train.sparkSession, LOGISTIC_CLASSIFIER.fit(sets).model)
 
 
 def fit_forest_table(sets: SampleSets) -> DataFrame:

@@ -1,7 +1,9 @@
 """The tables that a job presents to whoever runs it."""
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from chronowave.defaults import PREVIEW_ROWS
@@ -11,13 +13,28 @@ Report = Mapping[str, DataFrame]
 
 
 def show_report(report: Report, rows: int = PREVIEW_ROWS) -> None:
-    """Print up to ``rows`` rows of each table under its name."""
+    """Print each table's name and size, and up to ``rows`` of its rows."""
     for name, table in report.items():
-        print(f"{name}:")
+        print(f"{name}: {table.count()} rows")
         table.show(rows, truncate=False)
 
 
-def store_report(report: Report, folder: str) -> None:
-    """Store each table whole in a subfolder of its name."""
-    for name, table in report.items():
-        store(table, f"{folder}/{name}")
+def deliver_report(report: Report, output: str, rows: int = PREVIEW_ROWS) -> None:
+    """Store each table whole below ``output/report``; print its size, place and first ``rows``."""
+
+    def keep(name: str) -> tuple[str, DataFrame]:
+        folder = f"{output}/report/{name}"
+        stored = store(report[name], folder)
+        head = stored.orderBy("_metadata.file_name", "_metadata.row_index").limit(rows).toArrow()
+        size = len(head) if len(head) < rows else stored.count()
+        shown = stored.sparkSession.createDataFrame(head, stored.schema)
+        return f"{name}: {size} rows in {folder}", shown
+
+    with ThreadPoolExecutor() as pool:
+        kept = [
+            pool.submit(inheritable_thread_target(table.sparkSession)(keep), name)
+            for name, table in report.items()
+        ]
+    for heading, shown in (each.result() for each in kept):
+        print(heading)
+        shown.show(rows, truncate=False)

@@ -22,7 +22,7 @@ from chronowave.operators.parsing import (
 )
 from chronowave.operators.samples import SampleSets, ages_outside_classes, is_class_age, with_label
 from chronowave.plans.assessment import Assessment, assess
-from chronowave.plans.ingest import defects_by_file, ingest_recordings
+from chronowave.plans.ingest import defects_by_file, ingest_recordings, unread_lines
 from chronowave.plans.report import Report
 from chronowave.sources.stored import load, store
 from chronowave.sources.tables import small_table
@@ -67,7 +67,7 @@ class TrainingRun:
 
     assessment: Assessment
     train_rows: int
-    defects: DataFrame
+    input_report: Report
 
     def scored_samples(self) -> DataFrame:
         """Every held-out sample with its predicted age and the figures of the whole run."""
@@ -83,11 +83,12 @@ class TrainingRun:
         )
 
     def report(self) -> Report:
-        """Malformed input, the model's own report and, for the logistic model, its weights."""
-        tables = {"malformed_input": defects_by_file(self.defects), **self.assessment.report()}
+        """The input that was set aside, the model's own report and any logistic weights."""
+        tables = {**self.input_report, **self.assessment.report()}
         fitted = self.assessment.model
         if fitted.candidate.name == LOGISTIC_CLASSIFIER.name:
-            tables["coefficients"] = class_weights(self.defects.sparkSession, fitted.model)
+            spark = self.assessment.predictions.sparkSession
+            tables["coefficients"] = class_weights(spark, fitted.model)
         return tables
 
 
@@ -98,12 +99,12 @@ class ModelSearch:
     assessments: Sequence[Assessment]
     leaderboard: DataFrame
     ages_left_out: DataFrame
-    defects: DataFrame
+    input_report: Report
 
     def report(self) -> Report:
         """The input that was set aside, a preview per model and the leaderboard."""
         return {
-            "malformed_input": defects_by_file(self.defects),
+            **self.input_report,
             "ages_outside_classes": self.ages_left_out.orderBy("age"),
             **{f"{each.model.candidate.name}_preview": each.preview() for each in self.assessments},
             "leaderboard": self.leaderboard,
@@ -112,8 +113,8 @@ class ModelSearch:
 
 def prepare_sets(
     spark: SparkSession, source: str, output: str, preparation: Preparation
-) -> tuple[SampleSets, DataFrame]:
-    """Parse files once into ``output/lines``; return the capped sets and the defects found.
+) -> tuple[SampleSets, Report]:
+    """Parse files once into ``output/lines``; return the capped sets and what was set aside.
 
     A file's path is its recording id.
     """
@@ -124,16 +125,19 @@ def prepare_sets(
         require_sound(defects_of(lines))
     sets = SampleSets.of(samples_of(lines).withColumnRenamed("path", "recording_id"))
     balanced = even_pieces(cap_per_age(sets.train, preparation.age_cap), preparation.pieces)
-    return sets.with_train(balanced), defects_of(lines)
+    return sets.with_train(balanced), {
+        "malformed_input": defects_by_file(defects_of(lines)),
+        "beyond_file_cap": unread_lines(lines, preparation.file_cap),
+    }
 
 
 def materialize_sets(
     spark: SparkSession, source: str, output: str, preparation: Preparation = TRIAL_SIZE
 ) -> tuple[DataFrame, Report]:
     """Store the labelled train and eval sets in ``output/sets``, replacing both in one step."""
-    sets, defects = prepare_sets(spark, source, output, preparation)
+    sets, input_report = prepare_sets(spark, source, output, preparation)
     stored = store(with_label(sets.both), f"{output}/sets", ["split"])
-    return stored, {"malformed_input": defects_by_file(defects)}
+    return stored, input_report
 
 
 def load_sets(spark: SparkSession, output: str) -> SampleSets:
@@ -149,10 +153,10 @@ def train_from_files(
     preparation: Preparation = FULL_SIZE,
 ) -> TrainingRun:
     """Train one model on the capped, balanced train files and score the eval files."""
-    sets, defects = prepare_sets(spark, source, output, preparation)
+    sets, input_report = prepare_sets(spark, source, output, preparation)
     sets = sets.with_train(checkpoint(sets.train))
     train_rows = candidate.trainable(sets.train).count()
-    return TrainingRun(assess(candidate, sets, output), train_rows, defects)
+    return TrainingRun(assess(candidate, sets, output), train_rows, input_report)
 
 
 def search_models(
@@ -166,7 +170,7 @@ def search_models(
 
     To keep the comparison fair, regressors too get only the ages that classifiers can take.
     """
-    sets, defects = prepare_sets(spark, source, output, preparation)
+    sets, input_report = prepare_sets(spark, source, output, preparation)
     balanced = checkpoint(sets.train)
     sets = sets.with_train(balanced.where(is_class_age()))
     assessments = fit_concurrently(
@@ -182,4 +186,4 @@ def search_models(
         for rank, (name, errors) in enumerate(results, start=1)
     ]
     leaderboard = small_table(spark, ranked, _LEADERBOARD_SCHEMA)
-    return ModelSearch(assessments, leaderboard, ages_outside_classes(balanced), defects)
+    return ModelSearch(assessments, leaderboard, ages_outside_classes(balanced), input_report)

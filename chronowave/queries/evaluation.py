@@ -171,3 +171,26 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def rmse_confidence_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's RMSE with a 95% interval that treats whole recordings as independent."""
     return uncertainty.rmse_intervals(_scored(spark, data_dir))
+
+
+def bias_corrected_ages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which recordings look older or younger than others of their true age, per run."""
+    return runs.corrected_for_bias(_scored(spark, data_dir), _runs(spark, data_dir))
+
+
+BIAS_CORRECTED_AGES_SQL = f"""
+WITH {JUDGED},
+recordings AS (
+    SELECT run_id, recording_id, count(*) AS n, avg(label + label_offset) AS age,
+           avg(prediction + label_offset) AS predicted_age
+    FROM judged JOIN model_runs USING (run_id) GROUP BY run_id, recording_id
+),
+lines AS (
+    SELECT run_id, regr_slope(predicted_age, age) AS slope,
+           regr_intercept(predicted_age, age) AS intercept
+    FROM recordings GROUP BY run_id HAVING max(age) - min(age) >= 1e-6
+)
+SELECT recordings.*, 1 - slope AS pull,
+       age + predicted_age - intercept - slope * age AS corrected_age
+FROM recordings LEFT JOIN lines USING (run_id)
+"""

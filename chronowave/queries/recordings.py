@@ -11,7 +11,7 @@ from chronowave.operators.parsing import (
 )
 from chronowave.operators.samples import channel_columns
 from chronowave.plans import ingest
-from chronowave.plans.report import show_report
+from chronowave.plans.report import deliver_report
 from chronowave.plans.training import materialize_sets
 from chronowave.queries.fragments import CHANNEL_COLUMNS, LATEST_UPLOADS, parsed
 from chronowave.sources.recordings import read_recordings
@@ -64,8 +64,9 @@ FROM data_lines WHERE age IS NOT NULL AND list_count(channels) < 24
 
 def materialize_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the capped, balanced, labelled train set and the capped eval set, and list both."""
-    stored, report = materialize_sets(spark, data_dir, new_folder(spark, "training-sets"))
-    show_report(report)
+    output = new_folder(spark, "training-sets")
+    stored, report = materialize_sets(spark, data_dir, output)
+    deliver_report(report, output)
     return channel_columns(stored, "recording_id AS path", "sample_idx", "split", "label")
 
 

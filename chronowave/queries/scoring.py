@@ -7,7 +7,7 @@ from chronowave.models.trees.forest import ClassificationForest
 from chronowave.models.trees.regression import RegressionTree
 from chronowave.plans import scoring
 from chronowave.plans.publishing import PublishedModels
-from chronowave.plans.report import show_report
+from chronowave.plans.report import deliver_report
 from chronowave.queries.fragments import (
     FOREST_VOTES,
     SCORABLE,
@@ -70,8 +70,9 @@ FROM inputs LEFT JOIN softmax_outcomes USING (id)
 def estimate_file_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's age as estimated by all three published models, even if it states none."""
     files, models = read_recordings(spark, data_dir), PublishedModels.read(spark, data_dir)
-    estimates, report = scoring.estimate_file_ages(files, models, new_folder(spark, "file-ages"))
-    show_report(report)
+    output = new_folder(spark, "file-ages")
+    estimates, report = scoring.estimate_file_ages(files, models, output)
+    deliver_report(report, output)
     return estimates
 
 

@@ -1,5 +1,6 @@
 """The jobs that store samples: their layout, and reruns in any order."""
 
+import re
 from dataclasses import replace
 from pathlib import Path
 
@@ -8,11 +9,23 @@ import pytest
 
 from chronowave.models.candidates import GBT_REGRESSOR
 from chronowave.operators.parsing import FileLayout, MalformedRecordingError, defects_of, samples_of
+from chronowave.operators.uploads import parse_uploads, unseen
 from chronowave.plans.ingest import ingest_recordings, merge_uploads, merged_table
 from chronowave.plans.training import Preparation, load_sets, materialize_sets, train_from_files
+from chronowave.queries.recordings import materialize_training
+from chronowave.sources.recordings import select_recordings
+from chronowave.sources.stored import load
 from chronowave.sources.tables import table_path
 from tests import awkward
-from tests.support import learnable_files, line, recording, table, write_files, write_tables
+from tests.support import (
+    learnable_files,
+    line,
+    physical_plan,
+    recording,
+    table,
+    write_files,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -23,7 +36,7 @@ def source(spark, tmp_path):
 def test_samples_are_stored_by_split_beside_a_quarantine(spark, source, tmp_path):
     lines = ingest_recordings(spark, source, str(tmp_path / "out"))
     folders = {"/".join(Path(name).parts[-3:-1]) for name in lines.inputFiles()}
-    statuses, splits = ("sample", "quarantine"), ("train", "eval")
+    statuses, splits = ("sample", "quarantine", "header"), ("train", "eval")
     assert folders == {f"status={status}/split={split}" for status in statuses for split in splits}
     assert ("train/B.csv", 5, "bad_number") in defects_of(lines).collect()
     assert ingest_recordings(spark, source, str(tmp_path / "out")).count() == lines.count()
@@ -49,6 +62,31 @@ def test_uploads_give_the_same_table_in_any_order_and_batching(spark, source, tm
     assert not {"train/a.csv", "train/B.csv"} & {path for path, _ in quarantined}
 
 
+def test_a_rerun_without_news_writes_nothing(spark, source, tmp_path):
+    uploads, output = table(spark, "file_uploads", awkward.FILE_UPLOADS), tmp_path / "out"
+    merge_uploads(spark, source, uploads, str(output))
+    before = sorted(output.rglob("*"))
+    merge_uploads(spark, source, uploads, str(output))
+    assert sorted(output.rglob("*")) == before
+
+
+def test_repeated_uploads_are_thinned_in_the_jvm_before_they_are_shuffled(spark, tmp_path):
+    uploads = select_recordings(table(spark, "file_uploads", awkward.FILE_UPLOADS))
+    plan = physical_plan(parse_uploads(unseen(uploads, merged_table(spark, str(tmp_path)).history())))
+    assert "partial_first(content" in plan and not re.search("Python|Arrow", plan)
+
+
+def test_the_stored_report_names_every_malformed_and_every_cut_file(spark, tmp_path, capsys):
+    bad = [f"{split}/{number:03d}.csv" for split in ("eval", "train") for number in range(110)]
+    files = [(path, recording("?")) for path in bad]
+    files.append(("train/long.csv", recording(20, *[line(1)] * 2_003)))
+    materialize_training(spark, write_tables(tmp_path, recording_files=files))
+    shown = capsys.readouterr().out
+    folder = re.search(r"malformed_input: 220 rows in (.*)", shown)[1]
+    assert sorted(row.path for row in load(spark, folder, "path string").collect()) == bad
+    assert re.search(r"beyond_file_cap: 1 rows.*\|train/long.csv\|3 ", shown, re.DOTALL)
+
+
 def test_a_withdrawal_outlasts_compaction(spark, source, tmp_path):
     withdrawal, older = (table(spark, "file_uploads", [row]) for row in awkward.FILE_UPLOADS[3:5])
     before = merge_uploads(spark, source, withdrawal, str(tmp_path / "out"))
