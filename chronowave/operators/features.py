@@ -23,6 +23,7 @@ from chronowave.operators.samples import channel_values
 Transform = Callable[[DataFrame], DataFrame]
 
 _CATEGORY_COUNTS = "category_counts"
+_HUGE = 2.0**500
 
 
 @dataclass(frozen=True)
@@ -53,17 +54,21 @@ class CategoryIndexer:
 
 @dataclass(frozen=True)
 class Scaler:
-    """Maps each channel to ``(value - origin) / unit``, or to ``constant`` if it has no unit."""
+    """Maps each channel to ``(value - origin) / unit``, or to ``constant`` if it has no unit.
+
+    It computes with halves, since the distance between two finite numbers need not be finite.
+    """
 
     origins: Sequence[float]
-    units: Sequence[float | None]
+    half_units: Sequence[float | None]
     constant: float
 
     def __call__(self, samples: DataFrame) -> DataFrame:
-        origins, units = _doubles(self.origins), _doubles(self.units)
+        half_origins = _doubles([origin / 2 for origin in self.origins])
+        half_units = _doubles(self.half_units)
 
         def scale(value: Column, idx: Column) -> Column:
-            scaled = F.try_divide(value - F.get(origins, idx), F.get(units, idx))
+            scaled = F.try_divide(value * 0.5 - F.get(half_origins, idx), F.get(half_units, idx))
             return F.coalesce(scaled, F.lit(self.constant))
 
         return samples.withColumn("channels", F.transform("channels", scale))
@@ -92,21 +97,26 @@ def category_counts(samples: DataFrame) -> list[int]:
 
 def fit_min_max(samples: DataFrame) -> Scaler:
     """Scale each channel's range to 0 to 1; a constant channel gives 0.5."""
-    return _fit_scaler(samples, F.min("value"), F.max("value") - F.min("value"), constant=0.5)
+    half_range = F.max("value") / 2 - F.min("value") / 2
+    return _fit_scaler(samples, F.min("value"), half_range, constant=0.5)
 
 
 def fit_standard(samples: DataFrame) -> Scaler:
     """Scale each channel to mean 0 and sample deviation 1; a constant channel gives 0."""
-    return _fit_scaler(samples, F.avg("value"), sample_sd("value"), constant=0.0)
+    return _fit_scaler(samples, F.avg("value"), sample_sd("value") / 2, constant=0.0)
 
 
 def normalize_l1(samples: DataFrame) -> DataFrame:
     """Divide each sample by the sum of its absolute values; an all-zero sample stays as it is."""
-    total = F.aggregate("channels", F.lit(0.0), lambda so_far, value: so_far + F.abs(value))
     amplitude = F.col("amplitude")
+    total = F.aggregate("channels", F.lit(0.0), lambda so_far, value: so_far + F.abs(value))
+    # Huge samples are first scaled down by a power of two, so that their sum does not overflow.
+    is_huge = F.greatest(F.array_max("channels"), -F.array_min("channels")) > _HUGE
+    shrunk = F.transform("channels", lambda value: value / _HUGE)
     divided = F.transform("channels", lambda value: value / amplitude)
     return (
-        samples.withColumn("amplitude", total)
+        samples.withColumn("channels", F.when(is_huge, shrunk).otherwise(F.col("channels")))
+        .withColumn("amplitude", total)
         .withColumn("channels", F.when(amplitude > 0, divided).otherwise(F.col("channels")))
         .drop("amplitude")
     )
@@ -121,7 +131,7 @@ def _doubles(values: Sequence[float | None]) -> Column:
     return F.lit(list(values)).cast("array<double>")
 
 
-def _fit_scaler(samples: DataFrame, origin: Column, unit: Column, constant: float) -> Scaler:
+def _fit_scaler(samples: DataFrame, origin: Column, half_unit: Column, constant: float) -> Scaler:
     per_channel = channel_values(samples).groupBy("channel_idx")
-    rows = sorted(per_channel.agg(origin.alias("origin"), unit.alias("unit")).collect())
-    return Scaler([row.origin for row in rows], [row.unit for row in rows], constant)
+    rows = sorted(per_channel.agg(origin.alias("origin"), half_unit.alias("half")).collect())
+    return Scaler([row.origin for row in rows], [row.half for row in rows], constant)
