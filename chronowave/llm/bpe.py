@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from chronowave.llm.common import arrays
 from chronowave.llm.common.documents import ids_and_texts
-from chronowave.llm.common.tasks import text_slices
+from chronowave.llm.common.tasks import limit_batch_bytes, text_slices
 from chronowave.llm.common.words import hash_strings
 from chronowave.operators.distribution import cores
 
@@ -81,6 +81,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, lexicon_bytes: int = 16 * 2*
     """
     byte_ids = np.array([vocabulary.ranks[bytes([byte])] for byte in range(256)], np.int32)
     table = _rank_map(vocabulary)
+    limit_batch_bytes(docs.sparkSession)
     numbered = ids_and_texts(_in_long_tasks(docs)).mapInArrow(
         lambda batches: _number_words(batches, byte_ids, lexicon_bytes),
         "doc_ids array<long>, n_words array<int>, words binary, known int, fresh array<array<int>>",
