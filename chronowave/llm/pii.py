@@ -8,7 +8,8 @@ shares of all documents. In a document that mentions an entity, each term that d
 of it is generalised to its kind or removed. Documents that mention no entity stay as they are.
 """
 
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ from chronowave.llm.common.documents import (
     whole_text,
     with_findings,
 )
-from chronowave.llm.common.tasks import Columns, map_texts
+from chronowave.llm.common.tasks import Columns, map_texts, text_slices
 from chronowave.llm.common.words import folded_terms, hash_strings
 from chronowave.operators.distribution import broadcast_if_small
 from chronowave.sources.workspace import checkpoint
@@ -69,6 +71,7 @@ _KINDS = {
 }
 ENTITY_KINDS = tuple(_KINDS)
 TERM_KIND = "term"
+_TERMS_PER_TALLY = 2**18
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 
 
@@ -153,28 +156,46 @@ def _revealing_terms(texts: DataFrame, disclosure: Disclosure) -> DataFrame:
 
 
 def _document_frequencies(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """In how many documents each wanted term occurs."""
-    counts = _occurrences(texts, wanted, counted=True).groupBy("term")
-    return checkpoint(counts.agg(F.sum("n_term").alias("n_term")))
+    """In how many documents each wanted term occurs. Each task tallies its own documents first."""
+    bitmap = broadcast_bitmap(wanted, "term")
+
+    def as_rows(counts: Counter) -> pa.RecordBatch:
+        columns = (np.fromiter(values, np.int64) for values in (counts, counts.values()))
+        return pa.record_batch(list(columns), ["term", "n_term"])
+
+    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = Counter()
+        for column in (batch["text"] for batch in batches):
+            for part in text_slices(column):
+                counts.update(_wanted_terms(column[part], bitmap)[0].tolist())
+                if len(counts) >= _TERMS_PER_TALLY:
+                    yield as_rows(counts)
+                    counts.clear()
+        yield as_rows(counts)
 
+    tallies = texts.select("text").mapInArrow(tally, "term long, n_term long")
+    return checkpoint(tallies.groupBy("term").agg(F.sum("n_term").alias("n_term")))
 
-def _occurrences(texts: DataFrame, wanted: DataFrame, counted: bool = False) -> DataFrame:
-    """The wanted terms, and a few others: once per document, or ``counted`` over many."""
+
+def _occurrences(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The wanted terms of each document that may mention an entity."""
     bitmap = broadcast_bitmap(wanted, "term")
 
     def find(batch: pa.RecordBatch) -> Columns:
-        if not counted:
-            batch = batch.filter(_may_mention(batch["text"]))
-        words = folded_terms(batch["text"])
-        terms = words.hashes().view(np.int64)
-        kept = may_hold(bitmap, terms)
-        bounds = arrays.bounds_of(arrays.stretch_sums(kept, words.bounds))
-        terms, bounds = arrays.distinct_by_stretch(terms[kept], bounds)
-        if counted:
-            return dict(zip(("term", "n_term"), np.unique(terms, return_counts=True), strict=True))
+        batch = batch.filter(_may_mention(batch["text"]))
+        terms, bounds = _wanted_terms(batch["text"], bitmap)
         return {**keys_of(batch, arrays.owners_of(bounds)), "term": terms}
 
-    return map_texts(texts, find, f"term long, {'n_term long' if counted else ROW_KEY_SCHEMA}")
+    return map_texts(texts, find, f"term long, {ROW_KEY_SCHEMA}")
+
+
+def _wanted_terms(texts: pa.Array, bitmap: Broadcast) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct terms that pass the bitmap, and their bounds."""
+    words = folded_terms(texts)
+    terms = words.hashes().view(np.int64)
+    kept = may_hold(bitmap, terms)
+    bounds = arrays.bounds_of(arrays.stretch_sums(kept, words.bounds))
+    return arrays.distinct_by_stretch(terms[kept], bounds)
 
 
 def _may_mention(texts: pa.Array) -> pa.Array:
