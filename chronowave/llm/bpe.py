@@ -7,6 +7,9 @@ pieces from a literal array.
 Only distinct words are merged. A task numbers the words it meets and hands the fold those that are
 new to it; a last step in the same task strings the results together. Joining every word of the
 corpus to one table of distinct words would shuffle several times the corpus. This shuffles nothing.
+
+The fold's work grows with the square of a word's length. So words are first cut between any two
+bytes that are neighbours in no token, which no merge can join.
 """
 
 import base64
@@ -72,6 +75,12 @@ class Vocabulary:
             if len(parts) == 2:
                 yield ranks[parts[0]], ranks[parts[1]], rank
 
+    def separating_pairs(self) -> np.ndarray:
+        """At ``256 * left + right``, whether the two bytes are neighbours in no token."""
+        separating = np.ones(256 * 256, bool)
+        separating[[256 * a + b for token in self.ranks for a, b in pairwise(token)]] = False
+        return separating
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, lexicon_bytes: int = 16 * 2**20) -> DataFrame:
     """Give each input row's ``doc_id`` and ``token_ids``, without special tokens.
@@ -80,10 +89,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, lexicon_bytes: int = 16 * 2*
     it has met once they add up to ``lexicon_bytes``, which does not affect the result.
     """
     byte_ids = np.array([vocabulary.ranks[bytes([byte])] for byte in range(256)], np.int32)
-    table = _rank_map(vocabulary)
+    table, separating = _rank_map(vocabulary), vocabulary.separating_pairs()
     limit_batch_bytes(docs.sparkSession)
     numbered = ids_and_texts(_in_long_tasks(docs)).mapInArrow(
-        lambda batches: _number_words(batches, byte_ids, lexicon_bytes),
+        lambda batches: _number_words(batches, byte_ids, separating, lexicon_bytes),
         "doc_ids array<long>, n_words array<int>, words binary, known int, fresh array<array<int>>",
     )
     merged = numbered.withColumn("fresh", F.transform("fresh", lambda word: _merged(word, table)))
@@ -184,6 +193,23 @@ def _splitter() -> Callable[[str], list[str]]:
     return lambda text: (basic if len(text.encode("utf-16-le")) == 2 * len(text) else general)(text)
 
 
+def _words_of(
+    texts: list[str], split: Callable[[str], list[str]], separating: np.ndarray
+) -> tuple[pa.Array, np.ndarray]:
+    """The bytes of all words, cut at separating pairs, and how many of them each text has."""
+    by_text = list(map(split, texts))
+    sizes = pc.binary_length(pa.array(list(chain.from_iterable(by_text)), pa.string()))
+    word_bounds = arrays.bounds_of(sizes.to_numpy())
+    text_bounds = word_bounds[arrays.bounds_of(list(map(len, by_text)))]
+
+    data = np.frombuffer(b"".join(map(str.encode, texts)), np.uint8)
+    is_cut = np.ones(len(data) + 1, bool)
+    is_cut[1:-1] = separating.take(data[:-1].astype(np.uint16) * 256 + data[1:])
+    is_cut[word_bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return arrays.as_binaries(data, cuts), np.diff(np.searchsorted(cuts, text_bounds))
+
+
 class _Lexicon:
     """Numbers the words that a task meets. It keeps only their 64-bit hashes, sorted."""
 
@@ -209,15 +235,18 @@ class _Lexicon:
 
 
 def _number_words(
-    batches: Iterable[pa.RecordBatch], byte_ids: np.ndarray, lexicon_bytes: int
+    batches: Iterable[pa.RecordBatch],
+    byte_ids: np.ndarray,
+    separating: np.ndarray,
+    lexicon_bytes: int,
 ) -> Iterator[pa.RecordBatch]:
     """One row per slice of documents: its word numbers, and the bytes of words from ``known`` on."""
     split, lexicon = _splitter(), _Lexicon()
     for docs in (batch[part] for batch in batches for part in text_slices(batch["text"])):
         if lexicon.bytes > lexicon_bytes:
             lexicon = _Lexicon()
-        known, by_text = lexicon.size, list(map(split, docs["text"].to_pylist()))
-        words = pa.array(list(chain.from_iterable(by_text)), pa.string()).dictionary_encode()
+        words, n_words = _words_of(docs["text"].to_pylist(), split, separating)
+        known, words = lexicon.size, words.dictionary_encode()
         numbers, fresh = lexicon.add(words.dictionary)
         spelled = arrays.as_lists(
             byte_ids[np.frombuffer(b"".join(fresh.to_pylist()), np.uint8)],
@@ -226,7 +255,7 @@ def _number_words(
         yield pa.record_batch(
             {
                 "doc_ids": pa.ListArray.from_arrays([0, len(docs)], docs["doc_id"]),
-                "n_words": pa.array([list(map(len, by_text))], pa.list_(pa.int32())),
+                "n_words": pa.array([n_words.tolist()], pa.list_(pa.int32())),
                 "words": pa.array([numbers[words.indices.to_numpy()].tobytes()]),
                 "known": pa.array([known], pa.int32()),
                 "fresh": pa.ListArray.from_arrays([0, len(spelled)], spelled),

@@ -1,12 +1,13 @@
 """Byte-level BPE against tiktoken, and its round trip."""
 
 import random
+from string import ascii_lowercase
 
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from chronowave.llm.bpe import Vocabulary, decode, encode
+from chronowave.llm.bpe import Vocabulary, _splitter, _words_of, decode, encode
 from tests.llm.corpora import ODD_ROWS, bag, documents, numbered, plan_of, with_clashing_columns
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -49,6 +50,19 @@ def test_forgetting_words_changes_nothing(spark, configure, lexicon_bytes):
     assert found == bag(expected_rows(rows, vocabulary))
 
 
+def test_words_are_cut_only_where_no_token_spans_the_cut():
+    separating = Vocabulary(BYTES | {b"ab": 256, b"abc": 257, b" a": 258}).separating_pairs()
+    words, n_words = _words_of(["abcab abé", "", "bc"], _splitter(), separating)
+    assert words.to_pylist() == [b"abc", b"ab", b" ab", b"\xc3", b"\xa9", b"bc"]
+    assert n_words.tolist() == [5, 0, 1]
+
+
+def test_a_huge_word_of_varied_letters(spark):
+    vocabulary = Vocabulary.load()
+    rows = [(1, "".join(random.Random(5).choices(ascii_lowercase, k=50_000)))]
+    assert round_trip(documents(spark, rows), vocabulary) == bag(expected_rows(rows, vocabulary))
+
+
 def test_null_and_unknown_ids_decode_to_null_and_a_replacement_character(spark):
     table = spark.createDataFrame([([104, 999, -1, None],), (None,)], "ids array<int>")
     decoded = [row[0] for row in table.select(decode("ids", Vocabulary(BYTES))).collect()]
