@@ -6,6 +6,9 @@ columns. Between stages the documents are written to the shared folder as Parque
 executor never repeats an earlier stage.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ from chronowave.llm.minhash import drop_near_duplicates
 from chronowave.llm.pii import sanitise
 from chronowave.llm.queries import encoded_with_digests, quality_model
 from chronowave.llm.tables import read_documents, read_table
+from chronowave.session import build_session
 from chronowave.sources.workspace import new_folder
 
 
@@ -57,8 +61,30 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table and return the last one's result."""
-    docs, folder = read_documents(spark, sf_dir), new_folder(spark, "corpus")
+    return run_into(spark, sf_dir, new_folder(spark, "corpus"))
+
+
+def run_into(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Like :func:`run`, with each stage's result in a new subfolder of ``folder``."""
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and print how many documents each stage left."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder of the corpus tables")
+    parser.add_argument("--output", required=True, help="new folder for the stages' results")
+    args = parser.parse_args(argv)
+    spark = build_session()
+    run_into(spark, args.data, args.output)
+    for name, _ in STAGES:
+        folder = f"{args.output}/{name}"
+        print(f"{name}: {spark.read.parquet(folder).count()} documents in {folder}")
+
+
+if __name__ == "__main__":
+    main()
