@@ -5,12 +5,12 @@ array. Its intervals are the long substrings that repeat, and each token learns
 pages share one that covers it. Text that most pages share is the host's template and is removed.
 The unique runs that remain show where the article is.
 
-Repeats cannot decide alone, since an advert may appear once and an article may be copied. So markup
-that declares a part to be furniture is believed, and repeated text inside the article stays unless
-it belongs to the template.
+Repeats cannot decide alone, since an advert may appear once and an article may be copied. So what a
+page itself shows to be furniture goes as well (see :mod:`chronowave.llm.furniture`), and repeated
+text inside the article stays unless it belongs to the template.
 """
 
-import re
+from collections import defaultdict
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
@@ -25,26 +25,16 @@ from chronowave.llm.common.documents import whole_text
 from chronowave.llm.common.suffixes import SuffixArray
 from chronowave.llm.common.tasks import Columns, map_groups
 from chronowave.llm.common.words import split_on_blanks
+from chronowave.llm.furniture import Starts, outside_furniture
 from chronowave.llm.markup import Element, Page, parse_page
 from chronowave.operators.distribution import attach
 
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
 _LEAST_PAGE_BYTES = 4_096
 _COVERED_SHARE = 0.8
-
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _CONTAINER_TAGS = frozenset(["", *"article body center div form html main section td".split()])
-# Words in a class, id or role that mark furniture.
-_FURNITURE_NAMES = frozenset(
-    """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright disqus footer gdpr header masthead
-    menu modal nav navbar navigation newsletter notice pagination popup promo related replies share
-    sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
-)
-_NAMES = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# Names such as "has-sidebar" or "tag-social" say something about an element, not what it is.
-_QUALIFIED_NAMES = re.compile(r"\b(?:has|with|no|tag|category)[-_][\w-]+")
+# Blocks such as a summary and a date may stand between a headline and its article.
+_MOST_LEAD_BLOCKS = 3
 
 
 @dataclass(frozen=True)
@@ -144,72 +134,90 @@ def _pages_sharing(streams: list[str], width: int) -> tuple[np.ndarray, np.ndarr
 
 def _in_article(page: Page, unique: list[float]) -> list[bool]:
     """Which blocks are in the element that holds the page's unique runs, and are no furniture."""
-    kept = _outside_furniture(page)
-    is_links = [2 * linked > len(text) for linked, text in zip(page.linked, page.texts)]
-    weights = (own * keep / (1 + 9 * links) for own, keep, links in zip(unique, kept, is_links))
+    kept = outside_furniture(page)
+    unique = [own * keep for own, keep in zip(unique, kept)]
+    weights = (own / (1 + 9 * links) for own, links in zip(unique, page.is_links))
     before = list(accumulate(weights, initial=0))
-    article = _declared_article(page, before)
+    headlines = Starts(element for element in page.tagged("h1") if kept[element.first])
+    article = _declared_article(page, before, headlines)
     if article is None:
-        article = _inferred_article(page, before)
-        kept = [keep and not links for keep, links in zip(kept, is_links)]
+        article = _inferred_article(page, before, headlines)
+        kept = [keep and not links for keep, links in zip(kept, page.is_links)]
     inside = range(article.first, article.last)
     if article.tag != "article":
-        inside = _unique_run(page, inside, [own * keep for own, keep in zip(unique, kept)])
+        inside = _unique_run(page, inside, unique)
+    if not headlines.count(article.first, article.last):
+        inside = _from_headline(page, inside, unique)
     return [keep and at in inside for at, keep in enumerate(kept)]
 
 
-def _outside_furniture(page: Page) -> list[bool]:
-    """Furniture is what tags and names say, but for wrappers of the page and for headlines."""
-    kept = [True] * len(page.texts)
-    before = list(accumulate(map(len, page.texts), initial=0))
-    headlines = [element for element in page.elements if element.tag in ("h1", "main")]
-    for element in page.elements:
-        if not (names := _furniture_names(element)):
-            continue
-        held = [other for other in headlines if element.first <= other.first < element.last]
-        if held and 2 * (before[element.last] - before[element.first]) > before[-1]:
-            continue
-        spared = [other.first for other in held] if names == {"header"} else []
-        for at in range(element.first, element.last):
-            kept[at] &= at in spared and element.parent.tag not in ("", "html", "body")
-    return kept
-
-
-def _furniture_names(element: Element) -> set[str]:
-    names = {element.tag} & _FURNITURE_TAGS
-    if element.attributes and element.tag not in ("html", "body", "main"):
-        written = _QUALIFIED_NAMES.sub("", " ".join(_NAMES.findall(element.attributes)))
-        names |= _FURNITURE_NAMES.intersection(map(str.lower, _NAME_WORDS.findall(written)))
-    return names
-
-
 def _weight(element: Element, before: list[float]) -> float:
     return before[element.last] - before[element.first]
 
 
-def _declared_article(page: Page, before: list[float]) -> Element | None:
-    """The article or main element with most unique text, unless it is a mere teaser."""
+def _declared_article(page: Page, before: list[float], headlines: Starts) -> Element | None:
+    """The article or main element with a headline, or else with most unique text; no mere teaser."""
+
+    def claim(element: Element) -> tuple[bool, float]:
+        return headlines.count(element.first, element.last - 1) > 0, _weight(element, before)
+
     for tag in ("article", "main"):
-        declared = [element for element in page.elements if element.tag == tag]
-        best = max(declared, key=lambda element: _weight(element, before), default=None)
-        if best and 10 * _weight(best, before) >= before[-1]:
-            return best
+        declared = [each for each in page.tagged(tag) if 10 * _weight(each, before) >= before[-1]]
+        if declared:
+            return max(declared, key=claim)
     return None
 
 
-def _inferred_article(page: Page, before: list[float]) -> Element:
-    """The smallest container with over half of the unique text, its headline and its like."""
-    heavy = (element for element in page.elements if 2 * _weight(element, before) > before[-1])
-    article = next(heavy, page.elements[-1])
+def _inferred_article(page: Page, before: list[float], headlines: Starts) -> Element:
+    """The smallest container with over half of the unique text, its headline and its like.
+
+    Many comments or teasers can outweigh an article together. So a lighter container is preferred
+    if it has a headline and more text of its own than any other.
+    """
+    article = _fullest_container(page, before)
+    is_headed = headlines.count(article.first, article.last - 1) > 0
+    if not is_headed or 2 * _weight(article, before) > before[-1]:
+        heavy = (element for element in page.elements if 2 * _weight(element, before) > before[-1])
+        article = next(heavy, page.elements[-1])
     while article.tag not in _CONTAINER_TAGS:
         article = article.parent
-    for other in page.elements:
-        if other.parent is article.parent and other is not article and _weight(other, before):
-            alike = (other.tag, other.attributes) == (article.tag, article.attributes)
-            is_headline = other.tag in ("h1", "header") and other.first < article.first
-            if is_headline or (alike and (other.tag == "section" or other.attributes)):
-                return article.parent
-    return article
+    siblings = [each for each in page.elements if each.parent is article.parent]
+    siblings = [each for each in siblings if each is not article and _weight(each, before)]
+    in_sections = sum(_weight(other, before) for other in siblings if other.tag == "section")
+    for other in siblings:
+        alike = (other.tag, other.attributes) == (article.tag, article.attributes)
+        is_headline = other.tag in ("h1", "header") and other.first < article.first
+        if is_headline or (alike and (other.tag == "section" or other.attributes)):
+            return article.parent
+    return article.parent if in_sections > _weight(article, before) else article
+
+
+def _fullest_container(page: Page, before: list[float]) -> Element:
+    """The container with most unique text that is in no container below it."""
+    own, below = {}, defaultdict(float)
+    for element in page.elements:
+        if element.tag in _CONTAINER_TAGS:
+            own[element] = _weight(element, before) - below[element]
+        below[element.parent] += below[element] + own.get(element, 0)
+    return max(own, key=own.get)
+
+
+def _from_headline(page: Page, blocks: range, unique: list[float]) -> range:
+    """Reach back to a headline just above the blocks, if it is about as unique as they are."""
+
+    def uniqueness(part: range) -> float:
+        return sum(unique[at] for at in part) / sum(page.texts[at].count(" ") + 1 for at in part)
+
+    for heading in reversed(page.tagged("h1", "h2")):
+        if not 0 <= blocks.start - heading.last <= _MOST_LEAD_BLOCKS:
+            continue
+        # A subheading with text of its own is the title of that text.
+        leads = heading.tag == "h1" or heading.last == blocks.start
+        is_own = 3 * uniqueness(range(heading.first, heading.last)) > 2 * uniqueness(blocks)
+        if leads and is_own and not any(page.is_links[heading.first : blocks.start]):
+            return range(heading.first, blocks.stop)
+        break
+    return blocks
 
 
 def _unique_run(page: Page, blocks: range, unique: list[float]) -> range:

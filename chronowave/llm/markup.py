@@ -5,6 +5,7 @@ from collections import defaultdict
 from dataclasses import dataclass, field
 from html import unescape
 
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _BLOCK_TAGS = frozenset(
     """address article aside blockquote body br caption center dd details dialog div dl dt fieldset
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol
@@ -46,16 +47,20 @@ class Element:
 
 @dataclass
 class Page:
-    """The blocks of a page: their text, the characters of it in links, and the tags before it.
+    """The blocks of a page: their text, whether that is mostly links, and the tags before it.
 
     ``elements`` lists those that hold text, each after all within it, so the root comes last.
     """
 
     texts: list[str] = field(default_factory=list)
-    linked: list[int] = field(default_factory=list)
+    is_links: list[bool] = field(default_factory=list)
     tags_before: list[list[str]] = field(default_factory=list)
     elements: list[Element] = field(default_factory=list)
 
+    def tagged(self, *tags: str) -> list[Element]:
+        """The elements with one of these tags."""
+        return [element for element in self.elements if element.tag in tags]
+
 
 def parse_page(html: str) -> Page:
     """Read any string as HTML. Unclosed elements end with their parent; stray ends are ignored.
@@ -106,8 +111,11 @@ class _Reader:
         if is_block:
             self._current = Element(tag, attributes, self._current, len(self.page.texts))
         hidden = self._open[-1][2] or tag in _UNREAD_TAGS
-        self._open.append((tag, is_block, hidden or bool(attributes and _HIDDEN.search(attributes))))
-        self._open_count[tag] += 1
+        hidden = hidden or bool(attributes and _HIDDEN.search(attributes))
+        # Mere formatting is not tracked, so that a misplaced end of it cannot end a block.
+        if is_block or hidden or tag == "a":
+            self._open.append((tag, is_block, hidden))
+            self._open_count[tag] += 1
 
     def end(self, tag: str) -> None:
         closed = None
@@ -126,7 +134,7 @@ class _Reader:
             return
         if words := "".join(self._pieces).split():
             self.page.texts.append(" ".join(words))
-            self.page.linked.append(self._linked)
+            self.page.is_links.append(2 * self._linked > len(self.page.texts[-1]))
             self.page.tags_before.append(self._tags)
             self._tags = []
         self._pieces, self._linked = [], 0
