@@ -6,24 +6,27 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronowave.defaults import FULL_CAP, TRIAL_CAP
+from chronowave.defaults import FULL_CAP, TRAIN, TRIAL_CAP
 from chronowave.models.candidates import CANDIDATES, LOGISTIC_CLASSIFIER, Candidate
 from chronowave.models.inspection import class_weights
 from chronowave.models.tuning import fit_concurrently
 from chronowave.operators.baselines import train_rows_and_baseline
 from chronowave.operators.capping import cap_per_age
-from chronowave.operators.distribution import even_pieces
+from chronowave.operators.distribution import attach, even_pieces
 from chronowave.operators.parsing import (
+    LINE_PARTITIONS,
     STANDARD_LAYOUT,
     FileLayout,
     defects_of,
+    parse_files,
     require_sound,
     samples_of,
 )
 from chronowave.operators.samples import SampleSets, ages_outside_classes, is_class_age, with_label
 from chronowave.plans.assessment import Assessment, assess
-from chronowave.plans.ingest import defects_by_file, ingest_recordings, unread_lines
+from chronowave.plans.ingest import defects_by_file, unread_lines
 from chronowave.plans.report import Report
+from chronowave.sources.recordings import read_recordings
 from chronowave.sources.stored import load, store
 from chronowave.sources.tables import small_table
 from chronowave.sources.workspace import checkpoint
@@ -114,23 +117,36 @@ class ModelSearch:
 def prepare_sets(
     spark: SparkSession, source: str, output: str, preparation: Preparation
 ) -> tuple[SampleSets, Report]:
-    """Parse files once into ``output/lines``; return the capped sets and what was set aside.
+    """Check all files into ``output/lines``; return the capped sets and what was set aside.
 
-    A file's path is its recording id.
+    The age cap keeps a tiny share of a large input. So train samples are stored without their
+    channels, the cap is found on those keys, and only the files that it admits are parsed again.
+    The files must not change meanwhile. A file's path is its recording id.
     """
-    lines = ingest_recordings(
-        spark, source, f"{output}/lines", preparation.file_cap, preparation.layout
-    )
+    files = read_recordings(spark, source)
+    parsed = parse_files(files, preparation.layout, cap=preparation.file_cap)
+    slim = parsed.withColumn("channels", F.when(F.col("split") != TRAIN, F.col("channels")))
+    lines = store(slim, f"{output}/lines", LINE_PARTITIONS)
     if preparation.strict:
         require_sound(defects_of(lines))
     sets = SampleSets.of(samples_of(lines).withColumnRenamed("path", "recording_id"))
-    balanced = even_pieces(cap_per_age(sets.train, preparation.age_cap), preparation.pieces)
-    return sets.with_train(balanced), {
+    train = _parse_admitted(files, cap_per_age(sets.train, preparation.age_cap), preparation)
+    return sets.with_train(even_pieces(train, preparation.pieces)), {
         "malformed_input": defects_by_file(defects_of(lines)),
         "beyond_file_cap": unread_lines(lines, preparation.file_cap),
     }
 
 
+def _parse_admitted(files: DataFrame, admitted: DataFrame, preparation: Preparation) -> DataFrame:
+    """The admitted samples with their channels. They are the first sound ones of their files."""
+    reach = admitted.groupBy(F.col("recording_id").alias("path"))
+    reach = reach.agg(F.max("sample_idx").alias("last_sample"))
+    chosen = attach(files.where(F.col("split") == TRAIN), reach, ["path"], "inner")
+    lines = parse_files(chosen, preparation.layout, cap=preparation.file_cap, deal_lines=True)
+    samples = samples_of(lines).where(F.col("sample_idx") <= F.col("last_sample"))
+    return samples.withColumnRenamed("path", "recording_id").select(admitted.columns)
+
+
 def materialize_sets(
     spark: SparkSession, source: str, output: str, preparation: Preparation = TRIAL_SIZE
 ) -> tuple[DataFrame, Report]:

@@ -108,6 +108,22 @@ def test_both_caps_apply_and_a_rerun_replaces_both_sets(spark, tmp_path):
     assert kept == {"train/a.csv": 3, "train/b.csv": 1, "eval/c.csv": 3, "eval/d.csv": 3}
 
 
+def test_only_admitted_train_samples_are_stored_with_their_channels(spark, tmp_path, as_if_huge):
+    files = {
+        "train/a.csv": recording(20, line(1), "junk", line(2)),
+        "train/b.csv": recording(20, "junk", line(3), line(4)),
+        "train/c.csv": recording(20, line(5)),
+        "eval/d.csv": recording(20, line(6)),
+    }
+    root, output = write_files(tmp_path / "in", files), str(tmp_path / "out")
+    as_if_huge()
+    stored, report = materialize_sets(spark, root, output, Preparation(file_cap=9, age_cap=3))
+    assert sorted(row.channels[0] for row in stored.collect()) == [1, 2, 3, 6]
+    assert report["malformed_input"].count() == 2
+    lines = load(spark, f"{output}/lines", "path string, channels array<double>")
+    assert [row.path for row in lines.dropna().collect()] == ["eval/d.csv"]
+
+
 def test_a_whole_job_runs_on_files_with_other_channels(spark, tmp_path):
     files = {
         "train/a.csv": recording(20, "1,2,3,99", "4,5,6,99", "7,8,9,99", "10,11,12,99"),
