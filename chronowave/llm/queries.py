@@ -14,6 +14,75 @@ from chronowave.llm.substrings import remove_repeated_passages
 from chronowave.llm.tables import read_documents, read_table
 from chronowave.llm.toxicity import fit_toxicity_model
 
+# What three of the queries return, in DuckDB's SQL. They compare all pairs, so they suit small
+# tables only, and they take each id to occur once.
+NEAR_DUPLICATES_SQL = r"""
+WITH RECURSIVE folded AS (
+    SELECT doc_id, translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), words AS (
+    SELECT doc_id, len(list) AS n_words, unnest(list) AS word, generate_subscripts(list, 1) AS place
+    FROM (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS list FROM folded)
+), shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER four AS shingle
+    FROM words
+    WINDOW four AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING)
+    QUALIFY place <= greatest(n_words - 3, 1)
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), sized AS (
+    SELECT * FROM shingles JOIN sizes USING (doc_id)
+), links AS (
+    SELECT a.doc_id, b.doc_id AS partner
+    FROM sized a JOIN sized b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.n_shingles, b.n_shingles
+    HAVING 100 * count(*) >= 80 * (a.n_shingles + b.n_shingles - count(*))
+), reached(doc_id, origin) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION
+    SELECT partner, origin FROM reached JOIN links USING (doc_id) WHERE origin < partner
+)
+SELECT doc_id, n_shingles, min(origin) AS component_id, min(origin) = doc_id AS kept
+FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
+"""
+
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(1024 * x::DOUBLE)::BIGINT FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT q.vec_id AS query_id, v.vec_id,
+        coalesce(list_sum([p[1] * p[2] FOR p IN list_zip(q.vector, v.vector)]), 0)::BIGINT AS score
+    FROM vectors q JOIN vectors v ON q.vec_id != v.vec_id
+    WHERE q.vec_id % 100 = 0
+)
+SELECT query_id, (row_number() OVER best)::INTEGER AS rank, vec_id, score
+FROM scores
+WINDOW best AS (PARTITION BY query_id ORDER BY score DESC, vec_id)
+QUALIFY rank <= 10
+"""
+
+REPEATED_PASSAGES_SQL = r"""
+WITH words AS (
+    SELECT doc_id, len(list) AS n_words, unnest(list) AS word, generate_subscripts(list, 1) AS place
+    FROM (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS list FROM documents)
+), windows AS (
+    SELECT *, CASE WHEN place + 34 <= n_words THEN string_agg(word, ' ') OVER ahead END AS passage
+    FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
+), counted AS (
+    SELECT doc_id, place, word, count(passage) OVER (PARTITION BY passage) AS copies FROM windows
+), judged AS (
+    SELECT *, max(copies) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) > 1 AS removed
+    FROM counted
+)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
+"""
+
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose sets of four-word shingles are at least 80% alike."""

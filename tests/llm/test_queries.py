@@ -1,5 +1,6 @@
 """The ready-made corpus queries and the pipeline on whole tables."""
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
@@ -15,19 +16,28 @@ def rows_of(data_dir, table, *columns):
     return list(zip(*found.to_pydict().values(), strict=True))
 
 
+def by_sql(data_dir, table, statement):
+    database = duckdb.connect()
+    database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+    return bag(database.sql(statement).fetchall())
+
+
 @pytest.fixture(scope="module")
 def docs(data_dir):
     return rows_of(data_dir, "documents", "doc_id", "text")
 
 
 def test_near_duplicates(spark, data_dir, docs):
-    assert bag(queries.near_duplicates(spark, data_dir)) == bag(brute_force.near_duplicates(docs, 4))
+    found = bag(queries.near_duplicates(spark, data_dir))
+    assert found == bag(brute_force.near_duplicates(docs, 4))
+    assert found == by_sql(data_dir, "documents", queries.NEAR_DUPLICATES_SQL)
 
 
 def test_nearest_vectors(spark, data_dir):
     vectors = brute_force.quantized(rows_of(data_dir, "embeddings", "vec_id", "embedding"))
     expected = brute_force.top_products([row for row in vectors if row[0] % 100 == 0], vectors, 10)
-    assert bag(queries.nearest_vectors(spark, data_dir)) == bag(expected)
+    found = bag(queries.nearest_vectors(spark, data_dir))
+    assert found == bag(expected) == by_sql(data_dir, "embeddings", queries.NEAREST_VECTORS_SQL)
 
 
 def test_license_labels(spark, data_dir, docs):
@@ -48,7 +58,8 @@ def test_personal_data(spark, data_dir, docs):
 def test_repeated_passages(spark, data_dir, docs):
     cut = brute_force.without_repeats(docs, 35)
     expected = [(*counts, brute_force.sha256(kept)) for *counts, kept in cut]
-    assert bag(queries.repeated_passages(spark, data_dir)) == bag(expected)
+    found = bag(queries.repeated_passages(spark, data_dir))
+    assert found == bag(expected) == by_sql(data_dir, "documents", queries.REPEATED_PASSAGES_SQL)
 
 
 def test_page_texts(spark, data_dir):
