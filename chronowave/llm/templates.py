@@ -41,6 +41,8 @@ _OPENERS = """
     can could would should has have had find calculate compute solve determine suppose assume given
     let consider write explain show prove choose answer question
 """
+# Pronouns that change along with a name.
+_PRONOUNS = "he she him her his hers himself herself"
 
 
 def _hashed(words: str) -> np.ndarray:
@@ -48,7 +50,8 @@ def _hashed(words: str) -> np.ndarray:
 
 
 _LISTED = {NUMBER: _hashed(_NUMBER_WORDS), UNIT: _hashed(_UNITS), WORDING: _hashed(_OPENERS)}
-_LISTED_ENDINGS = np.concatenate(list(_LISTED.values())).astype(np.uint16)
+_LISTED_PRONOUNS = _hashed(_PRONOUNS)
+_LISTED_ENDINGS = np.concatenate([*_LISTED.values(), _LISTED_PRONOUNS]).astype(np.uint16)
 
 
 @dataclass(frozen=True)
@@ -66,6 +69,7 @@ def read_both_ways(texts: pa.Array) -> tuple[Reading, Reading]:
 
     A number starts with a digit or is spelled out, a unit follows a number, and a name starts with
     a capital. Adjacent words of one kind, as in "1,250.75" or "Mary Ann", fill a single slot.
+    "He", "she" and their forms are all the same wording in a template.
     """
     words = folded_terms(texts)
     values, bounds = words.hashes(), words.bounds
@@ -76,7 +80,8 @@ def read_both_ways(texts: pa.Array) -> tuple[Reading, Reading]:
     kinds[(initials >= ord("0")) & (initials <= ord("9"))] = NUMBER
     listed = np.flatnonzero(np.isin(values.astype(np.uint16), _LISTED_ENDINGS, kind="table"))
     found = {kind: listed[np.isin(values[listed], known)] for kind, known in _LISTED.items()}
-    kinds[found[WORDING]] = WORDING
+    pronouns = listed[np.isin(values[listed], _LISTED_PRONOUNS)]
+    kinds[found[WORDING]] = kinds[pronouns] = WORDING
     kinds[found[NUMBER]] = NUMBER
     units = np.setdiff1d(found[UNIT], bounds)
     kinds[units[kinds[units - 1] == NUMBER]] = UNIT
@@ -85,6 +90,7 @@ def read_both_ways(texts: pa.Array) -> tuple[Reading, Reading]:
     heads = np.flatnonzero(opens)
     filled, kinds = np.add.reduceat(values, heads), kinds[heads]
     symbols = np.where(kinds == WORDING, filled, arrays.mix(np.arange(UNIT + 1))[kinds])
+    symbols[np.searchsorted(heads, pronouns)] = _LISTED_PRONOUNS[0]
     return literal, Reading(symbols, filled, kinds, np.searchsorted(heads, bounds))
 
 

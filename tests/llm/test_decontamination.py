@@ -64,3 +64,13 @@ def test_only_the_rows_that_hold_an_item_are_dropped(spark):
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, ITEMS)).count() == 0
     assert drop_contaminated(numbered(spark, [QUESTION]), benchmark(spark, [])).count() == 1
+
+
+def test_a_question_is_found_when_its_pronouns_change_with_its_name(spark):
+    # A question that is made up for the test.
+    asked = "{} has {} pears in {} bag. If {} sells {} to {} aunt, how many does {} keep?"
+    item = asked.format("Tom", 12, "his", "he", 5, "his", "he")
+    copy = asked.format("Mary Ann", 40, "her", "she", "nine", "her", "she")
+    items = numbered(spark, [item]).withColumnRenamed("doc_id", "item_id")
+    found = find_contamination(numbered(spark, [copy]), items).first()
+    assert (found.item_ids, found.coverage, found.reparameterised) == ([0], 1, True)
