@@ -10,12 +10,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronowave.defaults import SEED
 from chronowave.llm.common import arrays
 from chronowave.llm.common.documents import whole_text
+from chronowave.llm.common.parameters import load_parts, numbered, save_parts
 from chronowave.llm.common.tasks import Columns, map_texts, score_texts
 from chronowave.llm.common.training import labelled_sample, logistic
 from chronowave.llm.common.words import Words, split_on_blanks
@@ -61,6 +62,21 @@ class QualityModel:
         """The rows that score at least ``threshold``, with all their columns."""
         return docs.where(self._score(docs) >= threshold)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder, so that other corpora can be scored without labels."""
+        used = np.flatnonzero(self.ratios)
+        parts = {"ratios": (used, self.ratios[used]), "weights": (used, self.weights[used])}
+        save_parts(spark, folder, {**parts, "bias": numbered(self.bias)})
+
+    @staticmethod
+    def load(spark: SparkSession, folder: str) -> "QualityModel":
+        """Read what :meth:`save` wrote."""
+        *sparse, (_, bias) = load_parts(spark, folder, ["ratios", "weights", "bias"])
+        dense = np.zeros((len(sparse), 2**_FEATURE_BITS), np.float32)
+        for row, (used, values) in zip(dense, sparse, strict=True):
+            row[used] = values
+        return QualityModel(*dense, bias.item())
+
     def _score(self, docs: DataFrame) -> Column:
         terms = np.column_stack((self.ratios * self.weights, self.ratios**2))
         table, bias = docs.sparkSession.sparkContext.broadcast(terms), self.bias
