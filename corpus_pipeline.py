@@ -3,11 +3,12 @@
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``docs`` is what the stage before it
 kept and ``sf_dir`` is the folder of the corpus tables. All but the last return their input's
 columns. Between stages the documents are written to the shared folder as Parquet, so a lost
-executor never repeats an earlier stage.
+executor never repeats an earlier stage, and neither does a stopped run that is resumed.
 """
 
 import argparse
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from chronowave.llm.pii import sanitise
 from chronowave.llm.queries import encoded_with_digests, quality_model
 from chronowave.llm.tables import read_documents, read_table
 from chronowave.session import build_session
+from chronowave.sources.filesystem import exists
 from chronowave.sources.workspace import new_folder
 
 
@@ -61,16 +63,35 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table and return the last one's result."""
-    return run_into(spark, sf_dir, new_folder(spark, "corpus"))
+    results = run_into(spark, sf_dir, new_folder(spark, "corpus"))
+    return spark.read.parquet(results[-1])
 
 
-def run_into(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
-    """Like :func:`run`, with each stage's result in a new subfolder of ``folder``."""
-    docs = read_documents(spark, sf_dir)
+def run_into(spark: SparkSession, sf_dir: str, folder: str, resume: bool = False) -> list[str]:
+    """Write each stage's result to a new subfolder of ``folder``, and return those in order.
+
+    With ``resume``, the stages that an earlier run on the same tables finished there are not run
+    again. What it left unfinished stays as it is, and that stage is written beside it.
+    """
+    docs, results = read_documents(spark, sf_dir), []
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
-    return docs
+        path = _finished_or_unused(spark, f"{folder}/{name}") if resume else f"{folder}/{name}"
+        # Once a stage has run, later results cannot stem from it and are refused like any output.
+        resume = resume and _is_finished(spark, path)
+        if not resume:
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
+        results.append(path)
+    return results
+
+
+def _is_finished(spark: SparkSession, path: str) -> bool:
+    return exists(spark, f"{path}/_SUCCESS")
+
+
+def _finished_or_unused(spark: SparkSession, path: str) -> str:
+    attempts = (path if number == 1 else f"{path}-{number}" for number in count(1))
+    return next(each for each in attempts if _is_finished(spark, each) or not exists(spark, each))
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -78,11 +99,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("--data", required=True, help="folder of the corpus tables")
     parser.add_argument("--output", required=True, help="new folder for the stages' results")
+    parser.add_argument("--resume", action="store_true", help="go on with a stopped run's output")
     args = parser.parse_args(argv)
     spark = build_session()
-    run_into(spark, args.data, args.output)
-    for name, _ in STAGES:
-        folder = f"{args.output}/{name}"
+    results = run_into(spark, args.data, args.output, args.resume)
+    for (name, _), folder in zip(STAGES, results, strict=True):
         print(f"{name}: {spark.read.parquet(folder).count()} documents in {folder}")
 
 
