@@ -45,3 +45,22 @@ def test_the_pipeline_reports_what_each_stage_left(tables, tmp_path, capsys):
     assert left == [4, 3, 2, 2, 2]
     masked = pq.read_table(tmp_path / "pii").sort_by("doc_id")["text"].to_pylist()
     assert masked == [TEXTS[0], "MIT License, ask [EMAIL]"]
+
+
+def test_a_resumed_pipeline_runs_only_the_unfinished_stages(spark, tables, tmp_path, monkeypatch):
+    inputs = []
+
+    def drop_first(spark, docs, sf_dir):
+        inputs.append(docs.count())
+        return docs.orderBy("doc_id").offset(1)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("a", drop_first)])
+    corpus_pipeline.run_into(spark, tables, str(tmp_path))
+    (tmp_path / "b" / "_temporary").mkdir(parents=True)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, drop_first) for name in "abc"])
+    for _ in range(2):
+        results = corpus_pipeline.run_into(spark, tables, str(tmp_path), resume=True)
+        assert results == [str(tmp_path / name) for name in ("a", "b-2", "c")]
+        assert inputs == [5, 4, 3] and (tmp_path / "b" / "_temporary").exists()
+    with pytest.raises(AnalysisException, match="already exists"):
+        corpus_pipeline.run_into(spark, tables, str(tmp_path))
