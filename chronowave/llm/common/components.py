@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronowave.operators.distribution import attach, broadcast_if_small
-from chronowave.sources.workspace import checkpoint
+from chronowave.sources.workspace import checkpoint, new_folder
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -27,7 +27,15 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _edges(pairs: DataFrame) -> DataFrame:
-    return checkpoint(pairs.where(F.col("child") > F.col("parent")).distinct())
+    """Store a round's distinct edges as Parquet, so that the next one starts from their true size.
+
+    A checkpoint would keep the size that Spark estimated. Joins multiply estimates, and after a
+    few rounds planning would be spent on numbers with millions of digits.
+    """
+    spark = pairs.sparkSession
+    path = new_folder(spark, "edges")
+    pairs.where(F.col("child") > F.col("parent")).distinct().write.parquet(path)
+    return spark.read.schema(pairs.schema).parquet(path)
 
 
 def _neighbourhoods(edges: DataFrame) -> DataFrame:
