@@ -9,6 +9,10 @@
 
 No false link survives step 3. With the default settings a pair exactly at the threshold is missed
 about once in five million times, and a more similar pair far less often.
+
+A long passage that many documents share crowds them into one bucket without making them alike.
+Such a bucket goes on to step 3 whole, where crowded clusters are first split by their members'
+rarest shingles (see :mod:`chronowave.llm.common.crowds`). That loses no link and compares no pairs.
 """
 
 from dataclasses import dataclass
@@ -24,6 +28,7 @@ from pyspark.sql import functions as F
 
 from chronowave.llm.common import arrays
 from chronowave.llm.common.components import connected_components
+from chronowave.llm.common.crowds import possible_links
 from chronowave.llm.common.documents import ids_and_texts, whole_text
 from chronowave.llm.common.linking import Similar, spanning_links
 from chronowave.llm.common.tasks import Columns, map_texts
@@ -43,7 +48,8 @@ class MinHash:
     Two documents are linked if their sets of ``shingle_words`` consecutive words have a Jaccard
     similarity of at least ``threshold``. Words are separated by ASCII white space, and A to Z
     count as lower case. A shorter text is one shingle. ``block_size`` bounds the documents that a
-    task compares at a time.
+    task compares at a time. From ``crowd_size`` members on, a bucket or cluster is split by its
+    rare shingles, which by then costs less than comparing its members.
     """
 
     shingle_words: int = 5
@@ -51,13 +57,19 @@ class MinHash:
     bands: int = 40
     band_rows: int = 5
     block_size: int = 1_024
+    crowd_size: int = 4_096
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1:
             raise ValueError("threshold must be above 0 and at most 1")
-        if min(self.shingle_words, self.bands, self.band_rows, self.block_size) < 1:
+        if min(self.shingle_words, self.bands, self.band_rows, self.block_size, self.crowd_size) < 1:
             raise ValueError("sizes must be positive")
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        """The threshold as a ratio of integers, so that a pair right at it is not lost to rounding."""
+        return Fraction(self.threshold).limit_denominator(10**6)
+
     def shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The distinct 64-bit shingle hashes of each text, and their bounds."""
         words = split_on_blanks(pc.ascii_lower(texts))
@@ -98,7 +110,7 @@ class MinHash:
         bit = np.cumsum(holders > 1, dtype=np.uint64)[kind[shared]]
         rows = np.zeros((len(sizes), int(bit.max(initial=0)) // 64 + 1), np.uint64)
         np.bitwise_or.at(rows, (owner, bit // 64), np.uint64(1) << bit % 64)
-        least = Fraction(self.threshold).limit_denominator(10**6)
+        least = self.exact_threshold
 
         def similar(one: int, others: np.ndarray) -> np.ndarray:
             both = np.bitwise_count(rows[others] & rows[one]).sum(1, np.int64)
@@ -146,10 +158,10 @@ def _grouped(docs: DataFrame, method: MinHash) -> DataFrame:
         .agg(F.min(F.struct("doc_id", "version", "signature")).alias("first"))
         .select("set_hash", F.col("first.doc_id").alias("id"), "first.version", "first.signature")
     )
-    buckets = _bucket_members(originals, method)
-    likely = spanning_links(buckets, method.compare_signatures, method.block_size)
-    clusters = _cluster_members(texts, originals, connected_components(likely), method)
-    confirmed = spanning_links(clusters, method.compare_sets, method.block_size)
+    clusters = _clusters(_likely_links(originals, method))
+    clusters = _with_crowds_split(texts, originals, clusters, method)
+    members = _cluster_members(texts, originals, clusters, method)
+    confirmed = spanning_links(members, method.compare_sets, method.block_size)
     components = broadcast_if_small(connected_components(confirmed).toDF("id", "component"))
 
     by_set = originals.select("set_hash", "id").join(components, "id", "left")
@@ -188,22 +200,52 @@ def _sketches(texts: DataFrame, method: MinHash) -> DataFrame:
     )
 
 
+def _likely_links(originals: DataFrame, method: MinHash) -> DataFrame:
+    """Connect the members of a bucket whose signatures agree, and all members of a crowded one."""
+    members = checkpoint(_bucket_members(originals, method))
+    compared = broadcast_if_small(members.where(F.col("crowd").isNull()).drop("crowd"))
+    signatures = originals.select("id", F.col("signature").alias("payload")).join(compared, "id")
+    verified = spanning_links(signatures, method.compare_signatures, method.block_size)
+    return verified.union(members.select("id", "crowd").dropna())
+
+
 def _bucket_members(originals: DataFrame, method: MinHash) -> DataFrame:
-    """The signatures in each bucket that holds several. Of buckets with equal members one stays."""
+    """The ids in each bucket that holds several, with its first id as ``crowd`` if it is crowded.
+
+    Of buckets with equal members one stays.
+    """
     width = method.band_rows * _BYTES_PER_MINIMUM
     band = F.explode(F.sequence(F.lit(0), F.lit(method.bands - 1)))
     bucket = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width))
     placed = originals.withColumn("band", band).select(bucket.alias("group"), "id")
     shared = (
         placed.groupBy("group")
-        .agg(F.min("id").alias("first"), F.bit_xor(F.xxhash64("id")).alias("members"))
-        .where(F.col("members") != F.xxhash64("first"))
-        .groupBy("first", "members")
+        .agg(F.min("id"), F.count("*"), F.bit_xor(F.xxhash64("id")))
+        .toDF("group", "first", "size", "members")
+        .where(F.col("size") > 1)
+        .groupBy("first", "size", "members")
         .agg(F.min("group").alias("group"))
     )
-    members = attach(placed, shared.select("group"), ["group"], "inner")
-    signatures = originals.select("id", F.col("signature").alias("payload"))
-    return attach(signatures, members, ["id"], "inner")
+    crowd = F.when(F.col("size") >= method.crowd_size, F.col("first"))
+    return attach(placed, shared.select("group", crowd.alias("crowd")), ["group"], "inner")
+
+
+def _clusters(links: DataFrame) -> DataFrame:
+    return connected_components(links).toDF("id", "group")
+
+
+def _with_crowds_split(
+    texts: DataFrame, originals: DataFrame, clusters: DataFrame, method: MinHash
+) -> DataFrame:
+    """Replace crowded clusters by the finer ones that their rare shingles allow."""
+    sizes = clusters.groupBy("group").agg(F.count("*").alias("size"))
+    crowds = checkpoint(sizes.where(F.col("size") >= method.crowd_size).select("group"))
+    if crowds.count() == 0:
+        return clusters
+    crowds = broadcast_if_small(crowds)
+    sets = _cluster_members(texts, originals, clusters.join(crowds, "group", "left_semi"), method)
+    finer = _clusters(possible_links(sets, method.exact_threshold))
+    return clusters.join(crowds, "group", "left_anti").unionByName(finer)
 
 
 def _cluster_members(
@@ -215,7 +257,7 @@ def _cluster_members(
         payload = arrays.as_binaries(*method.shingle_sets(batch["text"]))
         return {"group": batch["group"], "id": batch["doc_id"], "payload": payload}
 
-    wanted = originals.join(broadcast_if_small(clusters.toDF("id", "group")), "id")
+    wanted = originals.join(broadcast_if_small(clusters), "id")
     wanted = wanted.select(F.col("id").alias("doc_id"), "version", "group")
     candidates = attach(texts, wanted, ["doc_id", "version"], "inner")
     return map_texts(candidates, full_sets, "group long, id long, payload binary")

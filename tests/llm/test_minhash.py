@@ -18,7 +18,8 @@ def edited(words, n_edits, seed):
     return " ".join(words)
 
 
-def test_groups_equal_brute_force_when_buckets_and_clusters_exceed_a_block(spark, as_if_huge):
+@pytest.mark.parametrize("crowd_size", [20, 4_096])
+def test_groups_equal_brute_force_when_buckets_exceed_a_block(spark, as_if_huge, crowd_size):
     as_if_huge()
     original, drifting = prose("original", 120), prose("drifting", 300)
     texts = [edited(original, seed % 6, seed) for seed in range(150)]
@@ -26,7 +27,8 @@ def test_groups_equal_brute_force_when_buckets_and_clusters_exceed_a_block(spark
     texts += [f"{text(seed, 25)} {text('shared passage', 80)}" for seed in range(60)]
     random.Random(3).shuffle(texts)
     rows = list(enumerate(texts))
-    groups = near_duplicate_groups(documents(spark, rows), MinHash(block_size=16))
+    method = MinHash(block_size=16, crowd_size=crowd_size)
+    groups = near_duplicate_groups(documents(spark, rows), method)
     assert bag(groups) == bag(brute_force.near_duplicates(rows, 5))
 
 
