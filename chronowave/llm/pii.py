@@ -87,12 +87,11 @@ class Disclosure:
 
     It must disclose at least ``1 / alpha`` of the entity's information, so 1 catches only terms
     that occur nowhere else and higher values catch more. A term co-occurs with an entity if it
-    stands within ``reach`` terms of it. That must be so in ``least_texts`` different texts, since
+    stands anywhere in the same document. That must be so in ``least_texts`` different texts, since
     every rare word would otherwise seem to reveal whatever it happens to stand beside.
     """
 
     alpha: float = 1.1
-    reach: int = 20
     least_texts: int = 3
 
 
@@ -124,20 +123,22 @@ def _sanitised(docs: DataFrame, disclosure: Disclosure) -> DataFrame:
 
 def _revealing_terms(texts: DataFrame, disclosure: Disclosure) -> DataFrame:
     """For each document that has any, the ``terms`` that reveal an entity it mentions."""
-    schema = f"{ROW_KEY_SCHEMA}, version long, entity long, nearby array<long>"
     texts = texts.withColumn("version", F.xxhash64("text"))
-    mentions = checkpoint(map_texts(texts, lambda rows: _mentions(rows, disclosure.reach), schema))
+    schema = f"{ROW_KEY_SCHEMA}, version long, entity long"
+    mentions = checkpoint(map_texts(texts, _mentions, schema))
+    versions = mentions.groupBy("entity", "version").agg(F.count("*").alias("copies"))
 
     def supported(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
-        counts = rows.groupBy(*keys).agg(
-            F.count("*").alias(name), F.count_distinct("version").alias("n_texts")
-        )
+        # With one row per key and distinct text, each task can add up both counts on its own.
+        counts = rows.groupBy(*keys).agg(F.sum("copies").alias(name), F.count("*").alias("n_texts"))
         return checkpoint(counts.where(F.col("n_texts") >= disclosure.least_texts).drop("n_texts"))
 
-    entities = broadcast_if_small(supported(mentions, ["entity"], "n_entity"))
+    entities = broadcast_if_small(supported(versions, ["entity"], "n_entity"))
     mentions = mentions.join(entities, "entity")
-    neighbours = mentions.withColumn("term", F.explode("nearby"))
-    pairs = supported(neighbours, ["entity", "n_entity", "term"], "n_both")
+    versions = checkpoint(versions.join(entities, "entity"))
+    together = _vocabularies(texts, versions).join(versions, "version")
+    together = together.withColumn("term", F.explode("terms"))
+    pairs = supported(together, ["entity", "n_entity", "term"], "n_both")
 
     information = F.ln(texts.count() / F.col("n_entity"))
     disclosed = information + F.ln(F.col("n_both") / F.col("n_term"))
@@ -155,6 +156,20 @@ def _revealing_terms(texts: DataFrame, disclosure: Disclosure) -> DataFrame:
     )
 
 
+def _vocabularies(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All distinct ``terms`` of each wanted ``version`` of a text, once for all its copies."""
+    bitmap = broadcast_bitmap(wanted, "version")
+
+    def find(batch: pa.RecordBatch) -> Columns:
+        batch = batch.filter(may_hold(bitmap, batch["version"].to_numpy()))
+        words = folded_terms(batch["text"])
+        terms = arrays.distinct_by_stretch(words.hashes().view(np.int64), words.bounds)
+        return {"version": batch["version"], "terms": arrays.as_lists(*terms)}
+
+    found = map_texts(texts.select("version", "text"), find, "version long, terms array<long>")
+    return found.dropDuplicates(["version"])
+
+
 def _document_frequencies(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """In how many documents each wanted term occurs. Each task tallies its own documents first."""
     bitmap = broadcast_bitmap(wanted, "term")
@@ -215,29 +230,20 @@ def _entity_spans(texts: pa.Array) -> dict[int, list[_Span]]:
     return found
 
 
-def _mentions(batch: pa.RecordBatch, reach: int) -> Columns:
-    """One row per document and entity, with the distinct terms near any of its mentions."""
-    found = _entity_spans(batch["text"])
-    batch = batch.take(np.array(list(found), np.int64))
-    words = folded_terms(batch["text"])
-    all_terms, (all_starts, all_ends) = words.hashes().view(np.int64), words.character_spans()
-    nearby: dict[tuple[int, str], set[int]] = {}
-    for row, (text, spans) in enumerate(zip(batch["text"].to_pylist(), found.values())):
-        own = slice(words.bounds[row], words.bounds[row + 1])
-        free = _outside(all_starts[own], all_ends[own], spans)
-        terms, starts = all_terms[own][free], all_starts[own][free]
-        for span in spans:
-            at = np.searchsorted(starts, span.start)
-            around = terms[max(at - reach, 0) : at + reach].tolist()
-            nearby.setdefault((row, _identity(text, span)), set()).update(around)
-
-    rows = np.array([row for row, _ in nearby], np.int64)
-    names = pa.array([name for _, name in nearby], pa.string())
+def _mentions(batch: pa.RecordBatch) -> Columns:
+    """One row per document and entity."""
+    rows, names = [], []
+    for row, spans in _entity_spans(batch["text"]).items():
+        text = batch["text"][row].as_py()
+        own = {_identity(text, span) for span in spans}
+        rows += [row] * len(own)
+        names += own
+
+    rows = np.array(rows, np.int64)
     return {
         **keys_of(batch, rows),
         "version": batch["version"].take(rows),
-        "entity": hash_strings(names).view(np.int64),
-        "nearby": [list(terms) for terms in nearby.values()],
+        "entity": hash_strings(pa.array(names, pa.string())).view(np.int64),
     }
 
 

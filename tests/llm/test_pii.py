@@ -47,6 +47,25 @@ def test_alpha_of_one_spares_a_term_that_also_occurs_elsewhere(letters):
     assert row.text.startswith("Ask the florist [NAME] Quorn at [EMAIL] ")
 
 
+@pytest.mark.parametrize("n_near", [0, 3])
+def test_a_name_is_masked_however_far_it_stands_from_the_entity(spark, n_near):
+    bodies = [text(f"letter {n}", 2 if n < n_near else 300) for n in range(10)]
+    texts = [f"Dear Ysolde, {body} write to yq@example.org" for body in bodies]
+    texts += [f"Dear reader, write to {text(n, 30)}" for n in range(200)]
+    rows = find_personal_data(numbered(spark, texts)).orderBy("doc_id").collect()
+    assert all(row.text.startswith("Dear [NAME], ") for row in rows[:10])
+    assert all(row.text.endswith(" write to [EMAIL]") for row in rows[:10])
+    assert not any(row.spans for row in rows[10:])
+
+
+def test_copies_and_terms_within_an_entity_count_as_co_occurring(spark):
+    texts = [f"Ysolde has ysolde@example.org {text(n, 5)}" for n in range(3)]
+    texts += ["ask ysolde@example.org"] * 7 + [f"has {text(n, 30)}" for n in range(200)]
+    rows = find_personal_data(numbered(spark, texts)).orderBy("doc_id").collect()
+    assert all(row.text.startswith("[NAME] has [EMAIL] ") for row in rows[:3])
+    assert {row.text for row in rows[3:10]} == {"ask [EMAIL]"}
+
+
 @pytest.mark.parametrize("present", [True, False])
 def test_odd_rows_long_runs_and_an_empty_table(spark, present):
     clean = [*ODD_ROWS, (8, "a" * 200_000 + "@"), (8, "7" * 200_000 + ".1.2.3"), (8, "+1" * 50_000)]
