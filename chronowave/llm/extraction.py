@@ -8,26 +8,32 @@ The unique runs that remain show where the article is.
 Repeats cannot decide alone, since an advert may appear once and an article may be copied. So what a
 page itself shows to be furniture goes as well (see :mod:`chronowave.llm.furniture`), and repeated
 text inside the article stays unless it belongs to the template.
+
+A host too large for one suffix array is dealt into shards, which add up their counts of each window
+of tokens. Every page is thus judged against its whole host, however that is divided.
 """
 
 from collections import defaultdict
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import accumulate, compress, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronowave.functions.hashing import random_bucket
 from chronowave.llm.common import arrays
 from chronowave.llm.common.documents import whole_text
 from chronowave.llm.common.suffixes import SuffixArray
-from chronowave.llm.common.tasks import Columns, map_groups
-from chronowave.llm.common.words import split_on_blanks
+from chronowave.llm.common.tasks import Columns, map_groups, map_texts
+from chronowave.llm.common.words import hash_strings, split_on_blanks
 from chronowave.llm.furniture import Starts, outside_furniture
 from chronowave.llm.markup import Element, Page, parse_page
 from chronowave.operators.distribution import attach
+from chronowave.sources.workspace import checkpoint
 
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
 _LEAST_PAGE_BYTES = 4_096
@@ -35,6 +41,8 @@ _COVERED_SHARE = 0.8
 _CONTAINER_TAGS = frozenset(["", *"article body center div form html main section td".split()])
 # Blocks such as a summary and a date may stand between a headline and its article.
 _MOST_LEAD_BLOCKS = 3
+_SHARD = ["host", "shard"]
+_COUNTS_SCHEMA = "host long, shard long, bucket long, windows array<long>, holders array<long>"
 
 
 @dataclass(frozen=True)
@@ -42,9 +50,9 @@ class Boilerplate:
     """What counts as a host's template.
 
     A repeat has at least ``least_tokens`` tags and words. It belongs to the template if it stands
-    in ``least_pages`` distinct pages and ``least_share`` of those compared. A host with more than
+    in ``least_pages`` distinct pages and ``least_share`` of the host's. A host with more than
     ``shard_bytes`` of HTML is dealt at random into shards of that size, each with its own suffix
-    array. Every page is in one, and a template has the same share in each.
+    array. That bounds the work of a task and does not affect the result.
     """
 
     least_tokens: int = 6
@@ -53,6 +61,14 @@ class Boilerplate:
     shard_bytes: int = 2 * 2**20
 
 
+class _HostCounts(NamedTuple):
+    """The windows that a shard has in common with others, and their host's counts."""
+
+    windows: np.ndarray
+    holders: np.ndarray
+    n_distinct: int
+
+
 def extract_main_text(pages: DataFrame, boilerplate: Boilerplate = Boilerplate()) -> DataFrame:
     """From ``page_id``, ``url`` and ``html``, each row's ``page_id``, ``url`` and main ``text``.
 
@@ -76,38 +92,172 @@ def extract_main_text(pages: DataFrame, boilerplate: Boilerplate = Boilerplate()
         texts = _main_texts([parse_page(html) for html in rows["html"].to_pylist()], boilerplate)
         return {"page_id": rows["page_id"], "url": rows["url"], "text": texts}
 
-    return map_groups(dealt, ["host", "shard"], extract, "page_id long, url string, text string")
+    schema = "page_id long, url string, text string"
+    undivided = map_groups(dealt.where("shards IS NULL"), ["host"], extract, schema)
+    return undivided.unionByName(_sharded_texts(dealt.where("shards > 1"), boilerplate))
+
+
+def _sharded_texts(dealt: DataFrame, boilerplate: Boilerplate) -> DataFrame:
+    """For hosts of several shards, the texts that :func:`_main_texts` gives for the whole host."""
+    held = map_texts(
+        dealt.select(*_SHARD, F.col("html").alias("text")),
+        _stream_hashes,
+        "host long, shard long, stream long",
+    )
+    held = checkpoint(held.distinct())
+    # Of pages with equal tokens, only the first shard that holds one counts it.
+    firsts = held.groupBy("host", "stream").agg(F.min("shard").alias("first_shard"))
+    copies = held.join(firsts, ["host", "stream"]).where("shard > first_shard")
+    dealt = attach(dealt, firsts.groupBy("host").agg(F.count("*").alias("n_distinct")), ["host"])
+
+    def count(rows: pa.Table, copied: pa.Table) -> pa.Table:
+        return _shard_counts(rows, copied["stream"].to_numpy(), boilerplate.least_tokens)
+
+    def extract(rows: pa.Table, counts: pa.Table) -> pa.Table:
+        return _shard_texts(rows, counts, boilerplate)
+
+    shards = dealt.groupBy(*_SHARD)
+    counts = shards.cogroup(copies.groupBy(*_SHARD)).applyInArrow(count, _COUNTS_SCHEMA)
+    totals = map_groups(counts, ["host", "bucket"], _bucket_totals, _COUNTS_SCHEMA)
+    schema = (
+        "host long, page_id long, url string, text string, with_template string, "
+        "words long, template_words long"
+    )
+    texts = checkpoint(shards.cogroup(totals.groupBy(*_SHARD)).applyInArrow(extract, schema))
+    one_article = _is_one_article(F.sum("template_words"), F.sum("words"))
+    hosts = texts.groupBy("host").agg(one_article.alias("one_article"))
+    text = F.coalesce(F.when(F.col("one_article"), F.col("with_template")), "text")
+    return attach(texts, hosts, ["host"]).select("page_id", "url", text.alias("text"))
+
+
+def _stream_hashes(rows: pa.RecordBatch) -> Columns:
+    hashes = hash_strings(_streams([parse_page(html) for html in rows["text"].to_pylist()]))
+    return {"host": rows["host"], "shard": rows["shard"], "stream": hashes.view(np.int64)}
+
+
+def _shard_counts(rows: pa.Table, copied: np.ndarray, width: int) -> pa.Table:
+    """Each window of a shard and how many distinct pages hold it, apart from ``copied`` streams.
+
+    The windows are packed by their hash into as many buckets as the host has shards.
+    """
+    streams = _streams([parse_page(html) for html in rows["html"].to_pylist()]).unique()
+    split = split_on_blanks(streams)
+    _, windows, bounds = _windows(split.hashes(), split.bounds, width)
+    windows, bounds = arrays.distinct_by_stretch(windows, bounds)
+    counted = ~np.isin(hash_strings(streams).view(np.int64), copied)
+    windows, which = np.unique(windows, return_inverse=True)
+    holders = np.bincount(which[counted[arrays.owners_of(bounds)]], minlength=len(windows))
+    host, shard, n_shards = (rows[name][0].as_py() for name in (*_SHARD, "shards"))
+    return pa.table(_packed(windows, holders, "bucket", windows % n_shards, host=host, shard=shard))
+
+
+def _bucket_totals(rows: pa.RecordBatch) -> Columns:
+    """Add up a bucket's counts, and tell each shard those that it cannot know by itself."""
+    windows, holders = _unpacked(rows)
+    shards = np.repeat(rows["shard"].to_numpy(), pc.list_value_length(rows["windows"]).to_numpy())
+    _, which, n_shards = np.unique(windows, return_inverse=True, return_counts=True)
+    totals = np.bincount(which, holders).astype(np.int64)[which]
+    told = (n_shards[which] > 1) & (totals > 1)
+    host, bucket = rows["host"][0].as_py(), rows["bucket"][0].as_py()
+    return _packed(windows[told], totals[told], "shard", shards[told], host=host, bucket=bucket)
+
+
+def _packed(
+    windows: np.ndarray, holders: np.ndarray, key: str, values: np.ndarray, **constants: int
+) -> Columns:
+    """One row of ``windows`` and ``holders`` for each of the ``values`` of the column ``key``."""
+    order = np.argsort(values, kind="stable")
+    values, sizes = np.unique(values, return_counts=True)
+    return {
+        **{name: np.full(len(values), value, np.int64) for name, value in constants.items()},
+        key: values,
+        "windows": arrays.as_lists(windows[order], arrays.bounds_of(sizes)),
+        "holders": arrays.as_lists(holders[order], arrays.bounds_of(sizes)),
+    }
+
+
+def _unpacked(counts: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    return tuple(pc.list_flatten(counts[name]).to_numpy() for name in ("windows", "holders"))
+
+
+def _shard_texts(rows: pa.Table, counts: pa.Table, boilerplate: Boilerplate) -> pa.Table:
+    """Each page's text without the template and, if that differs, with it."""
+    host = _HostCounts(*_unpacked(counts), rows["n_distinct"][0].as_py())
+    pages = [parse_page(html) for html in rows["html"].to_pylist()]
+    words, kept, in_template = _article_blocks(pages, boilerplate, host)
+    template_words = arrays.stretch_sums(words * (kept & in_template), _block_bounds(pages))
+    return pa.table(
+        {
+            **{name: rows[name] for name in ("host", "page_id", "url")},
+            "text": pa.array(_joined(pages, kept & ~in_template), pa.string()),
+            "with_template": pa.array(_joined(pages, kept), pa.string(), template_words == 0),
+            "words": arrays.stretch_sums(words * kept, _block_bounds(pages)),
+            "template_words": template_words,
+        }
+    )
 
 
 def _main_texts(pages: list[Page], boilerplate: Boilerplate) -> list[str]:
-    words, unique, in_template = _repeats(pages, boilerplate)
-    bounds = list(pairwise(accumulate((len(page.texts) for page in pages), initial=0)))
+    words, kept, in_template = _article_blocks(pages, boilerplate)
+    if not _is_one_article(words[kept & in_template].sum(), words[kept].sum()):
+        kept &= ~in_template
+    return _joined(pages, kept)
+
+
+def _is_one_article(template_words: int | Column, words: int | Column) -> bool | Column:
+    """If nearly all article text looks like template, the host holds copies of one article."""
+    return template_words >= _COVERED_SHARE * words
+
+
+def _article_blocks(
+    pages: list[Page], boilerplate: Boilerplate, host: _HostCounts | None = None
+) -> tuple[np.ndarray, ...]:
+    """For each block of the pages: its words, and whether it is in the article and the template."""
+    words, unique, in_template = _repeats(pages, boilerplate, host)
     kept = np.zeros(len(words), bool)
-    for page, (first, last) in zip(pages, bounds, strict=True):
+    for page, (first, last) in zip(pages, pairwise(_block_bounds(pages)), strict=True):
         if page.texts:
             kept[first:last] = _in_article(page, unique[first:last].tolist())
-    # If nearly all article text looks like template, the host holds copies of one article.
-    if words[kept & in_template].sum() < _COVERED_SHARE * words[kept].sum():
-        kept &= ~in_template
+    return words, kept, in_template
+
+
+def _block_bounds(pages: list[Page]) -> np.ndarray:
+    return arrays.bounds_of([len(page.texts) for page in pages])
+
+
+def _joined(pages: list[Page], kept: np.ndarray) -> list[str]:
     return [
-        "\n".join(text for text, keep in zip(page.texts, kept[first:last], strict=True) if keep)
-        for page, (first, last) in zip(pages, bounds, strict=True)
+        "\n".join(compress(page.texts, kept[first:last]))
+        for page, (first, last) in zip(pages, pairwise(_block_bounds(pages)), strict=True)
     ]
 
 
-def _repeats(pages: list[Page], boilerplate: Boilerplate) -> tuple[np.ndarray, ...]:
+def _streams(pages: list[Page]) -> pa.Array:
+    """The tags and words of each page, followed by a token that marks its end."""
+    streams = (
+        " ".join(f"<{' <'.join(tags)} {text}" for tags, text in zip(page.tags_before, page.texts))
+        for page in pages
+    )
+    return pa.array([f"{stream} <" for stream in streams])
+
+
+def _windows(tokens: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """The starts and hashes of the windows before each stream's end mark, and their bounds."""
+    starts, bounds = arrays.window_starts(bounds, width + 1)
+    return starts, arrays.sliding(tokens, width)[starts].view(np.int64), bounds
+
+
+def _repeats(
+    pages: list[Page], boilerplate: Boilerplate, host: _HostCounts | None
+) -> tuple[np.ndarray, ...]:
     """For each block of the pages: its words, its unique words, and whether it is template.
 
     A word that n pages share counts as 1/n of a unique one.
     """
-    streams = [
-        " ".join(f"<{' <'.join(tags)} {text}" for tags, text in zip(page.tags_before, page.texts))
-        for page in pages
-    ]
-    sharing, starts, n_distinct = _pages_sharing(streams, boilerplate.least_tokens)
+    sharing, starts, n_distinct = _pages_sharing(_streams(pages), boilerplate.least_tokens, host)
     words = np.array([text.count(" ") + 1 for page in pages for text in page.texts], np.int64)
     tags = np.array([len(tags) or 1 for page in pages for tags in page.tags_before], np.int64)
-    blocks = arrays.bounds_of([len(page.texts) for page in pages])
+    blocks = _block_bounds(pages)
     ends = arrays.bounds_of(words + tags)
     ends = ends[1:] + np.repeat(starts - ends[blocks[:-1]], np.diff(blocks))
     sharing, bounds = sharing[arrays.ranges(ends - words, words)], arrays.bounds_of(words)
@@ -117,17 +267,25 @@ def _repeats(pages: list[Page], boilerplate: Boilerplate) -> tuple[np.ndarray, .
     return words, arrays.stretch_sums(1 / sharing, bounds), covered >= _COVERED_SHARE * words
 
 
-def _pages_sharing(streams: list[str], width: int) -> tuple[np.ndarray, np.ndarray, int]:
+def _pages_sharing(
+    streams: pa.Array, width: int, host: _HostCounts | None
+) -> tuple[np.ndarray, np.ndarray, int]:
     """For each token of the distinct streams, the most pages that share a substring over it.
 
-    Also gives where each stream's tokens start, and the number of distinct streams.
+    Also gives where each stream's tokens start, and the number of distinct streams. If the streams
+    are one shard of a ``host``, all counts are those of the host.
     """
-    distinct = pa.array([f"{stream} <" for stream in streams]).dictionary_encode()
+    distinct = streams.dictionary_encode()
     split = split_on_blanks(distinct.dictionary)
     tokens, count = split.hashes(), len(distinct.dictionary)
     tokens[split.bounds[1:] - 1] = np.arange(count)  # No repeat runs past the end of a page.
     interval = SuffixArray(tokens, width).interval
     holders = np.bincount(arrays.distinct_by_stretch(interval, split.bounds)[0])[interval]
+    if host is not None:
+        starts, windows, _ = _windows(tokens, split.bounds, width)
+        found = pc.index_in(windows, pa.array(host.windows)).fill_null(-1).to_numpy()
+        holders[starts[found >= 0]] = host.holders[found[found >= 0]]
+        count = host.n_distinct
     sharing = arrays.sliding(np.pad(holders, (width - 1, 0)), width, np.maximum)
     return sharing, split.bounds[distinct.indices.to_numpy()], count
 

@@ -56,6 +56,30 @@ def test_articles_are_found_in_every_layout_when_hosts_are_sharded(spark):
     assert bag(found) == bag((n, url, "\n".join(article(n))) for n, url, _ in rows)
 
 
+@pytest.mark.parametrize("shard_bytes, huge", [(1_024, False), (4 * 4_096, True)])
+def test_a_sharded_host_gives_the_texts_of_the_whole_host(spark, as_if_huge, shard_bytes, huge):
+    if huge:
+        as_if_huge()
+    footer = f"<p>{text('rare footer', 12)}"
+    plain = ["<h1>{}</h1><p>{}<p>{}".format(*article(3 * n + 1)) for n in range(20)]
+    hosts = {
+        "rare-footer": [html + footer * (n < 2) for n, html in enumerate(plain)],
+        "notice": [page("semantic", n) for n in range(8)],
+        "equal-tokens": [f"<!-- {n} -->{plain[0]}{footer}" for n in range(12)] + plain[1:3],
+        "one-article": [page("named", n, story=1) for n in range(8)],
+        "mostly-one": [page("named", n, story=max(n, 15)) for n in range(20)],
+        "odd": [None, "", "<p>", "short", "short", "a b c d e f g"],
+    }
+    rows, expected = [], []
+    for host, htmls in hosts.items():
+        texts = _main_texts([parse_page(html or "") for html in htmls], Boilerplate())
+        rows += [(n, f"https://{host}.example", html) for n, html in enumerate(htmls)]
+        expected += [(n, f"https://{host}.example", main) for n, main in enumerate(texts)]
+    found = extract_main_text(pages(spark, rows), Boilerplate(shard_bytes=shard_bytes))
+    assert bag(found) == bag(expected)
+    assert expected[0][2] == "\n".join(article(1))
+
+
 def test_unmarked_boilerplate_is_known_only_from_other_pages():
     parsed = [parse_page(page("flat", number)) for number in (1, 2)]
     assert NOTICE in _main_texts(parsed[:1], Boilerplate())[0]
