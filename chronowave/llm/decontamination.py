@@ -38,8 +38,8 @@ class Overlap:
     """When a document holds a benchmark item.
 
     Matching windows of ``window`` tokens must cover ``least_tokens`` of the item, or
-    ``least_share`` of it. A shorter item must match whole. A window with fewer than
-    ``least_wording`` tokens outside slots says too little to match. ``consistency`` is the share of
+    ``least_share`` of it. A shorter item must match whole. An alignment with fewer than
+    ``least_wording`` tokens outside slots says too little to count. ``consistency`` is the share of
     an alignment's distinct slot fillings that must be one to one.
     """
 
@@ -98,15 +98,18 @@ def _held_items(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> Data
         (F.col("at") - F.col("item_at")).alias("offset"),
         F.posexplode(F.arrays_zip("item_slots", "slots")).alias("step", "filling"),
     )
+    position = F.col("item_at") + F.col("step")
     alignments = tokens.groupBy(*reading, "offset").agg(
-        F.collect_set(F.col("item_at") + F.col("step")).alias("covered"),
+        F.collect_set(position).alias("covered"),
+        F.collect_set(F.when(F.col("filling.slots") == 0, position)).alias("wording"),
         F.collect_set(F.when(F.col("filling.slots") != 0, F.col("filling"))).alias("fillings"),
     )
     sides = (F.size(F.array_distinct(f"fillings.{side}")) for side in ("item_slots", "slots"))
     covered = F.size(F.array_distinct(F.flatten(F.collect_set(F.sort_array("covered")))))
     best = F.max(F.struct("coverage", (~F.col("as_template")).alias("literal")))
     return (
-        alignments.where(F.least(*sides) >= overlap.consistency * F.size("fillings"))
+        alignments.where(F.size("wording") >= overlap.least_wording)
+        .where(F.least(*sides) >= overlap.consistency * F.size("fillings"))
         .groupBy(*reading)
         .agg(covered.alias("tokens"), (covered / F.col("item_size")).alias("coverage"))
         .where(
@@ -134,8 +137,10 @@ def _windows(
         tokens = starts[:, None] + np.arange(width)
         is_wording = reading.kinds[tokens] == WORDING
         kept = starts + width <= reading.bounds[row + 1]
-        kept &= is_wording.sum(1) >= overlap.least_wording
         if not wanted:
+            # No alignment has more wording than its whole item.
+            wording = arrays.stretch_sums(reading.kinds == WORDING, reading.bounds)
+            kept &= wording[row] >= overlap.least_wording
             kept &= np.minimum(sizes[row], overlap.window) == width
         starts, row = starts[kept], row[kept]
         slots = np.where(is_wording, 0, reading.values[tokens])[kept].view(np.int64)

@@ -74,3 +74,21 @@ def test_a_question_is_found_when_its_pronouns_change_with_its_name(spark):
     items = numbered(spark, [item]).withColumnRenamed("doc_id", "item_id")
     found = find_contamination(numbered(spark, [copy]), items).first()
     assert (found.item_ids, found.coverage, found.reparameterised) == ([0], 1, True)
+
+
+def test_a_question_dense_in_slots_is_found_by_the_wording_of_the_whole_match(spark):
+    # Questions that are made up for the test.
+    race = "{} drives {} in {} hours and {} drives {} in {} hours. Who is faster?"
+    laps = "Tom 1 mile 9 min, Ann 2 miles 17 min, Li 3 miles 25 min. Who ran the fastest?"
+    results = "Bo 4 km 20 sec, Cy 5 m 30 sec, Di 6 m 40 sec."
+    asked = race.format("Tom", "60 miles", 2, "Ann", "90 miles", 3)
+    items = benchmark(spark, [(1, asked), (2, laps)])
+    cases = {
+        race.format("Bob", "80 km", 4, "Eve", "50 km", 5): ([1], 1, True),
+        race.format("Bob", "4 km", 4, "Bob", "4 km", 4): ([], 0, False),
+        f"{results} Who ran the fastest?": ([2], 1, True),
+        results: ([], 0, False),
+    }
+    rows = find_contamination(numbered(spark, cases), items).orderBy("doc_id").collect()
+    found = [(row.item_ids, row.coverage, row.reparameterised) for row in rows]
+    assert dict(zip(cases, found, strict=True)) == cases
