@@ -1,6 +1,6 @@
 """A fitted classifier as a Parquet table of ``part``, ``key`` and ``value``.
 
-The size of a classifier is bounded by that of its training sample, so it fits in memory.
+A classifier has a number for each word or feature that it weighs, and is held in memory.
 """
 
 from collections.abc import Mapping, Sequence

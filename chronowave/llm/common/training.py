@@ -1,4 +1,4 @@
-"""What the text classifiers share: a bounded training sample, and turning margins into scores."""
+"""What the text classifiers share: their training texts, and turning margins into scores."""
 
 from collections import Counter
 from dataclasses import dataclass
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronowave.llm.common.documents import ids_and_texts
+from chronowave.operators.distribution import attach
 from chronowave.sources.workspace import checkpoint
 
 # Every text is charged this much besides its length, which also bounds the number of texts.
@@ -23,6 +24,13 @@ class Sample:
     sizes: tuple[int, int]
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``label`` and ``text`` of every document that ``labels`` gives a label of 0 or 1."""
+    labels = labels.select(F.col("doc_id").cast("long"), F.col("label").cast("int"))
+    known = labels.where(F.col("label").isin(0, 1))
+    return attach(ids_and_texts(docs), known, ["doc_id"], "inner").select("label", "text")
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, bytes_per_class: int) -> Sample:
     """Draw at most ``bytes_per_class`` of whole, distinct texts for each label.
 

@@ -4,10 +4,10 @@ One interpolated bigram model describes toxic text and one ordinary text. A text
 difference of its two log-likelihoods per word, and a logistic curve turns that into a score.
 
 Toxic text is mostly ordinary words, so two models counted apart would differ mainly by chance.
-Here an expression keeps its own count in each class only if it tells the classes apart. For all
-others, which includes everything rare, both models use the same pooled counts, and both back off
-to one shared distribution. A bigram counts once per distinct word before it, as in the lower
-orders of any Kneser-Ney model, so copied and repeated text adds nothing.
+Here an expression keeps its own count in each class only if it tells the classes apart. Any other
+bigram passes its weight on to the words; for any other word both models use the same pooled count,
+and both back off to one shared distribution. A bigram counts once per distinct word before it, as
+in the lower orders of any Kneser-Ney model, so copied and repeated text adds nothing.
 """
 
 from dataclasses import dataclass
@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 
 from chronowave.llm.common import arrays
 from chronowave.llm.common.documents import whole_text
+from chronowave.llm.common.ngrams import bigram_counts, word_tokens
 from chronowave.llm.common.parameters import Part, load_parts, numbered, save_parts
-from chronowave.llm.common.tasks import Columns, map_texts, score_texts
-from chronowave.llm.common.training import labelled_sample, logistic
-from chronowave.llm.common.words import folded_terms
-from chronowave.operators.distribution import broadcast_if_small
-from chronowave.sources.workspace import checkpoint
+from chronowave.llm.common.tasks import score_texts
+from chronowave.llm.common.training import labelled_texts, logistic
+from chronowave.operators.distribution import attach, broadcast_if_small
+from chronowave.sources.workspace import cached, checkpoint
 
 _CLASSES = ("ordinary", "toxic")
 _TABLES = ("bigrams", "backoffs", "unigrams")
@@ -34,8 +34,7 @@ _TELLING_RATIO = 2
 _TELLING_G = 9.0
 _NEWTON_STEPS = 50
 _RIDGE = 0.01
-# Stands before the first word of each text and after its last.
-_BOUNDARY = 0
+_CURVE_DECIMALS = 4
 
 # Sorted unsigned keys, their values, and for each leading group of bits its first key's place.
 _Table = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -72,7 +71,7 @@ class ToxicityModel:
 
         def per_word(texts: pa.Array) -> np.ndarray:
             bigrams, backoffs, unigrams = tables.value
-            tokens, bounds = _tokens(texts)
+            tokens, bounds = word_tokens(texts)
             before = np.roll(tokens, 1)
             ratios = _look_up(bigrams, before << 32 | tokens, np.nan)
             unseen = np.flatnonzero(np.isnan(ratios))
@@ -97,62 +96,54 @@ class ToxicityModel:
         return ToxicityModel(*tables, *constants.tolist())
 
 
-def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, bytes_per_class: int = 8 * 2**20
-) -> ToxicityModel:
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, and ``label`` 1 for toxic or 0 for ordinary).
 
-    The fit sees a sample of at most ``bytes_per_class`` of whole texts per label, which also bounds
-    the model. Without toxic examples no text is toxic, and with toxic ones only every text is.
+    The counts and the curve cover every labelled text. Without toxic examples no text is toxic, and
+    with toxic ones only every text is.
     """
-    sample = labelled_sample(docs, labels, bytes_per_class)
+    labelled = labelled_texts(docs, labels)
+    present = labelled.agg(F.collect_set("label")).first()[0]
     empty = _table(np.empty(0, np.int64), np.empty(0))
-    if min(sample.sizes) == 0:
-        return ToxicityModel(empty, empty, empty, 0.0, intercept=1.0 if sample.sizes[1] else -1.0)
-    bigrams, *lower_order = _kneser_ney(checkpoint(_bigram_counts(sample.rows)))
-    # The models know every bigram of the sample, unlike those of new texts. To be fair to new
-    # texts, the curve is fitted to the evidence that the sample has without them.
-    evidence = ToxicityModel(empty, *lower_order).evidence(sample.rows).alias("evidence")
-    seen = sample.rows.select(evidence, "label").toArrow().sort_by("evidence")
-    curve = _logistic_curve(np.nan_to_num(seen["evidence"].to_numpy()), seen["label"].to_numpy())
-    return ToxicityModel(bigrams, *lower_order, *curve)
-
-
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 31-bit hash for each word, with a boundary after each text, and the texts' bounds."""
-    words = folded_terms(texts)
-    tokens = np.insert(words.hashes() >> 33, words.bounds[1:], _BOUNDARY)
-    return tokens, words.bounds + np.arange(len(words.bounds))
-
-
-def _bigram_counts(sample: DataFrame) -> DataFrame:
-    """For each ``context`` and ``word``, after how many distinct words each class has the pair."""
-
-    def trigrams(batch: pa.RecordBatch) -> Columns:
-        tokens, bounds = _tokens(batch["text"])
-        return {
-            "label": np.repeat(batch["label"].to_numpy(), np.diff(bounds)),
-            "before": np.where(np.roll(tokens, 1) == _BOUNDARY, _BOUNDARY, np.roll(tokens, 2)),
-            "context": np.roll(tokens, 1),
-            "word": tokens,
-        }
-
-    seen = map_texts(sample, trigrams, "label int, before int, context int, word int").distinct()
-    per_class = (F.count_if(F.col("label") == n).alias(name) for n, name in enumerate(_CLASSES))
-    return seen.groupBy("context", "word").agg(*per_class)
-
-
-def _kneser_ney(bigrams: DataFrame) -> tuple[_Table, _Table, _Table, float]:
-    """Estimate both models from the bigram counts, and return their log ratios."""
+    if len(present) < len(_CLASSES):
+        return ToxicityModel(empty, empty, empty, 0.0, intercept=1.0 if 1 in present else -1.0)
+    with cached(bigram_counts(labelled).toDF("context", "word", *_CLASSES)) as counts:
+        *tables, unknown = _kneser_ney(counts, pooled_bigrams=False)
+    # Bigrams were chosen for how well they fit these very texts. To be fair to new texts, the curve
+    # is fitted to the evidence of the words alone.
+    evidence = ToxicityModel(empty, empty, tables[-1], unknown).evidence(labelled)
+    rounded = F.round(F.nanvl(evidence, F.lit(0.0)), _CURVE_DECIMALS).alias("evidence")
+    seen = labelled.select(rounded, "label", F.xxhash64("text")).distinct()
+    counted = seen.groupBy("evidence", "label").count().collect()
+    return ToxicityModel(*tables, unknown, *_logistic_curve(*np.array(sorted(counted)).T))
+
+
+def _kneser_ney(
+    bigrams: DataFrame, pooled_bigrams: bool = True
+) -> tuple[_Table, _Table, _Table, float]:
+    """Estimate both models from the bigram counts, and return their log ratios.
+
+    Without ``pooled_bigrams``, a bigram that does not tell the classes apart frees its whole count
+    for the lower order. Backing off then gives its probability exactly, so it needs no entry.
+    """
     words, unknown = _unigram_model(bigrams)
     telling_words = broadcast_if_small(words.where("telling").select("word", "telling"))
     shares = _shares(bigrams)
-    telling = F.col("telling").isNotNull() | _tells_apart(shares)
+    bigrams = bigrams.withColumn("telling_pair", _tells_apart(shares))
+    telling = F.col("telling").isNotNull() | F.col("telling_pair")
     masses = _masses(bigrams.join(telling_words, "word", "left"), telling, shares)
+    has_entry = F.lit(pooled_bigrams) | F.col("telling_pair")
+    for name in _CLASSES:
+        kept, freed = F.col(f"{name}_kept"), F.col(f"{name}_freed")
+        moved = F.when(has_entry, 0).otherwise(kept)
+        masses = masses.withColumns({f"{name}_kept": kept - moved, f"{name}_freed": freed + moved})
+    entries = checkpoint(masses.where(has_entry))
 
-    contexts = masses.groupBy("context").agg(*_mass_totals())
+    # After any other context both models back off entirely, which makes their ratio 1.
+    contexts = attach(masses, entries.select("context").distinct(), ["context"], "inner")
+    contexts = contexts.groupBy("context").agg(*_mass_totals())
     contexts = checkpoint(contexts.withColumns({f"{c}_backoff": _backoff(c) for c in _CLASSES}))
-    joined = masses.join(contexts, "context").join(words.drop("telling"), "word")
+    joined = entries.join(contexts, "context").join(words.drop("telling"), "word")
     for name in _CLASSES:
         own = F.zeroifnull(F.try_divide(f"{name}_kept", f"{name}_total"))
         lower = F.col(f"{name}_backoff") * F.col(f"{name}_unigram")
@@ -267,17 +258,25 @@ def _look_up(table: _Table, wanted: np.ndarray, default: float) -> np.ndarray:
     return np.where(keys[places] == wanted, values[places], np.float64(default))
 
 
-def _logistic_curve(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+def _logistic_curve(
+    evidence: np.ndarray, labels: np.ndarray, texts: np.ndarray
+) -> tuple[float, float]:
     """The slope and intercept of a lightly penalised logistic regression, by Newton's method.
 
-    Very short texts have extreme evidence, so it is measured in and limited to the distance between
-    the medians of the classes.
+    ``texts`` counts the texts with each ascending ``evidence`` and label. Very short texts have
+    extreme evidence, so it is measured in and limited to the distance between the class medians.
     """
-    spread = abs(np.median(evidence[labels == 1]) - np.median(evidence[labels == 0])) or 1.0
+
+    def median(label: int) -> float:
+        so_far = np.cumsum(texts * (labels == label))
+        middle = [np.searchsorted(so_far, so_far[-1] / 2, side) for side in ("left", "right")]
+        return evidence[middle].mean()
+
+    spread = abs(median(1) - median(0)) or 1.0
     inputs = np.column_stack((np.clip(evidence / spread, -1, 1), np.ones(len(evidence))))
     curve = np.zeros(2)
     for _ in range(_NEWTON_STEPS):
         scores = logistic(inputs @ curve)
-        hessian = inputs.T * (scores * (1 - scores)) @ inputs + _RIDGE * np.eye(2)
-        curve -= np.linalg.solve(hessian, inputs.T @ (scores - labels) + _RIDGE * curve)
+        hessian = inputs.T * (texts * scores * (1 - scores)) @ inputs + _RIDGE * np.eye(2)
+        curve -= np.linalg.solve(hessian, inputs.T @ (texts * (scores - labels)) + _RIDGE * curve)
     return float(curve[0] / spread), float(curve[1])

@@ -1,11 +1,15 @@
 """The quality and toxicity classifiers, by held-out accuracy and by their defining properties."""
 
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from chronowave.llm import quality, toxicity
+from chronowave.llm.common import ngrams
 from chronowave.sources.tables import small_table
 from tests.llm.corpora import ODD_ROWS, bag, documents, numbered, prose, with_clashing_columns
 
@@ -108,6 +112,39 @@ def test_dual_coordinate_descent_finds_the_widest_margin():
     assert [*weights, bias] == pytest.approx([1, -1, 0], abs=0.05)
 
 
+def test_toxicity_is_learned_from_every_labelled_text(spark):
+    # Over 10 MB of ordinary texts, each with one word of its own.
+    text = F.concat(F.format_string("own%d ", "id"), F.repeat(F.lit("filler" * 20 + " "), 1_000))
+    docs = spark.range(100).select(F.col("id").alias("doc_id"), text.alias("text"))
+    labels = labels_of(spark, [(n, int(n < 5)) for n in range(100)])
+    model = toxicity.fit_toxicity_model(docs, labels)
+    own, _ = ngrams.word_tokens(pa.array([f"own{n}" for n in range(100)]))
+    assert not np.isnan(toxicity._look_up(model.unigrams, own, np.nan)).any()
+
+
+def test_bigram_counts_are_exact_across_tasks_and_buckets(spark, monkeypatch):
+    monkeypatch.setattr(ngrams, "_TEXT_BYTES_PER_BUCKET", 200)
+    draw = random.Random(1)
+    rows = [(n % 2, " ".join(draw.choices("abcdefg", k=n % 25))) for n in range(60)]
+    trigrams = set()
+    for label, text in rows:
+        tokens = [0, 0, *ngrams.word_tokens(pa.array([text]))[0].tolist()]
+        trigrams |= {(*each, label) for each in zip(tokens, tokens[1:], tokens[2:])}
+    counts = Counter(each[1:] for each in trigrams)
+    expected = {(a, b, counts[a, b, 0], counts[a, b, 1]) for a, b, _ in counts}
+    labelled = small_table(spark, rows, "label int, text string").repartition(3)
+    assert bag(ngrams.bigram_counts(labelled)) == bag(expected)
+
+
+def test_a_bigram_that_tells_nothing_passes_its_count_to_the_words(spark):
+    counts = [(10, 1, 40, 0), (10, 2, 3, 3), (11, 1, 0, 40), (12, 2, 1, 1)]
+    table = small_table(spark, counts, "context int, word int, ordinary long, toxic long")
+    bigrams, backoffs, _, _ = toxicity._kneser_ney(table, pooled_bigrams=False)
+    by_context = toxicity._look_up(backoffs, np.array([10, 11, 12]), 0.0)
+    assert by_context == pytest.approx(np.log([86 / (1.5 + 6), 1.5 / 80, 1]), abs=1e-5)
+    assert len(toxicity._entries(bigrams)[0]) == 2
+
+
 def test_kneser_ney_ratios_equal_a_direct_calculation(spark):
     # Words 1 and 2 each follow twenty contexts in one class only; word 3 follows them in both.
     per_context = [(1, 2, 0), (2, 0, 2), (3, 1, 1)]
