@@ -98,6 +98,18 @@ def as_binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
+def compressed(values: np.ndarray) -> bytes:
+    """64-bit integers, laid out by the place of each byte, so that small ones take little room."""
+    planes = values.astype("<i8").view(np.uint8).reshape(-1, 8).T
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def decompressed(block: bytes, size: int) -> np.ndarray:
+    """The ``size`` integers that :func:`compressed` was given."""
+    planes = np.frombuffer(pa.decompress(block, 8 * size, "zstd", asbytes=True), np.uint8)
+    return planes.reshape(8, size).T.flatten().view("<i8")
+
+
 def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     """One list with the values of each stretch."""
     return pa.ListArray.from_arrays(bounds.astype(np.int32), values)

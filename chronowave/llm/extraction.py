@@ -33,7 +33,7 @@ from chronowave.llm.common.words import hash_strings, split_on_blanks
 from chronowave.llm.furniture import Starts, outside_furniture
 from chronowave.llm.markup import Element, Page, parse_page
 from chronowave.operators.distribution import attach
-from chronowave.sources.workspace import checkpoint
+from chronowave.sources.workspace import checkpoint, new_folder
 
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
 _LEAST_PAGE_BYTES = 4_096
@@ -42,7 +42,7 @@ _CONTAINER_TAGS = frozenset(["", *"article body center div form html main sectio
 # Blocks such as a summary and a date may stand between a headline and its article.
 _MOST_LEAD_BLOCKS = 3
 _SHARD = ["host", "shard"]
-_COUNTS_SCHEMA = "host long, shard long, bucket long, windows array<long>, holders array<long>"
+_COUNTS_SCHEMA = "host long, shard long, bucket long, size long, windows binary, holders binary"
 
 
 @dataclass(frozen=True)
@@ -123,7 +123,11 @@ def _sharded_texts(dealt: DataFrame, boilerplate: Boilerplate) -> DataFrame:
         "host long, page_id long, url string, text string, with_template string, "
         "words long, template_words long"
     )
-    texts = checkpoint(shards.cogroup(totals.groupBy(*_SHARD)).applyInArrow(extract, schema))
+    texts = shards.cogroup(totals.groupBy(*_SHARD)).applyInArrow(extract, schema)
+    # A checkpoint would hold the texts uncompressed.
+    folder = new_folder(dealt.sparkSession, "page-texts")
+    texts.write.parquet(folder, compression="zstd")
+    texts = dealt.sparkSession.read.schema(schema).parquet(folder)
     one_article = _is_one_article(F.sum("template_words"), F.sum("words"))
     hosts = texts.groupBy("host").agg(one_article.alias("one_article"))
     text = F.coalesce(F.when(F.col("one_article"), F.col("with_template")), "text")
@@ -154,7 +158,7 @@ def _shard_counts(rows: pa.Table, copied: np.ndarray, width: int) -> pa.Table:
 def _bucket_totals(rows: pa.RecordBatch) -> Columns:
     """Add up a bucket's counts, and tell each shard those that it cannot know by itself."""
     windows, holders = _unpacked(rows)
-    shards = np.repeat(rows["shard"].to_numpy(), pc.list_value_length(rows["windows"]).to_numpy())
+    shards = np.repeat(rows["shard"].to_numpy(), rows["size"].to_numpy())
     _, which, n_shards = np.unique(windows, return_inverse=True, return_counts=True)
     totals = np.bincount(which, holders).astype(np.int64)[which]
     told = (n_shards[which] > 1) & (totals > 1)
@@ -165,19 +169,30 @@ def _bucket_totals(rows: pa.RecordBatch) -> Columns:
 def _packed(
     windows: np.ndarray, holders: np.ndarray, key: str, values: np.ndarray, **constants: int
 ) -> Columns:
-    """One row of ``windows`` and ``holders`` for each of the ``values`` of the column ``key``."""
-    order = np.argsort(values, kind="stable")
+    """One row of ``windows`` and ``holders`` for each of the ``values`` of the column ``key``.
+
+    Both are compressed, the windows as the steps between their sorted hashes.
+    """
+    order = np.lexsort((windows, values))
     values, sizes = np.unique(values, return_counts=True)
+    groups = [order[start:end] for start, end in pairwise(arrays.bounds_of(sizes))]
+    steps = (np.diff(windows[group], prepend=0) for group in groups)
     return {
         **{name: np.full(len(values), value, np.int64) for name, value in constants.items()},
         key: values,
-        "windows": arrays.as_lists(windows[order], arrays.bounds_of(sizes)),
-        "holders": arrays.as_lists(holders[order], arrays.bounds_of(sizes)),
+        "size": sizes,
+        "windows": pa.array(map(arrays.compressed, steps), pa.binary()),
+        "holders": pa.array((arrays.compressed(holders[group]) for group in groups), pa.binary()),
     }
 
 
 def _unpacked(counts: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    return tuple(pc.list_flatten(counts[name]).to_numpy() for name in ("windows", "holders"))
+    steps, holders = (
+        map(arrays.decompressed, counts[name].to_pylist(), counts["size"].to_pylist())
+        for name in ("windows", "holders")
+    )
+    nothing = np.empty(0, np.int64)
+    return np.concatenate([nothing, *map(np.cumsum, steps)]), np.concatenate([nothing, *holders])
 
 
 def _shard_texts(rows: pa.Table, counts: pa.Table, boilerplate: Boilerplate) -> pa.Table:

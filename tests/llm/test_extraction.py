@@ -1,10 +1,13 @@
 """Main-text extraction on pages that are made up for the test, with and without telling markup."""
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from chronowave.llm import extraction
 from chronowave.llm.extraction import Boilerplate, _main_texts, extract_main_text
 from chronowave.llm.markup import parse_page
 from chronowave.sources.tables import small_table
@@ -80,6 +83,15 @@ def test_a_sharded_host_gives_the_texts_of_the_whole_host(spark, as_if_huge, sha
     assert expected[0][2] == "\n".join(article(1))
 
 
+@pytest.mark.parametrize("size", [0, 1, 200_000])
+def test_window_counts_travel_whole_in_less_than_the_size_of_their_hashes(size):
+    windows = np.random.default_rng(1).integers(-(2**63), 2**63, size)
+    holders = 1 + (windows % 100 == 0) * 2**40
+    packed = pa.table(extraction._packed(windows, holders, "bucket", windows % 2))
+    assert sorted(zip(*extraction._unpacked(packed))) == sorted(zip(windows, holders))
+    assert packed.nbytes < 8 * size + 100
+
+
 def test_unmarked_boilerplate_is_known_only_from_other_pages():
     parsed = [parse_page(page("flat", number)) for number in (1, 2)]
     assert NOTICE in _main_texts(parsed[:1], Boilerplate())[0]
