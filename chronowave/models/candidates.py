@@ -32,7 +32,7 @@ from chronowave.models.tuning import (
     parameter_grid,
     random_row_folds,
 )
-from chronowave.operators.distribution import for_training
+from chronowave.operators.distribution import bounded_for_training
 from chronowave.operators.features import Transform, fit_category_indexer, fit_min_max, unchanged
 from chronowave.operators.samples import SampleSets, is_class_age, with_label
 
@@ -64,16 +64,16 @@ class Candidate:
 
     def fit(self, sets: SampleSets) -> "AgeModel":
         """Fit the transform, tune if there is a grid, and fit on all trainable samples."""
-        train = for_training(self.trainable(sets.train))
-        if train.isEmpty():
-            raise ValueError(f"there are no training samples for {self.name}")
-        transform = unchanged
-        if self.fit_transform:
-            transform = self.fit_transform(sets.both if self.transform_sees_eval else train)
-        train = with_label(transform(train), self.label_offset)
-        trials = cross_validate(self.learner, self.grid, train, random_row_folds())
-        setting = best_trial(trials).setting if trials else {}
-        return AgeModel(self, transform, self.learner(**setting).fit(train), trials)
+        with bounded_for_training(self.trainable(sets.train)) as train:
+            if train.isEmpty():
+                raise ValueError(f"there are no training samples for {self.name}")
+            transform = unchanged
+            if self.fit_transform:
+                transform = self.fit_transform(sets.both if self.transform_sees_eval else train)
+            labelled = with_label(transform(train), self.label_offset)
+            trials = cross_validate(self.learner, self.grid, labelled, random_row_folds())
+            setting = best_trial(trials).setting if trials else {}
+            return AgeModel(self, transform, self.learner(**setting).fit(labelled), trials)
 
 
 @dataclass(frozen=True)

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from chronowave.models.candidates import Candidate
 from chronowave.operators import distribution
 from chronowave.operators.distribution import (
     BROADCAST_SETTING,
@@ -16,6 +17,7 @@ from chronowave.operators.distribution import (
     partitions,
     with_position,
 )
+from chronowave.operators.samples import SampleSets
 from chronowave.sources.tables import small_table
 from tests.support import physical_plan
 
@@ -63,6 +65,32 @@ def test_training_input_gets_neither_too_few_nor_too_many_partitions(spark, monk
         assert "Exchange" not in physical_plan(samples)
 
 
+class LayoutProbe:
+    """A learner that only notes the samples in each partition that it is given."""
+
+    def fit(self, train):
+        return [rows for _, rows in train.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def train_keys(spark, rows, pieces):
+    columns = "1 AS recording_id", "id AS sample_idx", "'train' AS split", "20D AS age"
+    return spark.range(rows, numPartitions=pieces).selectExpr(*columns)
+
+
+def test_a_learner_gets_more_partitions_not_larger_ones_as_files_are_added(spark, tmp_path):
+    folder, setting = str(tmp_path / "samples"), "spark.sql.files.maxPartitionBytes"
+    train_keys(spark, 400, 1).write.option("maxRecordsPerFile", 10).parquet(folder)
+    earlier = spark.conf.get(setting)
+    sizes = Candidate("probe", LayoutProbe).fit(SampleSets.of(spark.read.parquet(folder))).model
+    assert (sum(sizes), max(sizes), spark.conf.get(setting)) == (400, 40, earlier)
+
+
+def test_large_partitions_that_a_scan_cannot_split_are_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(distribution, "_MOST_PARTITION_ROWS", 500)
+    sizes = Candidate("probe", LayoutProbe).fit(SampleSets.of(train_keys(spark, 4_000, 4))).model
+    assert sum(sizes) == 4_000 and max(sizes) <= 500
+
+
 def test_even_pieces_depend_only_on_the_keys(spark):
     samples = spark.range(4_000).select(F.lit(1).alias("recording_id"), F.expr("id AS sample_idx"))
 
