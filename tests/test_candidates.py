@@ -1,6 +1,8 @@
 """Fitting and tuning the eight candidates on small inputs."""
 
 import math
+import threading
+import time
 from dataclasses import replace
 
 import pytest
@@ -120,3 +122,12 @@ def test_concurrent_fits_keep_their_order_and_pass_on_failures(spark):
     assert fit_concurrently(spark, lambda rows: spark.range(rows).count(), [9, 1, 5]) == [9, 1, 5]
     with pytest.raises(ZeroDivisionError):
         fit_concurrently(spark, lambda divisor: 1 / divisor, [1, 0, 2])
+
+
+@pytest.mark.parametrize("rows, at_once", [(1_000, 3), (10**9, 1)])
+def test_fits_on_many_samples_take_turns(spark, rows, at_once):
+    def fit(_):
+        time.sleep(0.5)
+        return threading.get_ident()
+
+    assert len(set(fit_concurrently(spark, fit, range(3), rows))) == at_once
