@@ -28,9 +28,10 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chronowave.functions.batches import limit_batch_bytes
 from chronowave.llm.common import arrays
 from chronowave.llm.common.documents import ids_and_texts
-from chronowave.llm.common.tasks import limit_batch_bytes, text_slices
+from chronowave.llm.common.tasks import text_slices
 from chronowave.llm.common.words import hash_strings
 from chronowave.operators.distribution import cores
 

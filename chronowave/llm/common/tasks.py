@@ -7,11 +7,12 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from chronowave.functions.batches import limit_batch_bytes
 from chronowave.llm.common.arrays import run_heads
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
@@ -20,16 +21,6 @@ Columns = Mapping[str, np.ndarray | pa.Array | list]
 _SLICE_BYTES = 2**19
 _ROW_BYTES = 64
 _RESULTS_PER_BATCH = 1_024
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
-
-
-def limit_batch_bytes(spark: SparkSession) -> None:
-    """Have Spark send Python small batches, unless the session has chosen a size itself.
-
-    Batches of documents reach the default of 64 MB, and both sides hold several copies of one.
-    """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:

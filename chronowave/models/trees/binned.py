@@ -12,7 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronowave.functions.batches import as_matrix, as_records
+from chronowave.functions.batches import as_matrix, limit_batch_bytes, record_slices
 from chronowave.models.trees.splitting import Binning, descend, inner_nodes
 from chronowave.sources.workspace import checkpoint
 
@@ -48,18 +48,18 @@ class Frontier:
         trees, starts = np.unique(nodes["tree_idx"], return_index=True)
         splits = [inner.filter(pc.equal(inner["tree_idx"], tree_idx)) for tree_idx in trees]
         targets = np.split(nodes["node_id"].to_numpy(), starts[1:])
-        for batch in batches:
-            for samples in _slices(as_records(batch["block"], record), _SAMPLES_AT_ONCE):
-                in_tree = np.unpackbits(samples["in_tree"], axis=1).view(bool)
-                for tree_idx, start, tree_splits, node_ids in zip(trees, starts, splits, targets):
-                    if not in_tree[:, tree_idx].any():
-                        continue
-                    used = samples.compress(in_tree[:, tree_idx])
-                    reached = descend(tree_splits, used["bins"])
-                    place = np.searchsorted(node_ids[:-1], reached)
-                    arrived = node_ids[place] == reached
-                    if arrived.any():
-                        yield tree_idx, used.compress(arrived), start + place[arrived]
+        blocks = (block for batch in batches for block in batch["block"])
+        for samples in record_slices(blocks, record, _SAMPLES_AT_ONCE):
+            in_tree = np.unpackbits(samples["in_tree"], axis=1).view(bool)
+            for tree_idx, start, tree_splits, node_ids in zip(trees, starts, splits, targets):
+                if not in_tree[:, tree_idx].any():
+                    continue
+                used = samples.compress(in_tree[:, tree_idx])
+                reached = descend(tree_splits, used["bins"])
+                place = np.searchsorted(node_ids[:-1], reached)
+                arrived = node_ids[place] == reached
+                if arrived.any():
+                    yield tree_idx, used.compress(arrived), start + place[arrived]
 
 
 @dataclass(frozen=True)
@@ -101,6 +101,7 @@ class BinnedSamples:
                     records["in_tree"] = np.packbits([set(used) == parts for used in parts_used])
                     yield pa.record_batch({"block": pa.array(_blocks(records), pa.binary())})
 
+        limit_batch_bytes(samples.sparkSession)
         inputs = samples.select("label", "channels", "part")
         return cls(inputs.mapInArrow(to_blocks, "block binary"), binnings, record)
 

@@ -1,17 +1,21 @@
 """Distributed tree growing against exhaustive search and against MLlib."""
 
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 from pyspark.sql import functions as F
 
 from chronowave.models.learners import MllibLearner
 from chronowave.models.trees import growing
+from chronowave.models.trees.binned import Frontier
 from chronowave.models.trees.edges import fit_binnings
 from chronowave.models.trees.growing import TreeRegressor, fit_trees
 from chronowave.models.trees.regression import RegressionTree
+from chronowave.models.trees.splitting import NODE_SCHEMA
 from chronowave.operators.features import fit_category_indexer
 from chronowave.sources.tables import small_table
 from tests.support import assert_same_rows, frame, lose_executor_data, rmse
@@ -203,3 +207,17 @@ def test_impossible_requests_are_refused(samples):
         TreeRegressor(max_bins=4).fit(samples)
     with pytest.raises(ValueError, match="no training samples"):
         TreeRegressor().fit(samples.where("label > 1000"))
+
+
+def test_locating_samples_does_not_copy_a_whole_batch(spark):
+    record = np.dtype([("label", float), ("bins", np.uint8, (24,)), ("in_tree", np.uint8, (1,))])
+    block = np.zeros(4_000, record)
+    block["in_tree"] = np.packbits([True])
+    batch = pa.record_batch({"block": [block.tobytes()] * 400})
+    root = pa.Table.from_pylist([{"tree_idx": 0, "node_id": 1}], NODE_SCHEMA)
+    frontier = Frontier.of(spark, NODE_SCHEMA.empty_table(), root)
+    tracemalloc.start()
+    located = sum(len(samples) for _, samples, _ in frontier.locate([batch], record))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert located == 1_600_000 and peak < batch.nbytes / 2
