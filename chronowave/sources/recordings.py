@@ -17,6 +17,8 @@ from chronowave.sources.tables import SCHEMAS, table_path
 _RECORDING_PATH = rf"\A({'|'.join(SPLITS)})/[^/]*\.csv\z"
 _GLOB_CHARACTERS = re.compile(r"[][{}*?\\]")
 _HIDDEN_FILES_PER_SCAN = 1_000
+# Spark charges 4 MB for opening a file, which would leave a task only 32 of them, however small.
+_BYTES_PER_TASK, _OPENING_BYTES = 64 * 2**20, 32 * 2**10
 
 
 def read_recordings(spark: SparkSession, source: str) -> DataFrame:
@@ -48,7 +50,10 @@ def _read_folder(spark: SparkSession, root: str, split: str) -> Iterator[DataFra
     is_wanted, is_empty = ~is_folder & name.endswith(".csv"), F.col("bytes") == 0
     is_hidden = is_wanted & ~is_empty & name.rlike(r"\A[_.]")
     is_plain = is_wanted & ~is_empty & ~is_hidden
-    subfolders, plain, hidden = listed.agg(*map(F.count_if, (is_folder, is_plain, is_hidden))).first()
+    subfolders, plain, hidden, work = listed.agg(
+        *map(F.count_if, (is_folder, is_plain, is_hidden)),
+        F.sum(F.when(is_plain, F.col("bytes") + _OPENING_BYTES)),
+    ).first()
 
     def as_files(rows: DataFrame, file_name: Column, content: Column) -> DataFrame:
         text = F.make_valid_utf8(content.cast("string")).alias("content")
@@ -61,7 +66,8 @@ def _read_folder(spark: SparkSession, root: str, split: str) -> Iterator[DataFra
         pattern = _GLOB_CHARACTERS.sub(r"\\\g<0>", folder) + ("/[^_.]*.csv" if subfolders else "")
         reader = spark.read.format("binaryFile")
         scan = reader.load(pattern, pathGlobFilter="*.csv", recursiveFileLookup=True)
-        yield as_files(scan, scanned_name, content)
+        tasks = max(work // _BYTES_PER_TASK + 1, spark.sparkContext.defaultParallelism)
+        yield as_files(scan.coalesce(tasks), scanned_name, content)
     if hidden:
         names = (row.name for row in listed.where(is_hidden).toLocalIterator())
         while batch := list(islice(names, _HIDDEN_FILES_PER_SCAN)):

@@ -180,3 +180,13 @@ def test_folders_on_a_file_system_that_only_hadoop_can_open(spark, tmp_path):
 def test_queries_read_a_root_that_has_only_one_split(spark, tmp_path):
     root = write_files(tmp_path, {"eval/c.csv": recording(30, line(1))})
     assert scan_recordings(spark, root).select("path", "age").collect() == [("eval/c.csv", 30.0)]
+
+
+def test_many_small_files_share_a_few_tasks(spark, tmp_path):
+    (tmp_path / "train").mkdir()
+    files = {f"train/{number}.csv": str(number) for number in range(400)}
+    for path, content in files.items():
+        (tmp_path / path).write_text(content)
+    found = read_recordings(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((row.path, row.content) for row in found) == sorted(files.items())
+    assert len({row.task for row in found}) == spark.sparkContext.defaultParallelism
