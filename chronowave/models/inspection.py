@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from chronowave.models.factorization import FactorizationMachine
 from chronowave.models.learners import MllibModel
+from chronowave.models.softmax import SoftmaxModel
 from chronowave.models.trees.walking import IDS_PER_TREE
 from chronowave.sources.tables import SCHEMAS, small_table
 from chronowave.sources.workspace import new_folder
@@ -16,16 +17,19 @@ from chronowave.sources.workspace import new_folder
 _CERTAINTY = 1_000.0
 
 
-def class_weights(spark: SparkSession, logistic: MllibModel) -> DataFrame:
+def class_weights(spark: SparkSession, logistic: MllibModel | SoftmaxModel) -> DataFrame:
     """A logistic model as one row per class, the form that ``SoftmaxModel.from_table`` reads."""
-    weights = logistic.fitted.coefficientMatrix.toArray()
-    intercepts = np.nan_to_num(logistic.fitted.interceptVector.toArray(), posinf=_CERTAINTY)
+    if isinstance(logistic, SoftmaxModel):
+        weights, intercepts = logistic.weights.T, logistic.intercepts
+    else:
+        weights = logistic.fitted.coefficientMatrix.toArray()
+        intercepts = np.nan_to_num(logistic.fitted.interceptVector.toArray(), posinf=_CERTAINTY)
     return small_table(
         spark, zip(range(len(weights)), intercepts, weights.tolist()), SCHEMAS["softmax_weights"]
     )
 
 
-def coefficients(spark: SparkSession, logistic: MllibModel) -> DataFrame:
+def coefficients(spark: SparkSession, logistic: MllibModel | SoftmaxModel) -> DataFrame:
     """A logistic model's coefficient for every class and unscaled channel, with the intercepts."""
     return class_weights(spark, logistic).select(
         F.col("class_idx").cast("int"),
