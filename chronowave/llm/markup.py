@@ -1,10 +1,13 @@
 """Cutting one HTML page into blocks of text, with the tree of elements that hold them."""
 
+import json
 import re
 from collections import defaultdict
 from dataclasses import dataclass, field
 from html import unescape
 
+import pyarrow as pa
+
 HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _BLOCK_TAGS = frozenset(
     """address article aside blockquote body br caption center dd details dialog div dl dt fieldset
@@ -32,6 +35,8 @@ _MARKUP = re.compile(
       |(/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?)""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
+_COMPRESSION_LEVEL = 6
+_SIZE_BYTES = 4
 
 
 @dataclass(eq=False)
@@ -61,6 +66,29 @@ class Page:
         """The elements with one of these tags."""
         return [element for element in self.elements if element.tag in tags]
 
+    def to_bytes(self) -> bytes:
+        """A compressed form that is much quicker to read than the HTML."""
+        place = {element: at for at, element in enumerate(self.elements)}
+        elements = [
+            (each.tag, each.attributes, place.get(each.parent), each.first, each.last - each.first)
+            for each in self.elements
+        ]
+        parts = self.texts, self.is_links, list(map(" ".join, self.tags_before)), *zip(*elements)
+        written = json.dumps(parts, ensure_ascii=False, separators=(",", ":")).encode()
+        compressed = pa.Codec("zstd", _COMPRESSION_LEVEL).compress(written, asbytes=True)
+        return len(written).to_bytes(_SIZE_BYTES, "big") + compressed
+
+    @staticmethod
+    def from_bytes(packed: bytes) -> "Page":
+        """Read what :meth:`to_bytes` gave."""
+        size = int.from_bytes(packed[:_SIZE_BYTES], "big")
+        written = pa.decompress(packed[_SIZE_BYTES:], size, "zstd", asbytes=True)
+        texts, is_links, tags, *columns = json.loads(written)
+        elements = [Element(*head, first, first + blocks) for *head, first, blocks in zip(*columns)]
+        for element in elements[:-1]:
+            element.parent = elements[element.parent]
+        return Page(texts, is_links, [each.split(" ") if each else [] for each in tags], elements)
+
 
 def parse_page(html: str) -> Page:
     """Read any string as HTML. Unclosed elements end with their parent; stray ends are ignored.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chronowave.llm import extraction
 from chronowave.llm.extraction import Boilerplate, _main_texts, extract_main_text
-from chronowave.llm.markup import parse_page
+from chronowave.llm.markup import Page, parse_page
 from chronowave.sources.tables import small_table
 from tests.llm.corpora import bag, text
 
@@ -92,6 +92,20 @@ def test_window_counts_travel_whole_in_less_than_the_size_of_their_hashes(size):
     assert packed.nbytes < 8 * size + 100
 
 
+def test_windows_that_no_other_shard_has_travel_in_under_two_bytes():
+    held = [parse_page(f"<p>{text(number, 500)}").to_bytes() for number in range(400)]
+    rows = pa.Table.from_pylist([dict(host=1, shard=0, shards=2, page=each) for each in held])
+    offered = extraction._shard_fingerprints(rows, Boilerplate())
+    counts = extraction._shard_counts(rows, offered.slice(0, 0), Boilerplate())
+    assert sum(offered["size"].to_pylist()) > 190_000
+    assert offered.nbytes + counts.nbytes < 2 * 190_000
+
+
+@pytest.mark.parametrize("html", ["", "<p>", "é<br>中", *(page(name, 3) for name in LAYOUTS)], ids=len)
+def test_a_packed_page_is_read_back_whole(html):
+    assert repr(Page.from_bytes(parse_page(html).to_bytes())) == repr(parse_page(html))
+
+
 def test_unmarked_boilerplate_is_known_only_from_other_pages():
     parsed = [parse_page(page("flat", number)) for number in (1, 2)]
     assert NOTICE in _main_texts(parsed[:1], Boilerplate())[0]
