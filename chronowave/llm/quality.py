@@ -7,6 +7,7 @@ is learned about shouting, symbols and stuttering over to words and languages no
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,21 @@ def _byte_shape(byte: int) -> int:
 _BYTE_SHAPES = np.array([_byte_shape(byte) for byte in range(256)], np.int64)
 
 
+@dataclass(frozen=True)
+class _Terms:
+    """What each ``used`` n-gram adds to a text's product with the weights and to its squared length."""
+
+    used: np.ndarray
+    values: np.ndarray
+
+    @cached_property
+    def by_feature(self) -> np.ndarray:
+        """A row for every hashed n-gram. Most are 0, so only the executors build this."""
+        table = np.zeros((2**_FEATURE_BITS, 2), self.values.dtype)
+        table[self.used] = self.values
+        return table
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """The log-count ratio and the fitted weight of each hashed n-gram, and the bias."""
@@ -78,12 +94,14 @@ class QualityModel:
         return QualityModel(*dense, bias.item())
 
     def _score(self, docs: DataFrame) -> Column:
-        terms = np.column_stack((self.ratios * self.weights, self.ratios**2))
+        used = np.flatnonzero(self.ratios)
+        ratios = self.ratios[used]
+        terms = _Terms(used, np.column_stack((ratios * self.weights[used], ratios**2)))
         table, bias = docs.sparkSession.sparkContext.broadcast(terms), self.bias
 
         def score(texts: pa.Array) -> np.ndarray:
             features, bounds = _indicators(texts)
-            found = table.value.take(features, axis=0).astype(np.float64)
+            found = table.value.by_feature.take(features, axis=0).astype(np.float64)
             product, square = (arrays.stretch_sums(column, bounds) for column in found.T)
             margins = product / np.sqrt(np.maximum(square, 1)) + bias
             return np.where(np.diff(bounds) > 0, logistic(margins), 0)
@@ -110,10 +128,9 @@ def fit_quality_model(
 
     with cached(map_texts(sample.rows, featurize, "label int, features array<int>")) as vectors:
         ratios = _log_count_ratios(vectors, sample.sizes)
-        examples = vectors.withColumn("turn", F.xxhash64("*")).toArrow().sort_by("turn")
-    rows = [row.values.to_numpy() for row in examples["features"]]
-    rows = [row[ratios[row] != 0] for row in rows]
-    signs = examples["label"].to_numpy() * 2.0 - 1
+        rows, signs = _examples(vectors, ratios)
+    # Arrow would keep the memory of the fetched batches for the rest of the session.
+    pa.default_memory_pool().release_unused()
     return QualityModel(ratios, *_dual_coordinate_descent(rows, signs, ratios, cost))
 
 
@@ -159,6 +176,15 @@ def _log_count_ratios(vectors: DataFrame, sizes: tuple[int, int]) -> np.ndarray:
     return ratios
 
 
+def _examples(vectors: DataFrame, ratios: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Each text's n-grams that have a ratio, and its sign, in an order that the texts alone fix."""
+    examples = vectors.withColumn("turn", F.xxhash64("*")).toArrow()
+    rows = (row.values.to_numpy() for row in examples["features"])
+    rows = [row[ratios[row] != 0] for row in rows]
+    order = np.argsort(examples["turn"].to_numpy(), kind="stable")
+    return [rows[at] for at in order], examples["label"].to_numpy()[order] * 2.0 - 1
+
+
 def _dual_coordinate_descent(
     rows: list[np.ndarray], signs: np.ndarray, ratios: np.ndarray, cost: float
 ) -> tuple[np.ndarray, float]:

@@ -1,6 +1,7 @@
 """The quality and toxicity classifiers, by held-out accuracy and by their defining properties."""
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -162,3 +163,15 @@ def test_kneser_ney_ratios_equal_a_direct_calculation(spark):
     assert by_word == pytest.approx(np.log([foreign / own, own / foreign, 1]), abs=1e-5)
     assert by_pair == pytest.approx(np.log([1 / after_context, after_context, 1]), abs=1e-5)
     assert unknown == 0
+
+
+def test_sending_a_quality_model_takes_memory_only_for_the_ngrams_it_uses(spark):
+    ratios = np.zeros(2**quality._FEATURE_BITS, np.float32)
+    ratios[::100] = 1
+    model, docs = quality.QualityModel(ratios, ratios, 0.0), numbered(spark, ["some words"])
+    assert model.score(docs).first().score >= 0.5
+    tracemalloc.start()
+    model.score(docs)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < ratios.nbytes / 2
