@@ -10,12 +10,12 @@ from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 from pyspark.sql import functions as F
 
 from chronowave.models.learners import MllibLearner
-from chronowave.models.trees import growing
-from chronowave.models.trees.binned import Frontier
+from chronowave.models.trees import branches, growing, regression
+from chronowave.models.trees.binned import BinnedSamples, Frontier
 from chronowave.models.trees.edges import fit_binnings
 from chronowave.models.trees.growing import TreeRegressor, fit_trees
-from chronowave.models.trees.regression import RegressionTree
-from chronowave.models.trees.splitting import NODE_SCHEMA
+from chronowave.models.trees.regression import RegressionTree, TreeSet
+from chronowave.models.trees.splitting import NODE_SCHEMA, Binning
 from chronowave.operators.features import fit_category_indexer
 from chronowave.sources.tables import small_table
 from tests.support import assert_same_rows, frame, lose_executor_data, rmse
@@ -221,3 +221,79 @@ def test_locating_samples_does_not_copy_a_whole_batch(spark):
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert located == 1_600_000 and peak < batch.nbytes / 2
+
+
+def test_a_sample_is_kept_once_however_many_trees_bin_it_differently(spark):
+    values = np.random.default_rng(10).normal(size=(1_200, 2))
+    samples = as_samples(spark, values, np.arange(1_200.0))
+    samples, parts = samples.withColumn("part", F.col("sample_idx") % 12), set(range(12))
+    parts_used = [parts - {part} for part in parts]
+    edges = np.random.default_rng(11).normal(size=(12, 2, 32))
+    edges[..., -1] = np.inf
+    binnings = {idx: Binning(np.sort(edges[idx]), np.zeros(2, bool)) for idx in parts}
+    binned = BinnedSamples.of(samples, binnings, parts_used)
+    records = np.frombuffer(b"".join(row.block for row in binned.blocks.collect()), binned.record)
+    assert len(records) == 1_200
+    recorded = records["bins"][records["label"].argsort()]
+    for idx, binning in binnings.items():
+        expected = (values[..., None] > binning.edges).sum(axis=2)
+        np.testing.assert_array_equal(binned.own_bins[idx][[0, 1], recorded], expected)
+
+
+def test_a_subtree_counts_only_the_smaller_child_of_each_split(monkeypatch):
+    edges = np.where(np.arange(32) < np.array([[11], [19], [4], [0]]), np.arange(32), np.inf)
+    binning, labels = Binning(edges, np.array([False, False, True, True])), np.round(LABELS * 8) / 8
+    histograms, counted = Binning.histograms, []
+
+    def record(self, bins, *rest):
+        counted.append(len(bins))
+        return histograms(self, bins, *rest)
+
+    monkeypatch.setattr(Binning, "histograms", record)
+    rule = TreeRegressor().rule(0, binning, len(labels))
+    nodes = rule.grow(1, binning.apply(VALUES), labels).to_pandas()
+    assert sum(counted) <= len(labels) + np.minimum(nodes.left_n, nodes.n - nodes.left_n).sum()
+    leaves = nodes[nodes.channel_idx.isna()]
+    expected = exhaustive_tree(VALUES, labels, depth=30, min_rows=16, min_gain=0)
+    np.testing.assert_allclose(np.sort((leaves.total / leaves.n).repeat(leaves.n)), np.sort(expected))
+
+
+@pytest.mark.parametrize("kept", [0, 2, 1_024])
+def test_a_trunk_is_the_same_whichever_histograms_are_kept(samples, monkeypatch, kept):
+    histograms, counted = BinnedSamples.histograms, []
+
+    def record(self, frontier):
+        counted.append(frontier.size)
+        return histograms(self, frontier)
+
+    monkeypatch.setattr(BinnedSamples, "histograms", record)
+    monkeypatch.setattr(growing, "_MOST_KEPT_HISTOGRAMS", kept)
+    monkeypatch.setattr(growing, "_MAX_NODES_PER_PARTITION", 2)
+    tree = fit_trees(samples, F.lit(0), [(TreeRegressor(max_depth=4), [0])], subtree_rows=1).tree(0)
+    assert counted == {0: [1, 2, 4, 8], 2: [1, 1, 2, 8], 1_024: [1, 1, 2, 4]}[kept]
+    expected = exhaustive_tree(VALUES, LABELS, depth=4, min_rows=16, min_gain=0)
+    np.testing.assert_allclose(predictions(tree, samples), expected)
+
+
+@pytest.mark.parametrize("branch_rows", [1, 200, 10_000])
+def test_large_trees_are_judged_in_one_pass(spark, samples, monkeypatch, as_if_huge, branch_rows):
+    part, judged = F.col("recording_id"), [{4, 5, 6}, {0}, {0, 6}, {99}]
+    deep, shallow = TreeRegressor(), TreeRegressor(max_depth=1)
+    cases = [(deep, {0, 1, 2, 3}), (deep, {99}), (shallow, {2, 3, 4}), (deep, {1})]
+    trees = fit_trees(samples, part, cases)
+    # Values on the thresholds and beyond all edges, and categories that training never saw.
+    unseen = as_samples(spark, VALUES + [0.5, -3, 2, 1], LABELS).repartition(3)
+    expected = trees.errors(unseen, part, judged).localCheckpoint()
+    as_if_huge()
+    monkeypatch.setattr(branches, "BRANCH_ROWS", branch_rows)
+    monkeypatch.setattr(branches, "_SAMPLES_PER_LANE", 50)
+    monkeypatch.setattr(TreeSet, "_sum_tree_by_tree", None)
+    assert_same_rows(trees.errors(unseen, part, judged), expected)
+
+
+def test_trees_with_too_many_branches_are_judged_one_by_one(samples, monkeypatch, as_if_huge):
+    trees = fit_trees(samples, F.lit(0), [(TreeRegressor(), [0])])
+    expected = trees.errors(samples).localCheckpoint()
+    as_if_huge()
+    monkeypatch.setattr(regression, "_MOST_BRANCHES", 0)
+    assert_same_rows(trees.errors(samples), expected)
