@@ -19,8 +19,9 @@ from chronowave.models.softmax import SoftmaxModel
 from chronowave.models.trees.forest import ClassificationForest
 from chronowave.models.trees.regression import RegressionTree
 from chronowave.models.tuning import fit_concurrently
+from chronowave.operators.distribution import bounded_for_training
 from chronowave.operators.parsing import defects_of, samples_of
-from chronowave.operators.samples import SampleSets
+from chronowave.operators.samples import SampleSets, is_class_age
 from chronowave.plans import publishing
 from chronowave.plans.ingest import defects_by_file, merge_uploads
 from chronowave.plans.report import Report
@@ -60,12 +61,17 @@ def retrain(
     samples = samples_of(lines).withColumnRenamed("path", "recording_id")
     sets = SampleSets.of(samples.drop("upload_id", "uploaded_at"))
     nodes = read_table(spark, published, "tree_nodes")
-    saved = [
-        (TREE_REGRESSOR, nodes.where(F.col("model") == TREE_REGRESSOR.name)),
-        (FOREST_CLASSIFIER, nodes.where(F.col("model") == FOREST_CLASSIFIER.name)),
-        (LOGISTIC_CLASSIFIER, read_table(spark, published, "softmax_weights")),
-    ]
-    contests = fit_concurrently(spark, lambda pair: _contest(*pair, sets), saved)
+    with bounded_for_training(sets.train.where(is_class_age())) as in_classes:
+        # The classifiers learn from the same samples, so those are laid out once for both.
+        classed = sets.with_train(in_classes)
+        cases = [
+            (TREE_REGRESSOR, nodes.where(F.col("model") == TREE_REGRESSOR.name), sets),
+            (FOREST_CLASSIFIER, nodes.where(F.col("model") == FOREST_CLASSIFIER.name), classed),
+            (LOGISTIC_CLASSIFIER, read_table(spark, published, "softmax_weights"), classed),
+        ]
+        # The longest fit starts first, so that the others fill the pauses between its passes.
+        rows = sets.train.count()
+        contests = fit_concurrently(spark, lambda case: _contest(*case), cases[::-1], rows)[::-1]
 
     first_free = _free_ids(nodes)
     moved = {name: F.col(name) + first_free for name in ("node_id", "left_id", "right_id")}

@@ -5,7 +5,9 @@ import pytest
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
+from chronowave.models import tuning
 from chronowave.models.learners import MllibLearner
+from chronowave.plans import retraining
 from chronowave.plans.auditing import audit_recordings
 from chronowave.plans.publishing import PublishedModels
 from chronowave.plans.retraining import current_models, retrain
@@ -87,3 +89,24 @@ def test_without_training_files_saved_models_stay_and_no_recording_is_scored(spa
     published = read_table(spark, current_models(spark, output), "tree_nodes")
     assert sorted(published.collect()) == awkward.TREE_NODES
     assert training.recording_model_job(spark, saved).isEmpty()
+
+
+def test_retraining_fits_take_turns_when_their_samples_would_fill_the_cache(spark, tmp_path, monkeypatch):
+    running, overlaps = set(), []
+
+    def keep_saved(candidate, saved, sets):
+        running.add(candidate.name)
+        train_rows = sets.train.count()
+        overlaps.append(len(running))
+        running.remove(candidate.name)
+        return retraining._Contest((candidate.name, train_rows, 0, None, 0, None, None), False, saved)
+
+    monkeypatch.setattr(retraining, "_contest", keep_saved)
+    monkeypatch.setattr(tuning, "_CACHED_ROWS_PER_CORE", 100)
+    root = write_files(tmp_path / "in", learnable_files())
+    saved, output = write_tables(tmp_path / "saved", **awkward.TABLES), str(tmp_path / "out")
+    report = retrain(spark, root, table(spark, "file_uploads", []), saved, output)
+    assert overlaps == [1, 1, 1]
+    assert [row[:2] for row in report["comparison"].collect()] == [
+        (model, 1_200) for model in ("tree_regressor", "forest_classifier", "logistic_classifier")
+    ]
